@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanreach.session import run_concurrently
+from loanreach.sources.files import Folder
 
 INPUT_SCHEMAS = {
     "members": """
@@ -63,6 +64,10 @@ class Inputs:
         # A stream takes a plain path only if it is a directory; a pattern also matches a single file.
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(self.path("{" + name + "}"))
 
+    def delivered(self) -> list[str]:
+        """The tables of which the folder holds any files."""
+        return [name for name in INPUT_SCHEMAS if Folder(self.spark, self.path(name)).names()]
+
     def check(self, *names: str) -> None:
         """Raise unless the files hold every expected column with its type.
 
