@@ -58,13 +58,14 @@ def fit_means(people: DataFrame, scaling: Row, n_clusters: int, seed: int) -> Da
     """``(cluster_id, mean)``. People with equal counts are one weighted point, so there are few to iterate."""
     spark, features = people.sparkSession, array_to_vector(F.array(_point(scaling))).alias("features")
     points = materialize(people.groupBy(*COUNTS).count()).select(features, "count")
-    means = []
-    if not points.isEmpty():
+    if points.count() <= n_clusters:
+        means = [row.features.toArray() for row in points.collect()]
+    else:
         kmeans = partial(KMeans, k=n_clusters, weightCol="count", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
         fits = [partial(kmeans(seed=seed * STARTS + start).fit, points) for start in range(STARTS)]
-        best = min(run_concurrently(spark, fits), key=lambda model: model.summary.trainingCost)
-        means = sorted(center.tolist() for center in best.clusterCenters())
-    return literal_table(spark, enumerate(means), "cluster_id int, mean array<double>")
+        means = min(run_concurrently(spark, fits), key=lambda model: model.summary.trainingCost).clusterCenters()
+    numbered = enumerate(sorted(mean.tolist() for mean in means))
+    return literal_table(spark, numbered, "cluster_id int, mean array<double>")
 
 
 def assign_clusters(people: DataFrame, scaling: DataFrame, means: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loanreach.functions.dates import micros
 from loanreach.functions.values import code, is_set, ratio
+from loanreach.operators.frames import stack
 from loanreach.operators.ruts import identified, with_rut
 
 # Each stage of the response funnel with the column that records it.
@@ -73,12 +74,17 @@ def merge_records(records: DataFrame, *also: Column) -> DataFrame:
 def upsert_contacts(stored: DataFrame, records: DataFrame) -> DataFrame:
     """Merge records from the feed into stored contacts, in one shuffle, noting each key's ``origin``.
 
-    Stored spellings of one person and channel merge too; contacts with an unusable RUT are left out.
+    Stored spellings of one person and channel merge too; contacts with an unusable RUT are left out. A
+    stored contact that has an ``origin`` from an earlier merge keeps it, so a replay changes nothing.
     """
-    known = identified(decode_contacts(stored), "gst_nom_rut").select(records.columns)
-    both = known.withColumn("fed", F.lit(False)).unionByName(records.withColumn("fed", F.lit(True)))
-    origin = F.when(F.bool_and("fed"), "feed").when(F.bool_or("fed"), "both").otherwise("stored")
-    return merge_records(both, origin.alias("origin"))
+    known = identified(decode_contacts(stored), "gst_nom_rut")
+    both = stack([known, records.withColumn("origin", F.lit("feed"))]).fillna("stored", ["origin"])
+    return merge_records(both, _common_origin().alias("origin"))
+
+
+def _common_origin() -> Column:
+    origin = F.col("origin")
+    return F.when(F.every(origin == "feed"), "feed").when(F.every(origin == "stored"), "stored").otherwise("both")
 
 
 def count_funnel(contacts: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def run_rules(
     for period in periods:
         _expose(labelled.where(F.col("periodo") == period), session, "labelled")
         for text in {rule.consulta for rule in stored}:
-            query, first = _prepare(session, text, period), queries.get((periods[0], text))
+            query, first = _prepare(session, text or "", period), queries.get((periods[0], text))
             unchanged = query is not None and first is not None and query.sameSemantics(first)
             queries[period, text] = first if unchanged else query
 
@@ -86,13 +86,14 @@ def _expose(table: DataFrame, session: SparkSession, name: str) -> None:
     session.catalog.dropGlobalTempView(shared)
 
 
-def _prepare(session: SparkSession, text: str | None, period: int) -> DataFrame | None:
-    text = _TERMINATOR.sub("", text or "")
+def _prepare(session: SparkSession, text: str, period: int) -> DataFrame | None:
     try:
         # Spark carries out a command as soon as it is given one, but only a query parses inside WITH.
         session.sql(f"WITH stored_rule AS (\n{text}\n) SELECT 1 FROM stored_rule", {"period": period})
         return session.sql(text, {"period": period})
     except (PySparkException, Py4JJavaError) as error:
+        if terminator := _TERMINATOR.search(text):
+            return _prepare(session, text[: terminator.start()], period)
         log.warning("The rule %r is not a valid query: %s", text, _headline(error))
         return None
 

@@ -12,6 +12,7 @@ from loanreach.operators.compliance import find_breaches
 from loanreach.operators.conformance import valid_lines
 from loanreach.operators.constraints import mark_requested
 from loanreach.operators.contacts import count_funnel, merge_records, unidentified_contacts, upsert_contacts
+from loanreach.operators.frames import stack
 from loanreach.operators.overlap import measure_overlap
 from loanreach.session import run_concurrently
 from loanreach.sources.declared import CONTACTS, PLACEMENTS
@@ -44,7 +45,7 @@ def update_contact_state(
 
     state = outputs.table(CONTACTS.name)
     if state.exists():
-        contacts = contacts.unionByName(state.read().select(CONTACTS.columns))
+        contacts = stack([contacts, state.read()])
     state.replace(upsert_contacts(contacts, feed.contact_records(activity, campaigns)))
     return state.read()
 
