@@ -37,3 +37,7 @@ def latest_member_features(members: DataFrame, through: int) -> DataFrame:
 def shrunk_mean(total: Column, count: Column, prior: Column | float, prior_count: float) -> Column:
     """A mean that starts from ``prior`` as if that had been seen ``prior_count`` times."""
     return (F.zeroifnull(total) + prior * prior_count) / (F.zeroifnull(count) + prior_count)
+
+
+def log_odds(rate: Column) -> Column:
+    return F.log(rate / (1 - rate))

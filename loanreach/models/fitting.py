@@ -1,9 +1,11 @@
-"""Fitting, storing and applying regularized linear models on named feature columns."""
+"""Fitting, storing and applying regularized linear models on named feature columns.
+
+Features are doubles that vary by about a unit, or categories as text. A null feature has no effect.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.base import Estimator
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -12,41 +14,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanreach.operators.frames import stack
-from loanreach.sources.scratch import literal_table
+from loanreach.sources.scratch import literal_table, materialize
 
-# Features are hashed to this many coefficients, which needs no pass over the data and takes nulls and
-# categories that the training rows lacked.
+# Features are hashed to this many coefficients, which needs no pass over the data and takes categories
+# that the training rows lacked.
 HASHED_FEATURES = 1024
 
-RIDGE_PENALTY = 1e-4
-MAX_ITERATIONS = 100
-TOLERANCE = 1e-5
+# Models see numbers rounded to this many steps per unit.
+GRID_STEPS = 8
+
+RIDGE_PENALTY = 1e-3
+TOLERANCE = 1e-4
 
 
 def fit_classifier(examples: DataFrame, label: str, features: Sequence[str], path: str) -> PipelineModel:
     """Fit a logistic regression to a boolean label, store it at ``path`` and return it as loaded from there."""
-    estimator = LogisticRegression(regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-    return _fit(estimator.setWeightCol("weight"), examples, label, features, path)
+    estimator = LogisticRegression(regParam=RIDGE_PENALTY, tol=TOLERANCE, weightCol="weight")
+    return _fit(estimator, examples, label, features, path)
 
 
 def fit_regression(examples: DataFrame, label: str, features: Sequence[str], path: str) -> PipelineModel:
-    """Fit a least-squares line in one pass, store it at ``path`` and return it as loaded from there."""
-    estimator = LinearRegression(regParam=RIDGE_PENALTY, solver="normal")
-    return _fit(estimator.setWeightCol("weight"), examples, label, features, path)
+    """Fit a least-squares line, store it at ``path`` and return it as loaded from there."""
+    estimator = LinearRegression(regParam=RIDGE_PENALTY, solver="normal", weightCol="weight")
+    return _fit(estimator, examples, label, features, path)
+
+
+def with_probability(rows: DataFrame, classifier: PipelineModel, name: str) -> DataFrame:
+    return _apply(classifier, rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
-def _fit(estimator: Estimator, examples: DataFrame, label: str, features: Sequence[str], path: str):
-    weighted = examples.select(*features, F.col(label).cast("double").alias("label"), F.lit(1.0).alias("weight"))
+def with_prediction(rows: DataFrame, regression: PipelineModel, name: str) -> DataFrame:
+    return _apply(regression, rows).select(*rows.columns, F.col("prediction").alias(name))
+
+
+def _fit(estimator: Estimator, examples: DataFrame, label: str, features: Sequence[str], path: str) -> PipelineModel:
+    """Examples on the same point of the grid are merged into one with their summed weight.
+
+    Every example counts, but the passes of the fit read a table whose size levels off as the data grows.
+    """
+    point = [*features, "label"]
+    labelled = examples.select(*features, F.col(label).cast("double").alias("label"), F.lit(1.0).alias("weight"))
     # A prior of next to no weight keeps the fit defined where the examples lack one outcome, or both.
-    prior = literal_table(examples.sparkSession, [(0.0, 1e-3), (1.0, 1e-3)], "label double, weight double")
+    prior = literal_table(examples.sparkSession, [(0.0, 2**-10), (1.0, 2**-10)], "label double, weight double")
+    merged = stack([_on_grid(labelled, point), prior]).groupBy(point).agg(F.sum("weight").alias("weight"))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    Pipeline(stages=[hasher, estimator]).fit(stack([weighted, prior])).save(path)
+    Pipeline(stages=[hasher, estimator]).fit(materialize(merged)).save(path)
     return PipelineModel.load(path)
 
 
-def with_probability(rows: DataFrame, classifier: PipelineModel, name: str) -> DataFrame:
-    return classifier.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+def _apply(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    return model.transform(_on_grid(rows, model.stages[0].getInputCols()))
 
 
-def with_prediction(rows: DataFrame, regression: PipelineModel, name: str) -> DataFrame:
-    return regression.transform(rows).select(*rows.columns, F.col("prediction").alias(name))
+def _on_grid(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    numbers = [name for name, kind in rows.dtypes if name in columns and kind == "double"]
+    return rows.withColumns({name: F.rint(F.col(name) * GRID_STEPS) / GRID_STEPS for name in numbers})

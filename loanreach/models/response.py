@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanreach.functions.dates import before_period, shift_period
-from loanreach.models.features import latest_member_features, shrunk_mean
+from loanreach.models.features import latest_member_features, log_odds, shrunk_mean
 from loanreach.models.fitting import fit_classifier, with_probability
 from loanreach.operators.campaigns import concepts
 from loanreach.operators.contacts import received_contacts
-from loanreach.operators.pressure import with_prior_contacts
+from loanreach.operators.pressure import received_with_pressure
 from loanreach.operators.skew import lookup
 from loanreach.sources.declared import CONTACTS
 from loanreach.sources.inputs import Inputs
@@ -26,8 +26,8 @@ PERSON_PRIOR_CONTACTS = 3
 TASTE_PRIOR_CONTACTS = 4
 
 
-def _with_opening_habits(contacts: DataFrame, tastes: Sequence[str]) -> DataFrame:
-    """Add the person's ``openness`` and, per column in ``tastes``, how much more they open that value.
+def _with_recipient(contacts: DataFrame, members: DataFrame, tastes: Sequence[str]) -> DataFrame:
+    """Add the person's segment, ``openness`` and, per column in ``tastes``, how much more they open that value.
 
     Only contacts marked ``is_training`` count, and none for itself: a training contact's features must
     know as little about its own outcome as those of a new contact do.
@@ -45,27 +45,36 @@ def _with_opening_habits(contacts: DataFrame, tastes: Sequence[str]) -> DataFram
         return shrunk_mean(opens, past["n"] - is_counted.cast("int"), prior, prior_count)
 
     rate = F.col("open_rate")
-    likes = {f"likes_{name}": open_rate(facets[name], rate, TASTE_PRIOR_CONTACTS) - rate for name in tastes}
+    likes = {
+        f"likes_{name}": log_odds(open_rate(facets[name], rate, TASTE_PRIOR_CONTACTS)) - log_odds(rate)
+        for name in tastes
+    }
+    people = tallies.groupBy("rut").agg(by_facet).join(members.select("rut", "segment"), "rut", "full")
     return (
-        lookup(contacts, tallies.groupBy("rut").agg(by_facet), "rut")
+        lookup(contacts, people, "rut")
         .withColumn("open_rate", open_rate(facets["person"], USUAL_OPEN_RATE, PERSON_PRIOR_CONTACTS))
-        .withColumns({"openness": F.log(rate / (1 - rate)), **likes})
+        .withColumns({"openness": log_odds(rate), **likes})
         .drop("habits", "open_rate")
     )
 
 
-def _score_later_contacts(
-    contacts: DataFrame, members: DataFrame, period: int, outcome: str, tastes: Sequence[str], path: str
+def _messages(inputs: Inputs, period: int, outcome: str) -> DataFrame:
+    """The received contacts with their ``prior_contacts``; those up to a period are for training."""
+    is_training = before_period("gst_fecha", shift_period(period, 1))
+    columns = dict.fromkeys([*CONTACTS.key, "channel", "opened", outcome, "is_training"])
+    contacts = inputs.read("contacts").withColumn("is_training", is_training)
+    return materialize(received_with_pressure(contacts, PRESSURE_DAYS, list(columns)))
+
+
+def _score_later_messages(
+    messages: DataFrame, members: DataFrame, outcome: str, tastes: Sequence[str], path: str
 ) -> DataFrame:
-    """Learn an outcome from the received contacts up to a period, and score all later ones."""
-    is_training = before_period("gst_fecha", shift_period(period, 1)).alias("is_training")
-    rows = contacts.select(*CONTACTS.key, "rut", "at", "opened", "unsubscribed", *tastes, is_training)
-    rows = _with_opening_habits(materialize(with_prior_contacts(rows, PRESSURE_DAYS)), tastes)
-    rows = lookup(rows, latest_member_features(members, period).select("rut", "segment"), "rut").withColumns(
+    """Learn an outcome from the training messages, and score all others."""
+    described = _with_recipient(messages, members, tastes).withColumns(
         {"pressure": F.log1p("prior_contacts"), "segment_channel": F.concat_ws("/", "segment", "channel")}
     )
     features = ["segment", "segment_channel", "pressure", "openness", *tastes, *[f"likes_{t}" for t in tastes]]
-    examples = materialize(rows.select(*CONTACTS.key, outcome, "is_training", *features))
+    examples = materialize(described.select(*CONTACTS.key, outcome, "is_training", *features))
     model = fit_classifier(examples.where("is_training"), outcome, features, path)
     scored = with_probability(examples.where(~F.col("is_training")), model, "score")
     return scored.select(*CONTACTS.key, outcome, "score")
@@ -76,8 +85,10 @@ def open_propensity(
 ) -> DataFrame:
     """Score each contact received after a period with the chance that it is opened."""
     inputs, path = Inputs(spark, data_dir), Outputs(spark, output_dir).new_version("open_propensity")
-    contacts = lookup(received_contacts(inputs.read("contacts")), concepts(inputs.read("campaigns")), "cmp_id")
-    return _score_later_contacts(contacts, inputs.read("members"), period, "opened", ["channel", "concept"], path)
+    offered = concepts(inputs.read("campaigns")).withColumnRenamed("cmp_id", "gst_cmp_id")
+    messages = lookup(_messages(inputs, period, "opened"), offered, "gst_cmp_id")
+    members = latest_member_features(inputs.read("members"), period)
+    return _score_later_messages(messages, members, "opened", ["channel", "concept"], path)
 
 
 def unsubscribe_risk(
@@ -85,8 +96,8 @@ def unsubscribe_risk(
 ) -> DataFrame:
     """Score each contact received after a period with the chance that its recipient unsubscribes."""
     inputs, path = Inputs(spark, data_dir), Outputs(spark, output_dir).new_version("unsubscribe_risk")
-    contacts = received_contacts(inputs.read("contacts"))
-    return _score_later_contacts(contacts, inputs.read("members"), period, "unsubscribed", ["channel"], path)
+    members = latest_member_features(inputs.read("members"), period)
+    return _score_later_messages(_messages(inputs, period, "unsubscribed"), members, "unsubscribed", ["channel"], path)
 
 
 def concept_recommend(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanreach.functions.dates import before_period, following_period, period_of, shift_period, within_period
 from loanreach.functions.values import is_set
-from loanreach.models.features import MEMBER_FEATURES, member_months, shrunk_mean
+from loanreach.models.features import MEMBER_FEATURES, log_odds, member_months, shrunk_mean
 from loanreach.models.fitting import fit_classifier, with_probability
 from loanreach.operators.attribution import traceable_loans
 from loanreach.operators.contacts import received_contacts
@@ -16,7 +16,7 @@ from loanreach.sources.scratch import materialize
 from loanreach.sources.store import Outputs
 
 _RESPONSES = ("received", "opened", "clicked")
-_HABITS = ("appetite", "borrowed_lately", "open_rate", "click_rate", *[f"recently_{r}" for r in _RESPONSES])
+_HABITS = ("appetite", "borrowed_lately", "openness", "curiosity", *[f"recently_{r}" for r in _RESPONSES])
 FEATURES = (*MEMBER_FEATURES, *_HABITS)
 
 
@@ -56,8 +56,8 @@ def monthly_examples(inputs: Inputs, through: int) -> DataFrame:
         {
             "loans_so_far": so_far("loans"),
             "borrowed_lately": is_set("loans").cast("double"),
-            "open_rate": shrunk_mean(so_far("opened"), so_far("received"), 1 / 3, 3),
-            "click_rate": shrunk_mean(so_far("clicked"), so_far("received"), 1 / 10, 10),
+            "openness": log_odds(shrunk_mean(so_far("opened"), so_far("received"), 1 / 3, 3)),
+            "curiosity": log_odds(shrunk_mean(so_far("clicked"), so_far("received"), 1 / 10, 10)),
             "borrows_next": next_month_has("loans"),
             "contacted_next": next_month_has("received"),
         }
@@ -90,21 +90,23 @@ def contact_uplift(
     output_dir: str | None = None,
     *,
     period: int = 202403,
-    min_uplift: float = 0.01,
+    min_uplift: float = 0.05,
 ) -> DataFrame:
     """Estimate how much a contact next month would raise each member's chance of a loan in that month.
 
-    One model is fitted to contacted and uncontacted member-months, with a second coefficient for every
-    feature that applies only to the contacted. Each member is then scored both ways. Past campaigns chose
-    whom to contact, so this is causal only as far as the features explain that choice; confirm it with a
-    held-out control group.
+    A member is worth contacting if the rise reaches ``min_uplift``; set that to the cost of a contact over
+    the margin on a loan. One model is fitted to contacted and uncontacted member-months, with a second
+    coefficient per feature for the difference between them, and each member is scored both ways. Past
+    campaigns chose whom to contact, so this is causal only as far as the features explain that choice;
+    confirm it with a held-out control group.
     """
     path = Outputs(spark, output_dir).new_version("contact_uplift")
     examples = monthly_examples(Inputs(spark, data_dir), period)
 
     def assuming(rows: DataFrame, contacted: Column) -> DataFrame:
-        effects = {f"contacted_{name}": F.when(contacted, F.col(name)) for name in FEATURES}
-        return rows.withColumns({"contacted": contacted.cast("double"), **effects})
+        sign = F.when(contacted, 1.0).otherwise(-1.0)
+        effects = {f"contacted_{name}": sign * F.col(name) for name in FEATURES if name != "segment"}
+        return rows.withColumns({"contacted": sign, "contacted_segment": F.concat("segment", sign), **effects})
 
     history = assuming(examples.where(F.col("periodo") < period), F.col("contacted_next"))
     features = [*FEATURES, "contacted", *[f"contacted_{name}" for name in FEATURES]]

@@ -59,8 +59,8 @@ def allocate(
         return people.select("rut", nothing.alias("cmp_id"), nothing.alias("interest"))
 
     waiting = people.select("rut", "preaprobado").join(interest, "rut", "left")
+    waiting = waiting.withColumn("wishes", _wishes(offers)).drop("opens")
     queue = number_rows(waiting, [F.desc_nulls_last("preaprobado"), "rut"], "turn")
-    queue = queue.select("rut", "turn", _wishes(offers).alias("wishes"))
     n_people, n_planned = queue.count(), sum(offer.planned for offer in offers)
     seats = [-(-n_people * offer.planned // n_planned) for offer in offers]
 
@@ -89,10 +89,11 @@ def _last_turns(queue: DataFrame, n_people: int, seats: list[int], block_size: i
     queue = queue.select("turn", block_of_turn.alias("block"), F.col("wishes.offer").alias("wishes"))
     last_turns, block = [n_people] * len(seats), 0
     while block * block_size < n_people:
-        block, seats = _skip_quiet_blocks(queue.where(F.col("block") >= block), seats)
+        block, seats = _skip_quiet_blocks(queue.where(F.col("turn") > block * block_size), seats)
         if block is None:
             break
-        for offer, left, filled_at in _walk_block(queue.where(F.col("block") == block), seats):
+        in_block = F.col("turn").between(block * block_size + 1, (block + 1) * block_size)
+        for offer, left, filled_at in _walk_block(queue.where(in_block), seats):
             seats[offer], last_turns[offer] = left, filled_at or last_turns[offer]
         block += 1
     return last_turns

@@ -7,6 +7,7 @@ from loanreach.functions.dates import MICROS_PER_DAY, micros
 from loanreach.operators.contacts import key_order, received_contacts
 from loanreach.operators.frames import stack
 from loanreach.operators.ruts import identified, with_rut
+from loanreach.operators.skew import hot_people
 from loanreach.operators.timeline import Timeline, lowest
 from loanreach.sources.declared import PLACEMENTS
 
@@ -36,6 +37,10 @@ def untraceable_loans(loans: DataFrame) -> DataFrame:
     return with_rut(loans, "rut").where(F.isnull("rut") | F.isnull("placed_at"))
 
 
+def hot_borrowers(loans: DataFrame, contacts: DataFrame) -> list[int]:
+    return hot_people((loans, "rut"), (contacts, "gst_nom_rut"))
+
+
 def contacts_within_reach(contacts: DataFrame, loans: DataFrame, days: int = ATTRIBUTION_DAYS) -> DataFrame:
     """The contacts of the time span that matters to some loans, so that a scan can skip all others."""
     earliest = F.min("placed_at") - F.make_dt_interval(F.lit(days))
@@ -53,7 +58,8 @@ def credit_loans(loans: DataFrame, contacts: DataFrame, days: int = ATTRIBUTION_
     offers = received_contacts(contacts).select("rut", "at", recency.alias("offer"))
     # A loan looks back from just after its time, since a contact at that very instant counts.
     borrowings = traceable_loans(loans).withColumn("at", F.col("at") + 1)
-    events = Timeline.of(stack([offers, borrowings])).before(latest=lowest("offer")).events
+    timeline = Timeline.of(stack([offers, borrowings]), hot_borrowers(loans, contacts))
+    events = timeline.before(latest=lowest("offer")).events
 
     age = F.col("at") - 1 + F.col("latest.negated_at")
     credit = {

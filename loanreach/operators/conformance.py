@@ -79,6 +79,11 @@ def route_lines(lines: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     return by_table, routed.where(F.col("route") == UNKNOWN_TABLE).withColumnRenamed("route", "problem")
 
 
+def parse_once(lines: DataFrame, table: DeclaredTable) -> DataFrame:
+    """Parsed lines for a load that reads them more than once; only ``violations`` is left out."""
+    return materialize(parse_lines(lines, table).drop("violations"))
+
+
 def field_cells(lines: DataFrame, wanted: Callable[[Field], bool]) -> DataFrame:
     """One row per well-formed line of any declared table and wanted field, with its ``text`` or null."""
     layout = field_layout(lines.sparkSession, wanted)

@@ -85,17 +85,14 @@ def summarize_feed(activity: DataFrame) -> DataFrame:
 
 def first_open_curve(activity: DataFrame) -> DataFrame:
     """Per roster, the recipients who first opened a number of days after their earliest send."""
-    # A recipient's set holds distinct days, so the calendar bounds it however many rows they have.
-    recipients = person_events(activity).groupBy("ges_nomina", "rut").agg(
-        F.min("send_date").alias("sent_on"),
-        F.collect_set(F.when(F.col("opened"), F.col("action_date"))).alias("opened_on"),
-    )
-    first_open = F.array_min(F.filter("opened_on", lambda day: day >= F.col("sent_on")))
-    delays = (
-        recipients.where(F.col("sent_on").isNotNull())
-        .groupBy("ges_nomina", F.datediff(first_open, "sent_on").alias("days_after"))
-        .agg(F.count("*").alias("openers"))
-    )
+    recipient, events = ["ges_nomina", "rut"], person_events(activity)
+    sends = events.where(F.isnotnull("send_date")).groupBy(recipient).agg(F.min("send_date").alias("sent_on"))
+    open_days = events.where("opened").select(*recipient, "action_date").distinct()
+    delay = F.datediff("action_date", "sent_on")
+    first_opens = sends.join(open_days, recipient, "left").groupBy(recipient)
+    first_opens = first_opens.agg(F.min(F.when(delay >= 0, delay)).alias("days_after"))
+    # Recipients who never opened stay in, under a null delay, until the shares are known.
+    delays = first_opens.groupBy("ges_nomina", "days_after").agg(F.count("*").alias("openers"))
     so_far = Window.partitionBy("ges_nomina").orderBy(F.asc_nulls_last("days_after"))
     everyone = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanreach.functions.values import is_set, ratio
-from loanreach.operators.attribution import traceable_loans
+from loanreach.operators.attribution import hot_borrowers, traceable_loans
 from loanreach.operators.contacts import key_order, received_contacts
 from loanreach.operators.frames import stack
 from loanreach.operators.skew import collect_small
@@ -22,7 +22,8 @@ def count_moves(contacts: DataFrame, loans: DataFrame) -> DataFrame:
     touches = received_contacts(contacts).select("rut", "at", key_order().alias("key"))
     events = stack([touches, traceable_loans(loans).select("rut", "at")])
     events = events.select("rut", "at", F.struct(F.isnull("key").alias("is_loan"), "key").alias("tie"))
-    followed = Timeline.of(events, tie="tie").after(next=lowest(F.struct("at", "tie"))).events
+    timeline = Timeline.of(events, hot_borrowers(loans, contacts), tie="tie")
+    followed = timeline.after(next=lowest(F.struct("at", "tie"))).events
     moves = followed.where(~F.col("tie.is_loan")).groupBy(
         F.col("tie.key.channel").alias("channel"),
         F.col("next.tie.key.channel").alias("next_channel"),

@@ -1,5 +1,7 @@
 """How often people are contacted, what that does to their response, and when to leave them alone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,24 +9,29 @@ from loanreach.functions.dates import MICROS_PER_DAY
 from loanreach.functions.values import is_set, ratio
 from loanreach.operators.contacts import dated_contacts, key_order, received_contacts
 from loanreach.operators.frames import stack
-from loanreach.operators.skew import lookup, split_hot
+from loanreach.operators.skew import hot_people, lookup, split_hot
 from loanreach.operators.timeline import Timeline, lowest, summed
 from loanreach.sources.scratch import materialize
 
 
-def with_prior_contacts(dated: DataFrame, days: int) -> DataFrame:
-    """Add ``prior_contacts``: the person's rows that are strictly earlier, by at most ``days``."""
+def received_with_pressure(contacts: DataFrame, days: int, columns: Sequence[str]) -> DataFrame:
+    """Received contacts with ``prior_contacts``: the person's others that are earlier by up to ``days``.
+
+    Contacts at the same instant don't count for each other. ``rut`` and the given columns are kept.
+    """
     # Every contact raises a running count when it happens and lowers it again when it is too old.
-    steps = dated.withColumn("step", F.explode(F.lit([1, -1])))
-    steps = steps.withColumn("at", F.col("at") + F.when(F.col("step") < 0, days * MICROS_PER_DAY).otherwise(0))
-    counted = Timeline.of(steps).before(prior_contacts=summed("step")).events
-    return counted.where(F.col("step") > 0).drop("step").fillna(0, ["prior_contacts"])
+    arrival = F.struct("at", F.lit(1).alias("step"), F.struct(*columns).alias("contact"))
+    too_old = (F.col("at") + days * MICROS_PER_DAY).alias("at")
+    expiry = F.struct(too_old, F.lit(-1).alias("step"), F.lit(None).alias("contact"))
+    steps = received_contacts(contacts).select("rut", F.inline(F.array(arrival, expiry)))
+    counted = Timeline.of(steps, hot_people((contacts, "gst_nom_rut"))).before(prior=summed("step")).events
+    return counted.where(F.col("step") > 0).select("rut", "contact.*", F.zeroifnull("prior").alias("prior_contacts"))
 
 
 def response_by_pressure(contacts: DataFrame, days: int) -> DataFrame:
     """Open and unsubscribe rates per channel and number of messages received in the days before."""
-    received = received_contacts(contacts).select("rut", "at", "channel", "opened", "unsubscribed")
-    counted = with_prior_contacts(received, days).groupBy("channel", "prior_contacts").agg(
+    received = received_with_pressure(contacts, days, ["channel", "opened", "unsubscribed"])
+    counted = received.groupBy("channel", "prior_contacts").agg(
         F.count("*").alias("n_contacts"),
         F.count_if("opened").alias("opened"),
         F.count_if("unsubscribed").alias("unsubscribed"),
@@ -56,19 +63,23 @@ def final_bounce_runs(contacts: DataFrame, min_bounces: int) -> DataFrame:
     return runs.where(F.col("n_bounces") >= min_bounces)
 
 
-def rested_contacts(dated: DataFrame, rest_days: int) -> DataFrame:
-    """The dated contacts that come at least ``rest_days`` after the person's last one that was allowed.
+def sent_contacts(contacts: DataFrame) -> DataFrame:
+    return dated_contacts(contacts.where("gst_enviado"))
+
+
+def rested_contacts(contacts: DataFrame, rest_days: int) -> DataFrame:
+    """The sent contacts that come at least ``rest_days`` after the person's last one that was allowed.
 
     An ordinary person's history is folded in one go. Hot people's histories never meet in one task.
     """
     if rest_days < 1:
         raise ValueError("The rest period must be at least one day")
-    rest = rest_days * MICROS_PER_DAY
+    rest, hot = rest_days * MICROS_PER_DAY, hot_people((contacts, "gst_nom_rut"))
     contact = F.struct("at", key_order().alias("key"), "clicked").alias("contact")
-    ordinary, hot = split_hot(dated.select("rut", "at", contact), "rut")
-    allowed = _fold_histories(ordinary, rest)
-    if hot is not None:
-        allowed = allowed.unionByName(_follow_successors(hot, rest))
+    of_ordinary, of_hot = split_hot(sent_contacts(contacts).select("rut", "at", contact), hot)
+    allowed = _fold_histories(of_ordinary, rest)
+    if hot:
+        allowed = allowed.unionByName(_follow_successors(of_hot, rest, hot))
     return allowed.select("rut", "contact.at", "contact.key.*", "contact.clicked")
 
 
@@ -82,7 +93,7 @@ def _fold_histories(contacts: DataFrame, rest: int) -> DataFrame:
     return histories.select("rut", F.explode(allowed).alias("contact"))
 
 
-def _follow_successors(contacts: DataFrame, rest: int) -> DataFrame:
+def _follow_successors(contacts: DataFrame, rest: int, hot: list[int]) -> DataFrame:
     """Every instant points to the first one after its rest; the allowed ones are the chain from the start.
 
     Each pass doubles both the known part of the chain and the reach of the pointers, so a year of weekly
@@ -91,7 +102,7 @@ def _follow_successors(contacts: DataFrame, rest: int) -> DataFrame:
     instant = ["rut", "at"]
     firsts = materialize(contacts.groupBy(instant).agg(F.min("contact").alias("contact")))
     rest_ends = firsts.select("rut", F.col("at").alias("origin"), (F.col("at") + rest - 1).alias("at"))
-    timeline = Timeline.of(stack([firsts.select(*instant, F.col("at").alias("candidate")), rest_ends]))
+    timeline = Timeline.of(stack([firsts.select(*instant, F.col("at").alias("candidate")), rest_ends]), hot)
     successors = timeline.after(target=lowest("candidate")).events
     pointers = materialize(successors.select("rut", F.col("origin").alias("at"), "target").dropna())
 
@@ -107,14 +118,13 @@ def _follow_successors(contacts: DataFrame, rest: int) -> DataFrame:
 
 def cost_of_rest_period(contacts: DataFrame, rest_days: int) -> DataFrame:
     """Per campaign and channel: the sent contacts that a rest period allows and blocks, and clicks lost."""
-    sent = dated_contacts(contacts.where("gst_enviado"))
 
     def tally(rows: DataFrame, name: str) -> DataFrame:
         counts = F.count("*").alias(f"n_{name}"), F.count_if("clicked").alias(f"clicks_{name}")
         return rows.groupBy("cmp_id", "channel").agg(*counts)
 
-    allowed = tally(rested_contacts(sent, rest_days), "allowed")
-    compared = tally(sent, "sent").join(allowed, ["cmp_id", "channel"], "left").fillna(0)
+    allowed = tally(rested_contacts(contacts, rest_days), "allowed")
+    compared = tally(sent_contacts(contacts), "sent").join(allowed, ["cmp_id", "channel"], "left").fillna(0)
     return compared.select(
         "cmp_id",
         "channel",

@@ -40,6 +40,7 @@ def run_rules(
     A rule that is blank, is no query or can't be evaluated is an error and doesn't stop the others.
     """
     stored = collect_small(rules, "validation rules")
+    texts = list(dict.fromkeys(rule.consulta for rule in stored))
     session = fork_session(rules.sparkSession)
     for name, table in tables.items():
         _expose(table, session, name)
@@ -48,8 +49,9 @@ def run_rules(
     queries: dict[tuple[int, str | None], DataFrame | None] = {}
     for period in periods:
         _expose(labelled.where(F.col("periodo") == period), session, "labelled")
-        for text in {rule.consulta for rule in stored}:
-            query, first = _prepare(session, text or "", period), queries.get((periods[0], text))
+        prepared = run_concurrently(session, [partial(_prepare, session, text or "", period) for text in texts])
+        for text, query in zip(texts, prepared):
+            first = queries.get((periods[0], text))
             unchanged = query is not None and first is not None and query.sameSemantics(first)
             queries[period, text] = first if unchanged else query
 

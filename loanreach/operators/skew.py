@@ -5,29 +5,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from loanreach.operators.frames import stack
+from loanreach.operators.ruts import identified
+
 # A group with more rows than this is spread over many tasks. The setting changes plans, never results.
 GROUP_ROWS_SETTING = "spark.loanreach.maxGroupRows"
-DEFAULT_GROUP_ROWS = 5_000
+DEFAULT_GROUP_ROWS = 50_000
 
 MAX_HOT_KEYS = 10_000
 MAX_CONFIGURATION_ROWS = 100_000
 
+# Group sizes are estimated from a probe that holds about this many rows of a group that is just hot.
+PROBED_ROWS_PER_HOT_KEY = 200
+
 
 def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
-def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
-    """Divide rows, whose key isn't null, into those of ordinary keys and those of hot keys, if any.
+def hot_people(*tables: tuple[DataFrame, str]) -> list[int]:
+    """The people with too many rows for one task in some tables, each given with its RUT column.
 
-    Only the ``MAX_HOT_KEYS`` largest groups can be hot, which bounds the list that the plan carries. Any
-    further group goes with the ordinary ones; it holds less than one row in ``MAX_HOT_KEYS``.
+    This only picks the route that a person's rows take, so an estimate will do. The list travels in the
+    plan and is therefore bounded: anyone beyond the ``MAX_HOT_KEYS`` largest takes the ordinary route,
+    and has less than one row in ``MAX_HOT_KEYS``.
     """
-    large = rows.groupBy(key).count().where(F.col("count") > max_group_rows(rows.sparkSession))
-    hot_keys = [row[key] for row in large.orderBy(F.desc("count"), key).take(MAX_HOT_KEYS)]
-    if not hot_keys:
+    limit = max_group_rows(tables[0][0].sparkSession)
+    share = min(1.0, PROBED_ROWS_PER_HOT_KEY / limit)
+    probe = stack(identified(rows.select(column).sample(share, seed=0), column) for rows, column in tables)
+    large = probe.groupBy("rut").count().where(F.col("count") > limit * share)
+    return [row.rut for row in large.orderBy(F.desc("count"), "rut").take(MAX_HOT_KEYS)]
+
+
+def split_hot(rows: DataFrame, hot: Sequence[int]) -> tuple[DataFrame, DataFrame | None]:
+    """Divide rows that have a ``rut`` into those of ordinary people and those of hot ones, if any."""
+    if not hot:
         return rows, None
-    is_hot = F.col(key).isin(hot_keys)
+    is_hot = F.col("rut").isin(list(hot))
     return rows.where(~is_hot), rows.where(is_hot)
 
 

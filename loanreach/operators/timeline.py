@@ -7,11 +7,11 @@ Ordinary people take one shuffle and a window. A hot person's events are first a
 cut into minutes; each minute is scanned on its own and starts from the totals of the minutes before it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanreach.functions.dates import MICROS_PER_MINUTE
@@ -54,9 +54,9 @@ class Timeline:
     position: tuple[str, ...]
 
     @classmethod
-    def of(cls, events: DataFrame, tie: str | None = None) -> Self:
-        ordinary, hot = split_hot(events, "rut")
-        return cls(ordinary, hot, ("at", tie) if tie else ("at",))
+    def of(cls, events: DataFrame, hot: Sequence[int], tie: str | None = None) -> Self:
+        """The timeline of some events, given the result of ``skew.hot_people`` for their tables."""
+        return cls(*split_hot(events, hot), ("at", tie) if tie else ("at",))
 
     @property
     def events(self) -> DataFrame:
@@ -81,7 +81,7 @@ class Timeline:
     def _scan_by_minute(
         self, events: DataFrame, columns: dict[str, Running], direction: Callable[[str], Column]
     ) -> DataFrame:
-        def passed(group: list[str], order: tuple[str, ...]):
+        def passed(group: list[str], order: tuple[str, ...]) -> WindowSpec:
             ordered = Window.partitionBy(group).orderBy([direction(name) for name in order])
             return ordered.rowsBetween(Window.unboundedPreceding, -1)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanreach.functions.dates import MICROS_PER_DAY
 from loanreach.functions.values import ratio, total
-from loanreach.operators.attribution import ATTRIBUTION_DAYS, traceable_loans, untraceable_loans
+from loanreach.operators.attribution import ATTRIBUTION_DAYS, hot_borrowers, traceable_loans, untraceable_loans
 from loanreach.operators.contacts import key_order, received_contacts
 from loanreach.operators.frames import stack
 from loanreach.operators.skew import lookup
@@ -22,7 +22,7 @@ _OPENS, _LOAN, _CLOSES = 1, 0, -1
 RUNS_PER_PIECE = 1024
 
 
-def _touch_timeline(loans: DataFrame, touches: DataFrame, days: int) -> Timeline:
+def _touch_timeline(loans: DataFrame, touches: DataFrame, days: int, hot: list[int]) -> Timeline:
     """Loans, and each touch twice, told apart by ``step``, whose running sum is the number of open windows.
 
     The clock runs at double speed, so that a loan comes just after the windows that open or close at
@@ -33,7 +33,7 @@ def _touch_timeline(loans: DataFrame, touches: DataFrame, days: int) -> Timeline
     placings = traceable_loans(loans).select(
         "rut", (F.col("at") * 2 + 1).alias("at"), F.lit(_LOAN).alias("step"), "net_amount"
     )
-    return Timeline.of(stack([edges.withColumn("at", (F.col("at") + delay) * 2), placings]))
+    return Timeline.of(stack([edges.withColumn("at", (F.col("at") + delay) * 2), placings]), hot)
 
 
 def _at_step(step: int, value: Column) -> Column:
@@ -55,7 +55,7 @@ def share_credit(loans: DataFrame, contacts: DataFrame, days: int = ATTRIBUTION_
         "shared_amount": summed(per_touch(F.col("net_amount"))),
     }
     events = (
-        _touch_timeline(loans, touches, days)
+        _touch_timeline(loans, touches, days, hot_borrowers(loans, contacts))
         .after(first=lowest(_at_step(_CLOSES, F.struct("at", "key"))))
         .before(n_touches=summed("step"), last=lowest(_at_step(_OPENS, F.struct(-F.col("at"), "key"))))
         .before(**shares)
@@ -84,9 +84,10 @@ def count_channel_paths(
     Equal neighbours form one run. A loan's path is a stretch of its person's runs, and it is spelled out
     once for all loans with the same stretch.
     """
-    touches = materialize(_number_runs(contacts))
+    hot = hot_borrowers(loans, contacts)
+    touches = materialize(_number_runs(contacts, hot))
     events = (
-        _touch_timeline(loans, touches.select("rut", "at", "run"), days)
+        _touch_timeline(loans, touches.select("rut", "at", "run"), days, hot)
         .after(first_run=lowest(_at_step(_CLOSES, F.col("run"))))
         .before(n_touches=summed("step"), last_run=highest(_at_step(_OPENS, F.col("run"))))
         .events
@@ -105,12 +106,12 @@ def count_channel_paths(
     )
 
 
-def _number_runs(contacts: DataFrame) -> DataFrame:
+def _number_runs(contacts: DataFrame, hot: list[int]) -> DataFrame:
     """Received contacts with the number, from 0, of their ``run`` of one channel, and who ``starts`` it."""
     touches = received_contacts(contacts).select("rut", "at", key_order().alias("key"))
     starts = ~F.col("key.channel").eqNullSafe(F.col("previous.key.channel"))
     events = (
-        Timeline.of(touches, tie="key")
+        Timeline.of(touches, hot, tie="key")
         .before(previous=highest(F.struct("at", "key")))
         .before(earlier_runs=summed(starts.cast("int")))
         .events

@@ -18,7 +18,9 @@ from loanreach.plans.measurement import store_placements
 from loanreach.plans.targeting import CASCADE_TABLES, read_cascade
 from loanreach.plans.validation import check_cascade, closing_time
 from loanreach.sources.declared import BLACKLIST, VALIDATION_ERRORS
+from loanreach.sources.files import Folder
 from loanreach.sources.inputs import Inputs
+from loanreach.sources.scratch import literal_table
 from loanreach.sources.store import Outputs
 
 INPUT_TABLES = (
@@ -37,22 +39,22 @@ def monthly_close(
 ) -> DataFrame:
     """Close a month in six stages, each of which stores a table, and return the tables' row counts.
 
-    The tables go to ``<output_dir>/<period>``, where ``finished_stages`` records the progress. Starting
-    again after a stop carries on with the first stage that hasn't stored its table.
+    The tables go to ``<output_dir>/<period>``, where ``finished_stages`` gets a file with the row count of
+    each. Starting again after a stop carries on with the first stage that hasn't stored its table.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, Outputs(spark, output_dir).path(str(period)))
     close = _Close(inputs, outputs, period, shift_period(period, 1))
     inputs.check(*INPUT_TABLES)
 
-    finished = outputs.table("finished_stages")
-    for number, (stage, build) in enumerate(close.stages().items(), start=1):
-        if finished.has_applied(number):
-            continue
-        table = outputs.table(stage)
-        if not table.exists():
-            build()
-        finished.append(table.read().agg(F.lit(stage).alias("stage"), F.count("*").alias("n_rows")), number)
-    return finished.read()
+    finished, counts = Folder(spark, outputs.path("finished_stages")), []
+    for stage, build in close.stages().items():
+        if stage not in finished.names():
+            table = outputs.table(stage)
+            if not table.exists():
+                build()
+            finished.publish_text(stage, str(table.read().count()))
+        counts.append((stage, int(finished.read_text(stage))))
+    return literal_table(spark, counts, "stage string, n_rows bigint")
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanreach.operators import conformance
 from loanreach.operators.batches import ACCEPTED, judge_batches
-from loanreach.operators.conformance import parse_lines, route_lines, valid_lines
+from loanreach.operators.conformance import parse_lines, parse_once, route_lines, valid_lines
 from loanreach.operators.constraints import DUPLICATE_KEY, assign_identities, flag_repeated_keys
 from loanreach.operators.frames import stack
 from loanreach.operators.numbering import running_total
@@ -16,7 +16,7 @@ from loanreach.session import run_concurrently
 from loanreach.sources.declared import CAMPAIGNS, DECLARED_TABLES, MEMBERS, DeclaredTable
 from loanreach.sources.exports import read_export_files
 from loanreach.sources.inputs import INPUT_SCHEMAS, Inputs
-from loanreach.sources.scratch import literal_table, materialize
+from loanreach.sources.scratch import literal_table
 from loanreach.sources.store import Outputs, StoredTable
 
 LOADED = "loaded"
@@ -47,19 +47,20 @@ def database_restore(spark: SparkSession, data_dir: str, output_dir: str | None
     def restore(table: DeclaredTable) -> DataFrame:
         stored = outputs.table(table.name)
         stored.create(table.schema)
-        judged = flag_repeated_keys(materialize(parse_lines(by_table[table.name], table)), table)
-        append_valid(judged.where(F.col("problem").isNull()), table, stored)
-        return judged.select(*lines.columns, "problem")
-
-    restored = run_concurrently(spark, [partial(restore, table) for table in DECLARED_TABLES.values()])
-    outcome = F.coalesce("problem", F.lit(LOADED)).alias("outcome")
-    judged = stack([unknown, *restored]).select(*lines.columns, outcome)
-    outputs.table("quarantine").replace(judged.where(F.col("outcome") != LOADED))
-
-    declared = literal_table(spark, [(name,) for name in DECLARED_TABLES], "table_name string")
-    return stack([judged, declared]).groupBy("table_name").agg(
-        F.count("outcome").alias("n_lines"),
-        *[F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES],
+        judged = flag_repeated_keys(parse_once(by_table[table.name], table), table)
+        append_valid(judged.where(F.isnull("problem")), table, stored)
+        return judged.where(F.isnotnull("problem")).select(*lines.columns, "problem")
+
+    rejected = run_concurrently(spark, [partial(restore, table) for table in DECLARED_TABLES.values()])
+    quarantine = outputs.table("quarantine")
+    quarantine.replace(stack([unknown, *rejected]).withColumnRenamed("problem", "outcome").hint("rebalance"))
+
+    sizes = run_concurrently(spark, [outputs.table(name).read().count for name in DECLARED_TABLES])
+    loaded = literal_table(spark, zip(DECLARED_TABLES, sizes), "table_name string, count bigint")
+    counts = [loaded.withColumn("outcome", F.lit(LOADED)), quarantine.read().groupBy("table_name", "outcome").count()]
+    return stack(counts).groupBy("table_name").agg(
+        F.sum("count").alias("n_lines"),
+        *[F.sum(F.when(F.col("outcome") == name, F.col("count")).otherwise(0)).alias(name) for name in OUTCOMES],
     )
 
 
@@ -100,7 +101,7 @@ def table_append(
             _store_accepted(parse_lines(lines, table), table, stored, ledger)
         lines = lookup(lines, ledger.read().select("batch_id"), "batch_id", "left_anti")
 
-    parsed, current = materialize(parse_lines(lines, table).drop("line_text", "violations")), stored.read()
+    parsed, current = parse_once(lines, table), stored.read()
     added = F.when(F.col("status") == ACCEPTED, F.col("n_lines")).otherwise(0)
     verdicts = running_total(judge_batches(parsed, table, current), ["batch_id"], added, "rows_after")
     run = (ledger.sequence or 0) + 1

@@ -5,11 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanreach.operators.conformance import parse_lines, route_lines
+from loanreach.operators.conformance import parse_once, route_lines
 from loanreach.operators.frames import stack
 from loanreach.session import run_concurrently
 from loanreach.sources.declared import DECLARED_TABLES, DeclaredTable
-from loanreach.sources.scratch import materialize
 from loanreach.streaming.runner import FILES_PER_BATCH, Flow, StreamRun
 
 
@@ -30,7 +29,7 @@ def stream_export_ingest(
     quarantine = run.outputs.table("quarantine")
 
     def stage(lines: DataFrame, table: DeclaredTable, number: int) -> DataFrame:
-        parsed, is_valid = materialize(parse_lines(lines, table)), F.col("problem").isNull()
+        parsed, is_valid = parse_once(lines, table), F.col("problem").isNull()
         if not staging[table.name].has_applied(number):
             columns = ["line_id", "batch_id", *[field.name for field in table.delivered.values()]]
             staging[table.name].append(parsed.where(is_valid).select(columns), number)
@@ -42,7 +41,7 @@ def stream_export_ingest(
         by_table, unknown = route_lines(lines)
         stagings = [partial(stage, by_table[name], table, number) for name, table in DECLARED_TABLES.items()]
         rejected = stack([unknown, *run_concurrently(spark, stagings)])
-        quarantine.append(rejected.withColumnRenamed("problem", "reason"), number)
+        quarantine.append(rejected.withColumnRenamed("problem", "reason").hint("rebalance"), number)
 
     run.run(Flow("export_lines", run.stream("export_lines"), ingest))
 

@@ -7,6 +7,7 @@ from loanreach.plans.closing import monthly_close
 from loanreach.plans.engagement_sql import BLACKLIST_REFRESH_SQL
 from loanreach.plans.measurement_sql import MEASUREMENT_RUN_SQL
 from loanreach.plans.shared_sql import int_date, query
+from loanreach.sources.files import Folder
 from loanreach.sources.inputs import InputSchemaError
 from loanreach.sources.store import Outputs
 from tests.support import assert_same_rows, deliver, duck, evaluate_rules, rows_of, stopping_before_commit
@@ -40,10 +41,11 @@ def test_stage_counts(spark, sample_dir):
 def test_stopping_anywhere_gives_the_same_tables_and_repeats_no_finished_stage(spark, awkward_dir, tmp_path):
     smooth, stopped = str(tmp_path / "smooth"), str(tmp_path / "stopped")
     monthly_close(spark, awkward_dir, smooth)
-    for table in (STAGES[0], "finished_stages", *STAGES[1:]):
+    for number, table in enumerate(STAGES):
         with stopping_before_commit(table):
             monthly_close(spark, awkward_dir, stopped)
         assert not Outputs(spark, f"{stopped}/202401").table(table).exists()
+        assert sorted(Folder(spark, f"{stopped}/202401/finished_stages").names()) == sorted(STAGES[:number])
     for _ in range(2):
         assert_same_rows(monthly_close(spark, awkward_dir, stopped), _expected_counts(awkward_dir).items())
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanreach.functions.dates import MICROS_PER_MINUTE
 from loanreach.operators import graph
 from loanreach.operators.numbering import number_rows, number_within, running_total
-from loanreach.operators.skew import GROUP_ROWS_SETTING, collect_small, lookup, split_hot
+from loanreach.operators.skew import GROUP_ROWS_SETTING, collect_small, hot_people, lookup
 from loanreach.operators.timeline import Timeline, highest, lowest, summed
 from loanreach.sources.scratch import literal_table
 from tests.support import assert_same_rows, executed_plan, rows_of, settings
@@ -17,11 +17,16 @@ from tests.support import assert_same_rows, executed_plan, rows_of, settings
 KEEP_ALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
-def test_only_large_groups_are_hot(spark):
-    rows = literal_table(spark, [(1,)] * 4 + [(2,)] * 3, "key bigint")
-    assert split_hot(rows, "key")[1] is None
+def test_a_person_is_hot_by_their_rows_in_all_tables_and_spellings(spark):
+    texts = literal_table(spark, zip(["1", "01", "1-9", "2", "2", "x", "x", "x", "x"]), "text string")
+    numbers = literal_table(spark, zip([1, 2]), "number bigint")
     with settings(spark, {GROUP_ROWS_SETTING: 3}):
-        assert [rows_of(part) for part in split_hot(rows, "key")] == [[(2,)] * 3, [(1,)] * 4]
+        assert hot_people((texts, "text"), (numbers, "number")) == [1]
+
+
+def test_a_placeholder_with_a_third_of_the_rows_is_hot_by_default(spark):
+    rows = spark.range(600_000).select(F.when(F.col("id") % 3 == 0, 999999999).otherwise(F.col("id") % 50).alias("n"))
+    assert hot_people((rows, "n")) == [999999999]
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
@@ -45,9 +50,9 @@ def test_collecting_too_many_rows_fails_rather_than_drops(spark):
         collect_small(spark.range(3), "rules", limit=2)
 
 
-@pytest.mark.parametrize("group_rows", [1_000, 20])
+@pytest.mark.parametrize("hot", [[], [1, 3]])
 @pytest.mark.parametrize("tie", [None, "id"])
-def test_running_aggregates(spark, group_rows, tie):
+def test_running_aggregates(spark, hot, tie):
     draw = Random(2)
     times = [minute * MICROS_PER_MINUTE + offset for minute in (-3, 0, 1, 9) for offset in (-1, 0, 1, 5)]
     events = [
@@ -64,9 +69,7 @@ def test_running_aggregates(spark, group_rows, tie):
         later = [other[3] for other in own if position(other) > position(event)]
         return event[0], sum(earlier) if earlier else None, max(earlier, default=None), min(later, default=None)
 
-    with settings(spark, {GROUP_ROWS_SETTING: group_rows}):
-        timeline = Timeline.of(literal_table(spark, events, "id int, rut bigint, at bigint, value int"), tie)
-    assert (timeline.hot is not None) == (group_rows == 20)
+    timeline = Timeline.of(literal_table(spark, events, "id int, rut bigint, at bigint, value int"), hot, tie)
     scanned = timeline.before(total=summed("value"), top=highest("value")).after(bottom=lowest("value"))
     assert_same_rows(scanned.events.select("id", "total", "top", "bottom"), map(expected, events))
 
