@@ -61,8 +61,8 @@ def fit_means(people: DataFrame, scaling: Row, n_clusters: int, seed: int) -> Da
     if points.count() <= n_clusters:
         means = [row.features.toArray() for row in points.collect()]
     else:
-        kmeans = partial(KMeans, k=n_clusters, weightCol="count", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-        fits = [partial(kmeans(seed=seed * STARTS + start).fit, points) for start in range(STARTS)]
+        kmeans = partial(KMeans, initMode="random", weightCol="count", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+        fits = [partial(kmeans(k=n_clusters, seed=seed * STARTS + start).fit, points) for start in range(STARTS)]
         means = min(run_concurrently(spark, fits), key=lambda model: model.summary.trainingCost).clusterCenters()
     numbered = enumerate(sorted(mean.tolist() for mean in means))
     return literal_table(spark, numbered, "cluster_id int, mean array<double>")

@@ -4,7 +4,7 @@ Export lines have a ``line_id``, a ``table_name`` and a ``line_text``, whose fie
 and are split at every ``|``. An empty field is null.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import or_
 
@@ -33,35 +33,41 @@ def _field_text(position: int | Column) -> Column:
     return F.when(text != "", text)
 
 
-def parse_lines(lines: DataFrame, table: DeclaredTable) -> DataFrame:
-    """The lines of one table, with their converted fields added; identity fields are left out.
+def conform(rows: DataFrame, table: DeclaredTable) -> DataFrame:
+    """Convert the columns that a table declares, whatever their types now, and keep all other columns.
 
-    ``violations`` names the fields that don't convert. ``problem`` is null for a valid line, and otherwise
-    the first that applies of ``malformed``, ``bad_value`` and ``missing_required``.
+    Adds ``violations``, the names of the fields that don't convert, and ``problem``: ``bad_value`` if there
+    are any, else ``missing_required``, or null for a valid row. An identity column isn't needed.
     """
     fields = table.delivered.values()
-    texts = {field.name: F.col(f"_{field.name}") for field in fields}
-    failed = {name: text.isNotNull() & F.isnull(name) for name, text in texts.items()}
+    texts = {field.name: f"_text_of_{field.name}" for field in fields}
+    failed = {name: F.isnotnull(text) & F.isnull(name) for name, text in texts.items()}
     missing = [F.isnull(field.name) for field in fields if field.required]
-    problem = (
-        F.when(~F.array_size("_fields").eqNullSafe(len(table.fields)), MALFORMED)
-        .when(_any(list(failed.values())), BAD_VALUE)
-        .when(_any(missing), MISSING_REQUIRED)
-    )
-    violations = F.array_compact(F.array([F.when(test, name) for name, test in failed.items()]))
+    problem = F.when(_any(failed.values()), BAD_VALUE).when(_any(missing), MISSING_REQUIRED)
     return (
-        _split(lines.where(F.col("table_name") == table.name))
-        .withColumns({f"_{field.name}": _field_text(at) for at, field in table.delivered.items()})
-        .withColumns({field.name: field.type.convert(texts[field.name]) for field in fields})
+        rows.withColumns({text: F.col(name).cast("string") for name, text in texts.items()})
+        .withColumns({field.name: field.type.convert(F.col(texts[field.name])) for field in fields})
         .withColumn("problem", evaluated_once(problem))
-        .select(*lines.columns, *texts, violations.alias("violations"), "problem")
+        .withColumn("violations", F.array_compact(F.array([F.when(test, name) for name, test in failed.items()])))
+        .drop(*texts.values())
     )
 
 
-def _any(conditions: list[Column]) -> Column:
+def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
+def parse_lines(lines: DataFrame, table: DeclaredTable) -> DataFrame:
+    """The lines of one table with their conformed fields added.
+
+    A line without the declared number of fields has the ``problem`` of being ``malformed``.
+    """
+    split = _split(lines.where(F.col("table_name") == table.name))
+    conformed = conform(split.withColumns({f.name: _field_text(at) for at, f in table.delivered.items()}), table)
+    problem = F.when(F.array_size("_fields") == len(table.fields), F.col("problem")).otherwise(MALFORMED)
+    return conformed.withColumn("problem", problem).drop("_fields")
+
+
 def valid_lines(lines: DataFrame, table: DeclaredTable) -> DataFrame:
     """The valid lines of one table, with their converted fields added."""
     return parse_lines(lines, table).where(F.col("problem").isNull()).drop("violations", "problem")

@@ -73,12 +73,12 @@ def flag_repeated_keys(parsed: DataFrame, table: DeclaredTable) -> DataFrame:
     return parsed.join(firsts, "line_id", "left").withColumn("problem", problem).drop("first")
 
 
-def assign_identities(valid: DataFrame, table: DeclaredTable, stored: DataFrame) -> DataFrame:
-    """Number lines by ``line_id`` in the table's identity column, going on from the highest stored value."""
+def assign_identities(valid: DataFrame, table: DeclaredTable, stored: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number rows in the table's identity column, if it has one, going on from the highest stored value."""
     if table.identity is None:
         return valid
     highest = stored.agg(F.max(table.identity)).first()[0] or 0
-    numbered = number_rows(valid, ["line_id"], table.identity)
+    numbered = number_rows(valid, order, table.identity)
     return numbered.withColumn(table.identity, F.col(table.identity) + highest)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanreach.functions.dates import period_of
-from loanreach.functions.values import code, is_preapproved, is_set, ratio, total
+from loanreach.functions.values import code, is_preapproved, ratio, total
 from loanreach.operators.attribution import ATTRIBUTION_DAYS, credit_loans, traceable_loans
 from loanreach.operators.campaigns import with_dates
 from loanreach.operators.contacts import decode_contacts

@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanreach.functions.dates import is_period, micros
-from loanreach.functions.values import clean_name, code, is_preapproved, is_set, money_or_zero, ratio, total
+from loanreach.functions.dates import is_period, micros, period_of
+from loanreach.functions.values import clean_name, code, is_preapproved, is_set, money_or_zero, ratio
 from loanreach.operators.contacts import decode_contacts
 from loanreach.operators.exclusions import HAS_LEFT, blacklisted_members
 from loanreach.operators.frames import stack
 from loanreach.operators.members import select_members, unify_people
-from loanreach.operators.numbering import number_rows
+from loanreach.operators.numbering import number_within
 from loanreach.operators.ruts import identified
 from loanreach.operators.skew import lookup
 
@@ -70,20 +70,21 @@ def exposure_by_employer(employers: DataFrame, members: DataFrame, loans: DataFr
 
 
 def take_up_by_decile(people: DataFrame, loans: DataFrame) -> DataFrame:
-    """The share of borrowers in each exact tenth of the pre-approved people, highest credit limits first."""
-    borrowers = identified(loans, "rut").select("rut").distinct().withColumn("borrowed", F.lit(True))
-    approved = people.where(is_preapproved()).select("rut", "preaprobado").join(borrowers, "rut", "left")
-    ranked = number_rows(approved, [F.desc("preaprobado"), "rut"], "rank")
-    decile = F.floor(ratio((F.col("rank") - 1) * DECILES, F.lit(ranked.count()))).cast("int") + 1
-    deciles = ranked.groupBy(decile.alias("decile")).agg(
+    """Per period and exact tenth of its pre-approved people, highest limits first: next month's borrowers."""
+    month_before = period_of(F.add_months(F.col("placed_at").cast("date"), -1)).alias("periodo")
+    borrowers = identified(loans, "rut").select(month_before, "rut", F.lit(True).alias("borrowed")).distinct()
+    approved = people.where(is_preapproved()).select("periodo", "rut", "preaprobado")
+    approved = approved.join(borrowers, ["periodo", "rut"], "left")
+    ranked = number_within(approved, "periodo", [F.desc("preaprobado"), "rut"], "rank")
+    decile = F.floor((F.col("rank") - 1) * DECILES / F.col("group_size")).cast("int") + 1
+    deciles = ranked.groupBy("periodo", decile.alias("decile")).agg(
         F.count("*").alias("n_people"),
         F.min("preaprobado").alias("min_preaprobado"),
         F.max("preaprobado").alias("max_preaprobado"),
         F.count("borrowed").alias("borrowers"),
         ratio(F.count("borrowed"), F.count("*")).alias("take_up"),
     )
-    # These windows span the ten rows of the report.
-    so_far = Window.orderBy("decile")
+    so_far = Window.partitionBy("periodo").orderBy("decile")
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share = ratio(F.sum("borrowers").over(so_far), F.sum("borrowers").over(overall))
     return deciles.withColumn("cumulative_share", share)

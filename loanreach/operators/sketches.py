@@ -7,6 +7,7 @@ from loanreach.functions.dates import period_of
 from loanreach.functions.values import code
 from loanreach.operators.contacts import received_contacts
 from loanreach.operators.feed import person_events
+from loanreach.operators.frames import stack
 
 # HyperLogLog sketches with 2^14 buckets take at most 16 KB and have a standard error below 1%.
 HLL_BUCKET_BITS = 14
@@ -34,7 +35,9 @@ def sketch_monthly_reach(activity: DataFrame) -> DataFrame:
 
 def total_reach(sketches: DataFrame) -> DataFrame:
     """Reach per roster and month, per roster, per month and overall; a null key stands for all."""
-    return sketches.cube("ges_nomina", "periodo").agg(F.sum("n_rows").alias("n_rows"), _merged_reach())
+    totals = F.zeroifnull(F.sum("n_rows")).alias("n_rows"), _merged_reach()
+    levels = [["ges_nomina", "periodo"], ["ges_nomina"], ["periodo"], []]
+    return stack(sketches.groupBy(level).agg(*totals) for level in levels)
 
 
 def rolling_reach(contacts: DataFrame, days: int) -> DataFrame:

@@ -42,13 +42,13 @@ def monthly_close(
     The tables go to ``<output_dir>/<period>``, where ``finished_stages`` gets a file with the row count of
     each. Starting again after a stop carries on with the first stage that hasn't stored its table.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, Outputs(spark, output_dir).path(str(period)))
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir).within(str(period))
     close = _Close(inputs, outputs, period, shift_period(period, 1))
     inputs.check(*INPUT_TABLES)
 
     finished, counts = Folder(spark, outputs.path("finished_stages")), []
     for stage, build in close.stages().items():
-        if stage not in finished.names():
+        if not finished.has(stage):
             table = outputs.table(stage)
             if not table.exists():
                 build()

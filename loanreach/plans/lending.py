@@ -27,7 +27,8 @@ def preapproval_deciles(spark: SparkSession, data_dir: str, *, period: int = 202
     """Next month's loan take-up across exact tenths of a period's pre-approved members, by credit limit."""
     inputs = Inputs(spark, data_dir)
     next_month = inputs.read("loans").where(within_period("placed_at", shift_period(period, 1)))
-    return lending.take_up_by_decile(unify_people(select_members(inputs.read("members"), period)), next_month)
+    people = unify_people(select_members(inputs.read("members"), period))
+    return lending.take_up_by_decile(people, next_month).drop("periodo")
 
 
 def disbursement_backlog(

@@ -1,5 +1,6 @@
 """Loading text exports into the declared tables."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loanreach.operators import conformance
 from loanreach.operators.batches import ACCEPTED, judge_batches
-from loanreach.operators.conformance import parse_lines, parse_once, route_lines, valid_lines
+from loanreach.operators.conformance import conform, parse_lines, parse_once, route_lines, valid_lines
 from loanreach.operators.constraints import DUPLICATE_KEY, assign_identities, flag_repeated_keys
 from loanreach.operators.frames import stack
 from loanreach.operators.numbering import running_total
@@ -16,7 +17,7 @@ from loanreach.session import run_concurrently
 from loanreach.sources.declared import CAMPAIGNS, DECLARED_TABLES, MEMBERS, DeclaredTable
 from loanreach.sources.exports import read_export_files
 from loanreach.sources.inputs import INPUT_SCHEMAS, Inputs
-from loanreach.sources.scratch import literal_table
+from loanreach.sources.scratch import literal_table, materialize
 from loanreach.sources.store import Outputs, StoredTable
 
 LOADED = "loaded"
@@ -65,15 +66,35 @@ def database_restore(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def append_valid(
-    valid: DataFrame, table: DeclaredTable, stored: StoredTable, sequence: int | None = None
+    valid: DataFrame,
+    table: DeclaredTable,
+    stored: StoredTable,
+    sequence: int | None = None,
+    order: Sequence[str] = ("line_id",),
 ) -> DataFrame:
     """Store checked lines as rows of a table, and return the lines with any identities that they got."""
     current = stored.read()
-    numbered = assign_identities(valid, table, current)
+    numbered = assign_identities(valid, table, current, order)
     stored.append(numbered.select(table.columns).to(current.schema), sequence)
     return numbered
 
 
+def append_checked(rows: DataFrame, table: DeclaredTable, stored: StoredTable) -> None:
+    """Append rows from any source to a declared table, or raise if even one breaks the declaration.
+
+    Identities are assigned in the order of the declared columns' values.
+    """
+    delivered = [field.name for field in table.delivered.values()]
+    conformed = materialize(conform(rows.select(delivered), table).drop("violations"))
+    if not stored.exists():
+        stored.create(table.schema)
+    verdicts = judge_batches(conformed.withColumn("batch_id", F.lit(0)), table, stored.read())
+    if verdict := verdicts.where(F.col("status") != ACCEPTED).first():
+        reason = f"{verdict.invalid_lines} of them aren't valid" if verdict.invalid_lines else "a key is taken twice"
+        raise ValueError(f"{table.name} takes none of these {verdict.n_lines} rows: {reason}")
+    append_valid(conformed, table, stored, order=delivered)
+
+
 def _stored_copy(inputs: Inputs, outputs: Outputs, table: DeclaredTable) -> StoredTable:
     """A stored table that starts, on first use, as the input table of its name, or else empty."""
     stored = outputs.table(table.name)

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,7 +115,7 @@ def targeting_run(
     """Select a month's audience, build the rosters of its campaigns, and return the cascade's waterfall.
 
     Stores ``labelled``, ``waterfall`` and ``roster`` by period; a rerun replaces only its own period.
-    Filters with an unknown source, which remove everybody, are logged as warnings.
+    Filters with an unknown source, which remove everybody, go to ``unknown_sources`` and the log.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     cascade = read_cascade(inputs)
@@ -126,18 +127,16 @@ def targeting_run(
 
     labelled = store("labelled", cascade.label(_members_of(inputs, period)))
     starting = campaigns.starting_in(inputs.read("campaigns"), period)
-    steps = [
-        lambda: store("waterfall", cascade.waterfall(labelled, [period])),
-        lambda: store("roster", campaigns.build_roster(labelled.where("eligible"), starting)),
-        lambda: warn_of_unknown_sources(cascade),
-    ]
-    return run_concurrently(spark, steps)[0]
-
-
-def warn_of_unknown_sources(cascade: Cascade) -> None:
-    for step in collect_small(cascade.steps_with_unknown_source(), "filters with an unknown source"):
+    tables = {
+        "waterfall": cascade.waterfall(labelled, [period]),
+        "roster": campaigns.build_roster(labelled.where("eligible"), starting),
+        "unknown_sources": cascade.steps_with_unknown_source(),
+    }
+    waterfall, _, unknown = run_concurrently(spark, [partial(store, *table) for table in tables.items()])
+    for step in collect_small(unknown, "filters with an unknown source"):
         message = "Filter %s (%s) has the unknown source %r, so nobody in segment %s is eligible"
         log.warning(message, step.id_filtro, step.filter_name, step.source, step.segment)
+    return waterfall
 
 
 def campaign_active(spark: SparkSession, data_dir: str, *, day: date = date(2024, 1, 15)) -> DataFrame:

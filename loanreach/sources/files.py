@@ -1,5 +1,8 @@
 """The few file operations that jobs need, on whichever file system Spark reads from."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -9,22 +12,24 @@ class Folder:
     """A folder on a Hadoop-compatible file system, which needn't exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
-        self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        context = spark.sparkContext
+        self._path = context._jvm.org.apache.hadoop.fs.Path(path)
+        self._fs = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
         if not self._fs.exists(self._path):
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
-    def next_numbered(self, prefix: str) -> str:
-        """The name ``<prefix><n>`` with a number above those of all such names in the folder."""
-        numbers = (int(name.removeprefix(prefix)) for name in self.names() if name.startswith(prefix))
-        return f"{prefix}{max(numbers, default=0) + 1}"
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
+    def unused_name(self, prefix: str, first: int) -> str:
+        """The name ``<prefix><n>`` with the lowest number, from ``first`` on, that the folder doesn't hold."""
+        return next(name for number in count(first) if not self.has(name := f"{prefix}{number}"))
 
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._path.suffix(f"/{name}"))
+        stream = self._fs.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -32,11 +37,24 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
-        draft, target = self._path.suffix(f"/_draft-{uuid4().hex}"), self._path.suffix(f"/{name}")
+        draft = self._child(f"_draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{target} was written by someone else")
+        if self.has(name) or not self._fs.rename(draft, self._child(name)):
+            raise FileExistsError(f"{self._child(name)} was written by someone else")
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """The path of a newly made, empty folder, which is removed again at the end."""
+        made = self._child(f"temporary-{uuid4().hex}")
+        self._fs.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._fs.delete(made, True)
+
+    def _child(self, name: str):
+        return self._path.suffix(f"/{name}")

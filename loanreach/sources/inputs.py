@@ -60,9 +60,10 @@ class Inputs:
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table as a stream in which every file that lands is one delivery."""
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
+        # By default a stream skips files that are dated a week before the newest, as a late copy may be.
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         # A stream takes a plain path only if it is a directory; a pattern also matches a single file.
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(self.path("{" + name + "}"))
+        return reader.schema(INPUT_SCHEMAS[name]).parquet(self.path("{" + name + "}"))
 
     def delivered(self) -> list[str]:
         """The tables of which the folder holds any files."""

@@ -1,14 +1,21 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loanreach.sources.files import Folder
+
+_SCRATCH_FOLDER: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -21,9 +28,24 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/loanreach/{spark.sparkContext.applicationId}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, grouped by application so that it is easy to expire."""
-    return f"{shared_folder(spark)}/loanreach/{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized within the block at its end; use the DataFrames built on it before then."""
+    with Folder(spark, _application_folder(spark)).temporary_subfolder() as folder:
+        token = _SCRATCH_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _SCRATCH_FOLDER.reset(token)
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -33,7 +55,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     size estimates don't compound over the passes of an iterative job.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "work")
+    path = f"{_SCRATCH_FOLDER.get() or _application_folder(spark)}/work-{uuid4().hex}"
     rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -43,3 +65,7 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])

@@ -6,6 +6,8 @@ may replace a table that it is reading. Nothing is ever deleted. A table has one
 """
 
 import json
+import logging
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -14,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanreach.sources.files import Folder
-from loanreach.sources.scratch import new_folder
+from loanreach.sources.scratch import empty_table, new_folder
+
+log = logging.getLogger(__name__)
 
 _COMMIT = "commit"
 
@@ -30,6 +34,15 @@ class _Manifest:
     sequence: int | None
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
+def _highest_number(names: Iterable[str]) -> int:
+    """The highest ``n`` among names that begin with ``<word>=<n>``, or 0."""
+    return max((int(match[1]) for name in names if (match := re.match(r"\w+=(\d+)", name))), default=0)
+
+
 class StoredTable:
     """A table at ``path``.
 
@@ -40,6 +53,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark, self.path, self.partition_by = spark, path, partition_by
         self._manifests = Folder(spark, f"{path}/_manifests")
+        self._latest: _Manifest | None = None
 
     def exists(self) -> bool:
         return self._current() is not None
@@ -86,8 +100,16 @@ class StoredTable:
         self._publish(schema, kept + written, None)
 
     def _current(self) -> _Manifest | None:
-        latest = max((name for name in self._manifests.names() if name.endswith(".json")), default=None)
-        return _Manifest(**json.loads(self._manifests.read_text(latest))) if latest else None
+        """The newest manifest. Only the first call lists them all, since a stream may leave very many."""
+        if self._latest is None:
+            if name := max((name for name in self._manifests.names() if name.endswith(".json")), default=None):
+                self._latest = self._load(name)
+        while self._latest and self._manifests.has(name := _manifest_name(self._latest.version + 1)):
+            self._latest = self._load(name)
+        return self._latest
+
+    def _load(self, name: str) -> _Manifest:
+        return _Manifest(**json.loads(self._manifests.read_text(name)))
 
     def _schema_admitting(self, rows: DataFrame) -> StructType:
         current = self._current()
@@ -103,12 +125,12 @@ class StoredTable:
         schema = StructType.fromJson(current.schema).add(_COMMIT, "long")
         paths = [f"{self.path}/{folder}" for folder in current.folders]
         if not paths:
-            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+            return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*paths).select(schema.names)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        commit = Folder(self.spark, self.path).next_numbered(f"{_COMMIT}=")
+        commit = Folder(self.spark, self.path).unused_name(f"{_COMMIT}=", _highest_number(self.folders()) + 1)
         rows.write.parquet(f"{self.path}/{commit}", partitionBy=self.partition_by)
         if self.partition_by is None:
             return [commit]
@@ -120,7 +142,7 @@ class StoredTable:
         if current and sequence is None:
             sequence = current.sequence
         manifest = _Manifest(current.version + 1 if current else 1, schema.jsonValue(), folders, sequence)
-        self._manifests.publish_text(f"{manifest.version:012d}.json", json.dumps(asdict(manifest)))
+        self._manifests.publish_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
 
 
 class KeyedTable(StoredTable):
@@ -150,15 +172,20 @@ class Outputs:
     """The folder in which a job keeps its tables; a new one in the shared folder if none is given."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
-        self.spark = spark
-        self.folder = folder or new_folder(spark, "output")
+        if folder is None:
+            folder = new_folder(spark, "output")
+            log.info("No output folder was given, so tables go to %s", folder)
+        self.spark, self.folder = spark, folder
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def within(self, name: str) -> "Outputs":
+        return Outputs(self.spark, self.path(name))
+
     def new_version(self, name: str) -> str:
         """An unused ``<name>/version=<n>`` path, for something other than a table, such as a model."""
-        return f"{self.path(name)}/{Folder(self.spark, self.path(name)).next_numbered('version=')}"
+        return f"{self.path(name)}/version={_highest_number(Folder(self.spark, self.path(name)).names()) + 1}"
 
     def table(self, name: str, partition_by: str | None = None) -> StoredTable:
         return StoredTable(self.spark, self.path(name), partition_by)

@@ -36,14 +36,12 @@ def stream_export_ingest(
         return parsed.where(~is_valid).select(*lines.columns, "problem")
 
     def ingest(lines: DataFrame, number: int) -> None:
-        if quarantine.has_applied(number):
-            return
         by_table, unknown = route_lines(lines)
         stagings = [partial(stage, by_table[name], table, number) for name, table in DECLARED_TABLES.items()]
         rejected = stack([unknown, *run_concurrently(spark, stagings)])
         quarantine.append(rejected.withColumnRenamed("problem", "reason").hint("rebalance"), number)
 
-    run.run(Flow("export_lines", run.stream("export_lines"), ingest))
+    run.run(Flow(run.stream("export_lines"), quarantine, ingest))
 
     staged = [
         table.read().select("batch_id", F.lit(name).alias("table_name")) for name, table in staging.items()

@@ -14,7 +14,7 @@ from loanreach.operators.exclusions import listed_people
 from loanreach.operators.feed import FLAG_COLUMNS, campaign_events, decode_feed, person_events
 from loanreach.operators.ruts import with_rut
 from loanreach.sources.scratch import materialize
-from loanreach.streaming.runner import FILES_PER_BATCH, Flow, StreamRun, into
+from loanreach.streaming.runner import FILES_PER_BATCH, Flow, StreamRun
 
 NO_ACTION_DATE = "no_action_date"
 
@@ -56,7 +56,7 @@ def stream_activity_dedupe(
     new = sightings.where("is_new").select(*event, period_of("action_date").alias("action_month"))
 
     left_out = rows.where(F.isnotnull("reason")).select(*activity.columns, "reason")
-    run.run(Flow("events", new, into(events)), Flow("events_quarantine", left_out, into(quarantine)))
+    run.run(Flow(new, events), Flow(left_out, quarantine))
     return events.read().select(event)
 
 
@@ -78,7 +78,7 @@ def stream_contact_state(
         F.max("action_date").alias("last_action"),
         F.count("*").alias("n_rows"),
     )
-    run.run(Flow("contact_stages", contacts, into(stages)))
+    run.run(Flow(contacts, stages))
     return stages.read()
 
 
@@ -102,7 +102,7 @@ def stream_roster_health(
     sent, bounced = F.col("sent"), F.col("bounced")
     alarm = (sent >= ALARM_MIN_SENT) & (bounced * ALARM_ONE_BOUNCE_IN > sent)
     judged = windows.withColumns({"bounce_rate": ratio(bounced, sent), "alarm": alarm})
-    run.run(Flow("roster_health", judged, into(health)))
+    run.run(Flow(judged, health))
     return health.read()
 
 
@@ -125,9 +125,9 @@ def stream_unsubscribes(
 
     def suppress(changed: DataFrame, number: int) -> None:
         listed = listed_people(run.inputs.read("blacklist"))
-        into(suppressions)(changed.join(listed, "rut", "left_anti"), number)
+        suppressions.append(changed.join(listed, "rut", "left_anti"), number)
 
-    run.run(Flow("suppressions", people, suppress))
+    run.run(Flow(people, suppressions, suppress))
     return suppressions.read()
 
 
@@ -148,8 +148,6 @@ def stream_engagement_sessions(
     stored = run.outputs.keyed_table("sessions", ["rut"])
 
     def merge(actions: DataFrame, number: int) -> None:
-        if stored.has_applied(number):
-            return
         spans = actions.groupBy("rut", F.col("action_date").alias("first_day")).agg(
             F.max("action_date").alias("last_day"),
             F.count("*").alias("n_rows"),
@@ -165,7 +163,7 @@ def stream_engagement_sessions(
 
     is_action = (F.col("opened") | F.col("clicked")) & F.isnotnull("action_date")
     actions = person_events(run.stream("activity")).where(is_action).select("rut", "action_date", "clicked")
-    run.run(Flow("sessions", actions, merge))
+    run.run(Flow(actions, stored, merge))
     return stored.read().select("rut", F.inline("sessions"))
 
 

@@ -1,6 +1,6 @@
 """Following loans as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanreach.functions.dates import MICROS_PER_DAY, micros
@@ -8,7 +8,7 @@ from loanreach.functions.values import total
 from loanreach.operators.attribution import contacts_within_reach, credit_loans, traceable_loans
 from loanreach.operators.feed import person_events
 from loanreach.sources.scratch import materialize
-from loanreach.streaming.runner import FILES_PER_BATCH, Flow, StreamRun, into
+from loanreach.streaming.runner import FILES_PER_BATCH, Flow, StreamRun
 
 # A loan is late if it arrives more than this many days after it was placed.
 LATE_AFTER_DAYS = 7
@@ -33,8 +33,6 @@ def stream_loan_attribution(
     stored, group = run.outputs.table("daily_credit"), ["placed_on", "cmp_id", "channel"]
 
     def add_to_totals(arrived: DataFrame, number: int) -> None:
-        if stored.has_applied(number):
-            return
         loans = materialize(arrived)
         credited = credit_loans(loans, contacts_within_reach(run.inputs.read("contacts"), loans))
         is_late = micros("loaded_at") - micros("placed_at") > LATE_AFTER_DAYS * MICROS_PER_DAY
@@ -56,7 +54,7 @@ def stream_loan_attribution(
         stored.replace(totals, number)
 
     placed = run.stream("loans").where(F.isnotnull("placed_at"))
-    run.run(Flow("daily_credit", placed.select("rut", "placed_at", "loaded_at", "net_amount"), add_to_totals))
+    run.run(Flow(placed.select("rut", "placed_at", "loaded_at", "net_amount"), stored, add_to_totals))
     return stored.read()
 
 
@@ -72,19 +70,27 @@ def stream_click_to_loan(
     run = StreamRun(spark, data_dir, output_dir, files_per_batch, follow)
     stored = run.outputs.table("click_loans")
     clicked = person_events(run.stream("activity")).where(F.col("clicked") & F.isnotnull("action_date"))
-    clicks = _distinct(clicked.select("ges_nomina", "rut", F.col("action_date").alias("click_date")))
+    clicks = _distinct(clicked.select("ges_nomina", *_join_key(F.col("action_date"))))
 
-    # With the day in the join key, one person's rows spread over the calendar and meet only their matches.
     delays = F.explode(F.lit(list(range(CLICK_WINDOW_DAYS + 1))))
     loans = traceable_loans(run.stream("loans")).withColumn("days_to_loan", delays)
-    click_date = F.date_sub(F.col("placed_at").cast("date"), "days_to_loan").alias("click_date")
-    matches = clicks.join(loans.select("loan_id", "rut", click_date, "days_to_loan"), ["rut", "click_date"])
-
-    columns = ["loan_id", "ges_nomina", "click_date", "rut", "days_to_loan"]
-    run.run(Flow("click_loans", matches.select(columns), into(stored), output_mode="append"))
+    click_date = F.date_sub(F.col("placed_at").cast("date"), "days_to_loan")
+    matches = clicks.join(loans.select("loan_id", "days_to_loan", *_join_key(click_date)), ["rut", "day"]).select(
+        "loan_id", "ges_nomina", F.date_from_unix_date("day").alias("click_date"), "rut", "days_to_loan"
+    )
+    run.run(Flow(matches, stored, output_mode="append"))
     return stored.read()
 
 
+def _join_key(click_date: Column) -> list[Column]:
+    """Person and day, so that one person's rows spread over the calendar and meet only their matches.
+
+    Neither is ever null here, but the types must say so by themselves. What Spark infers from filters is
+    lost when one stream has nothing new, and it would then refuse the saved state after a restart.
+    """
+    return [F.zeroifnull("rut").alias("rut"), F.zeroifnull(F.unix_date(click_date)).alias("day")]
+
+
 def _distinct(stream: DataFrame) -> DataFrame:
     """Drop repeats in two steps, so that a flood of copies of one row doesn't land on one task."""
     salted = stream.withColumn("salt", F.spark_partition_id() % COPY_GROUPS)

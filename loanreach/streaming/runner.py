@@ -1,7 +1,7 @@
 """Running a streaming job so that every delivery reaches its stored tables exactly once.
 
 After a stop, Spark repeats the batch that was under way, with the same rows and number. A stored table
-records the number of the last batch that it took together with that batch's rows, and ignores a repeat.
+records the number of the last batch that it took together with that batch's rows, so a repeat is ignored.
 """
 
 from collections.abc import Callable
@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanreach.session import fork_session
 from loanreach.sources.inputs import Inputs
+from loanreach.sources.scratch import empty_table, scratch_space
 from loanreach.sources.store import Outputs, StoredTable
 
 FILES_PER_BATCH = 1_000
 POLL_INTERVAL = "10 seconds"
 
-Sink = Callable[[DataFrame, int], None]
+_BEFORE_FIRST_BATCH = -1
 
 # Applied unless the caller's session sets them otherwise.
 _STATE_SETTINGS = {
@@ -31,33 +32,30 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Flow:
-    """A stream and what to do with each batch of it. The name identifies its checkpoint."""
+    """A stream and the table that it ends in, which also holds its checkpoint.
+
+    Each batch is appended to the table, which upserts it if the table is keyed. A ``store`` function may do
+    something else with a batch and its number, as long as its last step writes the table under that number.
+    """
 
-    name: str
     rows: DataFrame
-    sink: Sink
+    table: StoredTable
+    store: Callable[[DataFrame, int], None] | None = None
     output_mode: str = "update"
 
-
-def into(table: StoredTable) -> Sink:
-    """A sink that appends each batch once; in a keyed table, that upserts it."""
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        if table.has_applied(batch_id):
+    def take(self, batch: DataFrame, number: int) -> None:
+        if self.table.has_applied(number):
             # The batch must still be computed, since that is what saves the stream's state.
             batch.write.format("noop").mode("append").save()
-        else:
-            table.append(batch, batch_id)
-
-    return store
+            return
+        with scratch_space(batch.sparkSession):
+            (self.store or self.table.append)(batch, number)
 
 
 class StreamRun:
     """The inputs, outputs and pace of one run of a streaming job, which gets a session of its own."""
 
-    def __init__(
-        self, spark: SparkSession, data_dir: str, output_dir: str | None, files_per_batch: int, follow: bool
-    ):
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, files_per_batch: int, follow: bool):
         session = fork_session(spark)
         for key, value in _STATE_SETTINGS.items():
             session.conf.set(key, spark.conf.get(key, value))
@@ -69,15 +67,21 @@ class StreamRun:
         return self.inputs.stream(table, self._files_per_batch)
 
     def run(self, *flows: Flow) -> None:
-        """Run flows side by side until they end. If one fails, the others are stopped."""
+        """Run flows side by side until they end. If one fails, the others are stopped.
+
+        Afterwards their tables exist, even if nothing has been delivered yet.
+        """
         running = []
         try:
             for flow in flows:
-                writer = flow.rows.writeStream.queryName(flow.name).outputMode(flow.output_mode)
-                writer = writer.option("checkpointLocation", self.outputs.path(f"_checkpoints/{flow.name}"))
-                running.append(writer.trigger(**self._trigger).foreachBatch(flow.sink).start())
+                writer = flow.rows.writeStream.option("checkpointLocation", f"{flow.table.path}/_checkpoint")
+                writer = writer.outputMode(flow.output_mode).trigger(**self._trigger)
+                running.append(writer.foreachBatch(flow.take).start())
             while running:
                 running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in running:
                 query.stop()
+        for flow in flows:
+            if not flow.table.exists():
+                flow.take(empty_table(self.inputs.spark, flow.rows.schema), _BEFORE_FIRST_BATCH)

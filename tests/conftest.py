@@ -38,7 +38,7 @@ def sample_dir(sample_root) -> str:
 
 @pytest.fixture(scope="session")
 def large_sample_dir(sample_root) -> str:
-    """Realistic tables of about 20,000 people, enough to judge estimates and models."""
+    """Realistic tables of about 20,000 people, enough to assess estimates and models."""
     return str(sample_root / "sf0.1")
 
 

@@ -24,7 +24,8 @@ def _expected_counts(folder: str) -> dict[str, int]:
     def count(sql: str) -> int:
         return len(connection.sql(query(sql)).fetchall())
 
-    for table, time in {"activity": int_date("ges_fecha_accion"), "contacts": "gst_fecha", "loans": "placed_at"}.items():
+    times = {"activity": int_date("ges_fecha_accion"), "contacts": "gst_fecha", "loans": "placed_at"}
+    for table, time in times.items():
         redefine(table, f"FROM {table} WHERE ({time} >= DATE '2024-02-01') IS NOT TRUE")
     redefine("blacklist", f"SELECT * EXCLUDE (added) FROM ({BLACKLIST_REFRESH_SQL})")
     failures = sum(violations != 0 for *_, violations in evaluate_rules(connection, 202401))

@@ -10,7 +10,7 @@ from loanreach.operators.conformance import parse_lines
 from loanreach.plans import loading
 from loanreach.plans.loading_sql import TABLE_APPEND_SQL
 from loanreach.plans.shared_sql import query
-from loanreach.sources.declared import CHANNELS, DECLARED_TABLES
+from loanreach.sources.declared import CASCADE_FILTERS, CHANNELS, DECLARED_TABLES
 from loanreach.sources.inputs import Inputs
 from loanreach.sources.scratch import literal_table
 from loanreach.sources.store import Outputs
@@ -105,6 +105,29 @@ def test_later_batches_are_judged_against_the_earlier_ones(spark, tables, output
     assert rows_of(Outputs(spark, output_dir).table("channels").read()) == [(1, "SMS"), (2, "MAIL")]
 
 
+def test_a_checked_append_stores_all_rows_or_none(spark, output_dir):
+    stored = Outputs(spark, output_dir).table("channels")
+
+    def append(*rows: tuple) -> None:
+        loading.append_checked(literal_table(spark, rows, "CAN_ID bigint, can_nombre string"), CHANNELS, stored)
+
+    append((1, "SMS"))
+    for bad_id, reason in {None: "1 of them", 2**31: "1 of them", 1: "key", 2: "key"}.items():
+        with pytest.raises(ValueError, match=reason):
+            append((2, "MAIL"), (bad_id, "CALL"))
+    append((2, "MAIL"))
+    assert rows_of(stored.read()) == [(1, "SMS"), (2, "MAIL")]
+
+
+def test_a_checked_append_assigns_identities(spark, output_dir):
+    stored = Outputs(spark, output_dir).table("cascade_filters")
+    columns = "nombre_filtro string, segmento string, fuente_filtro string, orden int"
+    for _ in range(2):
+        filters = literal_table(spark, [("b", "A", None, 1), ("a", "A", None, 2)], columns)
+        loading.append_checked(filters, CASCADE_FILTERS, stored)
+    assert [row[:2] for row in rows_of(stored.read())] == [(1, "a"), (2, "b"), (3, "a"), (4, "b")]
+
+
 def test_identities_continue_and_are_assigned_once(spark, tables, output_dir):
     def campaign(name: str) -> tuple:
         return 1, "campaigns", f"3|{name}|SALUD|20240101|||||||50"

@@ -15,10 +15,8 @@ from loanreach.sources.inputs import Inputs
 from loanreach.sources.store import Outputs
 from tests.awkward_tables import awkward_tables
 from tests.support import (
-    arrow_table,
     assert_matches_sql,
     assert_same_rows,
-    deliver,
     duck,
     executed_plan,
     rows_of,

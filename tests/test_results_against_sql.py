@@ -72,4 +72,5 @@ def test_splitting_hot_groups_changes_no_result(spark, awkward_dir, job):
 
 @pytest.mark.parametrize("job", sorted(set(JOBS) - set(STATEMENTS) - {"scan_export_files", "monthly_close"}))
 def test_other_jobs_find_nothing_in_empty_tables(spark, empty_dir, job):
-    assert JOBS[job](spark, empty_dir).collect() == []
+    grand_totals = {"approx_reach": [(None, None, 0, 0)]}
+    assert JOBS[job](spark, empty_dir).collect() == grand_totals.get(job, [])

@@ -12,7 +12,7 @@ from loanreach.operators.numbering import number_rows, number_within, running_to
 from loanreach.operators.skew import GROUP_ROWS_SETTING, collect_small, hot_people, lookup
 from loanreach.operators.timeline import Timeline, highest, lowest, summed
 from loanreach.sources.scratch import literal_table
-from tests.support import assert_same_rows, executed_plan, rows_of, settings
+from tests.support import assert_same_rows, executed_plan, settings
 
 KEEP_ALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 

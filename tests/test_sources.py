@@ -1,14 +1,15 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
 
-from loanreach.session import fork_session
+from loanreach.session import fork_session, run_concurrently
 from loanreach.sources import store
 from loanreach.sources.files import Folder
 from loanreach.sources.inputs import Inputs, InputSchemaError
-from loanreach.sources.scratch import literal_table, materialize, shared_folder
+from loanreach.sources.scratch import literal_table, materialize, scratch_space, shared_folder
 from loanreach.sources.store import Outputs
 from tests.support import deliver, rows_of, settings, stopping_before_commit
 
@@ -89,6 +90,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri()) for file in files)
 
 
+def test_scratch_space_removes_only_what_was_materialized_within_it(spark):
+    kept = materialize(spark.range(3))
+    with scratch_space(spark):
+        [inside] = run_concurrently(spark, [lambda: materialize(spark.range(3))])
+        stored = Outputs(spark).table("result")
+        stored.replace(inside)
+    assert not any(Path(urlparse(file).path).exists() for file in inside.inputFiles())
+    assert kept.count() == stored.read().count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,13 +1,16 @@
 """Streams give the same result however their rows are split into deliveries and wherever they stop."""
 
+import os
 from datetime import date
+from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from loanreach.jobs import JOBS
 from loanreach.sources.store import Outputs, StoredTable
-from loanreach.streaming import exports, feed, results_sql
+from loanreach.streaming import exports, feed, results_sql, runner
 from tests.awkward_tables import awkward_tables
 from tests.support import arrow_table, assert_matches_sql, deliver, rows_of, stopping_before_commit
 
@@ -56,6 +59,44 @@ def test_deliveries_and_stops_change_nothing(spark, tables, output_dir, name):
         assert_matches_sql(run(files_per_batch=1), folder, getattr(results_sql, f"{name.upper()}_SQL"))
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_can_start_before_its_first_delivery(spark, tmp_path, output_dir, name):
+    streamed, rows, folder = STREAMS[name][0], awkward_tables(seed=3), tmp_path / "inputs"
+    for table in rows:
+        (folder / f"{table}.parquet").mkdir(parents=True)
+        if table not in streamed:
+            deliver(folder, table, arrow_table(table, rows[table]))
+    assert JOBS[name](spark, str(folder), output_dir).count() == 0
+    for table in reversed(streamed):
+        deliver(folder, table, arrow_table(table, rows[table]))
+        result = JOBS[name](spark, str(folder), output_dir)
+    assert_matches_sql(result, str(folder), getattr(results_sql, f"{name.upper()}_SQL"))
+
+
+def test_a_file_with_an_old_date_still_counts(spark, tables, output_dir):
+    folder = tables(activity=[(1, "7", 20240101, 1)])
+    feed.stream_engagement_sessions(spark, folder, output_dir)
+    deliver(folder, "activity", arrow_table("activity", [(1, "8", 20240101, 1)]))
+    os.utime(max(Path(folder, "activity.parquet").iterdir()), (10**9, 10**9))
+    assert feed.stream_engagement_sessions(spark, folder, output_dir).count() == 2
+
+
+def test_following_picks_up_files_that_land_while_it_runs(spark, tables, output_dir, monkeypatch):
+    folder, seen = tables(activity=[(1,)]), []
+
+    def deliver_the_next(batch, number: int) -> None:
+        seen.extend(row.ges_nomina for row in batch.collect())
+        if number == 1:
+            raise InterruptedError("seen enough")
+        deliver(folder, "activity", arrow_table("activity", [(2,)]))
+
+    monkeypatch.setattr(runner, "POLL_INTERVAL", "100 milliseconds")
+    run = runner.StreamRun(spark, folder, output_dir, files_per_batch=1, follow=True)
+    with pytest.raises(StreamingQueryException, match="seen enough"):
+        run.run(runner.Flow(run.stream("activity"), run.outputs.table("unused"), deliver_the_next))
+    assert seen == [1, 2]
+
+
 def test_a_late_row_joins_two_sessions(spark, tables, output_dir):
     folder = tables(activity=[(1, "7", 20240101, 1), (1, "7", 20240107, 1)])
     assert feed.stream_engagement_sessions(spark, folder, output_dir).count() == 2

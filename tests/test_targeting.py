@@ -73,6 +73,8 @@ def test_a_rerun_replaces_only_its_own_period(spark, awkward_dir, output_dir, ca
         WHERE eligible AND enabled AND {periods}"""
     assert_matches_sql(outputs.table("roster").read(), awkward_dir, query(roster))
     assert outputs.table("waterfall").folders() == ["commit=2/periodo=202402", "commit=3/periodo=202401"]
+    unknown = outputs.table("unknown_sources").read().select("periodo", "segment", "source")
+    assert rows_of(unknown) == [(202401, "TYPO", " LEAVE"), (202402, "TYPO", " LEAVE")]
     assert "unknown source ' LEAVE'" in caplog.text
 
 
