@@ -44,7 +44,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
-    name, result_path = arguments.pop("job"), arguments.pop("result")
+    name = arguments.pop("job")
+    result_path = arguments.pop("result")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("loanreach").setLevel(logging.INFO)
     spark = session_builder(f"loanreach {name}").getOrCreate()

@@ -42,7 +42,8 @@ def following_period(period: ColumnOrName) -> Column:
 def int_date(value: ColumnOrName) -> Column:
     """The date that a yyyyMMdd integer names; null if there is no such day."""
     value = as_column(value)
-    first, day = period_start(F.floor(value / 100)), (value % 100).cast("int")
+    first = period_start(F.floor(value / 100))
+    day = (value % 100).cast("int")
     return F.date_add(first, F.when(day.between(1, F.dayofmonth(F.last_day(first))), day - 1))
 
 

@@ -56,7 +56,8 @@ def _point(scaling: Row) -> list[Column]:
 
 def fit_means(people: DataFrame, scaling: Row, n_clusters: int, seed: int) -> DataFrame:
     """``(cluster_id, mean)``. People with equal counts are one weighted point, so there are few to iterate."""
-    spark, features = people.sparkSession, array_to_vector(F.array(_point(scaling))).alias("features")
+    spark = people.sparkSession
+    features = array_to_vector(F.array(_point(scaling))).alias("features")
     points = materialize(people.groupBy(*COUNTS).count()).select(features, "count")
     if points.count() <= n_clusters:
         means = [row.features.toArray() for row in points.collect()]
@@ -93,10 +94,12 @@ def member_clusters(
     seed: int = 1,
 ) -> DataFrame:
     """Group a period's members by behaviour; store ``cluster_scaling`` and ``cluster_means`` for new ones."""
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    inputs = Inputs(spark, data_dir)
+    outputs = Outputs(spark, output_dir)
     members = select_members(inputs.read("members"), period)
     people = materialize(count_behaviour(members, inputs.read("contacts"), inputs.read("loans")))
-    scaling, means = outputs.table("cluster_scaling"), outputs.table("cluster_means")
+    scaling = outputs.table("cluster_scaling")
+    means = outputs.table("cluster_means")
     scaling.replace(fit_scaling(people))
     means.replace(fit_means(people, scaling.read().first(), n_clusters, seed))
     return assign_clusters(people, scaling.read(), means.read())

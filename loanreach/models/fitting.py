@@ -26,6 +26,9 @@ GRID_STEPS = 8
 RIDGE_PENALTY = 1e-3
 TOLERANCE = 1e-4
 
+# Estimates are rounded, since their last digits depend on the order in which tasks finish.
+DECIMALS = 6
+
 
 def fit_classifier(examples: DataFrame, label: str, features: Sequence[str], path: str) -> PipelineModel:
     """Fit a logistic regression to a boolean label, store it at ``path`` and return it as loaded from there."""
@@ -40,11 +43,12 @@ def fit_regression(examples: DataFrame, label: str, features: Sequence[str], pat
 
 
 def with_probability(rows: DataFrame, classifier: PipelineModel, name: str) -> DataFrame:
-    return _apply(classifier, rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    probability = F.round(vector_to_array("probability")[1], DECIMALS)
+    return _apply(classifier, rows).select(*rows.columns, probability.alias(name))
 
 
 def with_prediction(rows: DataFrame, regression: PipelineModel, name: str) -> DataFrame:
-    return _apply(regression, rows).select(*rows.columns, F.col("prediction").alias(name))
+    return _apply(regression, rows).select(*rows.columns, F.round("prediction", DECIMALS).alias(name))
 
 
 def _fit(estimator: Estimator, examples: DataFrame, label: str, features: Sequence[str], path: str) -> PipelineModel:

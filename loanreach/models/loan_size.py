@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanreach.functions.dates import before_period, shift_period
 from loanreach.models.features import MEMBER_FEATURES, latest_member_features, shrunk_mean
-from loanreach.models.fitting import fit_regression, with_prediction
+from loanreach.models.fitting import DECIMALS, fit_regression, with_prediction
 from loanreach.operators.ruts import with_rut
 from loanreach.operators.skew import lookup
 from loanreach.sources.inputs import Inputs
@@ -27,7 +27,8 @@ def loan_amount_model(
     A regression gives the logarithm of the amount that is usual for a segment and credit limit.
     ``borrower_offsets`` adds how far above or below that each person has borrowed so far.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    inputs = Inputs(spark, data_dir)
+    outputs = Outputs(spark, output_dir)
     placed = inputs.read("loans").where(F.isnotnull("placed_at") & (F.col("net_amount") > 0))
     loans = with_rut(placed, "rut").select(
         "loan_id",
@@ -42,7 +43,7 @@ def loan_amount_model(
     sized = with_prediction(loans, model, "usual")
 
     surprise = F.greatest(F.least(F.col("size") - F.col("usual"), F.lit(MAX_SURPRISE)), F.lit(-MAX_SURPRISE))
-    offset = shrunk_mean(F.sum(surprise), F.count("*"), 0.0, PRIOR_LOANS).alias("offset")
+    offset = F.round(shrunk_mean(F.sum(surprise), F.count("*"), 0.0, PRIOR_LOANS), DECIMALS).alias("offset")
     offsets = outputs.table("borrower_offsets")
     offsets.replace(sized.where(F.col("is_training") & F.isnotnull("rut")).groupBy("rut").agg(offset))
 

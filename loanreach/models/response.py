@@ -40,7 +40,8 @@ def _with_recipient(contacts: DataFrame, members: DataFrame, tastes: Sequence[st
     by_facet = F.map_from_entries(F.collect_list(F.struct("facet", "tally"))).alias("habits")
 
     def open_rate(facet: Column, prior: Column | float, prior_count: int) -> Column:
-        past, is_counted = F.try_element_at("habits", facet), F.col("is_training")
+        past = F.try_element_at("habits", facet)
+        is_counted = F.col("is_training")
         opens = past["opens"] - (is_counted & F.col("opened")).cast("int")
         return shrunk_mean(opens, past["n"] - is_counted.cast("int"), prior, prior_count)
 
@@ -84,7 +85,8 @@ def open_propensity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, period: int = 202402
 ) -> DataFrame:
     """Score each contact received after a period with the chance that it is opened."""
-    inputs, path = Inputs(spark, data_dir), Outputs(spark, output_dir).new_version("open_propensity")
+    inputs = Inputs(spark, data_dir)
+    path = Outputs(spark, output_dir).new_version("open_propensity")
     offered = concepts(inputs.read("campaigns")).withColumnRenamed("cmp_id", "gst_cmp_id")
     messages = lookup(_messages(inputs, period, "opened"), offered, "gst_cmp_id")
     members = latest_member_features(inputs.read("members"), period)
@@ -95,7 +97,8 @@ def unsubscribe_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, period: int = 202401
 ) -> DataFrame:
     """Score each contact received after a period with the chance that its recipient unsubscribes."""
-    inputs, path = Inputs(spark, data_dir), Outputs(spark, output_dir).new_version("unsubscribe_risk")
+    inputs = Inputs(spark, data_dir)
+    path = Outputs(spark, output_dir).new_version("unsubscribe_risk")
     members = latest_member_features(inputs.read("members"), period)
     return _score_later_messages(_messages(inputs, period, "unsubscribed"), members, "unsubscribed", ["channel"], path)
 
@@ -108,7 +111,8 @@ def concept_recommend(
     The estimated open rates are stored in ``concept_preferences``. Each starts from the person's overall
     rate, scaled by the concept's popularity, so one lucky open doesn't outweigh a steady record.
     """
-    inputs, stored = Inputs(spark, data_dir), Outputs(spark, output_dir).table("concept_preferences")
+    inputs = Inputs(spark, data_dir)
+    stored = Outputs(spark, output_dir).table("concept_preferences")
     earlier = inputs.read("contacts").where(before_period("gst_fecha", shift_period(period, 1)))
     offers = lookup(received_contacts(earlier), concepts(inputs.read("campaigns")), "cmp_id", "inner")
     tallies = offers.groupBy("rut", "concept").agg(F.count_if("opened").alias("opens"), F.count("*").alias("n"))

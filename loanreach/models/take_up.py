@@ -74,7 +74,8 @@ def loan_propensity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, period: int = 202402
 ) -> DataFrame:
     """Score each member of a period with their chance of a loan next month, beside what then happened."""
-    inputs, path = Inputs(spark, data_dir), Outputs(spark, output_dir).new_version("loan_propensity")
+    inputs = Inputs(spark, data_dir)
+    path = Outputs(spark, output_dir).new_version("loan_propensity")
     examples = monthly_examples(inputs, period)
     model = fit_classifier(examples.where(F.col("periodo") < period), "borrows_next", FEATURES, path)
     scored = with_probability(examples.where(F.col("periodo") == period), model, "score")

@@ -61,7 +61,8 @@ def allocate(
     waiting = people.select("rut", "preaprobado").join(interest, "rut", "left")
     waiting = waiting.withColumn("wishes", _wishes(offers)).drop("opens")
     queue = number_rows(waiting, [F.desc_nulls_last("preaprobado"), "rut"], "turn")
-    n_people, n_planned = queue.count(), sum(offer.planned for offer in offers)
+    n_people = queue.count()
+    n_planned = sum(offer.planned for offer in offers)
     seats = [-(-n_people * offer.planned // n_planned) for offer in offers]
 
     last_turns = F.lit(_last_turns(queue, n_people, seats, block_size))
@@ -87,14 +88,16 @@ def _last_turns(queue: DataFrame, n_people: int, seats: list[int], block_size: i
     """For each offer, the last turn at which it still has room."""
     block_of_turn = F.floor((F.col("turn") - 1) / block_size)
     queue = queue.select("turn", block_of_turn.alias("block"), F.col("wishes.offer").alias("wishes"))
-    last_turns, block = [n_people] * len(seats), 0
+    last_turns = [n_people] * len(seats)
+    block = 0
     while block * block_size < n_people:
         block, seats = _skip_quiet_blocks(queue.where(F.col("turn") > block * block_size), seats)
         if block is None:
             break
         in_block = F.col("turn").between(block * block_size + 1, (block + 1) * block_size)
         for offer, left, filled_at in _walk_block(queue.where(in_block), seats):
-            seats[offer], last_turns[offer] = left, filled_at or last_turns[offer]
+            seats[offer] = left
+            last_turns[offer] = filled_at or last_turns[offer]
         block += 1
     return last_turns
 
@@ -116,7 +119,8 @@ def _walk_block(block: DataFrame, seats: list[int]) -> list[tuple[int, int, int
     """Let one block's people choose; per offer, the seats left and the turn that took the last one."""
 
     def walk(people: pa.Table) -> pa.Table:
-        left, filled_at = list(seats), [None] * len(seats)
+        left = list(seats)
+        filled_at = [None] * len(seats)
         for person in people.sort_by("turn").to_pylist():
             offer = next(offer for offer in person["wishes"] if left[offer] > 0)
             left[offer] -= 1

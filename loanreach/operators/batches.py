@@ -38,7 +38,8 @@ def judge_batches(
 
     key = comparable_key(table).alias("key")
     claims = parsed.where(F.col("problem").isNull()).groupBy(key, "batch_id").count()
-    repeated, taken = claims.where(F.col("count") > 1), claims.join(stored.select(key), "key", "left_semi")
+    repeated = claims.where(F.col("count") > 1)
+    taken = claims.join(stored.select(key), "key", "left_semi")
     batches = materialize(_reject(batches, repeated.unionByName(taken)))
 
     rivals = _of_batches(claims, batches.where(F.col("status") == ACCEPTED))
@@ -70,7 +71,8 @@ def _losers(entries: DataFrame, few_entries: int) -> DataFrame:
 
     In each pass, a batch that leads all of its contests is accepted, and the others in them drop out.
     """
-    losers, entries = [], materialize(entries)
+    losers = []
+    entries = materialize(entries)
     while entries.count() > few_entries:
         leaders = entries.groupBy("contest").agg(F.min("batch_id").alias("leader"))
         trailing = lookup(entries, leaders, "contest").where(F.col("batch_id") != F.col("leader"))
@@ -86,7 +88,8 @@ def _losers(entries: DataFrame, few_entries: int) -> DataFrame:
 
 def _losers_among_few(entries: DataFrame, limit: int) -> DataFrame:
     rows = sorted(collect_small(entries, "entries in open contests", limit), key=lambda row: row.batch_id)
-    decided, losers = set(), []
+    decided = set()
+    losers = []
     for batch_id, of_batch in groupby(rows, key=lambda row: row.batch_id):
         contests = {row.contest for row in of_batch}
         if decided.isdisjoint(contests):

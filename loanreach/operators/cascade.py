@@ -125,7 +125,8 @@ class Cascade:
 
     def waterfall(self, labelled: DataFrame, periods: Sequence[int]) -> DataFrame:
         """Members entering, removed and remaining at each step, also at steps that remove nobody."""
-        own_step, segment = F.struct("step", "filter_name"), ["periodo", "segment"]
+        own_step = F.struct("step", "filter_name")
+        segment = ["periodo", "segment"]
         configured = (
             self.steps()
             .withColumn("periodo", F.explode(F.lit(list(periods)).cast("array<int>")))

@@ -20,6 +20,7 @@ UNKNOWN_TABLE = "unknown_table"
 MALFORMED = "malformed"
 BAD_VALUE = "bad_value"
 MISSING_REQUIRED = "missing_required"
+UNWRITABLE = "unwritable"
 
 _FIELD_TYPES = list(dict.fromkeys(field.type for table in DECLARED_TABLES.values() for field in table.fields))
 
@@ -90,6 +91,24 @@ def parse_once(lines: DataFrame, table: DeclaredTable) -> DataFrame:
     return materialize(parse_lines(lines, table).drop("violations"))
 
 
+def format_lines(rows: DataFrame, table: DeclaredTable) -> DataFrame:
+    """The reverse of parsing: each row as a ``line_text`` with a unique ``line_id``.
+
+    A row with a ``problem`` comes back as the struct ``rejected``. Having no escapes, the format can't
+    hold a text that is empty or contains ``|`` or a line break; such a row is ``unwritable``.
+    """
+    conformed = conform(rows.withColumn("_row", F.struct(rows.columns)), table)
+    texts = [field.name for field in table.fields if isinstance(field.type, Text)]
+    unwritable = _any(F.col(name).rlike(r"^\z|[|\r\n]") for name in texts)
+    fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in table.columns]
+    return conformed.withColumn("problem", F.coalesce("problem", F.when(unwritable, UNWRITABLE))).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.concat_ws("|", *fields).alias("line_text"),
+        "problem",
+        F.when(F.col("problem").isNotNull(), F.col("_row")).alias("rejected"),
+    )
+
+
 def field_cells(lines: DataFrame, wanted: Callable[[Field], bool]) -> DataFrame:
     """One row per well-formed line of any declared table and wanted field, with its ``text`` or null."""
     layout = field_layout(lines.sparkSession, wanted)

@@ -35,7 +35,8 @@ def count_missing(lines: DataFrame) -> DataFrame:
     def required(field: Field) -> bool:
         return field.required
 
-    field, empty = ["table_name", "column_name"], F.col("text").isNull()
+    field = ["table_name", "column_name"]
+    empty = F.col("text").isNull()
     counted = field_cells(lines, required).groupBy(field).agg(
         F.count("*").alias("n_lines"),
         F.count_if(empty).alias("n_null"),
@@ -45,6 +46,22 @@ def count_missing(lines: DataFrame) -> DataFrame:
     return declared.join(counted, field, "left").fillna(0, ["n_lines", "n_null"])
 
 
+def audit_columns(rows: DataFrame, table: DeclaredTable) -> DataFrame:
+    """Per declared column of any table, in one pass: its nulls, and the values that its type can't take."""
+
+    def counts(field: Field) -> Column:
+        value = F.col(field.name)
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.required).alias("required"),
+            F.count("*").alias("n_rows"),
+            F.count_if(value.isNull()).alias("n_null"),
+            (F.count(value) - F.count(field.type.convert(value.cast("string")))).alias("n_unfit"),
+        )
+
+    return rows.agg(F.array([counts(field) for field in table.fields]).alias("columns")).select(F.inline("columns"))
+
+
 def key_conflicts(valid: DataFrame, table: DeclaredTable, stored: DataFrame | None = None) -> DataFrame:
     """The keys that are on several valid lines or in the stored table already."""
     keys = valid.groupBy(comparable_key(table).alias("key")).agg(

@@ -27,7 +27,8 @@ def _outcomes(contacts: DataFrame, placements: DataFrame) -> DataFrame:
 
 
 def _conversion(outcomes: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    n_contacts, converted = F.count_if(~F.col("is_placement")), F.count_if("is_placement")
+    n_contacts = F.count_if(~F.col("is_placement"))
+    converted = F.count_if("is_placement")
     return outcomes.groupBy(*by).agg(
         n_contacts.alias("n_contacts"),
         converted.alias("converted"),
@@ -75,7 +76,8 @@ def summarize_placements(placements: DataFrame) -> DataFrame:
         F.struct(F.lit(name).alias("dimension"), value.cast("string").alias("group_value"))
         for name, value in dimensions.items()
     ]
-    net, rate = F.col("net_amount"), F.col("rate")
+    net = F.col("net_amount")
+    rate = F.col("rate")
     payout_days = F.datediff(F.col("disbursed_at").cast("date"), F.col("placed_at").cast("date"))
     return placements.select("*", F.inline(F.array(groups))).groupBy("dimension", "group_value").agg(
         F.count("*").alias("n_placements"),

@@ -65,8 +65,9 @@ def unassignable_rows(activity: DataFrame, campaigns: DataFrame) -> DataFrame:
 def add_unsubscribers(blacklist: DataFrame, activity: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The list as it is, plus a row marked ``added`` for each person, campaign and roster that it lacks."""
     entry = ["rut", "camp_id", "nomina_id"]
-    requests = campaign_events(activity, campaigns).where("unsubscribed")
-    wanted = requests.select("rut", "cmp_id", "ges_nomina").toDF(*entry).distinct()
+    requests = person_events(activity).where("unsubscribed").select("rut", "ges_nomina").distinct()
+    owners = rosters(campaigns).drop("channel").distinct()
+    wanted = lookup(requests, owners, "ges_nomina", "inner").select("rut", "cmp_id", "ges_nomina").toDF(*entry)
     listed = identified(blacklist, "afiliado_rut").select(entry).distinct()
     added = wanted.join(listed, entry, "left_anti").select(
         F.col("rut").cast("string").alias("afiliado_rut"), "camp_id", "nomina_id", F.lit(True).alias("added")
@@ -85,7 +86,8 @@ def summarize_feed(activity: DataFrame) -> DataFrame:
 
 def first_open_curve(activity: DataFrame) -> DataFrame:
     """Per roster, the recipients who first opened a number of days after their earliest send."""
-    recipient, events = ["ges_nomina", "rut"], person_events(activity)
+    recipient = ["ges_nomina", "rut"]
+    events = person_events(activity)
     sends = events.where(F.isnotnull("send_date")).groupBy(recipient).agg(F.min("send_date").alias("sent_on"))
     open_days = events.where("opened").select(*recipient, "action_date").distinct()
     delay = F.datediff("action_date", "sent_on")

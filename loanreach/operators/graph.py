@@ -83,7 +83,8 @@ def nearest_seeds(links: DataFrame, seeds: DataFrame) -> DataFrame:
             reached.append(_search_each_component(small, hops))
             if remaining.isEmpty():
                 break
-        remaining, hops = materialize(_advance_frontier(remaining)), hops + 1
+        remaining = materialize(_advance_frontier(remaining))
+        hops = hops + 1
         level = remaining.where(on_frontier).select("node", "origin").distinct()
         reached.append(level.withColumn("hops", F.lit(hops)))
     return stack(reached).select("node", "hops", "origin")
@@ -108,14 +109,17 @@ def _advance_frontier(links: DataFrame) -> DataFrame:
 
 def _search_each_component(links: DataFrame, hops_so_far: int) -> DataFrame:
     def search(component: pa.Table) -> pa.Table:
-        hubs_of, nodes_of, found = {}, {}, {}
+        hubs_of = {}
+        nodes_of = {}
+        found = {}
         for link in component.to_pylist():
             hubs_of.setdefault(link["node"], []).append(link["hub"])
             nodes_of.setdefault(link["hub"], []).append(link["node"])
             if link["origin"] is not None:
                 found[link["node"]] = (hops_so_far, link["origin"])
         # A queue that starts in order of origin stays in order of (hops, origin), so first come is best.
-        queue, n_start = sorted(found, key=found.get), len(found)
+        queue = sorted(found, key=found.get)
+        n_start = len(found)
         for node in queue:
             hops, origin = found[node]
             for neighbour in (other for hub in hubs_of[node] for other in nodes_of.pop(hub, ())):

@@ -42,7 +42,8 @@ def month_over_month(people: DataFrame, state: Column, periods: Sequence[int]) -
 
 def count_segment_moves(members: DataFrame, periods: Sequence[int]) -> DataFrame:
     """People who joined, left, stayed in or moved between segments, per month."""
-    origin, destination = F.col("before.segment"), F.col("after.segment")
+    origin = F.col("before.segment")
+    destination = F.col("after.segment")
     movement = (
         F.when(F.isnull("before"), "joined")
         .when(F.isnull("after"), "left")

@@ -36,7 +36,9 @@ def removal_effects(moves: DataFrame) -> DataFrame:
     """Per channel, the chance that a journey converts with it and without it, and the share lost."""
     rows = collect_small(moves, "kinds of moves between channels")
     state = {channel: index for index, channel in enumerate(sorted({row.channel for row in rows}))}
-    touches, conversions, between = np.zeros(len(state)), np.zeros(len(state)), np.zeros((len(state),) * 2)
+    touches = np.zeros(len(state))
+    conversions = np.zeros(len(state))
+    between = np.zeros((len(state),) * 2)
     for channel, next_channel, converts, n in rows:
         touches[state[channel]] += n
         if converts:

@@ -97,7 +97,8 @@ def daily_backlog(loans: DataFrame, first_day: date, last_day: date) -> DataFram
     these changes, so no loan is repeated for the days that it waits.
     """
     loans = loans.withColumn("office", code("office"))
-    placed, paid = F.col("placed_at").cast("date"), F.col("disbursed_at").cast("date")
+    placed = F.col("placed_at").cast("date")
+    paid = F.col("disbursed_at").cast("date")
     waited = loans.where(placed.isNotNull() & ~is_set(paid <= placed))
     moves = waited.select("office", "net_amount", F.stack(F.lit(2), placed, F.lit(1), paid, F.lit(-1)))
     changes = moves.toDF("office", "net_amount", "day", "sign").where(F.col("day") <= last_day).select(

@@ -9,7 +9,7 @@ from loanreach.functions.dates import MICROS_PER_DAY
 from loanreach.functions.values import is_set, ratio
 from loanreach.operators.contacts import dated_contacts, key_order, received_contacts
 from loanreach.operators.frames import stack
-from loanreach.operators.skew import hot_people, lookup, split_hot
+from loanreach.operators.skew import forget_partitioning, hot_people, lookup, split_hot
 from loanreach.operators.timeline import Timeline, lowest, summed
 from loanreach.sources.scratch import materialize
 
@@ -47,13 +47,14 @@ def final_bounce_runs(contacts: DataFrame, min_bounces: int) -> DataFrame:
     The final run is whatever follows the last successful delivery, so no history needs to be sorted.
     """
     deliveries = dated_contacts(contacts.where(F.col("gst_recibido").isNotNull()))
-    mailbox, bounced = ["rut", "channel"], F.col("gst_recibido") == 0
+    mailbox = ["rut", "channel"]
+    bounced = F.col("gst_recibido") == 0
     position = F.struct("gst_fecha", key_order().alias("key"))
     mailboxes = deliveries.groupBy(mailbox).agg(
         F.max(F.when(~bounced, position)).alias("last_received"), F.count_if(bounced).alias("all_bounces")
     )
     suspects = mailboxes.where(F.col("all_bounces") >= min_bounces)
-    bounces = lookup(deliveries.where(bounced), suspects, mailbox, "inner")
+    bounces = forget_partitioning(lookup(deliveries.where(bounced), suspects, mailbox, "inner"), mailbox)
     runs = bounces.where(~is_set(position < F.col("last_received"))).groupBy(mailbox).agg(
         F.count("*").alias("n_bounces"),
         F.min("gst_fecha").alias("first_bounce_at"),
@@ -74,7 +75,8 @@ def rested_contacts(contacts: DataFrame, rest_days: int) -> DataFrame:
     """
     if rest_days < 1:
         raise ValueError("The rest period must be at least one day")
-    rest, hot = rest_days * MICROS_PER_DAY, hot_people((contacts, "gst_nom_rut"))
+    rest = rest_days * MICROS_PER_DAY
+    hot = hot_people((contacts, "gst_nom_rut"))
     contact = F.struct("at", key_order().alias("key"), "clicked").alias("contact")
     of_ordinary, of_hot = split_hot(sent_contacts(contacts).select("rut", "at", contact), hot)
     allowed = _fold_histories(of_ordinary, rest)

@@ -6,7 +6,7 @@ and must be guarded like code.
 
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 from uuid import uuid4
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from loanreach.functions.dates import wall_clock
 from loanreach.operators.skew import collect_small
 from loanreach.session import fork_session, run_concurrently
+from loanreach.sources.declared import VALIDATION_RULES
 from loanreach.sources.scratch import literal_table
 
 log = logging.getLogger(__name__)
@@ -39,27 +40,15 @@ def run_rules(
     A rule sees ``tables`` under their names, one period of ``labelled``, and that period as ``:period``.
     A rule that is blank, is no query or can't be evaluated is an error and doesn't stop the others.
     """
-    stored = collect_small(rules, "validation rules")
-    texts = list(dict.fromkeys(rule.consulta for rule in stored))
+    stored = collect_small(rules.select(VALIDATION_RULES.columns).fillna("", ["consulta"]), "validation rules")
     session = fork_session(rules.sparkSession)
     for name, table in tables.items():
         _expose(table, session, name)
+    counts = _count_violations(session, {rule.consulta for rule in stored}, labelled, periods)
 
-    # A rule that doesn't depend on the period is counted once for all periods.
-    queries: dict[tuple[int, str | None], DataFrame | None] = {}
-    for period in periods:
-        _expose(labelled.where(F.col("periodo") == period), session, "labelled")
-        prepared = run_concurrently(session, [partial(_prepare, session, text or "", period) for text in texts])
-        for text, query in zip(texts, prepared):
-            first = queries.get((periods[0], text))
-            unchanged = query is not None and first is not None and query.sameSemantics(first)
-            queries[period, text] = first if unchanged else query
-
-    distinct = [query for query in dict.fromkeys(queries.values()) if query is not None]
-    counts = dict(zip(distinct, run_concurrently(session, [partial(_count, query) for query in distinct])))
     results = literal_table(
         rules.sparkSession,
-        [(p, r.codigo, r.descripcion, counts.get(queries[p, r.consulta])) for p in periods for r in stored],
+        [(period, code, description, counts[period, text]) for period in periods for code, description, text in stored],
         "periodo int, codigo string, descripcion string, violations bigint",
     )
     status = F.when(F.col("violations") == 0, PASS).when(F.col("violations") > 0, FAIL).otherwise(ERROR)
@@ -67,8 +56,7 @@ def run_rules(
 
 
 def log_entries(results: DataFrame, run_at: datetime) -> DataFrame:
-    """A row for each rule that didn't pass. The error log has no column for code or count, so the
-    description holds them too."""
+    """A row for each rule that didn't pass. Its description repeats code and count, which the log lacks."""
     outcome = F.coalesce(F.concat("violations", F.lit(" violations")), F.lit("could not be evaluated"))
     return results.where(F.col("status") != PASS).select(
         "periodo",
@@ -79,6 +67,24 @@ def log_entries(results: DataFrame, run_at: datetime) -> DataFrame:
     )
 
 
+def _count_violations(
+    session: SparkSession, texts: Collection[str], labelled: DataFrame, periods: Sequence[int]
+) -> dict[tuple[int, str], int | None]:
+    """The rows that each rule text yields in each period. A query that is the same in all is run once."""
+    queries = {}
+    for period in periods:
+        _expose(labelled.where(F.col("periodo") == period), session, "labelled")
+        prepared = run_concurrently(session, [partial(_prepare, session, text, period) for text in texts])
+        for text, query in zip(texts, prepared):
+            first = queries.get((periods[0], text))
+            unchanged = query is not None and first is not None and query.sameSemantics(first)
+            queries[period, text] = first if unchanged else query
+
+    distinct = [query for query in dict.fromkeys(queries.values()) if query is not None]
+    counts = dict(zip(distinct, run_concurrently(session, [partial(_count, query) for query in distinct])))
+    return {rule: counts.get(query) for rule, query in queries.items()}
+
+
 def _expose(table: DataFrame, session: SparkSession, name: str) -> None:
     """Register a table of one session as a view in another."""
     shared = f"{name}_{uuid4().hex}"

@@ -48,12 +48,20 @@ def split_hot(rows: DataFrame, hot: Sequence[int]) -> tuple[DataFrame, DataFrame
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, among which a key may be hot, to a table with one or a few rows per key.
 
-    Spark broadcasts the table if it measures small enough. Otherwise adaptive execution splits the hot
-    partitions of ``rows``, but only if both sides of the join come straight from a shuffle, and a table
-    that was just grouped by the key gets none. Restating the key as an expression gives it one.
+    Spark broadcasts the table if it measures small enough, and otherwise splits the hot partitions of
+    ``rows``. To group the result by the same key, pass it through ``forget_partitioning`` first.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+    return rows.join(forget_partitioning(table, keys), keys, how)
+
+
+def forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, with their keys restated so that the next step on these keys gets its own shuffle.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing
+    relies on the join's partitioning. A grouping by the join key on either end would prevent that.
+    """
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})
 
 
 def collect_small(rows: DataFrame, what: str, limit: int = MAX_CONFIGURATION_ROWS) -> list[Row]:

@@ -85,8 +85,10 @@ class Timeline:
             ordered = Window.partitionBy(group).orderBy([direction(name) for name in order])
             return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
-        key, minute = ["rut", *self.position], ["rut", "minute"]
-        earlier_minutes, earlier_in_minute = passed(["rut"], ("minute",)), passed(minute, self.position)
+        key = ["rut", *self.position]
+        minute = ["rut", "minute"]
+        earlier_minutes = passed(["rut"], ("minute",))
+        earlier_in_minute = passed(minute, self.position)
         named = columns.items()
 
         by_position = (

@@ -16,7 +16,9 @@ from loanreach.operators.skew import lookup
 from loanreach.operators.timeline import Timeline, highest, lowest, summed
 from loanreach.sources.scratch import materialize
 
-_OPENS, _LOAN, _CLOSES = 1, 0, -1
+_OPENS = 1
+_LOAN = 0
+_CLOSES = -1
 
 # A person's sequence of channels is kept in pieces of this length.
 RUNS_PER_PIECE = 1024

@@ -42,11 +42,13 @@ def monthly_close(
     The tables go to ``<output_dir>/<period>``, where ``finished_stages`` gets a file with the row count of
     each. Starting again after a stop carries on with the first stage that hasn't stored its table.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir).within(str(period))
+    inputs = Inputs(spark, data_dir)
+    outputs = Outputs(spark, output_dir).within(str(period))
     close = _Close(inputs, outputs, period, shift_period(period, 1))
     inputs.check(*INPUT_TABLES)
 
-    finished, counts = Folder(spark, outputs.path("finished_stages")), []
+    finished = Folder(spark, outputs.path("finished_stages"))
+    counts = []
     for stage, build in close.stages().items():
         if not finished.has(stage):
             table = outputs.table(stage)
@@ -78,7 +80,8 @@ class _Close:
         }
 
     def refresh_blacklist(self) -> None:
-        blacklist, campaigns = self.inputs.read("blacklist"), self.inputs.read("campaigns")
+        blacklist = self.inputs.read("blacklist")
+        campaigns = self.inputs.read("campaigns")
         refreshed = add_unsubscribers(blacklist, self._activity(), campaigns)
         self.outputs.table("blacklist").replace(refreshed.select(BLACKLIST.columns))
 

@@ -23,7 +23,8 @@ from loanreach.sources.store import Outputs
 def activity_consolidate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Collapse the feed to one contact per campaign, person and channel; set aside rows that fit none."""
     inputs = Inputs(spark, data_dir)
-    activity, campaigns = inputs.read("activity"), inputs.read("campaigns")
+    activity = inputs.read("activity")
+    campaigns = inputs.read("campaigns")
     set_aside = Outputs(spark, output_dir).table("activity_set_aside")
     set_aside.replace(feed.unassignable_rows(activity, campaigns))
     return merge_records(feed.contact_records(activity, campaigns))
@@ -36,16 +37,14 @@ def update_contact_state(
 
     Rows that can't be merged go to ``contacts_set_aside`` and ``activity_set_aside`` beforehand.
     """
-    set_aside = {
-        "contacts_set_aside": unidentified_contacts(contacts),
-        "activity_set_aside": feed.unassignable_rows(activity, campaigns),
-    }
-    writes = [partial(outputs.table(name).replace, rows) for name, rows in set_aside.items()]
-    run_concurrently(outputs.spark, writes)
-
     state = outputs.table(CONTACTS.name)
     if state.exists():
         contacts = stack([contacts, state.read()])
+    set_aside = {
+        "contacts_set_aside": unidentified_contacts(contacts.select(CONTACTS.columns)),
+        "activity_set_aside": feed.unassignable_rows(activity, campaigns),
+    }
+    run_concurrently(outputs.spark, [partial(outputs.table(name).replace, rows) for name, rows in set_aside.items()])
     state.replace(upsert_contacts(contacts, feed.contact_records(activity, campaigns)))
     return state.read()
 
@@ -58,7 +57,8 @@ def contact_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def blacklist_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the do-not-contact list with the feed's unsubscribers added. Nobody is ever taken off it."""
-    inputs, stored = Inputs(spark, data_dir), Outputs(spark, output_dir).table("blacklist")
+    inputs = Inputs(spark, data_dir)
+    stored = Outputs(spark, output_dir).table("blacklist")
     entries = inputs.read("blacklist")
     if stored.exists():
         entries = entries.unionByName(stored.read().select(entries.columns).exceptAll(entries))

@@ -1,23 +1,20 @@
-"""Loading text exports into the declared tables."""
+"""Loading text exports into the declared tables, and writing such exports."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanreach.operators import conformance
-from loanreach.operators.batches import ACCEPTED, judge_batches
-from loanreach.operators.conformance import conform, parse_lines, parse_once, route_lines, valid_lines
-from loanreach.operators.constraints import DUPLICATE_KEY, assign_identities, flag_repeated_keys
+from loanreach.operators.conformance import format_lines, parse_lines, parse_once, route_lines, valid_lines
+from loanreach.operators.constraints import DUPLICATE_KEY, flag_repeated_keys
 from loanreach.operators.frames import stack
-from loanreach.operators.numbering import running_total
-from loanreach.operators.skew import lookup
+from loanreach.operators.loads import append_batches, append_valid
 from loanreach.session import run_concurrently
 from loanreach.sources.declared import CAMPAIGNS, DECLARED_TABLES, MEMBERS, DeclaredTable
-from loanreach.sources.exports import read_export_files
+from loanreach.sources.exports import read_export_files, write_export_files
 from loanreach.sources.inputs import INPUT_SCHEMAS, Inputs
-from loanreach.sources.scratch import literal_table, materialize
+from loanreach.sources.scratch import empty_table, literal_table, materialize
 from loanreach.sources.store import Outputs, StoredTable
 
 LOADED = "loaded"
@@ -53,48 +50,25 @@ def database_restore(spark: SparkSession, data_dir: str, output_dir: str | None
         return judged.where(F.isnotnull("problem")).select(*lines.columns, "problem")
 
     rejected = run_concurrently(spark, [partial(restore, table) for table in DECLARED_TABLES.values()])
-    quarantine = outputs.table("quarantine")
-    quarantine.replace(stack([unknown, *rejected]).withColumnRenamed("problem", "outcome").hint("rebalance"))
+    quarantined = stack([unknown, *rejected]).withColumnRenamed("problem", "outcome")
+    outputs.table("quarantine").replace(quarantined.hint("rebalance"))
+    return _count_outcomes(outputs)
 
-    sizes = run_concurrently(spark, [outputs.table(name).read().count for name in DECLARED_TABLES])
-    loaded = literal_table(spark, zip(DECLARED_TABLES, sizes), "table_name string, count bigint")
-    counts = [loaded.withColumn("outcome", F.lit(LOADED)), quarantine.read().groupBy("table_name", "outcome").count()]
-    return stack(counts).groupBy("table_name").agg(
+
+def _count_outcomes(outputs: Outputs) -> DataFrame:
+    sizes = run_concurrently(outputs.spark, [outputs.table(name).read().count for name in DECLARED_TABLES])
+    loaded = literal_table(
+        outputs.spark,
+        [(name, LOADED, size) for name, size in zip(DECLARED_TABLES, sizes)],
+        "table_name string, outcome string, count bigint",
+    )
+    counts = outputs.table("quarantine").read().groupBy("table_name", "outcome").count().unionByName(loaded)
+    return counts.groupBy("table_name").agg(
         F.sum("count").alias("n_lines"),
         *[F.sum(F.when(F.col("outcome") == name, F.col("count")).otherwise(0)).alias(name) for name in OUTCOMES],
     )
 
 
-def append_valid(
-    valid: DataFrame,
-    table: DeclaredTable,
-    stored: StoredTable,
-    sequence: int | None = None,
-    order: Sequence[str] = ("line_id",),
-) -> DataFrame:
-    """Store checked lines as rows of a table, and return the lines with any identities that they got."""
-    current = stored.read()
-    numbered = assign_identities(valid, table, current, order)
-    stored.append(numbered.select(table.columns).to(current.schema), sequence)
-    return numbered
-
-
-def append_checked(rows: DataFrame, table: DeclaredTable, stored: StoredTable) -> None:
-    """Append rows from any source to a declared table, or raise if even one breaks the declaration.
-
-    Identities are assigned in the order of the declared columns' values.
-    """
-    delivered = [field.name for field in table.delivered.values()]
-    conformed = materialize(conform(rows.select(delivered), table).drop("violations"))
-    if not stored.exists():
-        stored.create(table.schema)
-    verdicts = judge_batches(conformed.withColumn("batch_id", F.lit(0)), table, stored.read())
-    if verdict := verdicts.where(F.col("status") != ACCEPTED).first():
-        reason = f"{verdict.invalid_lines} of them aren't valid" if verdict.invalid_lines else "a key is taken twice"
-        raise ValueError(f"{table.name} takes none of these {verdict.n_lines} rows: {reason}")
-    append_valid(conformed, table, stored, order=delivered)
-
-
 def _stored_copy(inputs: Inputs, outputs: Outputs, table: DeclaredTable) -> StoredTable:
     """A stored table that starts, on first use, as the input table of its name, or else empty."""
     stored = outputs.table(table.name)
@@ -111,33 +85,16 @@ def table_append(
 ) -> DataFrame:
     """Append delivered batches to a table, each whole or not at all; report what became of every batch.
 
-    Verdicts are recorded in ``<table>_batches`` before any row is stored. A run that stopped in between
-    is completed by the next one, and a recorded batch is never judged or stored again.
+    The report is kept as ``<table>_batches``, and a batch that is in it is never stored again.
     """
-    inputs, outputs, table = Inputs(spark, data_dir), Outputs(spark, output_dir), DECLARED_TABLES[table_name]
-    stored, ledger = _stored_copy(inputs, outputs, table), outputs.table(f"{table_name}_batches")
-    lines = inputs.read("export_lines")
-    if ledger.exists():
-        if not stored.has_applied(ledger.sequence):
-            _store_accepted(parse_lines(lines, table), table, stored, ledger)
-        lines = lookup(lines, ledger.read().select("batch_id"), "batch_id", "left_anti")
-
-    parsed, current = parse_once(lines, table), stored.read()
-    added = F.when(F.col("status") == ACCEPTED, F.col("n_lines")).otherwise(0)
-    verdicts = running_total(judge_batches(parsed, table, current), ["batch_id"], added, "rows_after")
-    run = (ledger.sequence or 0) + 1
-    recorded = {"rows_after": F.col("rows_after") + current.count(), "run": F.lit(run)}
-    ledger.append(verdicts.withColumns(recorded), run)
-    _store_accepted(parsed, table, stored, ledger)
+    inputs = Inputs(spark, data_dir)
+    outputs = Outputs(spark, output_dir)
+    table = DECLARED_TABLES[table_name]
+    ledger = outputs.table(f"{table_name}_batches")
+    append_batches(inputs.read("export_lines"), table, _stored_copy(inputs, outputs, table), ledger)
     return ledger.read().drop("run")
 
 
-def _store_accepted(parsed: DataFrame, table: DeclaredTable, stored: StoredTable, ledger: StoredTable) -> None:
-    run = ledger.sequence
-    accepted = ledger.read().where((F.col("run") == run) & (F.col("status") == ACCEPTED)).select("batch_id")
-    append_valid(lookup(parsed, accepted, "batch_id", "left_semi"), table, stored, run)
-
-
 def identity_assign(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Register delivered campaigns under the ids that follow the stored ones, and list the new campaigns.
 
@@ -169,7 +126,7 @@ def period_replace(
         snapshots.replace(members)
     delivered = valid_lines(inputs.read("export_lines"), MEMBERS).to(members.schema)
     snapshots.replace_partitions(delivered.where(F.col("periodo").isin(list(reload))), reload)
-    snapshots.replace_partitions(delivered.where(F.lit(False)), clear)
+    snapshots.replace_partitions(empty_table(spark, members.schema), clear)
     return snapshots.read()
 
 
@@ -181,5 +138,22 @@ def scan_export_files(
     parsed = parse_lines(read_export_files(spark, data_dir, table_name), table)
     rejected = parsed.where(F.col("problem").isNotNull()).select("line_id", "file_line", "problem")
     Outputs(spark, output_dir).table("set_aside").replace(rejected)
-    delivered = [field.name for field in table.delivered.values()]
-    return parsed.where(F.col("problem").isNull()).select("line_id", *delivered)
+    return parsed.where(F.col("problem").isNull()).select("line_id", *table.delivered_columns)
+
+
+def table_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, table_name: str = "contacts"
+) -> DataFrame:
+    """Write a table as export text files in its declared types, and count its rows by outcome.
+
+    The files go to ``exports/<table>``. Rows that don't fit the declaration, or that the format can't
+    hold, go to ``<table>_not_exported``.
+    """
+    outputs = Outputs(spark, output_dir)
+    rows = Inputs(spark, data_dir).read(table_name)
+    lines = materialize(format_lines(rows, DECLARED_TABLES[table_name]))
+    write_export_files(lines.where(F.col("problem").isNull()), outputs.path(f"exports/{table_name}"))
+    rejected = lines.where(F.col("problem").isNotNull()).select("rejected.*", "problem")
+    outputs.table(f"{table_name}_not_exported").replace(rejected)
+    outcome = F.coalesce("problem", F.lit("exported")).alias("outcome")
+    return lines.groupBy(outcome).agg(F.count("*").alias("n_rows"))

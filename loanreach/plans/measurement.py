@@ -32,7 +32,8 @@ def store_placements(outputs: Outputs, loans: DataFrame, contacts: DataFrame) ->
 
 def measurement_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update ``contacts`` from the feed, store ``placements``, and report each campaign's effectiveness."""
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    inputs = Inputs(spark, data_dir)
+    outputs = Outputs(spark, output_dir)
     contacts = update_contact_state(outputs, *map(inputs.read, ("contacts", "activity", "campaigns")))
     placements = store_placements(outputs, inputs.read("loans"), contacts)
     return effectiveness.conversion_by_campaign(contacts, attribution.from_declared(placements))
@@ -70,8 +71,10 @@ def placement_restate(
 
     The first run builds ``placed_loans`` from the loans that arrived before the cut-off.
     """
-    inputs, stored = Inputs(spark, data_dir), Outputs(spark, output_dir).table("placed_loans")
-    loans, contacts = inputs.read("loans"), inputs.read("contacts")
+    inputs = Inputs(spark, data_dir)
+    stored = Outputs(spark, output_dir).table("placed_loans")
+    loans = inputs.read("loans")
+    contacts = inputs.read("contacts")
     is_known = F.col("loaded_at") < wall_clock(cutoff)
     if not stored.exists():
         stored.replace(attribution.find_placements(loans.where(is_known), contacts))
@@ -90,7 +93,8 @@ def campaign_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which segments and channels convert, by each person's segment in the month of the contact."""
     inputs = Inputs(spark, data_dir)
-    contacts, members = inputs.read("contacts"), inputs.read("members")
+    contacts = inputs.read("contacts")
+    members = inputs.read("members")
     return effectiveness.conversion_by_segment(contacts, _placements(inputs), members)
 
 

@@ -46,7 +46,8 @@ def member_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     The first run builds it from all periods but the latest. Every period after that is merged in.
     """
     members = Inputs(spark, data_dir).read("members")
-    periods, stored = snapshot_periods(members), Outputs(spark, output_dir).table("member_history")
+    periods = snapshot_periods(members)
+    stored = Outputs(spark, output_dir).table("member_history")
     if not stored.exists():
         through = max(periods[:-1], default=0)
         stored.replace(history.build_history(members, through), through)

@@ -66,6 +66,17 @@ def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.count_missing(Inputs(spark, data_dir).read("export_lines"))
 
 
+def declaration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of the raw tables, the nulls and the values that its declared type would reject."""
+    inputs = Inputs(spark, data_dir)
+    audits = {
+        name: constraints.audit_columns(inputs.read(name), table)
+        for name, table in DECLARED_TABLES.items()
+        if name in INPUT_SCHEMAS
+    }
+    return _labelled("table_name", audits)
+
+
 def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the exports repeat or that are stored already."""
     inputs = Inputs(spark, data_dir)
@@ -83,7 +94,8 @@ def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The references that point nowhere, for the links between tables that nothing enforces."""
     inputs = Inputs(spark, data_dir)
-    contacts, campaigns = inputs.read("contacts"), inputs.read("campaigns")
+    contacts = inputs.read("contacts")
+    campaigns = inputs.read("campaigns")
     members = ruts.identified(inputs.read("members"), "afiliado_rut").select("rut")
     links = {
         "contact_campaign": (contacts.select("gst_cmp_id"), campaigns.select("cmp_id")),
@@ -121,7 +133,8 @@ def rut_verify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def int_date_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every integer date and period in use, with the days that it covers; null for impossible values."""
-    inputs, decoded = Inputs(spark, data_dir), {}
+    inputs = Inputs(spark, data_dir)
+    decoded = {}
     for column, (table, first, last) in INTEGER_DATE_COLUMNS.items():
         values = inputs.read(table).select(F.col(column).cast("bigint").alias("raw_value")).dropna()
         decoded[column] = values.groupBy("raw_value").agg(

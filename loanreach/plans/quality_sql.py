@@ -14,6 +14,7 @@ from loanreach.sources.declared import (
     DeclaredTable,
     Field,
 )
+from loanreach.sources.inputs import INPUT_SCHEMAS
 
 
 def _per_field(wanted: Callable[[Field], bool], select: Callable[[DeclaredTable, Field], str]) -> str:
@@ -75,6 +76,16 @@ NOT_NULL_CHECK_SQL = query(
     )
 )
 
+DECLARATION_AUDIT_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, '{field.name}' AS column_name, {field.required} AS required,
+        count(*) AS n_rows, count(*) - count(text) AS n_null,
+        count(text) FILTER (({converted(field.type, "text")}) IS NULL) AS n_unfit
+    FROM (SELECT {field.name}::VARCHAR AS text FROM {name})"""
+    for name, table in DECLARED_TABLES.items()
+    if name in INPUT_SCHEMAS
+    for field in table.fields
+)
+
 _STORED_KEYS = " UNION ".join(
     f"SELECT '{table.name}' AS table_name, {key_text(table)} AS key_text, true AS found FROM {table.name}"
     for table in (CONTACTS, EMPLOYERS_LEAVING)

@@ -68,7 +68,8 @@ def exclude_employer(
 ) -> DataFrame:
     """A period's member rows without the people who work for an employer that has left or is leaving."""
     inputs = Inputs(spark, data_dir)
-    members, employers = _members_of(inputs, period), inputs.read("employers_leaving")
+    members = _members_of(inputs, period)
+    employers = inputs.read("employers_leaving")
     return exclusions.without_staff_of(members, employers, statuses).select(MEMBERS.columns)
 
 
@@ -77,7 +78,8 @@ def exclude_blacklist(
 ) -> DataFrame:
     """A period's member rows without the people blocked for one campaign, by default the most listed one."""
     inputs = Inputs(spark, data_dir)
-    members, blacklist = _members_of(inputs, period), inputs.read("blacklist")
+    members = _members_of(inputs, period)
+    blacklist = inputs.read("blacklist")
     if campaign is None:
         campaign = exclusions.most_blacklisted_campaign(blacklist)
     return exclusions.without_blacklisted(members, blacklist, campaign).select(MEMBERS.columns)
@@ -92,7 +94,8 @@ def cascade_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def cascade_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members entering, removed and remaining at each step of each segment's cascade, in every period."""
     inputs = Inputs(spark, data_dir)
-    cascade, members = read_cascade(inputs), inputs.read("members")
+    cascade = read_cascade(inputs)
+    members = inputs.read("members")
     return cascade.waterfall(cascade.label(members), snapshot_periods(members))
 
 
@@ -117,7 +120,8 @@ def targeting_run(
     Stores ``labelled``, ``waterfall`` and ``roster`` by period; a rerun replaces only its own period.
     Filters with an unknown source, which remove everybody, go to ``unknown_sources`` and the log.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    inputs = Inputs(spark, data_dir)
+    outputs = Outputs(spark, output_dir)
     cascade = read_cascade(inputs)
 
     def store(name: str, rows: DataFrame) -> DataFrame:

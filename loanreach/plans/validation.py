@@ -37,7 +37,8 @@ def _label_and_check(inputs: Inputs, periods: list[int]) -> DataFrame:
 
 def _log_once(outputs: Outputs, entries: DataFrame) -> None:
     """Append entries to the error log, unless it has their period under the same run time already."""
-    errors, run = outputs.table(VALIDATION_ERRORS.name), ["periodo", "fechaejecucion"]
+    errors = outputs.table(VALIDATION_ERRORS.name)
+    run = ["periodo", "fechaejecucion"]
     if errors.exists():
         entries = entries.join(errors.read(), run, "left_anti")
     errors.append(entries.select(VALIDATION_ERRORS.columns))
@@ -70,7 +71,8 @@ def validation_log(
     The findings are stored, with code and count in columns of their own, before they are logged, so a
     restart neither checks nor logs their periods again.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    inputs = Inputs(spark, data_dir)
+    outputs = Outputs(spark, output_dir)
     findings = outputs.table("validation_findings")
     done = snapshot_periods(findings.read()) if findings.exists() else []
     pending = [period for period in snapshot_periods(inputs.read("members")) if period not in done]

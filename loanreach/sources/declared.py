@@ -49,6 +49,10 @@ class DeclaredTable:
         """The fields whose values come from an export, by their position in a line."""
         return {position: field for position, field in enumerate(self.fields) if field.name != self.identity}
 
+    @property
+    def delivered_columns(self) -> list[str]:
+        return [field.name for field in self.delivered.values()]
+
     @property
     def key_fields(self) -> list[Field]:
         return [field for field in self.fields if field.name in self.key]

@@ -25,6 +25,11 @@ def read_export_files(spark: SparkSession, folder: str, table_name: str) -> Data
     )
 
 
+def write_export_files(lines: DataFrame, folder: str) -> None:
+    """Write ``line_id`` and ``line_text`` to a new folder, in the form that ``read_export_files`` reads."""
+    lines.select(F.concat_ws("|", "line_id", "line_text")).write.text(folder)
+
+
 def write_lists(rows: DataFrame, path: str, folders: Sequence[str], order: Sequence[str] = ()) -> None:
     """Write ``|``-delimited files with a header, in one folder per value of the ``folders`` columns.
 

@@ -30,6 +30,7 @@ UPSERTS_PER_COMPACTION = 16
 class _Manifest:
     version: int
     schema: dict
+    key: list[str]
     folders: list[str]
     sequence: int | None
 
@@ -44,14 +45,19 @@ def _highest_number(names: Iterable[str]) -> int:
 
 
 class StoredTable:
-    """A table at ``path``.
+    """A table at ``path``, which a writer may divide by a column or give a key. Readers need neither.
+
+    With a key, ``append`` is an upsert: it writes only the changed rows, and reads let the newest win.
 
     A writer that may repeat itself after a restart numbers its writes with a rising ``sequence``, which
     is recorded together with the rows, and asks ``has_applied`` before it writes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
-        self.spark, self.path, self.partition_by = spark, path, partition_by
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, key: Sequence[str] = ()):
+        self.spark = spark
+        self.path = path
+        self.partition_by = partition_by
+        self.key = list(key)
         self._manifests = Folder(spark, f"{path}/_manifests")
         self._latest: _Manifest | None = None
 
@@ -74,7 +80,19 @@ class StoredTable:
         return current.folders if current else []
 
     def read(self) -> DataFrame:
-        return self._read_commits().drop(_COMMIT)
+        current = self._current()
+        if current is None:
+            raise FileNotFoundError(f"There is no table at {self.path}")
+        schema = StructType.fromJson(current.schema)
+        if not current.folders:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*[f"{self.path}/{folder}" for folder in current.folders])
+        if current.key and len(current.folders) > 1:
+            values = F.struct([name for name in schema.names if name not in current.key])
+            newest = rows.groupBy(current.key).agg(F.max_by(values, F.col(_COMMIT).cast("long")).alias("newest"))
+            rows = newest.select(*current.key, "newest.*")
+        return rows.select(schema.names)
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows."""
@@ -83,7 +101,10 @@ class StoredTable:
         self._publish(schema, [], None)
 
     def append(self, rows: DataFrame, sequence: int | None = None) -> None:
+        """Add rows. If the table has a key, they must be unique on it."""
         schema = self._schema_admitting(rows)
+        if self.key and len(self.folders()) >= UPSERTS_PER_COMPACTION:
+            self.replace(self.read())
         self._publish(schema, self.folders() + self._write(rows), sequence)
 
     def replace(self, rows: DataFrame, sequence: int | None = None) -> None:
@@ -118,17 +139,6 @@ class StoredTable:
             raise ValueError(f"{self.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
         return schema
 
-    def _read_commits(self) -> DataFrame:
-        current = self._current()
-        if current is None:
-            raise FileNotFoundError(f"There is no table at {self.path}")
-        schema = StructType.fromJson(current.schema).add(_COMMIT, "long")
-        paths = [f"{self.path}/{folder}" for folder in current.folders]
-        if not paths:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(schema.names)
-
     def _write(self, rows: DataFrame) -> list[str]:
         commit = Folder(self.spark, self.path).unused_name(f"{_COMMIT}=", _highest_number(self.folders()) + 1)
         rows.write.parquet(f"{self.path}/{commit}", partitionBy=self.partition_by)
@@ -141,31 +151,9 @@ class StoredTable:
         current = self._current()
         if current and sequence is None:
             sequence = current.sequence
-        manifest = _Manifest(current.version + 1 if current else 1, schema.jsonValue(), folders, sequence)
-        self._manifests.publish_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
-
-
-class KeyedTable(StoredTable):
-    """A table with one row per key, where an upsert writes only the changed rows and the newest wins."""
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        super().__init__(spark, path)
-        self.key = list(key)
-
-    def append(self, rows: DataFrame, sequence: int | None = None) -> None:
-        """Upsert rows, which must be unique on the key: each takes the place of any with its key."""
-        if len(self.folders()) >= UPSERTS_PER_COMPACTION:
-            self.replace(self.read())
-        super().append(rows, sequence)
-
-    def read(self) -> DataFrame:
-        versions = self._read_commits()
-        columns = [name for name in versions.columns if name != _COMMIT]
-        if len(self.folders()) > 1:
-            values = F.struct([name for name in columns if name not in self.key])
-            newest = versions.groupBy(self.key).agg(F.max_by(values, _COMMIT).alias("newest"))
-            versions = newest.select(*self.key, "newest.*")
-        return versions.select(columns)
+        version = current.version + 1 if current else 1
+        manifest = _Manifest(version, schema.jsonValue(), self.key, folders, sequence)
+        self._manifests.publish_text(_manifest_name(version), json.dumps(asdict(manifest)))
 
 
 class Outputs:
@@ -175,7 +163,8 @@ class Outputs:
         if folder is None:
             folder = new_folder(spark, "output")
             log.info("No output folder was given, so tables go to %s", folder)
-        self.spark, self.folder = spark, folder
+        self.spark = spark
+        self.folder = folder
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -187,8 +176,5 @@ class Outputs:
         """An unused ``<name>/version=<n>`` path, for something other than a table, such as a model."""
         return f"{self.path(name)}/version={_highest_number(Folder(self.spark, self.path(name)).names()) + 1}"
 
-    def table(self, name: str, partition_by: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, self.path(name), partition_by)
-
-    def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), key)
+    def table(self, name: str, partition_by: str | None = None, key: Sequence[str] = ()) -> StoredTable:
+        return StoredTable(self.spark, self.path(name), partition_by, key)

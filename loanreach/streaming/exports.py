@@ -20,19 +20,20 @@ def stream_export_ingest(
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,
 ) -> DataFrame:
-    """Route valid lines to typed ``staging`` tables and the rest to ``quarantine``; count both per batch.
+    """Route valid lines to typed ``staging`` tables and the rest to ``staging_quarantine``; count both per batch.
 
     Staging enforces no keys and assigns no identities.
     """
     run = StreamRun(spark, data_dir, output_dir, files_per_batch, follow)
     staging = {name: run.outputs.table(f"staging/{name}") for name in DECLARED_TABLES}
-    quarantine = run.outputs.table("quarantine")
+    quarantine = run.outputs.table("staging_quarantine")
 
     def stage(lines: DataFrame, table: DeclaredTable, number: int) -> DataFrame:
-        parsed, is_valid = parse_once(lines, table), F.col("problem").isNull()
+        parsed = parse_once(lines, table)
+        is_valid = F.col("problem").isNull()
         if not staging[table.name].has_applied(number):
-            columns = ["line_id", "batch_id", *[field.name for field in table.delivered.values()]]
-            staging[table.name].append(parsed.where(is_valid).select(columns), number)
+            typed = parsed.where(is_valid).select("line_id", "batch_id", *table.delivered_columns)
+            staging[table.name].append(typed, number)
         return parsed.where(~is_valid).select(*lines.columns, "problem")
 
     def ingest(lines: DataFrame, number: int) -> None:

@@ -43,7 +43,8 @@ def stream_activity_dedupe(
     Rows without a person or an action date go to ``events_quarantine``.
     """
     run = StreamRun(spark, data_dir, output_dir, files_per_batch, follow)
-    events, quarantine = run.outputs.table("events", "action_month"), run.outputs.table("events_quarantine")
+    events = run.outputs.table("events", partition_by="action_month")
+    quarantine = run.outputs.table("events_quarantine")
     activity = run.stream("activity")
     reason = F.when(F.isnull("rut"), UNUSABLE_RUT).when(F.isnull("action_date"), NO_ACTION_DATE)
     rows = with_rut(decode_feed(activity), "ges_afiliado_rut").withColumn("reason", reason)
@@ -70,7 +71,7 @@ def stream_contact_state(
 ) -> DataFrame:
     """Keep each contact's funnel stage current in ``contact_stages``, in whatever order rows arrive."""
     run = StreamRun(spark, data_dir, output_dir, files_per_batch, follow)
-    stages = run.outputs.keyed_table("contact_stages", ["cmp_id", "rut", "channel"])
+    stages = run.outputs.table("contact_stages", key=["cmp_id", "rut", "channel"])
     reached = [F.when(F.bool_or(stage), stage) for stage in STAGE_PRECEDENCE]
     contacts = campaign_events(run.stream("activity"), run.inputs.read("campaigns")).groupBy(stages.key).agg(
         F.coalesce(*reached, F.lit("none")).alias("stage"),
@@ -92,14 +93,15 @@ def stream_roster_health(
 ) -> DataFrame:
     """Keep each roster's sends, bounces and unsubscribes over a sliding week in ``roster_health``."""
     run = StreamRun(spark, data_dir, output_dir, files_per_batch, follow)
-    health = run.outputs.keyed_table("roster_health", ["ges_nomina", "window_start"])
+    health = run.outputs.table("roster_health", key=["ges_nomina", "window_start"])
     # Windows are made of calendar days; those of F.window would shift with the session's time zone.
     dated = decode_feed(run.stream("activity")).where(F.isnotnull("action_date"))
     rows = dated.withColumn("age", F.explode(F.lit(list(range(HEALTH_WINDOW_DAYS)))))
     windows = rows.groupBy("ges_nomina", F.date_sub("action_date", "age").alias("window_start")).agg(
         *[F.count_if(flag).alias(flag) for flag in ("sent", "bounced", "unsubscribed")]
     )
-    sent, bounced = F.col("sent"), F.col("bounced")
+    sent = F.col("sent")
+    bounced = F.col("bounced")
     alarm = (sent >= ALARM_MIN_SENT) & (bounced * ALARM_ONE_BOUNCE_IN > sent)
     judged = windows.withColumns({"bounce_rate": ratio(bounced, sent), "alarm": alarm})
     run.run(Flow(judged, health))
@@ -116,7 +118,7 @@ def stream_unsubscribes(
 ) -> DataFrame:
     """Keep ``suppressions``: the people who unsubscribe and aren't on the blacklist yet."""
     run = StreamRun(spark, data_dir, output_dir, files_per_batch, follow)
-    suppressions = run.outputs.keyed_table("suppressions", ["rut"])
+    suppressions = run.outputs.table("suppressions", key=["rut"])
     # A person's set is no larger than the number of rosters, however many rows they have.
     people = person_events(run.stream("activity")).where("unsubscribed").groupBy("rut").agg(
         F.min("action_date").alias("unsubscribed_on"),
@@ -145,7 +147,7 @@ def stream_engagement_sessions(
     calendar bounds their number.
     """
     run = StreamRun(spark, data_dir, output_dir, files_per_batch, follow)
-    stored = run.outputs.keyed_table("sessions", ["rut"])
+    stored = run.outputs.table("sessions", key=["rut"])
 
     def merge(actions: DataFrame, number: int) -> None:
         spans = actions.groupBy("rut", F.col("action_date").alias("first_day")).agg(

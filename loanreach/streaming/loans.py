@@ -30,7 +30,8 @@ def stream_loan_attribution(
 ) -> DataFrame:
     """Credit arriving loans to contacts, and keep ``daily_credit`` per placing date, campaign and channel."""
     run = StreamRun(spark, data_dir, output_dir, files_per_batch, follow)
-    stored, group = run.outputs.table("daily_credit"), ["placed_on", "cmp_id", "channel"]
+    stored = run.outputs.table("daily_credit")
+    group = ["placed_on", "cmp_id", "channel"]
 
     def add_to_totals(arrived: DataFrame, number: int) -> None:
         loans = materialize(arrived)

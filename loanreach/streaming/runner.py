@@ -59,7 +59,8 @@ class StreamRun:
         session = fork_session(spark)
         for key, value in _STATE_SETTINGS.items():
             session.conf.set(key, spark.conf.get(key, value))
-        self.inputs, self.outputs = Inputs(session, data_dir), Outputs(spark, output_dir)
+        self.inputs = Inputs(session, data_dir)
+        self.outputs = Outputs(spark, output_dir)
         self._files_per_batch = files_per_batch
         self._trigger = {"processingTime": POLL_INTERVAL} if follow else {"availableNow": True}
 

@@ -7,9 +7,10 @@ import pytest
 
 from loanreach.operators.batches import judge_batches
 from loanreach.operators.conformance import parse_lines
+from loanreach.operators.loads import append_checked
 from loanreach.plans import loading
 from loanreach.plans.loading_sql import TABLE_APPEND_SQL
-from loanreach.plans.shared_sql import query
+from loanreach.plans.shared_sql import converted, query
 from loanreach.sources.declared import CASCADE_FILTERS, CHANNELS, DECLARED_TABLES
 from loanreach.sources.inputs import Inputs
 from loanreach.sources.scratch import literal_table
@@ -109,7 +110,7 @@ def test_a_checked_append_stores_all_rows_or_none(spark, output_dir):
     stored = Outputs(spark, output_dir).table("channels")
 
     def append(*rows: tuple) -> None:
-        loading.append_checked(literal_table(spark, rows, "CAN_ID bigint, can_nombre string"), CHANNELS, stored)
+        append_checked(literal_table(spark, rows, "CAN_ID bigint, can_nombre string"), CHANNELS, stored)
 
     append((1, "SMS"))
     for bad_id, reason in {None: "1 of them", 2**31: "1 of them", 1: "key", 2: "key"}.items():
@@ -124,7 +125,7 @@ def test_a_checked_append_assigns_identities(spark, output_dir):
     columns = "nombre_filtro string, segmento string, fuente_filtro string, orden int"
     for _ in range(2):
         filters = literal_table(spark, [("b", "A", None, 1), ("a", "A", None, 2)], columns)
-        loading.append_checked(filters, CASCADE_FILTERS, stored)
+        append_checked(filters, CASCADE_FILTERS, stored)
     assert [row[:2] for row in rows_of(stored.read())] == [(1, "a"), (2, "b"), (3, "a"), (4, "b")]
 
 
@@ -151,6 +152,21 @@ def test_reloading_a_period_again_changes_nothing_and_rewrites_no_other(spark, t
     assert "commit=1/periodo=202401" in Outputs(spark, output_dir).table("member_snapshots").folders()
 
 
+@pytest.mark.parametrize("name", ["contacts", "activity", "members"])
+def test_exported_and_set_aside_rows_add_up_to_the_table(spark, awkward_dir, output_dir, name):
+    counts = dict(rows_of(loading.table_export(spark, awkward_dir, output_dir, table_name=name)))
+    scanned = loading.scan_export_files(spark, f"{output_dir}/exports/{name}", table_name=name)
+    assert scanned.select("line_id").distinct().count() == counts["exported"] < sum(counts.values())
+
+    # What is exported comes back in its declared type, which cuts spaces beyond a text's length.
+    table, connection = DECLARED_TABLES[name], duck(awkward_dir)
+    set_aside = Outputs(spark, output_dir).table(f"{name}_not_exported").read().drop("problem")
+    connection.register("set_aside", set_aside.toArrow())
+    declared = ", ".join(converted(field.type, f"({field.name}::VARCHAR)") for field in table.fields)
+    expected = connection.sql(f"SELECT {declared} FROM (FROM {name} EXCEPT ALL FROM set_aside)")
+    assert_same_rows(scanned, expected.fetchall())
+
+
 def test_scanning_text_files(spark, tmp_path, output_dir):
     exports = tmp_path / "exports"
     exports.mkdir()

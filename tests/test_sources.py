@@ -70,10 +70,11 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, output_dir,
 
 def test_the_newest_row_of_a_key_wins_also_after_compaction(spark, output_dir, frame, monkeypatch):
     monkeypatch.setattr(store, "UPSERTS_PER_COMPACTION", 3)
-    table = Outputs(spark, output_dir).keyed_table("t", ["periodo"])
+    table = Outputs(spark, output_dir).table("t", key=["periodo"])
     for number in range(5):
         table.append(frame((number, "first"), (number - 1, None)), number)
-    assert rows_of(table.read()) == [*[(number, None) for number in range(-1, 4)], (4, "first")]
+    reader = Outputs(spark, output_dir).table("t")
+    assert rows_of(reader.read()) == [*[(number, None) for number in range(-1, 4)], (4, "first")]
     assert len(table.folders()) == 3 and table.sequence == 4
 
 

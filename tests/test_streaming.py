@@ -120,7 +120,7 @@ def test_staged_rows_are_typed_and_quarantined_lines_have_a_reason(spark, tables
     outputs = Outputs(spark, output_dir)
     assert rows_of(outputs.table("staging/channels").read()) == [(1, 5, 7, "SMS"), (2, 5, 7, None)]
     reasons = [(3, "missing_required"), (4, "unknown_table")]
-    assert rows_of(outputs.table("quarantine").read().select("line_id", "reason")) == reasons
+    assert rows_of(outputs.table("staging_quarantine").read().select("line_id", "reason")) == reasons
 
 
 def test_a_stream_leaves_the_settings_of_the_session_alone(spark, empty_dir):
