@@ -8,7 +8,9 @@ parallel. A block in which something does is walked in order, which happens at m
 
 from collections import Counter
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import groupby
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -63,7 +65,7 @@ def allocate(
     queue = number_rows(waiting, [F.desc_nulls_last("preaprobado"), "rut"], "turn")
     n_people = queue.count()
     n_planned = sum(offer.planned for offer in offers)
-    seats = [-(-n_people * offer.planned // n_planned) for offer in offers]
+    seats = [ceil(Fraction(n_people * offer.planned, n_planned)) for offer in offers]
 
     last_turns = F.lit(_last_turns(queue, n_people, seats, block_size))
     choice = F.filter("wishes", lambda wish: F.col("turn") <= last_turns[wish["offer"]])[0]
@@ -106,6 +108,7 @@ def _skip_quiet_blocks(queue: DataFrame, seats: list[int]) -> tuple[int | None,
     """The first block in which an offer fills up, if any, and the seats that are left when it begins."""
     has_room = F.lit([left > 0 for left in seats])
     choice = F.filter("wishes", lambda offer: has_room[offer])[0]
+    # At most one row per block and offer.
     demand = sorted(queue.groupBy("block", choice.alias("offer")).agg(F.count("*").alias("n")).collect())
     for block, rows in groupby(demand, key=lambda row: row.block):
         wanted = Counter({row.offer: row.n for row in rows})

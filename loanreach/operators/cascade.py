@@ -125,33 +125,42 @@ class Cascade:
 
     def waterfall(self, labelled: DataFrame, periods: Sequence[int]) -> DataFrame:
         """Members entering, removed and remaining at each step, also at steps that remove nobody."""
+        group = ["periodo", "segment"]
         own_step = F.struct("step", "filter_name")
-        segment = ["periodo", "segment"]
+
+        # A segment with filters shows step 0 and all of its filters in every period.
         configured = (
             self.steps()
             .withColumn("periodo", F.explode(F.lit(list(periods)).cast("array<int>")))
-            .select(*segment, F.explode(F.array(_fixed_step(INVALID_RUT), own_step)).alias("shown"))
+            .select(*group, F.explode(F.array(_fixed_step(INVALID_RUT), own_step)).alias("shown"))
+        )
+
+        # A segment with members shows step 0, the step that stands in for any missing filters, and their exits.
+        filter_counts = self.steps().groupBy("segment").agg(F.count("*").alias("n_steps"))
+        stand_in = F.when(F.col("n_steps").isNull(), _fixed_step(NO_CASCADE))
+        observed = (
+            labelled.groupBy(*group, "step", "filter_name")
+            .count()
+            .join(filter_counts, "segment", "left")
+            .withColumn("shown", F.explode(F.array_distinct(F.array(_fixed_step(INVALID_RUT), stand_in, own_step))))
+            .select(*group, "shown", F.when(F.col("shown") == own_step, F.col("count")).alias("leaving"))
         )
-        with_filters = self.steps().groupBy("segment").agg(F.count("*").alias("n_steps"))
-        counted = labelled.groupBy(*segment, "step", "filter_name").count()
-        last_step = F.when(F.col("n_steps").isNull(), _fixed_step(NO_CASCADE))
-        entries = F.array_distinct(F.array(_fixed_step(INVALID_RUT), last_step, own_step))
-        found = counted.join(with_filters, "segment", "left").withColumn("shown", F.explode(entries))
-        found = found.select(*segment, "shown", F.when(F.col("shown") == own_step, F.col("count")).alias("n"))
-
-        # The eligible stay in as a last step without a number, so everyone who remains is still ahead.
-        steps = stack([configured, found]).groupBy(*segment, "shown.step", "shown.filter_name")
-        from_last = Window.partitionBy(segment).orderBy(F.desc_nulls_first("step"))
-        entering = F.sum("removed").over(from_last)
+
+        # The eligible count as leaving at a last step without a number, so that everyone who enters a step
+        # leaves there or later.
+        from_last = Window.partitionBy(group).orderBy(F.desc_nulls_first("step"))
         return (
-            steps.agg(F.zeroifnull(F.sum("n")).alias("removed"))
-            .select(*segment, "step", "filter_name", entering.alias("entering"), "removed")
+            stack([configured, observed])
+            .groupBy(*group, "shown.step", "shown.filter_name")
+            .agg(F.zeroifnull(F.sum("leaving")).alias("removed"))
+            .select(*group, "step", "filter_name", F.sum("removed").over(from_last).alias("entering"), "removed")
             .withColumn("remaining", F.col("entering") - F.col("removed"))
             .where(F.col("step").isNotNull())
         )
 
     def impact(self, members: DataFrame) -> DataFrame:
         """Per filter: the people it holds, those it is first to hold, and those that only it holds."""
+        # People who are held by the same sources fare alike, and a segment has at most 32 such profiles.
         profiles = self.screen(members).groupBy("segment", *SOURCES).count()
         by_source = F.create_map([part for source in SOURCES for part in (F.lit(source), F.col(source))])
         holds = _is_unknown_source() | F.try_element_at(by_source, "source")

@@ -20,6 +20,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     deliver,
+    duck,
     rows_of,
     stopping_before_commit,
 )
@@ -164,7 +165,7 @@ def test_exported_and_set_aside_rows_add_up_to_the_table(spark, awkward_dir, out
     connection.register("set_aside", set_aside.toArrow())
     declared = ", ".join(converted(field.type, f"({field.name}::VARCHAR)") for field in table.fields)
     expected = connection.sql(f"SELECT {declared} FROM (FROM {name} EXCEPT ALL FROM set_aside)")
-    assert_same_rows(scanned, expected.fetchall())
+    assert_same_rows(scanned.drop("line_id"), expected.fetchall())
 
 
 def test_scanning_text_files(spark, tmp_path, output_dir):
