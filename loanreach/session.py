@@ -28,6 +28,10 @@ def session_builder(app_name: str = "loanreach") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def fork_session(spark: SparkSession) -> SparkSession:
     """A session with the same settings, whose views and further settings don't reach the caller's."""
     fork = spark.newSession()

@@ -16,6 +16,10 @@ LATE_AFTER_DAYS = 7
 # A loan follows a click if it is placed on the day of the click or up to this many days later.
 CLICK_WINDOW_DAYS = 7
 
+# The join key holds a span of 2^2 days, so that one person's rows spread over the calendar and meet few
+# others than their matches.
+SPAN_BITS = 2
+
 # Copies of one click are first thinned out in this many groups.
 COPY_GROUPS = 64
 
@@ -71,25 +75,38 @@ def stream_click_to_loan(
     run = StreamRun(spark, data_dir, output_dir, files_per_batch, follow)
     stored = run.outputs.table("click_loans")
     clicked = person_events(run.stream("activity")).where(F.col("clicked") & F.isnotnull("action_date"))
-    clicks = _distinct(clicked.select("ges_nomina", *_join_key(F.col("action_date"))))
-
-    delays = F.explode(F.lit(list(range(CLICK_WINDOW_DAYS + 1))))
-    loans = traceable_loans(run.stream("loans")).withColumn("days_to_loan", delays)
-    click_date = F.date_sub(F.col("placed_at").cast("date"), "days_to_loan")
-    matches = clicks.join(loans.select("loan_id", "days_to_loan", *_join_key(click_date)), ["rut", "day"]).select(
-        "loan_id", "ges_nomina", F.date_from_unix_date("day").alias("click_date"), "rut", "days_to_loan"
+    clicks = _distinct(clicked.select("ges_nomina", *_person_and_day(F.col("action_date"), "click_day")))
+    placed_on = F.col("placed_at").cast("date")
+    loans = traceable_loans(run.stream("loans")).select("loan_id", *_person_and_day(placed_on, "loan_day"))
+
+    first_day, last_day = F.col("click_day"), F.col("click_day") + CLICK_WINDOW_DAYS
+    matches = (
+        clicks.withColumn("span", F.explode(F.sequence(_span_of(first_day), _span_of(last_day))))
+        .join(loans.withColumn("span", _span_of(F.col("loan_day"))), ["rut", "span"])
+        .where(F.col("loan_day").between(first_day, last_day))
+        .select(
+            "loan_id",
+            "ges_nomina",
+            F.date_from_unix_date("click_day").alias("click_date"),
+            "rut",
+            (F.col("loan_day") - F.col("click_day")).alias("days_to_loan"),
+        )
     )
     run.run(Flow(matches, stored, output_mode="append"))
     return stored.read()
 
 
-def _join_key(click_date: Column) -> list[Column]:
-    """Person and day, so that one person's rows spread over the calendar and meet only their matches.
+def _person_and_day(date: Column, name: str) -> list[Column]:
+    """``rut`` and a day number, declared as never null.
 
-    Neither is ever null here, but the types must say so by themselves. What Spark infers from filters is
-    lost when one stream has nothing new, and it would then refuse the saved state after a restart.
+    Spark infers as much from the filters, but not while one of the streams has nothing new, and it would
+    then refuse the saved state after a restart because of its different schema.
     """
-    return [F.zeroifnull("rut").alias("rut"), F.zeroifnull(F.unix_date(click_date)).alias("day")]
+    return [F.zeroifnull("rut").alias("rut"), F.zeroifnull(F.unix_date(date)).alias(name)]
+
+
+def _span_of(day: Column) -> Column:
+    return F.shiftright(day, SPAN_BITS)
 
 
 def _distinct(stream: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanreach.session import fork_session
+from loanreach.session import fork_session, is_local
 from loanreach.sources.inputs import Inputs
 from loanreach.sources.scratch import empty_table, scratch_space
 from loanreach.sources.store import Outputs, StoredTable
@@ -52,14 +52,22 @@ class Flow:
             (self.store or self.table.append)(batch, number)
 
 
+def _streaming_session(spark: SparkSession) -> SparkSession:
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Every partition has state stores of its own, and Spark's 200 are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    session = fork_session(spark)
+    for key, value in defaults.items():
+        session.conf.set(key, spark.conf.get(key, value))
+    return session
+
+
 class StreamRun:
     """The inputs, outputs and pace of one run of a streaming job, which gets a session of its own."""
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, files_per_batch: int, follow: bool):
-        session = fork_session(spark)
-        for key, value in _STATE_SETTINGS.items():
-            session.conf.set(key, spark.conf.get(key, value))
-        self.inputs = Inputs(session, data_dir)
+        self.inputs = Inputs(_streaming_session(spark), data_dir)
         self.outputs = Outputs(spark, output_dir)
         self._files_per_batch = files_per_batch
         self._trigger = {"processingTime": POLL_INTERVAL} if follow else {"availableNow": True}
