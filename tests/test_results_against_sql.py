@@ -1,6 +1,10 @@
 """Every job that has an SQL statement of its result returns exactly that, on tame and on awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
 
 from loanreach.jobs import JOBS
 from loanreach.operators.skew import GROUP_ROWS_SETTING
@@ -14,7 +18,7 @@ from loanreach.plans import (
     targeting_sql,
 )
 from loanreach.streaming import results_sql
-from tests.support import assert_matches_sql, duck, executed_plan, settings
+from tests.support import assert_matches_sql, executed_plan, rows_of, settings
 
 MODULES = (
     loading_sql,
@@ -45,32 +49,61 @@ JOBS_THAT_SPLIT_HOT_GROUPS = [
 ]
 
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_sample_tables(spark, sample_dir, job):
-    result = JOBS[job](spark, sample_dir)
-    assert_matches_sql(result, sample_dir, STATEMENTS[job])
-    for costly in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert costly not in executed_plan(result)
+@pytest.fixture(scope="class")
+def results(request, spark):
+    """The results of a class's selected jobs. On small tables one job leaves most cores idle, so several run."""
+    folder = request.getfixturevalue(request.cls.tables)
+    jobs = dict.fromkeys(item.callspec.params["job"] for item in request.session.items if item.cls is request.cls)
 
+    def run(job: str) -> DataFrame:
+        result = JOBS[job](spark, folder)
+        result.toArrow()
+        return result
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_awkward_tables(spark, awkward_dir, job):
-    assert duck(awkward_dir).sql(STATEMENTS[job]).fetchall(), "two empty results would prove nothing"
-    assert_matches_sql(JOBS[job](spark, awkward_dir), awkward_dir, STATEMENTS[job])
+    with settings(spark, getattr(request.cls, "settings", {})), ThreadPoolExecutor(4) as pool:
+        futures = {job: pool.submit(inheritable_thread_target(spark)(run), job) for job in jobs}
+        yield lambda job: futures[job].result()
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(JOBS[job](spark, empty_dir), empty_dir, STATEMENTS[job])
+class TestSampleTables:
+    tables = "sample_dir"
+
+    def test_result(self, results, sample_dir, job):
+        assert_matches_sql(results(job), sample_dir, STATEMENTS[job])
+
+    def test_plan_has_no_product_and_no_row_by_row_python(self, results, job):
+        plan = executed_plan(results(job))
+        assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
+
+
+class TestAwkwardTables:
+    tables = "awkward_dir"
+
+    @pytest.mark.parametrize("job", STATEMENTS)
+    def test_result(self, results, awkward_dir, job):
+        assert rows_of(results(job)), "two empty results would prove nothing"
+        assert_matches_sql(results(job), awkward_dir, STATEMENTS[job])
+
+
+class TestSplittingHotGroups:
+    tables = "awkward_dir"
+    settings = {GROUP_ROWS_SETTING: 12}
+
+    @pytest.mark.parametrize("job", JOBS_THAT_SPLIT_HOT_GROUPS)
+    def test_result(self, results, awkward_dir, job):
+        assert_matches_sql(results(job), awkward_dir, STATEMENTS[job])
 
 
-@pytest.mark.parametrize("job", JOBS_THAT_SPLIT_HOT_GROUPS)
-def test_splitting_hot_groups_changes_no_result(spark, awkward_dir, job):
-    with settings(spark, {GROUP_ROWS_SETTING: 12}):
-        assert_matches_sql(JOBS[job](spark, awkward_dir), awkward_dir, STATEMENTS[job])
+class TestEmptyTables:
+    tables = "empty_dir"
 
+    @pytest.mark.parametrize("job", STATEMENTS)
+    def test_result(self, results, empty_dir, job):
+        assert_matches_sql(results(job), empty_dir, STATEMENTS[job])
 
-@pytest.mark.parametrize("job", sorted(set(JOBS) - set(STATEMENTS) - {"scan_export_files", "monthly_close"}))
-def test_other_jobs_find_nothing_in_empty_tables(spark, empty_dir, job):
-    grand_totals = {"approx_reach": [(None, None, 0, 0)]}
-    assert JOBS[job](spark, empty_dir).collect() == grand_totals.get(job, [])
+    @pytest.mark.parametrize("job", sorted(set(JOBS) - set(STATEMENTS) - {"scan_export_files", "monthly_close"}))
+    def test_other_jobs_find_nothing(self, results, job):
+        grand_totals = {"approx_reach": [(None, None, 0, 0)]}
+        assert rows_of(results(job)) == grand_totals.get(job, [])
