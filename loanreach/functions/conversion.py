@@ -39,6 +39,12 @@ class FieldType(ABC):
         """Whether a text spells a value of this kind, even one that is too large for the type."""
         return self.convert(text).isNotNull()
 
+    def adopt(self, value: Column, value_type: T.DataType) -> Column:
+        """Convert a value of any type, by way of its text unless its type has no further rules to meet."""
+        if value_type == self.spark_type and isinstance(value_type, T.NumericType | T.BooleanType):
+            return value
+        return self.convert(value.cast("string"))
+
 
 @dataclass(frozen=True)
 class Number(FieldType):

@@ -26,57 +26,63 @@ PERSON_PRIOR_CONTACTS = 3
 TASTE_PRIOR_CONTACTS = 4
 
 
-def _with_recipient(contacts: DataFrame, members: DataFrame, tastes: Sequence[str]) -> DataFrame:
-    """Add the person's segment, ``openness`` and, per column in ``tastes``, how much more they open that value.
+def _facets(tastes: Sequence[str]) -> dict[str, Column]:
+    """The groups of a person's messages that a message belongs to: all of them, and one for each taste."""
+    return {"all": F.lit("all")} | {name: F.concat(F.lit(f"{name}="), name) for name in tastes}
 
-    Only contacts marked ``is_training`` count, and none for itself: a training contact's features must
-    know as little about its own outcome as those of a new contact do.
+
+def describe_recipients(training: DataFrame, members: DataFrame, tastes: Sequence[str]) -> DataFrame:
+    """Per person, their ``segment`` and ``habits``: opens and messages overall and per value of each taste."""
+    seen = training.withColumn("facet", F.explode(F.array(*_facets(tastes).values()))).where(F.isnotnull("facet"))
+    tally = F.struct(F.count_if("opened").alias("opens"), F.count("*").alias("n"))
+    tallies = seen.groupBy("rut", "facet").agg(tally.alias("tally"))
+    # A person's map has an entry per channel and concept, however many messages they have.
+    habits = tallies.groupBy("rut").agg(F.map_from_entries(F.collect_list(F.struct("facet", "tally"))).alias("habits"))
+    return habits.join(members.select("rut", "segment"), "rut", "full")
+
+
+def message_features(tastes: Sequence[str]) -> dict[str, Column]:
+    """The features of a message that has been joined to its recipient.
+
+    A training message is taken out of its recipient's habits, so that its features know as little about
+    its outcome as those of a new message do.
     """
-    facets = {"person": F.lit("")} | {name: F.concat(F.lit(f"{name}="), name) for name in tastes}
-    seen = contacts.where("is_training").withColumn("facet", F.explode(F.array(*facets.values())))
-    tally = F.struct(F.count_if("opened").alias("opens"), F.count("*").alias("n")).alias("tally")
-    tallies = seen.where(F.isnotnull("facet")).groupBy("rut", "facet").agg(tally)
-    # A person's map has an entry per channel and concept, however many contacts they have.
-    by_facet = F.map_from_entries(F.collect_list(F.struct("facet", "tally"))).alias("habits")
-
-    def open_rate(facet: Column, prior: Column | float, prior_count: int) -> Column:
-        past = F.try_element_at("habits", facet)
-        is_counted = F.col("is_training")
-        opens = past["opens"] - (is_counted & F.col("opened")).cast("int")
-        return shrunk_mean(opens, past["n"] - is_counted.cast("int"), prior, prior_count)
-
-    rate = F.col("open_rate")
-    likes = {
-        f"likes_{name}": log_odds(open_rate(facets[name], rate, TASTE_PRIOR_CONTACTS)) - log_odds(rate)
-        for name in tastes
+    facets = _facets(tastes)
+
+    def open_rate(facet: str, prior: Column | float, prior_count: int) -> Column:
+        past = F.try_element_at("habits", facets[facet])
+        opens = past["opens"] - (F.col("is_training") & F.col("opened")).cast("int")
+        return shrunk_mean(opens, past["n"] - F.col("is_training").cast("int"), prior, prior_count)
+
+    own_rate = open_rate("all", USUAL_OPEN_RATE, PERSON_PRIOR_CONTACTS)
+    features = {
+        "segment": F.col("segment"),
+        "segment_channel": F.concat_ws("/", "segment", "channel"),
+        "pressure": F.log1p("prior_contacts"),
+        "openness": log_odds(own_rate),
     }
-    people = tallies.groupBy("rut").agg(by_facet).join(members.select("rut", "segment"), "rut", "full")
-    return (
-        lookup(contacts, people, "rut")
-        .withColumn("open_rate", open_rate(facets["person"], USUAL_OPEN_RATE, PERSON_PRIOR_CONTACTS))
-        .withColumns({"openness": log_odds(rate), **likes})
-        .drop("habits", "open_rate")
-    )
+    for taste in tastes:
+        features[taste] = F.col(taste)
+        features[f"likes_{taste}"] = log_odds(open_rate(taste, own_rate, TASTE_PRIOR_CONTACTS)) - log_odds(own_rate)
+    return features
 
 
-def _messages(inputs: Inputs, period: int, outcome: str) -> DataFrame:
+def _messages(inputs: Inputs, period: int) -> DataFrame:
     """The received contacts with their ``prior_contacts``; those up to a period are for training."""
-    is_training = before_period("gst_fecha", shift_period(period, 1))
-    columns = dict.fromkeys([*CONTACTS.key, "channel", "opened", outcome, "is_training"])
-    contacts = inputs.read("contacts").withColumn("is_training", is_training)
-    return materialize(received_with_pressure(contacts, PRESSURE_DAYS, list(columns)))
+    contacts = inputs.read("contacts").withColumn("is_training", before_period("gst_fecha", shift_period(period, 1)))
+    columns = [*CONTACTS.key, "channel", "opened", "unsubscribed", "is_training"]
+    return materialize(received_with_pressure(contacts, PRESSURE_DAYS, columns))
 
 
 def _score_later_messages(
-    messages: DataFrame, members: DataFrame, outcome: str, tastes: Sequence[str], path: str
+    messages: DataFrame, members: DataFrame, outcome: str, tastes: Sequence[str], outputs: Outputs
 ) -> DataFrame:
-    """Learn an outcome from the training messages, and score all others."""
-    described = _with_recipient(messages, members, tastes).withColumns(
-        {"pressure": F.log1p("prior_contacts"), "segment_channel": F.concat_ws("/", "segment", "channel")}
-    )
-    features = ["segment", "segment_channel", "pressure", "openness", *tastes, *[f"likes_{t}" for t in tastes]]
-    examples = materialize(described.select(*CONTACTS.key, outcome, "is_training", *features))
-    model = fit_classifier(examples.where("is_training"), outcome, features, path)
+    """Learn an outcome from the training messages, store ``recipients`` and ``model``, and score the others."""
+    recipients = outputs.table("recipients")
+    recipients.replace(describe_recipients(messages.where("is_training"), members, tastes))
+    features = message_features(tastes)
+    examples = lookup(messages, recipients.read(), "rut").withColumns(features).drop("habits")
+    model = fit_classifier(examples.where("is_training"), outcome, list(features), outputs.new_version("model"))
     scored = with_probability(examples.where(~F.col("is_training")), model, "score")
     return scored.select(*CONTACTS.key, outcome, "score")
 
@@ -86,11 +92,11 @@ def open_propensity(
 ) -> DataFrame:
     """Score each contact received after a period with the chance that it is opened."""
     inputs = Inputs(spark, data_dir)
-    path = Outputs(spark, output_dir).new_version("open_propensity")
+    outputs = Outputs(spark, output_dir).within("open_propensity")
     offered = concepts(inputs.read("campaigns")).withColumnRenamed("cmp_id", "gst_cmp_id")
-    messages = lookup(_messages(inputs, period, "opened"), offered, "gst_cmp_id")
+    messages = lookup(_messages(inputs, period), offered, "gst_cmp_id")
     members = latest_member_features(inputs.read("members"), period)
-    return _score_later_messages(messages, members, "opened", ["channel", "concept"], path)
+    return _score_later_messages(messages, members, "opened", ["channel", "concept"], outputs)
 
 
 def unsubscribe_risk(
@@ -98,9 +104,9 @@ def unsubscribe_risk(
 ) -> DataFrame:
     """Score each contact received after a period with the chance that its recipient unsubscribes."""
     inputs = Inputs(spark, data_dir)
-    path = Outputs(spark, output_dir).new_version("unsubscribe_risk")
+    outputs = Outputs(spark, output_dir).within("unsubscribe_risk")
     members = latest_member_features(inputs.read("members"), period)
-    return _score_later_messages(_messages(inputs, period, "unsubscribed"), members, "unsubscribed", ["channel"], path)
+    return _score_later_messages(_messages(inputs, period), members, "unsubscribed", ["channel"], outputs)
 
 
 def concept_recommend(

@@ -7,7 +7,7 @@ from loanreach.functions.dates import MICROS_PER_DAY, micros
 from loanreach.operators.contacts import key_order, received_contacts
 from loanreach.operators.frames import stack
 from loanreach.operators.ruts import identified, with_rut
-from loanreach.operators.skew import hot_people
+from loanreach.operators.skew import hot_people, lookup
 from loanreach.operators.timeline import Timeline, lowest
 from loanreach.sources.declared import PLACEMENTS
 
@@ -41,23 +41,25 @@ def hot_borrowers(loans: DataFrame, contacts: DataFrame) -> list[int]:
     return hot_people((loans, "rut"), (contacts, "gst_nom_rut"))
 
 
-def contacts_within_reach(contacts: DataFrame, loans: DataFrame, days: int = ATTRIBUTION_DAYS) -> DataFrame:
-    """The contacts of the time span that matters to some loans, so that a scan can skip all others."""
-    earliest = F.min("placed_at") - F.make_dt_interval(F.lit(days))
-    span = loans.agg(earliest.cast("string"), F.max("placed_at").cast("string")).first()
-    return contacts.where(F.col("gst_fecha").between(*[F.lit(time).cast("timestamp_ntz") for time in span]))
-
-
-def credit_loans(loans: DataFrame, contacts: DataFrame, days: int = ATTRIBUTION_DAYS) -> DataFrame:
+def credit_loans(
+    loans: DataFrame, contacts: DataFrame, days: int = ATTRIBUTION_DAYS, *, incremental: bool = False
+) -> DataFrame:
     """Every loan with the latest contact that its person received in the ``days`` up to its placing.
 
     Adds the contact's key as the struct ``contact``, its time ``gst_fecha``, and the whole days between
     contact and loan as ``days_since_contact``; all three are null for a loan without credit.
+
+    For loans that are only a recent delivery, ``incremental`` reads just the contacts of their time span
+    and shuffles just those of their people. The result is the same.
     """
+    if incremental:
+        contacts = _within_reach(contacts, loans, days)
     recency = F.struct((-F.col("at")).alias("negated_at"), key_order().alias("key"), "gst_fecha")
     offers = received_contacts(contacts).select("rut", "at", recency.alias("offer"))
     # A loan looks back from just after its time, since a contact at that very instant counts.
     borrowings = traceable_loans(loans).withColumn("at", F.col("at") + 1)
+    if incremental:
+        offers = lookup(offers, borrowings.select("rut").distinct(), "rut", "left_semi")
     timeline = Timeline.of(stack([offers, borrowings]), hot_borrowers(loans, contacts))
     events = timeline.before(latest=lowest("offer")).events
 
@@ -74,6 +76,12 @@ def credit_loans(loans: DataFrame, contacts: DataFrame, days: int = ATTRIBUTION_
     return stack([credited, untraceable_loans(loans)])
 
 
+def _within_reach(contacts: DataFrame, loans: DataFrame, days: int) -> DataFrame:
+    earliest = F.min("placed_at") - F.make_dt_interval(F.lit(days))
+    span = loans.agg(earliest.cast("string"), F.max("placed_at").cast("string")).first()
+    return contacts.where(F.col("gst_fecha").between(*[F.lit(time).cast("timestamp_ntz") for time in span]))
+
+
 def first_per_contact(credited: DataFrame) -> DataFrame:
     """Of loans that carry the placement key of their contact, each contact's earliest; ties go by id."""
     key = ["rut", *PLACEMENTS.key]
@@ -82,7 +90,9 @@ def first_per_contact(credited: DataFrame) -> DataFrame:
     return earliest.select(*key, "loan.*")
 
 
-def find_placements(loans: DataFrame, contacts: DataFrame, days: int = ATTRIBUTION_DAYS) -> DataFrame:
+def find_placements(
+    loans: DataFrame, contacts: DataFrame, days: int = ATTRIBUTION_DAYS, *, incremental: bool = False
+) -> DataFrame:
     """Each contact's earliest credited loan, with the contact's key (as placement key) and ``gst_fecha``.
 
     A contact's later loans are not passed on to other contacts. All columns of ``loans`` are carried
@@ -90,7 +100,7 @@ def find_placements(loans: DataFrame, contacts: DataFrame, days: int = ATTRIBUTI
     """
     contact_key = ("contact.cmp_id", "contact.gst_nom_rut", "contact.gst_canal")
     key = [F.col(part).alias(name) for part, name in zip(contact_key, PLACEMENTS.key)]
-    credited = credit_loans(loans, contacts, days).where(F.col("contact").isNotNull())
+    credited = credit_loans(loans, contacts, days, incremental=incremental).where(F.col("contact").isNotNull())
     return first_per_contact(credited.select(*key, "gst_fecha", *loans.columns))
 
 
@@ -107,7 +117,7 @@ def from_declared(placements: DataFrame) -> DataFrame:
 
 def merge_late_loans(placements: DataFrame, arrived: DataFrame, contacts: DataFrame) -> DataFrame:
     """Stored placements after newly arrived loans. Merging the same loans again changes nothing."""
-    candidates = find_placements(arrived, contacts_within_reach(contacts, arrived))
+    candidates = find_placements(arrived, contacts, incremental=True)
     return first_per_contact(placements.unionByName(candidates))
 
 

@@ -41,16 +41,20 @@ def conform(rows: DataFrame, table: DeclaredTable) -> DataFrame:
     are any, else ``missing_required``, or null for a valid row. An identity column isn't needed.
     """
     fields = table.delivered.values()
-    texts = {field.name: f"_text_of_{field.name}" for field in fields}
-    failed = {name: F.isnotnull(text) & F.isnull(name) for name, text in texts.items()}
+    originals = {field.name: f"_original_{field.name}" for field in fields}
+    renamed = rows.withColumnsRenamed(originals)
+    converted = {
+        field.name: field.type.adopt(F.col(original), renamed.schema[original].dataType)
+        for field, original in zip(fields, originals.values())
+    }
+    failed = {name: F.isnotnull(original) & F.isnull(name) for name, original in originals.items()}
     missing = [F.isnull(field.name) for field in fields if field.required]
     problem = F.when(_any(failed.values()), BAD_VALUE).when(_any(missing), MISSING_REQUIRED)
     return (
-        rows.withColumns({text: F.col(name).cast("string") for name, text in texts.items()})
-        .withColumns({field.name: field.type.convert(F.col(texts[field.name])) for field in fields})
+        renamed.withColumns(converted)
         .withColumn("problem", evaluated_once(problem))
         .withColumn("violations", F.array_compact(F.array([F.when(test, name) for name, test in failed.items()])))
-        .drop(*texts.values())
+        .drop(*originals.values())
     )
 
 

@@ -51,12 +51,13 @@ def audit_columns(rows: DataFrame, table: DeclaredTable) -> DataFrame:
 
     def counts(field: Field) -> Column:
         value = F.col(field.name)
+        converted = field.type.adopt(value, rows.schema[field.name].dataType)
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.lit(field.required).alias("required"),
             F.count("*").alias("n_rows"),
             F.count_if(value.isNull()).alias("n_null"),
-            (F.count(value) - F.count(field.type.convert(value.cast("string")))).alias("n_unfit"),
+            (F.count(value) - F.count(converted)).alias("n_unfit"),
         )
 
     return rows.agg(F.array([counts(field) for field in table.fields]).alias("columns")).select(F.inline("columns"))

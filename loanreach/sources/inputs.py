@@ -40,6 +40,9 @@ INPUT_SCHEMAS = {
     "export_lines": "line_id bigint, batch_id bigint, table_name string, line_text string",
 }
 
+# Stored types that the Parquet reader widens to an expected one.
+_NARROWER_TYPES = {"bigint": ("int", "smallint"), "int": ("smallint",)}
+
 
 class InputSchemaError(ValueError):
     """An input table is missing, lacks a column, or holds one with another type."""
@@ -87,5 +90,5 @@ class Inputs:
         return [
             f"{name}.{column} should be {kind} but is {stored.get(column, 'missing')}"
             for column, kind in expected.items()
-            if stored.get(column) != kind
+            if stored.get(column) not in (kind, *_NARROWER_TYPES.get(kind, ()))
         ]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanreach.functions.dates import MICROS_PER_DAY, micros
 from loanreach.functions.values import total
-from loanreach.operators.attribution import contacts_within_reach, credit_loans, traceable_loans
+from loanreach.operators.attribution import credit_loans, traceable_loans
 from loanreach.operators.feed import person_events
 from loanreach.sources.scratch import materialize
 from loanreach.streaming.runner import FILES_PER_BATCH, Flow, StreamRun
@@ -39,7 +39,7 @@ def stream_loan_attribution(
 
     def add_to_totals(arrived: DataFrame, number: int) -> None:
         loans = materialize(arrived)
-        credited = credit_loans(loans, contacts_within_reach(run.inputs.read("contacts"), loans))
+        credited = credit_loans(loans, run.inputs.read("contacts"), incremental=True)
         is_late = micros("loaded_at") - micros("placed_at") > LATE_AFTER_DAYS * MICROS_PER_DAY
         rows = credited.select(
             F.col("placed_at").cast("date").alias("placed_on"),

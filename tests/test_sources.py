@@ -115,6 +115,14 @@ def test_checking_inputs_names_every_fault(spark, tmp_path):
     assert all(fault in str(error.value) for fault in faults) and "afiliado_rut" not in str(error.value)
 
 
+def test_narrower_integers_pass_the_check_and_are_read(spark, tmp_path):
+    ids = {"camp_id": pa.array([1], pa.int32()), "nomina_id": pa.array([-2], pa.int16())}
+    deliver(tmp_path, "blacklist", pa.table({"afiliado_rut": ["7"], **ids, "email": [""]}))
+    inputs = Inputs(spark, str(tmp_path))
+    inputs.check(*inputs.delivered())
+    assert rows_of(inputs.read("blacklist")) == [("7", 1, -2, "")]
+
+
 def test_a_forked_session_inherits_settings_and_keeps_its_own(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": 3}):
         fork = fork_session(spark)
