@@ -29,6 +29,8 @@ def _has_form(text: Column, form: str) -> Column:
 
 
 class FieldType(ABC):
+    """A declared column type."""
+
     spark_type: T.DataType
 
     @abstractmethod

@@ -47,6 +47,13 @@ def int_date(value: ColumnOrName) -> Column:
     return F.date_add(first, F.when(day.between(1, F.dayofmonth(F.last_day(first))), day - 1))
 
 
+def each_offset(days: int) -> Column:
+    """Repeat a row for each day of a span, with the offsets 0, 1, ... from its first day."""
+    if days < 1:
+        raise ValueError(f"A span must have at least one day, not {days}")
+    return F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
+
+
 def wall_clock(moment: date | datetime) -> Column:
     """A literal time without a zone. A date stands for its midnight."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
@@ -67,6 +74,7 @@ def checked_period(period: int) -> int:
 
 
 def first_day(period: int) -> date:
+    """The first day of a period that is given as a parameter."""
     return date(*divmod(checked_period(period), 100), 1)
 
 

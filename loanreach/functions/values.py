@@ -52,6 +52,7 @@ def total(amount: ColumnOrName) -> Column:
 
 
 def money_or_zero(amount: ColumnOrName) -> Column:
+    """A sum of money in the type that all reports use; zero in place of null."""
     return F.coalesce(as_column(amount), F.lit(0)).cast(MONEY_TOTAL)
 
 

@@ -12,6 +12,10 @@ MEMBER_FEATURES = ("segment", "preapproved", "has_limit", "log_limit")
 # Limits are measured against this amount in pesos, which keeps their logarithm near zero.
 TYPICAL_LIMIT = 1_000_000
 
+# A person's open and click rates start from these, as if that many contacts had been seen already.
+USUAL_OPEN_RATE, OPEN_PRIOR_CONTACTS = 1 / 3, 3
+USUAL_CLICK_RATE, CLICK_PRIOR_CONTACTS = 1 / 10, 10
+
 
 def member_months(members: DataFrame, through: int) -> DataFrame:
     """``periodo``, ``rut`` and the member features of each person in each period up to ``through``."""
@@ -39,5 +43,13 @@ def shrunk_mean(total: Column, count: Column, prior: Column | float, prior_count
     return (F.zeroifnull(total) + prior * prior_count) / (F.zeroifnull(count) + prior_count)
 
 
+def open_rate(opens: Column, contacts: Column) -> Column:
+    return shrunk_mean(opens, contacts, USUAL_OPEN_RATE, OPEN_PRIOR_CONTACTS)
+
+
+def click_rate(clicks: Column, contacts: Column) -> Column:
+    return shrunk_mean(clicks, contacts, USUAL_CLICK_RATE, CLICK_PRIOR_CONTACTS)
+
+
 def log_odds(rate: Column) -> Column:
     return F.log(rate / (1 - rate))

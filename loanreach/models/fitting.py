@@ -43,11 +43,13 @@ def fit_regression(examples: DataFrame, label: str, features: Sequence[str], pat
 
 
 def with_probability(rows: DataFrame, classifier: PipelineModel, name: str) -> DataFrame:
+    """Add a classifier's probability that the label is true."""
     probability = F.round(vector_to_array("probability")[1], DECIMALS)
     return _apply(classifier, rows).select(*rows.columns, probability.alias(name))
 
 
 def with_prediction(rows: DataFrame, regression: PipelineModel, name: str) -> DataFrame:
+    """Add a regression's prediction."""
     return _apply(regression, rows).select(*rows.columns, F.round("prediction", DECIMALS).alias(name))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanreach.functions.dates import before_period, shift_period
-from loanreach.models.features import latest_member_features, log_odds, shrunk_mean
+from loanreach.models.features import USUAL_OPEN_RATE, latest_member_features, log_odds, open_rate, shrunk_mean
 from loanreach.models.fitting import fit_classifier, with_probability
 from loanreach.operators.campaigns import concepts
 from loanreach.operators.contacts import received_contacts
@@ -19,10 +19,8 @@ from loanreach.sources.store import Outputs
 
 PRESSURE_DAYS = 30
 
-# A person's open rate starts from this one, and their rate for a channel or concept from their own, each
-# as if that many contacts had been seen already.
-USUAL_OPEN_RATE = 1 / 3
-PERSON_PRIOR_CONTACTS = 3
+# A person's open rate for a channel or concept starts from their overall one, as if it had held for this
+# many contacts already.
 TASTE_PRIOR_CONTACTS = 4
 
 
@@ -49,12 +47,12 @@ def message_features(tastes: Sequence[str]) -> dict[str, Column]:
     """
     facets = _facets(tastes)
 
-    def open_rate(facet: str, prior: Column | float, prior_count: int) -> Column:
+    def opens_and_messages(facet: str) -> tuple[Column, Column]:
         past = F.try_element_at("habits", facets[facet])
-        opens = past["opens"] - (F.col("is_training") & F.col("opened")).cast("int")
-        return shrunk_mean(opens, past["n"] - F.col("is_training").cast("int"), prior, prior_count)
+        is_counted = F.col("is_training")
+        return past["opens"] - (is_counted & F.col("opened")).cast("int"), past["n"] - is_counted.cast("int")
 
-    own_rate = open_rate("all", USUAL_OPEN_RATE, PERSON_PRIOR_CONTACTS)
+    own_rate = open_rate(*opens_and_messages("all"))
     features = {
         "segment": F.col("segment"),
         "segment_channel": F.concat_ws("/", "segment", "channel"),
@@ -63,7 +61,8 @@ def message_features(tastes: Sequence[str]) -> dict[str, Column]:
     }
     for taste in tastes:
         features[taste] = F.col(taste)
-        features[f"likes_{taste}"] = log_odds(open_rate(taste, own_rate, TASTE_PRIOR_CONTACTS)) - log_odds(own_rate)
+        taste_rate = shrunk_mean(*opens_and_messages(taste), own_rate, TASTE_PRIOR_CONTACTS)
+        features[f"likes_{taste}"] = log_odds(taste_rate) - log_odds(own_rate)
     return features
 
 
@@ -124,13 +123,13 @@ def concept_recommend(
     tallies = offers.groupBy("rut", "concept").agg(F.count_if("opened").alias("opens"), F.count("*").alias("n"))
     tallies = materialize(tallies)
 
-    def overall_rate(by: str) -> DataFrame:
-        rate = shrunk_mean(F.sum("opens"), F.sum("n"), USUAL_OPEN_RATE, PERSON_PRIOR_CONTACTS)
+    def overall_odds(by: str) -> DataFrame:
+        rate = open_rate(F.sum("opens"), F.sum("n"))
         return tallies.groupBy(by).agg((rate / (1 - rate)).alias(f"{by}_odds"))
 
     odds = F.col("rut_odds") * F.col("concept_odds") * (1 - USUAL_OPEN_RATE) / USUAL_OPEN_RATE
     preference = shrunk_mean(F.col("opens"), F.col("n"), odds / (1 + odds), TASTE_PRIOR_CONTACTS)
-    rated = lookup(lookup(tallies, overall_rate("concept"), "concept"), overall_rate("rut"), "rut")
+    rated = lookup(lookup(tallies, overall_odds("concept"), "concept"), overall_odds("rut"), "rut")
     stored.replace(rated.select(*tallies.columns, preference.alias("preference")))
     return stored.read().groupBy("rut").agg(
         F.sum("opens").alias("n_opened"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanreach.functions.dates import before_period, following_period, period_of, shift_period, within_period
 from loanreach.functions.values import is_set
-from loanreach.models.features import MEMBER_FEATURES, log_odds, member_months, shrunk_mean
+from loanreach.models.features import MEMBER_FEATURES, click_rate, log_odds, member_months, open_rate
 from loanreach.models.fitting import fit_classifier, with_probability
 from loanreach.operators.attribution import traceable_loans
 from loanreach.operators.contacts import received_contacts
@@ -20,27 +20,34 @@ _HABITS = ("appetite", "borrowed_lately", "openness", "curiosity", *[f"recently_
 FEATURES = (*MEMBER_FEATURES, *_HABITS)
 
 
+def _monthly_activity(contacts: DataFrame, loans: DataFrame) -> DataFrame:
+    """Per period and person, their loans and their responses, also weighted by how late in the month."""
+    # The later in its month a contact is, the more of its effect falls into the next one.
+    lateness = (F.dayofmonth("gst_fecha") / 31).alias("lateness")
+    events = [
+        received_contacts(contacts).select("rut", period_of("gst_fecha").alias("periodo"), *_RESPONSES, lateness),
+        traceable_loans(loans).select("rut", period_of("placed_at").alias("periodo"), "loan_id"),
+    ]
+    return stack(events).groupBy("periodo", "rut").agg(
+        F.count("loan_id").alias("loans"),
+        *[F.count_if(name).alias(name) for name in _RESPONSES],
+        *[F.log1p(F.sum(F.when(F.col(name), F.col("lateness")))).alias(f"recently_{name}") for name in _RESPONSES],
+    )
+
+
 def monthly_examples(inputs: Inputs, through: int) -> DataFrame:
     """One row per member and period up to ``through``, with ``FEATURES`` as known at the period's end.
 
     ``borrows_next`` and ``contacted_next`` tell what happened in the following month. For the last
     period that isn't known, and both are false.
     """
-    known = shift_period(through, 1)
-    contacts = received_contacts(inputs.read("contacts").where(before_period("gst_fecha", known)))
-    loans = traceable_loans(inputs.read("loans").where(before_period("placed_at", known)))
-    # The later in its month a contact is, the more of its effect falls into the next one.
-    lateness = (F.dayofmonth("gst_fecha") / 31).alias("lateness")
-    events = [
-        contacts.select("rut", period_of("gst_fecha").alias("periodo"), *_RESPONSES, lateness),
-        loans.select("rut", period_of("placed_at").alias("periodo"), "loan_id"),
-    ]
-    activity = stack(events).groupBy("periodo", "rut").agg(
-        F.count("loan_id").alias("loans"),
-        *[F.count_if(response).alias(response) for response in _RESPONSES],
-        *[F.log1p(F.sum(F.when(F.col(r), F.col("lateness")))).alias(f"recently_{r}") for r in _RESPONSES],
+    unknown = shift_period(through, 1)
+    activity = _monthly_activity(
+        inputs.read("contacts").where(before_period("gst_fecha", unknown)),
+        inputs.read("loans").where(before_period("placed_at", unknown)),
     )
-    months = member_months(inputs.read("members"), through).join(activity, ["periodo", "rut"], "full")
+    members = member_months(inputs.read("members"), through).withColumn("is_member", F.lit(True))
+    months = members.join(activity, ["periodo", "rut"], "full")
 
     # A person has one row per month here, however many contacts and loans they have.
     by_month = Window.partitionBy("rut").orderBy("periodo")
@@ -56,13 +63,13 @@ def monthly_examples(inputs: Inputs, through: int) -> DataFrame:
         {
             "loans_so_far": so_far("loans"),
             "borrowed_lately": is_set("loans").cast("double"),
-            "openness": log_odds(shrunk_mean(so_far("opened"), so_far("received"), 1 / 3, 3)),
-            "curiosity": log_odds(shrunk_mean(so_far("clicked"), so_far("received"), 1 / 10, 10)),
+            "openness": log_odds(open_rate(so_far("opened"), so_far("received"))),
+            "curiosity": log_odds(click_rate(so_far("clicked"), so_far("received"))),
             "borrows_next": next_month_has("loans"),
             "contacted_next": next_month_has("received"),
         }
     )
-    examples = materialize(described.where(F.isnotnull("preapproved")))
+    examples = materialize(described.where("is_member"))
 
     # Loan counts grow with the length of the history, so they are measured against the month's average.
     averages = examples.groupBy("periodo").agg(F.avg("loans_so_far").alias("usual_loans"))

@@ -29,6 +29,8 @@ BLOCK_SIZE = 50_000
 
 @dataclass(frozen=True)
 class Offer:
+    """A competing campaign with the number of people that it plans to reach."""
+
     cmp_id: int
     concept: str | None
     planned: int

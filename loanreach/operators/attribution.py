@@ -34,10 +34,12 @@ def traceable_loans(loans: DataFrame) -> DataFrame:
 
 
 def untraceable_loans(loans: DataFrame) -> DataFrame:
+    """The loans that can never be credited, for lack of a person or a time."""
     return with_rut(loans, "rut").where(F.isnull("rut") | F.isnull("placed_at"))
 
 
 def hot_borrowers(loans: DataFrame, contacts: DataFrame) -> list[int]:
+    """The people whose loans and contacts together are too many for one task."""
     return hot_people((loans, "rut"), (contacts, "gst_nom_rut"))
 
 

@@ -8,8 +8,9 @@ The number of joins doesn't depend on the number of filters. Members are tested
 and a segment's filters are reduced to the first step at which each source is used.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,8 +23,6 @@ from loanreach.operators.members import unidentified_members, unify_people
 from loanreach.operators.ruts import identified, with_rut
 from loanreach.operators.skew import lookup
 
-SOURCES = ("DECEASED", "LEAVE", "EMPLOYER", "BLACKLIST", "NOT_PREAPPROVED")
-
 # The steps at which members leave without a filter: no usable RUT, and no filters for their segment.
 INVALID_RUT = (0, "invalid_rut")
 NO_CASCADE = (1, "no_cascade")
@@ -35,19 +34,19 @@ def _fixed_step(step: tuple[int, str]) -> Column:
     return F.struct(F.lit(step[0]).alias("step"), F.lit(step[1]).alias("filter_name"))
 
 
-def _is_unknown_source() -> Column:
-    return ~F.col("source").isin(*SOURCES)
-
-
 @dataclass(frozen=True)
 class Cascade:
-    """The filter configuration together with the exclusion lists behind its sources."""
+    """The filter configuration together with the exclusion lists behind its sources.
+
+    ``other_lists`` adds sources of your own: each upper-case name with a table that has ``afiliado_rut``.
+    """
 
     filters: DataFrame
     on_leave: DataFrame
     deceased: DataFrame
     employers: DataFrame
     blacklist: DataFrame
+    other_lists: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def steps(self) -> DataFrame:
         """The filters, numbered from 1 within their segment by ``orden``, then ``id_filtro``."""
@@ -62,38 +61,7 @@ class Cascade:
 
     def steps_with_unknown_source(self) -> DataFrame:
         """The filters that remove everybody only because their source doesn't exist."""
-        return self.steps().where(_is_unknown_source())
-
-    def screen(self, members: DataFrame) -> DataFrame:
-        """The unified people, with a column for each source that says whether it holds them."""
-        departed = exclusions.employers_in_status(self.employers, [exclusions.HAS_LEFT])
-        addresses = exclusions.listed_addresses(self.blacklist)
-        rows = with_rut(members, "empresa_rut", "employer_rut").withColumn("address", address("email"))
-        rows = lookup(rows, addresses.withColumn("address_listed", F.lit(True)), "address")
-        rows = lookup(rows, departed.withColumn("employer_left", F.lit(True)), "employer_rut")
-        people = unify_people(rows, any_row=["address_listed", "employer_left"])
-        return people.join(self._listings(), "rut", "left").withColumns(
-            {
-                "DECEASED": is_set(F.col("died_on") <= period_end("periodo")),
-                "LEAVE": is_set("on_leave"),
-                "EMPLOYER": F.col("employer_left"),
-                "BLACKLIST": is_set("rut_listed") | F.col("address_listed"),
-                "NOT_PREAPPROVED": ~is_preapproved(),
-            }
-        )
-
-    def _listings(self) -> DataFrame:
-        """The three lists of people as one row per person, so that members are joined to them once."""
-        entries = [
-            identified(self.deceased, "afiliado_rut").select("rut", "fecha_defuncion"),
-            identified(self.on_leave, "afiliado_rut").select("rut", F.lit(True).alias("on_leave")),
-            identified(self.blacklist, "afiliado_rut").select("rut", F.lit(True).alias("rut_listed")),
-        ]
-        return stack(entries).groupBy("rut").agg(
-            F.min("fecha_defuncion").alias("died_on"),
-            F.bool_or("on_leave").alias("on_leave"),
-            F.bool_or("rut_listed").alias("rut_listed"),
-        )
+        return self.steps().where(self._is_unknown_source())
 
     def label(self, members: DataFrame) -> DataFrame:
         """Every member of every decodable period with the step that removes them, or as eligible.
@@ -101,20 +69,21 @@ class Cascade:
         Returns ``LABEL_COLUMNS`` and the winning row's ``preaprobado`` and ``oficina``.
         """
         members = members.where(is_period("periodo"))
+        sources = self._sources
 
         def first_step(where: Column) -> Column:
             return F.min(F.when(where, F.struct("step", "filter_name")))
 
         first_steps = self.steps().groupBy("segment").agg(
             F.count("*").alias("n_steps"),
-            first_step(_is_unknown_source()).alias("unknown_step"),
-            *[first_step(F.col("source") == source).alias(f"{source}_step") for source in SOURCES],
+            first_step(self._is_unknown_source()).alias("unknown_step"),
+            *[first_step(F.col("source") == source).alias(f"step_{i}") for i, source in enumerate(sources)],
         )
-        holding = [F.when(F.col(source), F.col(f"{source}_step")) for source in SOURCES]
+        holding = [F.when(holds, F.col(f"step_{i}")) for i, holds in enumerate(sources.values())]
         leaves_at = F.when(F.col("n_steps").isNull(), _fixed_step(NO_CASCADE)).otherwise(
             F.least("unknown_step", *holding)
         )
-        people = lookup(self.screen(members), first_steps, "segment").withColumn("exit", leaves_at)
+        people = lookup(self._screen(members), first_steps, "segment").withColumn("exit", leaves_at)
         others = unidentified_members(members).withColumn("exit", _fixed_step(INVALID_RUT))
         labelled = stack([people, others]).select("*", "exit.*", F.isnull("exit").alias("eligible"))
         return labelled.select(*LABEL_COLUMNS, "preaprobado", "oficina")
@@ -160,13 +129,14 @@ class Cascade:
 
     def impact(self, members: DataFrame) -> DataFrame:
         """Per filter: the people it holds, those it is first to hold, and those that only it holds."""
-        # People who are held by the same sources fare alike, and a segment has at most 32 such profiles.
-        profiles = self.screen(members).groupBy("segment", *SOURCES).count()
-        by_source = F.create_map([part for source in SOURCES for part in (F.lit(source), F.col(source))])
-        holds = _is_unknown_source() | F.try_element_at(by_source, "source")
+        sources = self._sources
+        # People who are held by the same sources fare alike, so only their number matters.
+        profiles = self._screen(members).groupBy("segment", F.array(*sources.values()).alias("profile")).count()
+        by_source = F.map_from_arrays(F.lit(list(sources)), "profile")
+        holds = self._is_unknown_source() | F.try_element_at(by_source, "source")
         held = self.steps().join(profiles, "segment", "left").withColumn("holds", is_set(holds))
 
-        profile = Window.partitionBy("segment", *SOURCES)
+        profile = Window.partitionBy("segment", "profile")
         holding_step = F.when(F.col("holds"), F.col("step"))
         held = held.withColumns(
             {"first": F.min(holding_step).over(profile), "last": F.max(holding_step).over(profile)}
@@ -181,3 +151,43 @@ class Cascade:
             people(is_first).alias("removed"),
             people(is_first & (F.col("step") == F.col("last"))).alias("regained"),
         )
+
+    def _lists(self) -> dict[str, DataFrame]:
+        """The sources that hold the people on a list, whatever the period."""
+        return {"LEAVE": self.on_leave, "BLACKLIST": self.blacklist, **self.other_lists}
+
+    @cached_property
+    def _sources(self) -> dict[str, Column]:
+        """For each source, whether it holds a person who has been screened."""
+        listed = {source: is_set(f"listed_{i}") for i, source in enumerate(self._lists())}
+        return listed | {
+            "BLACKLIST": listed["BLACKLIST"] | F.col("address_listed"),
+            "DECEASED": is_set(F.col("died_on") <= period_end("periodo")),
+            "EMPLOYER": F.col("employer_left"),
+            "NOT_PREAPPROVED": ~is_preapproved(),
+        }
+
+    def _is_unknown_source(self) -> Column:
+        return ~F.col("source").isin(list(self._sources))
+
+    def _screen(self, members: DataFrame) -> DataFrame:
+        """The unified people, with all that the lists say about them, their addresses and their employers."""
+        departed = exclusions.employers_in_status(self.employers, [exclusions.HAS_LEFT])
+        addresses = exclusions.listed_addresses(self.blacklist)
+        rows = with_rut(members, "empresa_rut", "employer_rut").withColumn("address", address("email"))
+        rows = lookup(rows, addresses.withColumn("address_listed", F.lit(True)), "address")
+        rows = lookup(rows, departed.withColumn("employer_left", F.lit(True)), "employer_rut")
+        people = unify_people(rows, any_row=["address_listed", "employer_left"])
+        return people.join(self._listings(), "rut", "left")
+
+    def _listings(self) -> DataFrame:
+        """All lists of people as one row per person, so that members are joined to them once."""
+        deaths = identified(self.deceased, "afiliado_rut").select("rut", "fecha_defuncion")
+        entries = [
+            identified(listed, "afiliado_rut").select("rut", F.lit(i).alias("list"))
+            for i, listed in enumerate(self._lists().values())
+        ]
+        return stack([deaths, *entries]).groupBy("rut").agg(
+            F.min("fecha_defuncion").alias("died_on"),
+            *[F.bool_or(F.col("list") == i).alias(f"listed_{i}") for i in range(len(entries))],
+        )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanreach.functions.dates import period_of
+from loanreach.functions.dates import each_offset, period_of
 from loanreach.functions.values import code, is_preapproved, ratio, total
 from loanreach.operators.attribution import ATTRIBUTION_DAYS, credit_loans, traceable_loans
 from loanreach.operators.campaigns import with_dates
@@ -145,12 +145,7 @@ def measure_lift(
     population = materialize(eligible.select("periodo", "rut"))
     dated = with_dates(campaigns).select("cmp_id", "start_date", period_of("start_date").alias("periodo"))
     starts = dated.dropna()
-
-    covered = starts.drop("cmp_id").distinct().withColumn("age", F.explode(F.lit(list(range(days)))))
-    calendar = covered.select("periodo", "start_date", F.date_add("start_date", "age").alias("day"))
-    borrowed = traceable_loans(loans).select("rut", F.col("placed_at").cast("date").alias("day"))
-    converters = lookup(borrowed, calendar, "day", "inner").drop("day").distinct()
-    converters = converters.join(population, ["periodo", "rut"], "left_semi")
+    converters = _borrowers_after(starts, loans, days).join(population, ["periodo", "rut"], "left_semi")
 
     audiences = identified(decode_contacts(contacts), "gst_nom_rut").select("cmp_id", "rut").distinct()
     contacted = (
@@ -175,3 +170,11 @@ def measure_lift(
     )
     take_ups = ratio("contacted_converted", "n_contacted"), ratio("others_converted", "n_others")
     return groups.withColumn("lift", ratio(*take_ups))
+
+
+def _borrowers_after(starts: DataFrame, loans: DataFrame, days: int) -> DataFrame:
+    """For each ``start_date`` and its ``periodo``, the distinct people with a loan in the days from then on."""
+    covered = starts.select("periodo", "start_date").distinct().withColumn("age", each_offset(days))
+    calendar = covered.select("periodo", "start_date", F.date_add("start_date", "age").alias("day"))
+    borrowed = traceable_loans(loans).select("rut", F.col("placed_at").cast("date").alias("day"))
+    return lookup(borrowed, calendar, "day", "inner").drop("day").distinct()

@@ -25,6 +25,7 @@ def listed_people(entries: DataFrame) -> DataFrame:
 
 
 def listed_addresses(blacklist: DataFrame) -> DataFrame:
+    """The distinct ``address`` values of a list."""
     return blacklist.select(address("email").alias("address")).dropna().distinct()
 
 

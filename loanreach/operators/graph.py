@@ -101,6 +101,7 @@ def _split_by_component_size(links: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _advance_frontier(links: DataFrame) -> DataFrame:
+    """Drop the frontier's links, and give an origin to those of the nodes that share a hub with it."""
     entered = links.where(F.col("origin").isNotNull()).groupBy("hub").agg(F.min("origin").alias("origin"))
     ahead = links.where(F.col("origin").isNull()).drop("origin")
     frontier = lookup(ahead, entered, "hub", "inner").groupBy("node").agg(F.min("origin").alias("origin"))
@@ -108,6 +109,8 @@ def _advance_frontier(links: DataFrame) -> DataFrame:
 
 
 def _search_each_component(links: DataFrame, hops_so_far: int) -> DataFrame:
+    """Breadth-first search within each small component; returns the nodes beyond the frontier."""
+
     def search(component: pa.Table) -> pa.Table:
         hubs_of = {}
         nodes_of = {}

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanreach.functions.dates import is_period, micros, period_of
+from loanreach.functions.dates import each_offset, is_period, micros, period_of
 from loanreach.functions.values import clean_name, code, is_preapproved, is_set, money_or_zero, ratio
 from loanreach.operators.contacts import decode_contacts
 from loanreach.operators.exclusions import HAS_LEFT, blacklisted_members
@@ -19,6 +19,7 @@ DECILES = 10
 
 
 def borrowing_by_person(loans: DataFrame) -> DataFrame:
+    """Each borrower's number of loans, their net sum and the time of the last."""
     return identified(loans, "rut").groupBy("rut").agg(
         F.count("*").alias("n_loans"),
         F.sum("net_amount").alias("net_amount"),
@@ -107,8 +108,7 @@ def daily_backlog(loans: DataFrame, first_day: date, last_day: date) -> DataFram
         "sign",
         (F.col("net_amount") * F.col("sign")).alias("net_change"),
     )
-    ages = F.explode(F.sequence(F.lit(0), F.lit((last_day - first_day).days)))
-    offices = loans.select("office").distinct().withColumn("age", ages)
+    offices = loans.select("office").distinct().withColumn("age", each_offset((last_day - first_day).days + 1))
     calendar = offices.select("office", F.date_add(F.lit(first_day), "age").alias("report_date"))
 
     days = stack([changes, calendar]).groupBy("office", "report_date")

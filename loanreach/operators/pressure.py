@@ -65,6 +65,7 @@ def final_bounce_runs(contacts: DataFrame, min_bounces: int) -> DataFrame:
 
 
 def sent_contacts(contacts: DataFrame) -> DataFrame:
+    """The dated contacts that went out, whether or not they arrived."""
     return dated_contacts(contacts.where("gst_enviado"))
 
 

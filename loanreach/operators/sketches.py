@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanreach.functions.dates import period_of
+from loanreach.functions.dates import each_offset, period_of
 from loanreach.functions.values import code
 from loanreach.operators.contacts import received_contacts
 from loanreach.operators.feed import person_events
@@ -46,7 +46,7 @@ def rolling_reach(contacts: DataFrame, days: int) -> DataFrame:
     daily = received_contacts(contacts).groupBy("channel", day).agg(
         F.count("*").alias("n_contacts"), F.hll_sketch_agg("rut", HLL_BUCKET_BITS).alias("people")
     )
-    windows = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    windows = daily.withColumn("age", each_offset(days))
     return windows.groupBy("channel", F.date_add("day", "age").alias("report_date")).agg(
         F.sum("n_contacts").alias("n_contacts"), _merged_reach()
     )

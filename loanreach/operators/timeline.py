@@ -60,6 +60,7 @@ class Timeline:
 
     @property
     def events(self) -> DataFrame:
+        """All events, with the columns added so far."""
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
     def before(self, **columns: Running) -> Self:
@@ -81,6 +82,8 @@ class Timeline:
     def _scan_by_minute(
         self, events: DataFrame, columns: dict[str, Running], direction: Callable[[str], Column]
     ) -> DataFrame:
+        """Scan hot people's events with windows that span one minute's positions, or one row per minute."""
+
         def passed(group: list[str], order: tuple[str, ...]) -> WindowSpec:
             ordered = Window.partitionBy(group).orderBy([direction(name) for name in order])
             return ordered.rowsBetween(Window.unboundedPreceding, -1)

@@ -123,6 +123,8 @@ def _number_runs(contacts: DataFrame, hot: list[int]) -> DataFrame:
 
 
 def _spell_paths(stretches: DataFrame, touches: DataFrame, piece_size: int) -> DataFrame:
+    """Add each stretch's ``path``, cut from the pieces of its person's channels that it covers."""
+
     def piece_of(run: str) -> Column:
         return F.floor(F.col(run) / piece_size)
 

@@ -9,10 +9,10 @@ from loanreach.operators import conformance
 from loanreach.operators.conformance import format_lines, parse_lines, parse_once, route_lines, valid_lines
 from loanreach.operators.constraints import DUPLICATE_KEY, flag_repeated_keys
 from loanreach.operators.frames import stack
-from loanreach.operators.loads import append_batches, append_valid
+from loanreach.operators.loads import append_batches, append_checked, append_valid
 from loanreach.session import run_concurrently
 from loanreach.sources.declared import CAMPAIGNS, DECLARED_TABLES, MEMBERS, DeclaredTable
-from loanreach.sources.exports import read_export_files, write_export_files
+from loanreach.sources.exports import read_export_files, read_table_files, write_export_files
 from loanreach.sources.inputs import INPUT_SCHEMAS, Inputs
 from loanreach.sources.scratch import empty_table, literal_table, materialize
 from loanreach.sources.store import Outputs, StoredTable
@@ -141,6 +141,21 @@ def scan_export_files(
     return parsed.where(F.col("problem").isNull()).select("line_id", *table.delivered_columns)
 
 
+def load_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    table_name: str = "contacts",
+    file_format: str = "csv",
+) -> DataFrame:
+    """Append a folder of CSV, JSON, Parquet or ORC files to a declared table, whole or not at all."""
+    table = DECLARED_TABLES[table_name]
+    stored = Outputs(spark, output_dir).table(table_name)
+    append_checked(read_table_files(spark, data_dir, table, file_format), table, stored)
+    return stored.read()
+
+
 def table_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, table_name: str = "contacts"
 ) -> DataFrame:

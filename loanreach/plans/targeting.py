@@ -34,6 +34,7 @@ CASCADE_TABLES = {
 
 
 def read_cascade(inputs: Inputs) -> Cascade:
+    """The cascade that an input folder's filters and lists define."""
     return Cascade(**{part: inputs.read(table) for part, table in CASCADE_TABLES.items()})
 
 

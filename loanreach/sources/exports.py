@@ -1,4 +1,4 @@
-"""Delimited text: the export files that arrive, and the lists that are handed out."""
+"""Files that are exchanged with other systems: exports, and the lists that are handed out."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanreach.functions.conversion import BIGINT
+from loanreach.sources.declared import DeclaredTable
 
 
 def read_export_files(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
@@ -25,6 +26,19 @@ def read_export_files(spark: SparkSession, folder: str, table_name: str) -> Data
     )
 
 
+def read_table_files(spark: SparkSession, folder: str, table: DeclaredTable, file_format: str) -> DataFrame:
+    """Read a declared table's columns, not yet converted, from CSV with a header, JSON, Parquet or ORC.
+
+    Text formats are read as text, so that the declaration decides what converts, and a record that can't
+    be split into the declared fields is an error.
+    """
+    reader = spark.read.format(file_format)
+    if file_format in ("csv", "json"):
+        as_text = ", ".join(f"{column} string" for column in table.columns)
+        reader = reader.schema(as_text).options(mode="FAILFAST", header=True, enforceSchema=False, escape='"')
+    return reader.load(folder)
+
+
 def write_export_files(lines: DataFrame, folder: str) -> None:
     """Write ``line_id`` and ``line_text`` to a new folder, in the form that ``read_export_files`` reads."""
     lines.select(F.concat_ws("|", "line_id", "line_text")).write.text(folder)

@@ -71,6 +71,7 @@ class StoredTable:
         return current.sequence if current else None
 
     def has_applied(self, sequence: int) -> bool:
+        """Whether the write with this number, or a later one, has taken effect."""
         last = self.sequence
         return last is not None and sequence <= last
 
@@ -80,6 +81,7 @@ class StoredTable:
         return current.folders if current else []
 
     def read(self) -> DataFrame:
+        """The current rows. The DataFrame keeps showing them after later writes."""
         current = self._current()
         if current is None:
             raise FileNotFoundError(f"There is no table at {self.path}")
@@ -108,6 +110,7 @@ class StoredTable:
         self._publish(schema, self.folders() + self._write(rows), sequence)
 
     def replace(self, rows: DataFrame, sequence: int | None = None) -> None:
+        """Make ``rows`` the table's whole content."""
         self._publish(rows.schema, self._write(rows), sequence)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[int]) -> None:

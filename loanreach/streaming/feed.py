@@ -7,7 +7,7 @@ flood of identical rows lands on one task.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanreach.functions.dates import period_of
+from loanreach.functions.dates import each_offset, period_of
 from loanreach.functions.values import is_set, ratio
 from loanreach.operators.contacts import UNUSABLE_RUT
 from loanreach.operators.exclusions import listed_people
@@ -96,7 +96,7 @@ def stream_roster_health(
     health = run.outputs.table("roster_health", key=["ges_nomina", "window_start"])
     # Windows are made of calendar days; those of F.window would shift with the session's time zone.
     dated = decode_feed(run.stream("activity")).where(F.isnotnull("action_date"))
-    rows = dated.withColumn("age", F.explode(F.lit(list(range(HEALTH_WINDOW_DAYS)))))
+    rows = dated.withColumn("age", each_offset(HEALTH_WINDOW_DAYS))
     windows = rows.groupBy("ges_nomina", F.date_sub("action_date", "age").alias("window_start")).agg(
         *[F.count_if(flag).alias(flag) for flag in ("sent", "bounced", "unsubscribed")]
     )

@@ -44,6 +44,7 @@ class Flow:
     output_mode: str = "update"
 
     def take(self, batch: DataFrame, number: int) -> None:
+        """Store a batch, unless the table took it before a restart."""
         if self.table.has_applied(number):
             # The batch must still be computed, since that is what saves the stream's state.
             batch.write.format("noop").mode("append").save()

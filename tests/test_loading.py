@@ -168,6 +168,31 @@ def test_exported_and_set_aside_rows_add_up_to_the_table(spark, awkward_dir, out
     assert_same_rows(scanned.drop("line_id"), expected.fetchall())
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json", "parquet", "orc"])
+def test_loading_files_of_other_formats(spark, tmp_path, output_dir, file_format):
+    columns = "id_filtro int, nombre_filtro string, segmento string, fuente_filtro string, orden int"
+    rows = literal_table(spark, [(9, 'a, "b"', "Ñ", None, -1), (9, "c", "A", "LEAVE", 2)], columns)
+    rows.write.save(str(tmp_path / "files"), file_format, header=True, escape='"')
+    options = {"table_name": "cascade_filters", "file_format": file_format}
+    loaded = loading.load_files(spark, str(tmp_path / "files"), output_dir, **options)
+    assert rows_of(loaded) == [(1, 'a, "b"', "Ñ", None, -1), (2, "c", "A", "LEAVE", 2)]
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [
+        ("can_id,can_nombre\n1,SMS\n2.0,MAIL\n", "aren't valid"),
+        ("can_id,can_nombre\n1,SMS,extra\n", "FAILED_READ_FILE"),
+        ("can_nombre,can_id\n1,2\n", "FAILED_READ_FILE"),
+    ],
+)
+def test_one_bad_record_stops_a_csv_load(spark, tmp_path, output_dir, content, complaint):
+    (tmp_path / "channels.csv").write_text(content)
+    with pytest.raises(Exception, match=complaint):
+        loading.load_files(spark, str(tmp_path / "channels.csv"), output_dir, table_name="channels")
+    assert Outputs(spark, output_dir).table("channels").read().isEmpty()
+
+
 def test_scanning_text_files(spark, tmp_path, output_dir):
     exports = tmp_path / "exports"
     exports.mkdir()

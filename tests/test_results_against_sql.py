@@ -37,6 +37,8 @@ STATEMENTS = {
     if name.endswith("_SQL")
 }
 
+JOBS_ON_FILES = {"load_files", "scan_export_files"}
+
 JOBS_THAT_SPLIT_HOT_GROUPS = [
     "attribution_window_sweep",
     "blacklist_spread",
@@ -103,7 +105,7 @@ class TestEmptyTables:
     def test_result(self, results, empty_dir, job):
         assert_matches_sql(results(job), empty_dir, STATEMENTS[job])
 
-    @pytest.mark.parametrize("job", sorted(set(JOBS) - set(STATEMENTS) - {"scan_export_files", "monthly_close"}))
+    @pytest.mark.parametrize("job", sorted(JOBS.keys() - STATEMENTS.keys() - JOBS_ON_FILES - {"monthly_close"}))
     def test_other_jobs_find_nothing(self, results, job):
         grand_totals = {"approx_reach": [(None, None, 0, 0)]}
         assert rows_of(results(job)) == grand_totals.get(job, [])

@@ -15,6 +15,7 @@ from loanreach.plans import membership, targeting
 from loanreach.plans.membership_sql import MEMBER_HISTORY_SQL
 from loanreach.plans.shared_sql import query
 from loanreach.sources.inputs import Inputs
+from loanreach.sources.scratch import literal_table
 from loanreach.sources.store import Outputs
 from tests.awkward_tables import awkward_tables
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, deliver, duck, executed_plan, rows_of
@@ -52,6 +53,16 @@ def test_reordering_filters_changes_reasons_but_not_who_is_eligible(spark, sampl
     assert rows_of(cascade.label(members)) != rows_of(reordered.label(members))
 
 
+def test_a_list_of_ones_own_becomes_a_source(spark, tables):
+    folder = tables(members=[(202401, 1, "A"), (202401, 2, "A")], cascade_filters=[(1, "late", "A", "in.arrears", 1)])
+    inputs = Inputs(spark, folder)
+    in_arrears = literal_table(spark, [("2-7",), ("02",), (None,)], "afiliado_rut string")
+    cascade = replace(targeting.read_cascade(inputs), other_lists={"IN.ARREARS": in_arrears})
+    assert rows_of(cascade.label(inputs.read("members")).select("rut", "filter_name")) == [(1, None), (2, "late")]
+    assert rows_of(cascade.impact(inputs.read("members"))) == [(1, "A", 1, 1, 1, 1)]
+    assert cascade.steps_with_unknown_source().isEmpty()
+
+
 def test_a_period_filter_reaches_the_scan(spark, sample_dir):
     with_long_lines = spark.newSession()
     with_long_lines.conf.set("spark.sql.maxMetadataStringLength", 1000)
