@@ -161,13 +161,13 @@ def table_export(
 ) -> DataFrame:
     """Write a table as export text files in its declared types, and count its rows by outcome.
 
-    The files go to ``exports/<table>``. Rows that don't fit the declaration, or that the format can't
-    hold, go to ``<table>_not_exported``.
+    The files go to ``exports/<table>/version=<n>``. Rows that don't fit the declaration, or that the
+    format can't hold, go to ``<table>_not_exported``.
     """
     outputs = Outputs(spark, output_dir)
     rows = Inputs(spark, data_dir).read(table_name)
     lines = materialize(format_lines(rows, DECLARED_TABLES[table_name]))
-    write_export_files(lines.where(F.col("problem").isNull()), outputs.path(f"exports/{table_name}"))
+    write_export_files(lines.where(F.col("problem").isNull()), outputs.new_version(f"exports/{table_name}"))
     rejected = lines.where(F.col("problem").isNotNull()).select("rejected.*", "problem")
     outputs.table(f"{table_name}_not_exported").replace(rejected)
     outcome = F.coalesce("problem", F.lit("exported")).alias("outcome")

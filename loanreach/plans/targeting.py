@@ -164,7 +164,8 @@ def roster_build(
     inputs = Inputs(spark, data_dir)
     audience = materialize(_audience_of(inputs, day.year * 100 + day.month))
     roster = campaigns.build_roster(audience, campaigns.starting_on(inputs.read("campaigns"), day))
-    write_lists(roster, Outputs(spark, output_dir).path(f"send_lists/{day}"), ["gst_cmp_id", "gst_canal"])
+    folder = Outputs(spark, output_dir).new_version(f"send_lists/{day}")
+    write_lists(roster, folder, ["gst_cmp_id", "gst_canal"])
     return roster
 
 
@@ -191,7 +192,7 @@ def call_list_build(
     inputs = Inputs(spark, data_dir)
     called = audiences.called_in(inputs.read("contacts"), shift_period(period, -1))
     lists = audiences.cut_call_lists(_audience_of(inputs, period).join(called, "rut", "left_anti"), list_size)
-    folder = Outputs(spark, output_dir).path(f"call_lists/{period}")
+    folder = Outputs(spark, output_dir).new_version(f"call_lists/{period}")
     write_lists(lists.repartitionByRange("oficina", "call_order"), folder, ["oficina"], ["call_order"])
     return lists
 

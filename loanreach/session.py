@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -38,7 +40,9 @@ def fork_session(spark: SparkSession) -> SparkSession:
     inherited = fork.conf.getAll
     for key, value in spark.conf.getAll.items():
         if inherited.get(key) != value:
-            fork.conf.set(key, value)
+            # A builder can leave settings of the whole application on a session; those can't be set here.
+            with suppress(AnalysisException):
+                fork.conf.set(key, value)
     return fork
 
 

@@ -176,7 +176,7 @@ class Outputs:
         return Outputs(self.spark, self.path(name))
 
     def new_version(self, name: str) -> str:
-        """An unused ``<name>/version=<n>`` path, for something other than a table, such as a model."""
+        """An unused ``<name>/version=<n>`` path, for something other than a table, such as a model or a list."""
         return f"{self.path(name)}/version={_highest_number(Folder(self.spark, self.path(name)).names()) + 1}"
 
     def table(self, name: str, partition_by: str | None = None, key: Sequence[str] = ()) -> StoredTable:

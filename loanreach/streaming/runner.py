@@ -49,7 +49,7 @@ class Flow:
             # The batch must still be computed, since that is what saves the stream's state.
             batch.write.format("noop").mode("append").save()
             return
-        with scratch_space(batch.sparkSession):
+        with scratch_space(self.table.spark):
             (self.store or self.table.append)(batch, number)
 
 

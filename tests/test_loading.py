@@ -156,7 +156,7 @@ def test_reloading_a_period_again_changes_nothing_and_rewrites_no_other(spark, t
 @pytest.mark.parametrize("name", ["contacts", "activity", "members"])
 def test_exported_and_set_aside_rows_add_up_to_the_table(spark, awkward_dir, output_dir, name):
     counts = dict(rows_of(loading.table_export(spark, awkward_dir, output_dir, table_name=name)))
-    scanned = loading.scan_export_files(spark, f"{output_dir}/exports/{name}", table_name=name)
+    scanned = loading.scan_export_files(spark, f"{output_dir}/exports/{name}/version=1", table_name=name)
     assert scanned.select("line_id").distinct().count() == counts["exported"] < sum(counts.values())
 
     # What is exported comes back in its declared type, which cuts spaces beyond a text's length.

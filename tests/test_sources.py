@@ -4,6 +4,7 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
 
 from loanreach.session import fork_session, run_concurrently
 from loanreach.sources import store
@@ -124,6 +125,7 @@ def test_narrower_integers_pass_the_check_and_are_read(spark, tmp_path):
 
 
 def test_a_forked_session_inherits_settings_and_keeps_its_own(spark):
+    assert SparkSession.builder.config("spark.executor.memory", "2g").getOrCreate() is spark
     with settings(spark, {"spark.sql.shuffle.partitions": 3}):
         fork = fork_session(spark)
     fork.range(1).createTempView("private")

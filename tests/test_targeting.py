@@ -100,13 +100,13 @@ def _listed(folder: Path) -> list[tuple[list[str], dict[str, str]]]:
 
 def test_send_lists_hold_the_roster(spark, awkward_dir, output_dir):
     roster = targeting.roster_build(spark, awkward_dir, output_dir)
-    written = _listed(Path(output_dir, "send_lists", "2024-01-15"))
+    written = _listed(Path(output_dir, "send_lists", "2024-01-15", "version=1"))
     assert_same_rows(roster, [(int(at[0]), row["gst_nom_rut"], at[1], row["segment"]) for at, row in written])
 
 
 def test_call_lists_are_written_in_calling_order(spark, sample_dir, output_dir):
     lists = targeting.call_list_build(spark, sample_dir, output_dir)
-    written, seen = _listed(Path(output_dir, "call_lists", "202402")), Counter()
+    written, seen = _listed(Path(output_dir, "call_lists", "202402", "version=1")), Counter()
     for (office,), row in written:
         seen[office] += 1
         assert int(row["call_order"]) == seen[office]
