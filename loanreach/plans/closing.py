@@ -40,7 +40,7 @@ def monthly_close(
     """Close a month in six stages, each of which stores a table, and return the tables' row counts.
 
     The tables go to ``<output_dir>/<period>``, where ``finished_stages`` gets a file with the row count of
-    each. Starting again after a stop carries on with the first stage that hasn't stored its table.
+    each. Starting again after a stop carries on with the first stage that has no such file.
     """
     inputs = Inputs(spark, data_dir)
     outputs = Outputs(spark, output_dir).within(str(period))
@@ -51,10 +51,8 @@ def monthly_close(
     counts = []
     for stage, build in close.stages().items():
         if not finished.has(stage):
-            table = outputs.table(stage)
-            if not table.exists():
-                build()
-            finished.publish_text(stage, str(table.read().count()))
+            build()
+            finished.publish_text(stage, str(outputs.table(stage).read().count()))
         counts.append((stage, int(finished.read_text(stage))))
     return literal_table(spark, counts, "stage string, n_rows bigint")
 

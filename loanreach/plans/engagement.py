@@ -35,17 +35,17 @@ def update_contact_state(
 ) -> DataFrame:
     """Merge contacts and feed rows into the stored ``contacts``, and return these with their ``origin``.
 
-    Rows that can't be merged go to ``contacts_set_aside`` and ``activity_set_aside`` beforehand.
+    Rows that can't be merged go to ``contacts_set_aside`` and ``activity_set_aside``.
     """
     state = outputs.table(CONTACTS.name)
     if state.exists():
         contacts = stack([contacts, state.read()])
-    set_aside = {
+    contents = {
+        CONTACTS.name: upsert_contacts(contacts, feed.contact_records(activity, campaigns)),
         "contacts_set_aside": unidentified_contacts(contacts.select(CONTACTS.columns)),
         "activity_set_aside": feed.unassignable_rows(activity, campaigns),
     }
-    run_concurrently(outputs.spark, [partial(outputs.table(name).replace, rows) for name, rows in set_aside.items()])
-    state.replace(upsert_contacts(contacts, feed.contact_records(activity, campaigns)))
+    run_concurrently(outputs.spark, [partial(outputs.table(name).replace, rows) for name, rows in contents.items()])
     return state.read()
 
 

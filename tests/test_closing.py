@@ -56,6 +56,21 @@ def test_stopping_anywhere_gives_the_same_tables_and_repeats_no_finished_stage(s
         assert resumed.folders() == ["commit=2"]
 
 
+def test_a_stage_that_stored_its_table_but_was_not_recorded_is_safe_to_repeat(spark, awkward_dir, output_dir):
+    def record_or_stop(folder: Folder, name: str, text: str, publish=Folder.publish_text) -> None:
+        if name == "contacts":
+            raise InterruptedError
+        publish(folder, name, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "publish_text", record_or_stop)
+        monthly_close(spark, awkward_dir, output_dir)
+    contacts = Outputs(spark, f"{output_dir}/202401").table("contacts")
+    before = rows_of(contacts.read())
+    monthly_close(spark, awkward_dir, output_dir)
+    assert rows_of(contacts.read()) == before
+
+
 def test_nothing_is_written_if_an_input_has_the_wrong_schema(spark, tmp_path, output_dir):
     deliver(tmp_path / "inputs", "loans", pa.table({"loan_id": ["1"]}))
     with pytest.raises(InputSchemaError, match="loans.loan_id should be bigint"):

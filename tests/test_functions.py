@@ -1,5 +1,5 @@
 from datetime import date, datetime, timedelta
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from hypothesis import given, settings
@@ -10,6 +10,8 @@ from loanreach.functions import conversion, dates, rut, values
 from loanreach.sources.declared import DECLARED_TABLES
 from loanreach.sources.scratch import literal_table
 
+FEW_BATCHES = settings(max_examples=10, deadline=None, database=None, derandomize=True)
+
 
 def evaluate(spark, function, inputs, input_type="string") -> dict:
     table = literal_table(spark, [(value,) for value in inputs], f"value {input_type}")
@@ -27,6 +29,21 @@ def test_text_ruts(spark):
     check(spark, rut.stated_check_digit, {"12.345.678-5": "5", "123456785": None, "1k": "K", "0-5": None})
 
 
+def _body_by_hand(text: str) -> int | None:
+    bare = text.replace(".", "").strip(" ")
+    if len(bare) > 1 and bare[-2] == "-" and bare[-1] in "0123456789kK":
+        bare = bare[:-2]
+    elif bare.endswith(("k", "K")):
+        bare = bare[:-1]
+    return int(bare) if bare.isascii() and bare.isdigit() and 0 < int(bare) < 10**9 else None
+
+
+@FEW_BATCHES
+@given(st.lists(st.text("0123456789.- kK\n٣", max_size=12), min_size=100, max_size=200, unique=True))
+def test_text_ruts_against_plain_string_handling(spark, texts):
+    check(spark, rut.body_of_text, {text: _body_by_hand(text) for text in texts})
+
+
 def test_numeric_ruts(spark):
     cases = {1: 1, 999999999: 999999999, 0: None, -1: None, 10**9: None, None: None}
     check(spark, rut.body_of_number, cases, "bigint")
@@ -49,7 +66,7 @@ def test_integer_dates(spark):
     check(spark, dates.period_end, {202402: date(2024, 2, 29), 202413: None, 2024: None, 20240101: None}, "int")
 
 
-@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@FEW_BATCHES
 @given(st.lists(st.datetimes(), min_size=1, max_size=30, unique=True))
 def test_micros_count_on_a_clock_without_zones(spark, times):
     expected = {time: (time - datetime(1970, 1, 1)) // timedelta(microseconds=1) for time in times}
@@ -70,6 +87,14 @@ def test_numbers(spark):
     check(spark, conversion.SMALLINT.readable, {"9" * 50: True, "7.0": False})
 
 
+@FEW_BATCHES
+@given(st.lists(st.decimals(-(10**14), 10**14, places=3), min_size=50, max_size=100, unique=True))
+def test_decimals_against_python(spark, numbers):
+    rounded = {f"{number:f}": number.quantize(Decimal("0.01"), ROUND_HALF_UP) for number in numbers}
+    fitting = {text: value if abs(value) < 10**13 else None for text, value in rounded.items()}
+    check(spark, conversion.decimal(15, 2).convert, fitting)
+
+
 def test_bits(spark):
     cases = {"0": False, "-00": False, "2": True, "-1": True, " TRUE ": True, "t": None, " ": None, None: None}
     check(spark, conversion.BIT.convert, cases)
