@@ -126,11 +126,12 @@ def _walk_block(block: DataFrame, seats: list[int]) -> list[tuple[int, int, int
     def walk(people: pa.Table) -> pa.Table:
         left = list(seats)
         filled_at = [None] * len(seats)
-        for person in people.sort_by("turn").to_pylist():
-            offer = next(offer for offer in person["wishes"] if left[offer] > 0)
+        people = people.sort_by("turn")
+        for turn, wishes in zip(people["turn"].to_numpy(), people["wishes"].to_numpy()):
+            offer = next(offer for offer in wishes.tolist() if left[offer] > 0)
             left[offer] -= 1
             if left[offer] == 0:
-                filled_at[offer] = person["turn"]
+                filled_at[offer] = turn
         return pa.table({"offer": range(len(left)), "left": left, "filled_at": pa.array(filled_at, "int64")})
 
     return block.groupBy("block").applyInArrow(walk, "offer long, left long, filled_at long").collect()
