@@ -15,6 +15,10 @@ from loanreach.sources.scratch import materialize
 # Levels to search in a large component before looking whether what is left of it has fallen apart.
 LEVELS_BETWEEN_SPLITS = 6
 
+# What outlasts those levels is long and thin, which a pass per level suits worst, so one task may then take
+# this many times the usual number of links.
+LONG_COMPONENT_FACTOR = 20
+
 
 def shared_links(links: DataFrame) -> DataFrame:
     """The links whose hub has several nodes, each with the hub's lowest node as ``anchor``."""
@@ -79,7 +83,8 @@ def nearest_seeds(links: DataFrame, seeds: DataFrame) -> DataFrame:
     hops = 0
     while not remaining.where(on_frontier).isEmpty():
         if hops % LEVELS_BETWEEN_SPLITS == 0:
-            small, remaining = _split_by_component_size(remaining)
+            max_links = max_group_rows(links.sparkSession) * (LONG_COMPONENT_FACTOR if hops else 1)
+            small, remaining = _split_by_component_size(remaining, max_links)
             reached.append(_search_each_component(small, hops))
             if remaining.isEmpty():
                 break
@@ -90,10 +95,10 @@ def nearest_seeds(links: DataFrame, seeds: DataFrame) -> DataFrame:
     return stack(reached).select("node", "hops", "origin")
 
 
-def _split_by_component_size(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split_by_component_size(links: DataFrame, max_links: int) -> tuple[DataFrame, DataFrame]:
     """The links of small and of large components, leaving out those that the frontier can't reach."""
     placed = with_component(links, components(links))
-    is_small = F.count("*") <= max_group_rows(links.sparkSession)
+    is_small = F.count("*") <= max_links
     sizes = placed.groupBy("component").agg(is_small.alias("small"), F.count("origin").alias("n_origins"))
     reachable = sizes.where(F.col("n_origins") > 0).drop("n_origins")
     sized = materialize(lookup(placed, reachable, "component", "inner"))

@@ -117,7 +117,7 @@ def test_components(spark):
     assert_same_rows(placed, expected.items())
 
 
-@pytest.mark.parametrize("group_rows", [5_000, 400])
+@pytest.mark.parametrize("group_rows", [5_000, 400, 14])
 def test_nearest_seeds(spark, group_rows):
     links, seeds = _links_with_a_long_chain_and_a_crowded_hub(), [1200, 1100, 5000, *range(2000, 2150, 9)]
     best = {}
