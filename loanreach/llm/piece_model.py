@@ -1,10 +1,11 @@
 """A SentencePiece model as a task uses it: normalisation that records where each byte came from, then pieces."""
 
 import os
-import re
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from loanreach.llm.arrays import Ragged, offsets_of
@@ -24,8 +25,8 @@ _BPE, _USER_DEFINED = 2, 4
 # Appended to a model file, this empties the character map and turns the three rules for spaces off.
 _NO_NORMALISATION = bytes([0x1A, 8, 0x12, 0, 0x18, 0, 0x20, 0, 0x28, 0])
 
-MAX_CACHED_WORDS = 400_000
-MAX_CACHED_WORD_BYTES = 64
+# The more text is encoded at once, the smaller is the share of its words that are distinct.
+ENCODING_BATCH_BYTES = 1 << 22
 
 
 def tokenizer_file(name: str = DEFAULT_MODEL) -> str:
@@ -126,21 +127,6 @@ class Normaliser:
         return (data == 0x20) & ((run_start == 0) | (origin != origin[run_start]))
 
 
-class _WordPieces(dict):
-    """The packed ids of normalised words. Words recur, so a bounded number of them is remembered."""
-
-    def __init__(self, segmenter: SentencePieceProcessor):
-        self.segmenter = segmenter
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.segmenter.encode(word), np.int32).tobytes()
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
-        if len(word) <= MAX_CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
-
-
 class PieceModel:
     """Gives the same ids as the sentencepiece library, whose merges it uses, along with their source spans."""
 
@@ -153,26 +139,41 @@ class PieceModel:
         if shields_symbols or trainer.get(_SPACE_AS_SUFFIX, [0])[-1]:
             raise ValueError("Models that end words with the space, or shield symbols from their map, don't fit")
         self.processor = SentencePieceProcessor(model_proto=model)
-        self.words = _WordPieces(SentencePieceProcessor(model_proto=model + _NO_NORMALISATION))
-        texts, space = [piece[_PIECE_TEXT][0] for piece in pieces], self.normalise.space
-        self.widths = np.array([1 if self.processor.is_byte(i) else len(text) for i, text in enumerate(texts)])
-        # Where no piece reaches over the start of a word, no merge does, and each word can be encoded alone.
-        self.word_start = re.compile(b"%s(?<!%s%s)" % (space, space, space))
-        crosses_words = space not in texts or any(self.word_start.search(text, 1) for text in texts)
-        self.by_word = trainer.get(_MODEL_KIND, [0])[-1] == _BPE and not crosses_words
-
-    def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a UTF-8 text, and the byte offsets in it at which each piece begins and the last ends."""
-        normalised, origin = self.normalise(text)
-        words = [normalised]
-        if self.by_word:
-            # No UTF-8 text holds the byte 0xFF, so it can mark the cuts.
-            words = self.word_start.sub(b"\xff" + self.normalise.space, normalised).split(b"\xff")
-        ids = np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
-        widths = self.widths[ids]
-        if (ids == self.processor.unk_id()).any():
-            widths = [len(piece.encode()) for piece in self.words.segmenter.encode(normalised.decode(), out_type=str)]
-        return ids, origin[offsets_of(widths)]
+        self.segmenter = SentencePieceProcessor(model_proto=model + _NO_NORMALISATION)
+        # A byte piece is named like <0x0A>, but stands for a single byte.
+        texts = [b"?" if self.processor.is_byte(i) else piece[_PIECE_TEXT][0] for i, piece in enumerate(pieces)]
+        self.widths = np.array([len(text) for text in texts], np.int32)
+        # No merge joins two characters whose bytes never meet within a piece, so a text can be cut there.
+        self.joinable = np.full((256, 256), trainer.get(_MODEL_KIND, [0])[-1] != _BPE)
+        self.joinable[:, 0x80:0xC0] = True
+        vocabulary = Ragged.of_bytes(pa.array(texts))
+        inner = np.flatnonzero(vocabulary.positions())
+        self.joinable[vocabulary.values[inner - 1], vocabulary.values[inner]] = True
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text its ids, and the byte offsets in it at which each piece begins and the last ends."""
+        normalised, origins = zip(*map(self.normalise, texts.cast(pa.large_binary()).to_pylist()), strict=True)
+        pieces = self._segment(Ragged.of_bytes(pa.array(normalised, pa.large_binary())))
+        unknown = self.processor.unk_id()
+        for text, origin, ids in zip(normalised, origins, np.split(pieces.values, pieces.offsets[1:-1]), strict=True):
+            widths = self.widths[ids]
+            if unknown in ids:
+                # One unknown piece stands for a whole run of characters, which may reach over several words.
+                ids = np.array(self.segmenter.encode(text), np.int32)
+                widths = [len(piece.encode()) for piece in self.segmenter.encode(text.decode(), out_type=str)]
+            yield ids, origin[offsets_of(widths)]
+
+    def _segment(self, texts: Ragged) -> Ragged:
+        """The ids of normalised texts. They are cut into words, and each distinct word is merged only once."""
+        is_cut = np.ones(len(texts.values) + 1, bool)
+        is_cut[1:-1] = ~self.joinable[texts.values[:-1], texts.values[1:]]
+        is_cut[texts.offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.values)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        merged = self.segmenter.encode(words.dictionary.to_numpy(zero_copy_only=False).tolist(), num_threads=1)
+        ids = Ragged.of_lists(pa.array(merged, pa.list_(pa.int32())).take(words.indices))
+        return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, texts.offsets)])
 
     def decode(self, ids: np.ndarray) -> str:
         return self.processor.decode(ids.tolist()) if len(ids) else ""

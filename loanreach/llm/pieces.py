@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanreach.llm.arrays import Ragged, offsets_of
-from loanreach.llm.piece_model import PieceModel, tokenizer_file
+from loanreach.llm.piece_model import ENCODING_BATCH_BYTES, PieceModel, tokenizer_file
 from loanreach.llm.texts import map_texts
 
 
@@ -42,7 +42,7 @@ def encode_texts(
         return Ragged(np.concatenate(rows), offsets_of([len(row) for row in rows])).to_arrow()
 
     def compute(texts: pa.Array) -> list:
-        encoded = [model.encode(text) for text in texts.cast(pa.large_binary()).to_pylist()]
+        encoded = list(model.encode(texts))
         ids = [np.concatenate([begin, pieces, end]) for pieces, _ in encoded]
         offsets = [np.concatenate([at[: len(begin)], at, at[len(at) - len(end) :]]) for _, at in encoded]
         stored = [row.astype("<u4").tobytes() for row in ids] if packed else lists(ids)
@@ -50,7 +50,7 @@ def encode_texts(
         return [*columns, [model.decode(row) for row in ids]] if decoded else columns
 
     schema = f"n_tokens long, ids {'binary' if packed else 'array<int>'}, offsets array<int>"
-    return map_texts(docs, compute, schema + (", decoded string" if decoded else ""), keep)
+    return map_texts(docs, compute, schema + (", decoded string" if decoded else ""), keep, ENCODING_BATCH_BYTES)
 
 
 def decode_ids(encoded: DataFrame, model_path: str | None = None) -> DataFrame:

@@ -8,13 +8,17 @@ documents and mark the others as ``held_out``, so that their results can be asse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanreach.llm.jaccard_join import JaccardJoin
 from loanreach.llm.language_id import fit_languages, identify_languages
 from loanreach.llm.mixing import mix_sources
+from loanreach.llm.neighbours import build_index, search_index
 from loanreach.llm.pieces import encode_texts
 from loanreach.llm.quality_ranker import Ranker, classify_quality, fit_labels
 from loanreach.llm.quality_rules import judge_by_rules
 from loanreach.llm.token_counts import length_histogram
+from loanreach.llm.toxicity import fit_tagger, mark_spans, tag_toxicity
 from loanreach.llm.training import held_out
+from loanreach.sources.scratch import materialize
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,6 +39,12 @@ def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return length_histogram(read_table(spark, data_dir, "documents"))
 
 
+def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the lowest id that links of 85% common four-word shingles connect it to."""
+    join = JaccardJoin(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
+    return join.groups().select("doc_id", "n_shingles", "component_id")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, and whether another one comes close."""
     docs = read_table(spark, data_dir, "documents")
@@ -56,12 +66,32 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", "n_tokens", *digests)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, with the number of its offending spans and where the first one lies."""
+    docs = read_table(spark, data_dir, "documents")
+    tagged = tag_toxicity(docs, fit_tagger(mark_spans(docs, training_labels(spark, data_dir, "toxic"))))
+    return tagged.select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("spans").alias("n_spans"),
+        *(F.get("spans", 0)[bound].alias(f"first_{bound}") for bound in ("start", "end")),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading schedule of a mix of one and a half times the corpus, with the sources evened out."""
     reads = mix_sources(read_table(spark, data_dir, "documents"), columns=["doc_id", "source"])
     return reads.select("document.*", *reads.drop("document").columns)
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings by inner product, for each one whose id is divisible by 20."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return search_index(materialize(build_index(embeddings)), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, which is at least 0.3 for those that the classifier keeps."""
     scored = classify_quality(read_table(spark, data_dir, "documents"), trained_ranker(spark, data_dir))

@@ -18,7 +18,8 @@ WORD = f"[^{SPACE}]+"
 
 # Working arrays are many times the size of the text, so a task takes this much at a time, or one longer text.
 BATCH_BYTES = 1 << 19
-BATCH_ROWS = 512
+# What a row is charged at least, since some working arrays have a fixed size per text.
+MIN_ROW_BYTES = 1024
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -26,38 +27,49 @@ def text_or_empty(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias(column)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices that are bounded by the size of their ``text``. No text is cut."""
-    for batch in batches:
-        offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy())
-        start = 0
-        while start < batch.num_rows:
-            fitting = np.searchsorted(offsets, offsets[start] + BATCH_BYTES, "right") - 1 - start
-            length = min(max(fitting, 1), BATCH_ROWS)
-            yield batch.slice(start, length)
-            start += length
+    offsets = offsets_of(np.maximum(pc.binary_length(batch["text"]).to_numpy(), MIN_ROW_BYTES))
+    start = 0
+    while start < batch.num_rows:
+        end = max(np.searchsorted(offsets, offsets[start] + max_bytes, "right") - 1, start + 1)
+        yield batch[start:end]
+        start = end
 
 
 def flat_map_texts(
-    docs: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], schema: str | StructType, keep: Sequence[str] = ()
+    docs: DataFrame,
+    compute: Callable[[pa.RecordBatch], Sequence],
+    schema: str | StructType,
+    keep: Sequence[str] = (),
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Turn each small batch of ``text`` and the kept columns into the columns of any number of rows."""
+    """Turn each small batch of the kept columns and ``text`` into the columns of any number of rows."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            yield pa.record_batch(list(compute(batch)), schema=arrow_schema)
+        for batch in batches:
+            for rows in slices(batch, batch_bytes):
+                yield pa.record_batch(list(compute(rows)), schema=arrow_schema)
 
     return docs.select(*keep, text_or_empty()).mapInArrow(run, struct)
 
 
 def map_texts(
-    docs: DataFrame, compute: Callable[[pa.Array], Sequence], schema: str, keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    compute: Callable[[pa.Array], Sequence],
+    schema: str,
+    keep: Sequence[str] = ("doc_id",),
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """For every row, the kept columns followed by those that ``compute`` makes of its text."""
+
+    def with_kept(batch: pa.RecordBatch) -> list:
+        return [*batch.columns[:-1], *compute(batch["text"])]
+
     struct = StructType([*docs.select(*keep).schema, *StructType.fromDDL(schema)])
-    return flat_map_texts(docs, lambda batch: [*batch.columns[:-1], *compute(batch["text"])], struct, keep)
+    return flat_map_texts(docs, with_kept, struct, keep, batch_bytes)
 
 
 def word_hashes(texts: pa.Array) -> Ragged:

@@ -13,25 +13,25 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loanreach.llm.frames import running_sums
-from loanreach.llm.piece_model import PieceModel, tokenizer_file
+from loanreach.llm.piece_model import ENCODING_BATCH_BYTES, PieceModel, tokenizer_file
 from loanreach.llm.texts import map_texts
 from loanreach.sources.scratch import materialize
 
 LENGTHS_PER_STRETCH = 4096
 
 
-def _counter(path: str) -> Callable[[str], int]:
+def _counter(path: str) -> Callable[[pa.Array], list[int]]:
     if not path.endswith(".json"):
         model = PieceModel(path)
-        return lambda text: len(model.encode(text.encode())[0])
+        return lambda texts: [len(ids) for ids, _ in model.encode(texts)]
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def count(text: str) -> int:
+    def count(texts: pa.Array) -> list[int]:
         # Special tokens spelled out in a text are ordinary text. The setting doesn't travel to a task.
         tokenizer.encode_special_tokens = True
-        return len(tokenizer.encode(text, add_special_tokens=False))
+        return [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts.to_pylist()]
 
     return count
 
@@ -42,11 +42,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, keep: Seque
     The tokenizer is a SentencePiece model or a ``.json`` file of the tokenizers library.
     """
     count = _counter(tokenizer_path or tokenizer_file())
-
-    def compute(texts: pa.Array) -> list[list[int]]:
-        return [[count(text) for text in texts.to_pylist()]]
-
-    return map_texts(docs, compute, "n_tokens long", keep)
+    return map_texts(docs, lambda texts: [count(texts)], "n_tokens long", keep, ENCODING_BATCH_BYTES)
 
 
 def length_histogram(docs: DataFrame, tokenizer_path: str | None = None, by: Sequence[str] = ()) -> DataFrame:
