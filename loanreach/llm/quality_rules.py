@@ -26,7 +26,6 @@ MAX_RULES = 11
 # Estimates are pulled towards this belief by a fixed share of the votes. That keeps rules better than chance
 # where the corpus has no bad documents to tell them by, and makes the fit independent of the corpus's size.
 BELIEVED_ACCURACY = 0.8
-BELIEVED_GOOD_SHARE = 0.5
 BELIEF_WEIGHT = 0.1
 
 
@@ -56,15 +55,18 @@ RULES = {
 
 
 class LabelModel(NamedTuple):
-    """The share of good documents, and for each rule the chance that it is right when it votes."""
+    """For each rule, the chance that it is right when it votes.
+
+    As in the paper, good and bad are equally likely before any vote. For a rule that only ever objects, this
+    chance already reflects how rare bad documents are; counting that twice would drive its weight to nothing.
+    """
 
-    good_share: float
     accuracies: dict[str, float]
 
     def posterior(self, votes: Column) -> Column:
         """The probability that a document with this struct of votes is good."""
         evidence = sum(votes[name] * float(_log_odds(accuracy)) for name, accuracy in self.accuracies.items())
-        return 1 / (1 + F.exp(-(evidence + F.lit(float(_log_odds(self.good_share))))))
+        return 1 / (1 + F.exp(-evidence))
 
 
 def _log_odds(probability: np.ndarray | float) -> np.ndarray:
@@ -79,21 +81,17 @@ def fit_label_model(voted: DataFrame, max_steps: int = 500) -> LabelModel:
     patterns = sorted(voted.groupBy("votes").count().collect())
     votes = np.array([row.votes for row in patterns], np.int8).reshape(-1, len(names))
     counts = np.array([row["count"] for row in patterns], float)
+    n_votes = counts @ (votes != 0)
 
-    def believing(belief: float, hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
-        observed = np.where(trials > 0, hits / np.maximum(trials, 1), belief)
-        return BELIEF_WEIGHT * belief + (1 - BELIEF_WEIGHT) * observed
-
-    good_share, accuracies = BELIEVED_GOOD_SHARE, np.full(len(names), BELIEVED_ACCURACY)
+    accuracies = np.full(len(names), BELIEVED_ACCURACY)
     for _ in range(max_steps):
-        before = np.append(accuracies, good_share)
-        good = counts * sigmoid(_log_odds(good_share) + votes @ _log_odds(accuracies))
+        good = counts * sigmoid(votes @ _log_odds(accuracies))
         right = good @ (votes > 0) + (counts - good) @ (votes < 0)
-        accuracies = np.maximum(believing(BELIEVED_ACCURACY, right, counts @ (votes != 0)), 0.5)
-        good_share = believing(BELIEVED_GOOD_SHARE, good.sum(), counts.sum())
-        if np.allclose(before, np.append(accuracies, good_share), rtol=0, atol=1e-10):
+        observed = np.where(n_votes > 0, right / np.maximum(n_votes, 1), BELIEVED_ACCURACY)
+        before, accuracies = accuracies, np.maximum(observed + BELIEF_WEIGHT * (BELIEVED_ACCURACY - observed), 0.5)
+        if np.allclose(before, accuracies, rtol=0, atol=1e-10):
             break
-    return LabelModel(float(good_share), dict(zip(names, accuracies.tolist(), strict=True)))
+    return LabelModel(dict(zip(names, accuracies.tolist(), strict=True)))
 
 
 def judge_by_rules(docs: DataFrame, rules: Mapping[str, Rule] = RULES, min_probability: float = 0.5) -> DataFrame:
