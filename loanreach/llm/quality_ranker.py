@@ -105,10 +105,11 @@ def classify_quality(
 ) -> DataFrame:
     """``(doc_id, text_key, strength, score, kept)`` for every row, rejecting the weakest ``reject_share``.
 
-    The quantile is exact and covers all rows. By default it is the share of poor documents that a calibrated
-    ranker expects in this corpus, so a clean corpus loses next to nothing. ``score`` rises with strength from
-    0 to 1 and is ``pass_mark`` at the quantile. Rows that tie across the quantile are all kept. A null text is
-    scored as an empty one, null ids and repeated rows are scored like any other, and no rows give no rows.
+    The quantile is exact and covers all rows. By default it is the one at which a calibrated ranker expects the
+    fewest mistakes in this corpus, so a clean corpus loses nothing; without calibration it is 0. ``score`` rises
+    with strength from 0 to 1 and is ``pass_mark`` at the quantile. Rows that tie across the quantile are all
+    kept. A null text is scored as an empty one, null ids and repeated rows are scored like any other, and no
+    rows give no rows.
     """
     if reject_share is not None and not 0 <= reject_share <= 1:
         raise ValueError("reject_share must lie between 0 and 1")
@@ -117,7 +118,7 @@ def classify_quality(
         return [(text_features(texts) * ranker.weights).sum(axis=1) + ranker.offset]
 
     ranked = materialize(map_texts(keyed_texts(docs), compute, "strength double", ["doc_id", "text_key"]))
-    n_rows, n_poor = ranked.agg(F.count("*"), F.sum(1 / (1 + F.exp("strength")))).first()
+    n_rows, n_poor = ranked.agg(F.count("*"), F.count_if(F.col("strength") < 0)).first()
     if reject_share is None:
         reject_share = n_poor / n_rows if n_rows and ranker.calibrated else 0
     threshold = _strength_above(ranked, round(reject_share * n_rows))
