@@ -28,16 +28,17 @@ def test_recall_against_brute_force_with_unequal_lengths_and_a_common_vector(spa
         scores = np.cumsum(vectors * vectors[query], axis=1)[:, -1]
         order = [row for row in np.argsort(-scores, kind="stable").tolist() if row != query]
         expected += [(query, rank + 1, row, float(scores[row])) for rank, row in enumerate(order[:20])]
-    exact, found = materialize(exact_neighbours(index, queries)), materialize(search_index(index, queries, block_queries=50))
+    exact = materialize(exact_neighbours(index, queries))
+    found = materialize(search_index(index, queries, block_queries=50))
     assert_same_rows(exact, expected)
     assert found.count() == len(expected) and recall(found, exact) >= 0.95
     assert index.select(F.explode("vec_ids")).distinct().count() == 2400
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    rows = [(1, [1.0, 0.0]), (4, [2.0, 1.0]), (3, [2.0, -1.0]), (2, [-1.0, 0.0]), (2, [-1.0, 0.0]), (5, [1.0, 2.0, 3.0])]
+    rows = [(1, [1.0, 0.0]), (4, [2.0, 1.0]), (3, [2.0, -1.0]), (2, [-1.0, 0.0]), (2, [-1.0, 0.0])]
     rows += [(6, None), (7, []), (8, [0.0, -0.0]), (9, [1.0, None]), (10, [np.nan, 1.0]), (11, [-np.inf, 1.0])]
-    table = embeddings(spark, [*rows, (None, [9.0, 9.0])])
+    table = embeddings(spark, [*rows, (5, [1.0, 2.0, 3.0]), (None, [9.0, 9.0])])
     found = search_index(materialize(build_index(table, shard_rows=2)), table.where("vec_id NOT IN (3, 4)"))
     expected = [(1, 1, 3, 2.0), (1, 2, 4, 2.0), (1, 3, 2, -1.0), (2, 1, 1, -1.0), (2, 2, 3, -2.0), (2, 3, 4, -2.0)]
     assert_same_rows(found, expected)

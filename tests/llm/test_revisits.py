@@ -95,7 +95,8 @@ def test_only_permitted_headers_are_merged(spark):
     fresh = ["Content-Length: 0", "VARY: c", 'ETag: "1"', "Set-Cookie: k", "Expires: soon", "Connection: close"]
     records = [response("old", "p", "01T10:00:00", *stored), revisit("again", "p", "02T10:00:00", *fresh)]
     merged = [": ".join(field) for field in resolve_revisits(parsed(spark, records)).first().http_headers]
-    assert merged == ["Content-Length: 3", "Content-Type: text/html; charset=x", "VARY: c", 'ETag: "1"', "Expires: soon"]
+    assert merged[:2] == ["Content-Length: 3", "Content-Type: text/html; charset=x"]
+    assert merged[2:] == ["VARY: c", 'ETag: "1"', "Expires: soon"]
 
 
 def test_faults(spark):
