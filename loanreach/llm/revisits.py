@@ -153,4 +153,5 @@ def _with_payloads(judged: DataFrame, payloads: DataFrame, responses: DataFrame)
     found = payloads.join(broadcast_if_few(single), key, "left_semi")
     if not repeated.isEmpty():
         found = found.unionByName(payloads.join(broadcast_if_few(repeated), key, "left_semi").distinct())
-    return judged.join(found, key, "left").select(*judged.drop("capture").columns, "payload")
+    # The planner can't tell how large parsed payloads are, and must not take them for small enough to broadcast.
+    return judged.join(found.hint("merge"), key, "left").select(*judged.drop("capture").columns, "payload")
