@@ -14,7 +14,7 @@ from loanreach.llm.pieces import encode_texts
 from loanreach.llm.quality_ranker import drop_low_quality
 from loanreach.llm.quality_rules import drop_by_rules
 from loanreach.llm.queries import read_table, trained_ranker
-from loanreach.sources.scratch import materialize
+from loanreach.sources.scratch import new_folder, scratch_space
 
 # Repeating documents would undo the stage before, so the sources are evened out by reading less of large ones.
 RECIPE = Recipe(budget_share=0.85, max_epochs=1.0)
@@ -57,6 +57,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each one's result as Parquet for the next to read."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = new_folder(spark, name)
+        with scratch_space(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
