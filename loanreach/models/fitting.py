@@ -14,15 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanreach.operators.frames import stack
-from loanreach.sources.scratch import literal_table, materialize
 
 # Features are hashed to this many coefficients, which needs no pass over the data and takes categories
 # that the training rows lacked.
 HASHED_FEATURES = 1024
 
-# Models see numbers rounded to this many steps per unit.
-GRID_STEPS = 8
-
 RIDGE_PENALTY = 1e-3
 TOLERANCE = 1e-4
 
@@ -45,33 +41,19 @@ def fit_regression(examples: DataFrame, label: str, features: Sequence[str], pat
 def with_probability(rows: DataFrame, classifier: PipelineModel, name: str) -> DataFrame:
     """Add a classifier's probability that the label is true."""
     probability = F.round(vector_to_array("probability")[1], DECIMALS)
-    return _apply(classifier, rows).select(*rows.columns, probability.alias(name))
+    return classifier.transform(rows).select(*rows.columns, probability.alias(name))
 
 
 def with_prediction(rows: DataFrame, regression: PipelineModel, name: str) -> DataFrame:
     """Add a regression's prediction."""
-    return _apply(regression, rows).select(*rows.columns, F.round("prediction", DECIMALS).alias(name))
+    return regression.transform(rows).select(*rows.columns, F.round("prediction", DECIMALS).alias(name))
 
 
 def _fit(estimator: Estimator, examples: DataFrame, label: str, features: Sequence[str], path: str) -> PipelineModel:
-    """Examples on the same point of the grid are merged into one with their summed weight.
-
-    Every example counts, but the passes of the fit read a table whose size levels off as the data grows.
-    """
-    point = [*features, "label"]
     labelled = examples.select(*features, F.col(label).cast("double").alias("label"), F.lit(1.0).alias("weight"))
     # A prior of next to no weight keeps the fit defined where the examples lack one outcome, or both.
-    prior = literal_table(examples.sparkSession, [(0.0, 2**-10), (1.0, 2**-10)], "label double, weight double")
-    merged = stack([_on_grid(labelled, point), prior]).groupBy(point).agg(F.sum("weight").alias("weight"))
+    outcomes = examples.sparkSession.range(0, 2, numPartitions=1)
+    prior = outcomes.select(F.col("id").cast("double").alias("label"), F.lit(2**-10).alias("weight"))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    Pipeline(stages=[hasher, estimator]).fit(materialize(merged)).save(path)
+    Pipeline(stages=[hasher, estimator]).fit(stack([labelled, prior])).save(path)
     return PipelineModel.load(path)
-
-
-def _apply(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    return model.transform(_on_grid(rows, model.stages[0].getInputCols()))
-
-
-def _on_grid(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    numbers = [name for name, kind in rows.dtypes if name in columns and kind == "double"]
-    return rows.withColumns({name: F.rint(F.col(name) * GRID_STEPS) / GRID_STEPS for name in numbers})

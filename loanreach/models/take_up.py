@@ -19,32 +19,42 @@ _RESPONSES = ("received", "opened", "clicked")
 _HABITS = ("appetite", "borrowed_lately", "openness", "curiosity", *[f"recently_{r}" for r in _RESPONSES])
 FEATURES = (*MEMBER_FEATURES, *_HABITS)
 
+# A month's first days decide whether a member counts as contacted, and only the days after them whether they
+# borrowed. A contact therefore never gets credit for a loan that came before it.
+CONTACT_DAYS = 7
 
-def _monthly_activity(contacts: DataFrame, loans: DataFrame) -> DataFrame:
-    """Per period and person, their loans and their responses, also weighted by how late in the month."""
-    # The later in its month a contact is, the more of its effect falls into the next one.
-    lateness = (F.dayofmonth("gst_fecha") / 31).alias("lateness")
+
+def _monthly_activity(contacts: DataFrame, loans: DataFrame, **tallies: Column) -> DataFrame:
+    """Per period and person, their loans and their responses, also weighted by how late in the month.
+
+    ``tallies`` are further conditions to count, on an event's ``day`` of the month, ``cmp_id`` or ``loan_id``.
+    """
     events = [
-        received_contacts(contacts).select("rut", period_of("gst_fecha").alias("periodo"), *_RESPONSES, lateness),
-        traceable_loans(loans).select("rut", period_of("placed_at").alias("periodo"), "loan_id"),
+        received_contacts(contacts).select("rut", F.col("gst_fecha").alias("time"), "cmp_id", *_RESPONSES),
+        traceable_loans(loans).select("rut", F.col("placed_at").alias("time"), "loan_id"),
     ]
-    return stack(events).groupBy("periodo", "rut").agg(
+    dated = stack(events).withColumns({"periodo": period_of("time"), "day": F.dayofmonth("time")})
+    # The later in its month a contact is, the more of its effect falls into the next one.
+    lateness = F.col("day") / 31
+    return dated.groupBy("periodo", "rut").agg(
         F.count("loan_id").alias("loans"),
         *[F.count_if(name).alias(name) for name in _RESPONSES],
-        *[F.log1p(F.sum(F.when(F.col(name), F.col("lateness")))).alias(f"recently_{name}") for name in _RESPONSES],
+        *[F.log1p(F.sum(F.when(F.col(name), lateness))).alias(f"recently_{name}") for name in _RESPONSES],
+        *[F.count_if(condition).alias(name) for name, condition in tallies.items()],
     )
 
 
-def monthly_examples(inputs: Inputs, through: int) -> DataFrame:
+def monthly_examples(inputs: Inputs, through: int, **outcomes: Column) -> DataFrame:
     """One row per member and period up to ``through``, with ``FEATURES`` as known at the period's end.
 
-    ``borrows_next`` and ``contacted_next`` tell what happened in the following month. For the last
-    period that isn't known, and both are false.
+    Each of the ``outcomes`` is a condition on contacts and loans, and becomes a column that tells whether one
+    of the following month met it. For the last period that isn't known, and all are false.
     """
     unknown = shift_period(through, 1)
     activity = _monthly_activity(
         inputs.read("contacts").where(before_period("gst_fecha", unknown)),
         inputs.read("loans").where(before_period("placed_at", unknown)),
+        **outcomes,
     )
     members = member_months(inputs.read("members"), through).withColumn("is_member", F.lit(True))
     months = members.join(activity, ["periodo", "rut"], "full")
@@ -65,16 +75,17 @@ def monthly_examples(inputs: Inputs, through: int) -> DataFrame:
             "borrowed_lately": is_set("loans").cast("double"),
             "openness": log_odds(open_rate(so_far("opened"), so_far("received"))),
             "curiosity": log_odds(click_rate(so_far("clicked"), so_far("received"))),
-            "borrows_next": next_month_has("loans"),
-            "contacted_next": next_month_has("received"),
+            **{name: next_month_has(name) for name in outcomes},
         }
     )
-    examples = materialize(described.where("is_member"))
+    known = [name for name in FEATURES if name != "appetite"]
+    examples = materialize(described.where("is_member").select("periodo", "rut", "loans_so_far", *known, *outcomes))
 
     # Loan counts grow with the length of the history, so they are measured against the month's average.
-    averages = examples.groupBy("periodo").agg(F.avg("loans_so_far").alias("usual_loans"))
-    appetite = F.log1p("loans_so_far") - F.log1p("usual_loans")
-    return lookup(examples, materialize(averages), "periodo").withColumn("appetite", appetite)
+    # The calendar bounds the number of months.
+    averages = examples.groupBy("periodo").agg(F.avg("loans_so_far")).collect()
+    usual = F.create_map(F.lit(0), F.lit(0.0), *[F.lit(value) for month in averages for value in month])
+    return examples.withColumn("appetite", F.log1p("loans_so_far") - F.log1p(usual[F.col("periodo")]))
 
 
 def loan_propensity(
@@ -83,7 +94,7 @@ def loan_propensity(
     """Score each member of a period with their chance of a loan next month, beside what then happened."""
     inputs = Inputs(spark, data_dir)
     path = Outputs(spark, output_dir).new_version("loan_propensity")
-    examples = monthly_examples(inputs, period)
+    examples = monthly_examples(inputs, period, borrows_next=F.isnotnull("loan_id"))
     model = fit_classifier(examples.where(F.col("periodo") < period), "borrows_next", FEATURES, path)
     scored = with_probability(examples.where(F.col("periodo") == period), model, "score")
 
@@ -100,25 +111,35 @@ def contact_uplift(
     period: int = 202403,
     min_uplift: float = 0.05,
 ) -> DataFrame:
-    """Estimate how much a contact next month would raise each member's chance of a loan in that month.
+    """Estimate how much a contact in next month's first week would raise a member's chance of a loan after it.
 
     A member is worth contacting if the rise reaches ``min_uplift``; set that to the cost of a contact over
-    the margin on a loan. One model is fitted to contacted and uncontacted member-months, with a second
-    coefficient per feature for the difference between them, and each member is scored both ways. Past
-    campaigns chose whom to contact, so this is causal only as far as the features explain that choice;
-    confirm it with a held-out control group.
+    the margin on a loan. Contacted and uncontacted members are compared over the same days, the rest of the
+    month. Those whom only deleted campaigns reached belong to neither group, as their offer is unknown.
+
+    One model is fitted to both groups, with a second coefficient per feature for the difference between
+    them, and each member is scored both ways. Past campaigns chose whom to contact, so this is causal only
+    as far as the features explain that choice; confirm it with ``holdout_readout``.
     """
+    inputs = Inputs(spark, data_dir)
     path = Outputs(spark, output_dir).new_version("contact_uplift")
-    examples = monthly_examples(Inputs(spark, data_dir), period)
+    campaigns = [row.cmp_id for row in collect_small(inputs.read("campaigns").select("cmp_id"), "campaigns")]
+    is_early = F.col("day") <= CONTACT_DAYS
+    examples = monthly_examples(
+        inputs,
+        period,
+        reached=is_early & F.isnotnull("cmp_id"),
+        offered=is_early & F.col("cmp_id").isin(campaigns),
+        borrows_later=~is_early & F.isnotnull("loan_id"),
+    )
 
     def assuming(rows: DataFrame, contacted: Column) -> DataFrame:
-        sign = F.when(contacted, 1.0).otherwise(-1.0)
-        effects = {f"contacted_{name}": sign * F.col(name) for name in FEATURES if name != "segment"}
-        return rows.withColumns({"contacted": sign, "contacted_segment": F.concat("segment", sign), **effects})
+        effects = {f"contacted_{name}": F.when(contacted, F.col(name)) for name in FEATURES}
+        return rows.withColumns({"contacted": contacted.cast("double"), **effects})
 
-    history = assuming(examples.where(F.col("periodo") < period), F.col("contacted_next"))
+    comparable = examples.where((F.col("periodo") < period) & (F.col("reached") == F.col("offered")))
     features = [*FEATURES, "contacted", *[f"contacted_{name}" for name in FEATURES]]
-    model = fit_classifier(history, "borrows_next", features, path)
+    model = fit_classifier(assuming(comparable, F.col("offered")), "borrows_later", features, path)
 
     scored = examples.where(F.col("periodo") == period)
     for name, contacted in (("p_contacted", True), ("p_left_alone", False)):

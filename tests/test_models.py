@@ -10,7 +10,9 @@ from pyspark.ml import PipelineModel
 
 from loanreach.jobs import JOBS
 from loanreach.models import clusters, loan_size, response, take_up
+from loanreach.models.fitting import fit_regression, with_prediction
 from loanreach.plans.shared_sql import query
+from loanreach.sources.scratch import literal_table
 from loanreach.sources.store import Outputs
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_matches_sql, assert_same_rows, duck, rows_of
@@ -141,13 +143,34 @@ def test_uplift_finds_the_people_whom_contacts_persuade(spark, tables):
             contacted = draw.random() < (0.8 if segment == "SURE" else 0.3)
             contacts += [(month, str(rut), "SMS", datetime(2024, month, 2), True, 1)] * contacted
             loans += [(len(loans), rut, datetime(2024, month, 9))] * (draw.random() < chances[segment][contacted])
-    scored = take_up.contact_uplift(spark, tables(members=members, contacts=contacts, loans=loans), min_uplift=0.2)
+    folder = tables(members=members, contacts=contacts, loans=loans, campaigns=[(1,), (2,), (3,)])
+    scored = take_up.contact_uplift(spark, folder, min_uplift=0.2)
     means = scored.toArrow().to_pandas().groupby("segment").mean()
     for segment, (alone, contacted) in chances.items():
         assert means.uplift[segment] == pytest.approx(contacted - alone, abs=0.06)
         assert means.worth_contacting[segment] == pytest.approx(float(contacted > alone), abs=0.02)
 
 
+@pytest.mark.parametrize("contact_day", [5, 25])
+def test_contacts_that_only_follow_loans_have_no_uplift(spark, tables, contact_day):
+    draw, members, contacts, loans = Random(7), [], [], []
+    for rut in range(1, 2001):
+        for month in (1, 2, 3):
+            members.append((202400 + month, rut, "A"))
+            if draw.random() < 0.3:
+                loans.append((len(loans), rut, datetime(2024, month, 2)))
+                contacts.append((month, str(rut), "SMS", datetime(2024, month, contact_day), True, 1))
+            loans += [(len(loans), rut, datetime(2024, month, 15))] * (draw.random() < 0.1)
+    folder = tables(members=members, contacts=contacts, loans=loans, campaigns=[(1,), (2,), (3,)])
+    assert take_up.contact_uplift(spark, folder).toArrow().to_pandas().uplift.mean() == pytest.approx(0, abs=0.03)
+
+
+def test_close_features_and_labels_are_told_apart(spark, output_dir):
+    rows = literal_table(spark, [(i / 1000, 0.3 + i / 500) for i in range(40)], "x double, y double")
+    predicted = with_prediction(rows, fit_regression(rows, "y", ["x"], output_dir), "p").toArrow().to_pandas()
+    assert predicted.p.is_unique and (predicted.p - predicted.y).abs().max() < 0.005
+
+
 def _best_cost_of_ten_runs(points: np.ndarray) -> float:
     draw, costs = np.random.default_rng(8), []
     for _ in range(10):
