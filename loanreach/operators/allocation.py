@@ -1,19 +1,17 @@
 """Giving each person one of several competing campaigns, in turn, within each campaign's quota.
 
 Choosing in turn looks sequential, but all that one choice passes on to the next is which campaigns are
-full. Once the turn at which each campaign fills up is known, everybody can choose at once. To find these
-turns, the queue is cut into blocks of a fixed size. Blocks in which nothing fills up are only counted, in
-parallel. A block in which something does is walked in order, which happens at most once per campaign.
+full. Once the turn at which each campaign fills up is known, everybody can choose at once. These turns are
+found by deferred acceptance: all choose as if the turns known so far were final, and every campaign that is
+then overbooked closes at the turn where a running count of its takers reaches its quota. Turns only move
+earlier, and each pass makes at least one more of them final.
 """
 
-from collections import Counter
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import groupby
 from math import ceil
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanreach.functions.values import code
@@ -69,9 +67,10 @@ def allocate(
     n_planned = sum(offer.planned for offer in offers)
     seats = [ceil(Fraction(n_people * offer.planned, n_planned)) for offer in offers]
 
-    last_turns = F.lit(_last_turns(queue, n_people, seats, block_size))
-    choice = F.filter("wishes", lambda wish: F.col("turn") <= last_turns[wish["offer"]])[0]
-    return queue.withColumn("choice", choice).select(
+    last_turns = [n_people] * len(offers)
+    while closings := _overbooked(queue.select("turn", _choice(last_turns)["offer"].alias("offer")), seats, block_size):
+        last_turns = [closings.get(offer, turn) for offer, turn in enumerate(last_turns)]
+    return queue.withColumn("choice", _choice(last_turns)).select(
         "rut",
         F.lit([offer.cmp_id for offer in offers])[F.col("choice.offer")].cast("bigint").alias("cmp_id"),
         (-F.col("choice.disinterest")).alias("interest"),
@@ -88,50 +87,21 @@ def _wishes(offers: list[Offer]) -> Column:
     return F.sort_array(F.array([wish(index, offer) for index, offer in enumerate(offers)]))
 
 
-def _last_turns(queue: DataFrame, n_people: int, seats: list[int], block_size: int) -> list[int]:
-    """For each offer, the last turn at which it still has room."""
-    block_of_turn = F.floor((F.col("turn") - 1) / block_size)
-    queue = queue.select("turn", block_of_turn.alias("block"), F.col("wishes.offer").alias("wishes"))
-    last_turns = [n_people] * len(seats)
-    block = 0
-    while block * block_size < n_people:
-        block, seats = _skip_quiet_blocks(queue.where(F.col("turn") > block * block_size), seats)
-        if block is None:
-            break
-        in_block = F.col("turn").between(block * block_size + 1, (block + 1) * block_size)
-        for offer, left, filled_at in _walk_block(queue.where(in_block), seats):
-            seats[offer] = left
-            last_turns[offer] = filled_at or last_turns[offer]
-        block += 1
-    return last_turns
-
-
-def _skip_quiet_blocks(queue: DataFrame, seats: list[int]) -> tuple[int | None, list[int]]:
-    """The first block in which an offer fills up, if any, and the seats that are left when it begins."""
-    has_room = F.lit([left > 0 for left in seats])
-    choice = F.filter("wishes", lambda offer: has_room[offer])[0]
-    # At most one row per block and offer.
-    demand = sorted(queue.groupBy("block", choice.alias("offer")).agg(F.count("*").alias("n")).collect())
-    for block, rows in groupby(demand, key=lambda row: row.block):
-        wanted = Counter({row.offer: row.n for row in rows})
-        if any(n >= seats[offer] for offer, n in wanted.items()):
-            return block, seats
-        seats = [left - wanted[offer] for offer, left in enumerate(seats)]
-    return None, seats
-
-
-def _walk_block(block: DataFrame, seats: list[int]) -> list[tuple[int, int, int | None]]:
-    """Let one block's people choose; per offer, the seats left and the turn that took the last one."""
-
-    def walk(people: pa.Table) -> pa.Table:
-        left = list(seats)
-        filled_at = [None] * len(seats)
-        people = people.sort_by("turn")
-        for turn, wishes in zip(people["turn"].to_numpy(), people["wishes"].to_numpy()):
-            offer = next(offer for offer in wishes.tolist() if left[offer] > 0)
-            left[offer] -= 1
-            if left[offer] == 0:
-                filled_at[offer] = turn
-        return pa.table({"offer": range(len(left)), "left": left, "filled_at": pa.array(filled_at, "int64")})
-
-    return block.groupBy("block").applyInArrow(walk, "offer long, left long, filled_at long").collect()
+def _choice(last_turns: list[int]) -> Column:
+    """A person's best wish among the offers whose last turn hasn't passed."""
+    return F.filter("wishes", lambda wish: F.col("turn") <= F.lit(last_turns)[wish["offer"]])[0]
+
+
+def _overbooked(choices: DataFrame, seats: list[int], block_size: int) -> dict[int, int]:
+    """For each offer with more takers than seats, the turn that takes its last seat.
+
+    Takers are counted per block of turns, and only those of the block in which the seats run out are ordered.
+    """
+    placed = choices.withColumn("block", F.floor(F.col("turn") / block_size))
+    of_offer, quota, n_takers = Window.partitionBy("offer"), F.lit(seats)[F.col("offer")], F.col("count")
+    left = quota - F.sum(n_takers).over(of_offer.orderBy("block")) + n_takers
+    blocks = placed.groupBy("offer", "block").count()
+    blocks = blocks.withColumn("left", F.when(F.sum(n_takers).over(of_offer) > quota, left))
+    closing = lookup(placed, blocks.where(F.col("left").between(1, n_takers)), ["offer", "block"], "inner")
+    last_turn = F.element_at(F.sort_array(F.collect_list("turn")), F.max("left").cast("int"))
+    return dict(closing.groupBy("offer").agg(last_turn).collect())

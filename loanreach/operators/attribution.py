@@ -38,7 +38,7 @@ def untraceable_loans(loans: DataFrame) -> DataFrame:
     return with_rut(loans, "rut").where(F.isnull("rut") | F.isnull("placed_at"))
 
 
-def hot_borrowers(loans: DataFrame, contacts: DataFrame) -> list[int]:
+def hot_borrowers(loans: DataFrame, contacts: DataFrame) -> DataFrame | None:
     """The people whose loans and contacts together are too many for one task."""
     return hot_people((loans, "rut"), (contacts, "gst_nom_rut"))
 

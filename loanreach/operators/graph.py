@@ -4,21 +4,13 @@ The input is always distinct ``(node, hub)`` links, such as people and their e-m
 never expanded into pairs of its nodes, so a hub that millions of nodes share costs no more than its links.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanreach.operators.frames import stack
-from loanreach.operators.skew import lookup, max_group_rows
+from loanreach.operators.skew import lookup
 from loanreach.sources.scratch import materialize
 
-# Levels to search in a large component before looking whether what is left of it has fallen apart.
-LEVELS_BETWEEN_SPLITS = 6
-
-# What outlasts those levels is long and thin, which a pass per level suits worst, so one task may then take
-# this many times the usual number of links.
-LONG_COMPONENT_FACTOR = 20
-
 
 def shared_links(links: DataFrame) -> DataFrame:
     """The links whose hub has several nodes, each with the hub's lowest node as ``anchor``."""
@@ -71,70 +63,54 @@ def _only_stars(edges: DataFrame) -> bool:
 def nearest_seeds(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """``(node, hops, origin)`` for the distinct seed nodes and every node that is connected to one.
 
-    ``origin`` is the lowest seed at the fewest hops. A small component is searched within one task,
-    however long its chains. A large one is searched level by level across the cluster, and what is left
-    of it after a few levels is divided into components again.
+    ``origin`` is the lowest seed at the fewest hops. Nodes and hubs are the vertices of one graph, in which a
+    hop is two steps. Chains are bridged first, so distances then take a pass per junction, not per step.
+    """
+    node = F.struct("node", F.lit(None).cast(links.schema["hub"].dataType).alias("hub"))
+    hub = F.struct(F.lit(None).cast(links.schema["node"].dataType).alias("node"), "hub")
+    start = F.struct(F.lit(0).alias("steps"), F.col("node").alias("origin"))
+    labels = materialize(seeds.select(node.alias("vertex"), start.alias("best"), F.lit(True).alias("improved")))
+    both_ways = F.array(*(F.struct(a.alias("vertex"), b.alias("target")) for a, b in ((node, hub), (hub, node))))
+    edges = _bridge_chains(materialize(shared_links(links).select(F.inline(both_ways))), labels.select("vertex"))
+
+    while not labels.where("improved").isEmpty():
+        frontier = labels.where("improved").select(F.col("vertex").alias("target"), "best")
+        offer = F.col("best").withField("steps", F.col("best.steps") + F.col("length"))
+        offers = lookup(edges, frontier, "target", "inner").select("vertex", offer.alias("offer"))
+        best = F.least(F.min("best"), F.min("offer"))
+        merged = stack([labels, offers]).groupBy("vertex")
+        labels = materialize(merged.agg(best.alias("best"), (~best.eqNullSafe(F.min("best"))).alias("improved")))
+    hops = F.shiftright("best.steps", 1).alias("hops")
+    return labels.where(F.isnull("vertex.hub")).select("vertex.node", hops, "best.origin")
+
+
+def _bridge_chains(edges: DataFrame, stops: DataFrame) -> DataFrame:
+    """Extend each ``(vertex, target)`` through targets with just two neighbours, and add its ``length``.
+
+    An edge ends at a junction, a dead end or one of the ``stops``. Each pass doubles the unfinished ones.
     """
-    origins = seeds.select("node", F.col("node").alias("origin"))
-    reached = [origins.withColumn("hops", F.lit(0))]
-    # A link has an origin while its node is on the frontier of the search.
-    remaining = materialize(lookup(shared_links(links).drop("anchor"), origins, "node"))
-    on_frontier = F.col("origin").isNotNull()
-    hops = 0
-    while not remaining.where(on_frontier).isEmpty():
-        if hops % LEVELS_BETWEEN_SPLITS == 0:
-            max_links = max_group_rows(links.sparkSession) * (LONG_COMPONENT_FACTOR if hops else 1)
-            small, remaining = _split_by_component_size(remaining, max_links)
-            reached.append(_search_each_component(small, hops))
-            if remaining.isEmpty():
-                break
-        remaining = materialize(_advance_frontier(remaining))
-        hops = hops + 1
-        level = remaining.where(on_frontier).select("node", "origin").distinct()
-        reached.append(level.withColumn("hops", F.lit(hops)))
-    return stack(reached).select("node", "hops", "origin")
-
-
-def _split_by_component_size(links: DataFrame, max_links: int) -> tuple[DataFrame, DataFrame]:
-    """The links of small and of large components, leaving out those that the frontier can't reach."""
-    placed = with_component(links, components(links))
-    is_small = F.count("*") <= max_links
-    sizes = placed.groupBy("component").agg(is_small.alias("small"), F.count("origin").alias("n_origins"))
-    reachable = sizes.where(F.col("n_origins") > 0).drop("n_origins")
-    sized = materialize(lookup(placed, reachable, "component", "inner"))
-    return sized.where("small"), sized.where(~F.col("small")).select(links.columns)
-
-
-def _advance_frontier(links: DataFrame) -> DataFrame:
-    """Drop the frontier's links, and give an origin to those of the nodes that share a hub with it."""
-    entered = links.where(F.col("origin").isNotNull()).groupBy("hub").agg(F.min("origin").alias("origin"))
-    ahead = links.where(F.col("origin").isNull()).drop("origin")
-    frontier = lookup(ahead, entered, "hub", "inner").groupBy("node").agg(F.min("origin").alias("origin"))
-    return lookup(ahead, frontier, "node")
-
-
-def _search_each_component(links: DataFrame, hops_so_far: int) -> DataFrame:
-    """Breadth-first search within each small component; returns the nodes beyond the frontier."""
-
-    def search(component: pa.Table) -> pa.Table:
-        hubs_of = {}
-        nodes_of = {}
-        found = {}
-        for link in component.to_pylist():
-            hubs_of.setdefault(link["node"], []).append(link["hub"])
-            nodes_of.setdefault(link["hub"], []).append(link["node"])
-            if link["origin"] is not None:
-                found[link["node"]] = (hops_so_far, link["origin"])
-        # A queue that starts in order of origin stays in order of (hops, origin), so first come is best.
-        queue = sorted(found, key=found.get)
-        n_start = len(found)
-        for node in queue:
-            hops, origin = found[node]
-            for neighbour in (other for hub in hubs_of[node] for other in nodes_of.pop(hub, ())):
-                if neighbour not in found:
-                    found[neighbour] = (hops + 1, origin)
-                    queue.append(neighbour)
-        rows = [{"node": node, "hops": found[node][0], "origin": found[node][1]} for node in queue[n_start:]]
-        return pa.Table.from_pylist(rows, pa.schema({"node": "int64", "hops": "int32", "origin": "int64"}))
-
-    return links.groupBy("component").applyInArrow(search, "node bigint, hops int, origin bigint")
+    neighbours = edges.groupBy("vertex").agg(
+        F.count("*").alias("degree"), F.min("target").alias("one"), F.max("target").alias("other")
+    )
+    passages = neighbours.where(F.col("degree") == 2).join(stops, "vertex", "left_anti")
+    onward = F.when(F.col("one") == F.col("vertex"), F.col("other")).otherwise(F.col("one"))
+    entering = lookup(edges, passages.withColumnRenamed("vertex", "target"), "target")
+    first_step = {"via": F.col("target"), "onward": onward, "length": F.lit(1), "lowest": F.col("target")}
+    ways = materialize(entering.withColumns(first_step).select("vertex", "target", *first_step))
+    finished = [ways.where(F.isnull("onward"))]
+    while not ways.where(F.isnotnull("onward")).isEmpty():
+        unfinished = ways.where(F.isnotnull("onward"))
+        known = stack([unfinished, *finished]).select("vertex", "via", F.struct("target", "onward", "length", "lowest"))
+        joined = unfinished.join(known.toDF("target", "onward", "next"), ["target", "onward"])
+        # A way that meets its lowest vertex again runs round a ring that nothing leads into.
+        doubled = joined.where(F.col("lowest") != F.col("next.lowest")).select(
+            "vertex",
+            "next.target",
+            "via",
+            "next.onward",
+            (F.col("length") + F.col("next.length")).alias("length"),
+            F.least("lowest", "next.lowest").alias("lowest"),
+        )
+        ways = materialize(doubled)
+        finished.append(ways.where(F.isnull("onward")))
+    return materialize(stack(finished).select("vertex", "target", "length"))

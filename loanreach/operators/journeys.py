@@ -4,7 +4,6 @@ A journey is a person's received contacts up to their next loan (converted), or
 Spark counts the moves between channels; the chain that they define has one state per channel.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +11,10 @@ from loanreach.functions.values import is_set, ratio
 from loanreach.operators.attribution import hot_borrowers, traceable_loans
 from loanreach.operators.contacts import key_order, received_contacts
 from loanreach.operators.frames import stack
-from loanreach.operators.skew import collect_small
+from loanreach.operators.matrices import TILE_SIZE, invert
+from loanreach.operators.numbering import number_rows
 from loanreach.operators.timeline import Timeline, lowest
-from loanreach.sources.scratch import literal_table
+from loanreach.sources.scratch import materialize
 
 
 def count_moves(contacts: DataFrame, loans: DataFrame) -> DataFrame:
@@ -32,30 +32,39 @@ def count_moves(contacts: DataFrame, loans: DataFrame) -> DataFrame:
     return moves.agg(F.count("*").alias("n"))
 
 
-def removal_effects(moves: DataFrame) -> DataFrame:
-    """Per channel, the chance that a journey converts with it and without it, and the share lost."""
-    rows = collect_small(moves, "kinds of moves between channels")
-    state = {channel: index for index, channel in enumerate(sorted({row.channel for row in rows}))}
-    touches = np.zeros(len(state))
-    conversions = np.zeros(len(state))
-    between = np.zeros((len(state),) * 2)
-    for channel, next_channel, converts, n in rows:
-        touches[state[channel]] += n
-        if converts:
-            conversions[state[channel]] += n
-        elif next_channel is not None:
-            between[state[channel], state[next_channel]] += n
-    starts = touches - between.sum(axis=0)
-
-    def conversion_chance(kept: np.ndarray) -> float:
-        onward = np.linalg.solve(np.diag(touches[kept]) - between[np.ix_(kept, kept)], conversions[kept])
-        return float(starts[kept] @ onward / max(starts.sum(), 1))
-
-    states = np.arange(len(state))
-    p_convert = conversion_chance(states)
-    channels = literal_table(
-        moves.sparkSession,
-        [(name, int(touches[i]), p_convert, conversion_chance(np.delete(states, i))) for name, i in state.items()],
-        "channel string, n_touches bigint, p_convert double, p_without double",
+def removal_effects(moves: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Per channel, the chance that a journey converts with it and without it, and the share lost.
+
+    Removing a channel loses the journeys that reach it and would have converted from there. One inverse
+    tells both chances for all channels: that of their contacts on the diagonal minus the moves between them.
+    """
+    moves, n = materialize(moves), F.col("n")
+    onward = moves.where(F.isnotnull("next_channel"))
+    ends = stack([moves, onward.select(F.col("next_channel").alias("channel"), n.alias("arrivals"))])
+    counted = ends.groupBy("channel").agg(
+        F.sum(n).alias("n_touches"),
+        F.sum(n * F.col("converts").cast("int")).alias("conversions"),
+        (F.sum(n) - F.zeroifnull(F.sum("arrivals"))).alias("starts"),
     )
-    return channels.withColumn("removal_effect", 1 - ratio("p_without", "p_convert"))
+    states = number_rows(counted, ["channel"], "state").withColumn("state", F.col("state") - 1)
+    n_states, n_journeys = states.agg(F.count("*"), F.sum("starts")).first()
+
+    def as_index(name: str, *columns: str) -> DataFrame:
+        return states.select(F.col("state").alias(name), *columns)
+
+    targets = as_index("column", "channel").withColumnRenamed("channel", "next_channel")
+    between = onward.join(as_index("row", "channel"), "channel").join(targets, "next_channel")
+    cells = between.select("row", "column", -n).union(states.select("state", "state", "n_touches"))
+    inverse = invert(cells.toDF("row", "column", "value"), n_states, tile_size)
+
+    value, row, column = F.col("value"), F.col("row"), F.col("column")
+    weighted = inverse.join(as_index("row", "starts"), "row").join(as_index("column", "conversions"), "column")
+    converting = weighted.groupBy(row.alias("state")).agg(F.sum(value * F.col("conversions")).alias("p_onward"))
+    reached = F.sum(value * F.col("starts")) / (n_journeys or 1) / F.sum(F.when(row == column, value))
+    reaching = weighted.groupBy(column.alias("state")).agg(reached.alias("p_reach"))
+    channels = materialize(states.join(converting, "state").join(reaching, "state"))
+
+    p_convert = F.lit((channels.agg(F.sum(F.col("starts") * F.col("p_onward"))).first()[0] or 0) / (n_journeys or 1))
+    p_without = F.greatest(p_convert - F.col("p_reach") * F.col("p_onward"), F.lit(0.0))
+    chances = channels.select("channel", "n_touches", p_convert.alias("p_convert"), p_without.alias("p_without"))
+    return chances.withColumn("removal_effect", 1 - ratio("p_without", "p_convert"))

@@ -19,7 +19,8 @@ from loanreach.sources.scratch import materialize
 _ROWS_PER_PARTITION = 2**33
 
 
-def _sorted_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def sorted_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Store rows in order, each with its ``_range``, one of many of about equal size, and its ``_index`` there."""
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     index = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
     return materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_index": index}))
@@ -33,7 +34,7 @@ def _total_of_earlier_ranges(ranges: DataFrame, amount: ColumnOrName) -> Column:
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Add 1, 2, ... in the given order, which must leave no ties for the numbers to be reproducible."""
-    ranges = _sorted_ranges(rows, order)
+    ranges = sorted_ranges(rows, order)
     number = _total_of_earlier_ranges(ranges, F.lit(1)) + F.col("_index") + 1
     return ranges.withColumn(name, number).drop("_range", "_index")
 
@@ -51,7 +52,7 @@ def number_within(rows: DataFrame, group: str, order: Sequence[ColumnOrName], na
 
 def running_total(rows: DataFrame, order: Sequence[ColumnOrName], amount: Column, name: str) -> DataFrame:
     """Add the sum of an integer amount over all rows up to and including each one."""
-    ranges = _sorted_ranges(rows, order)
+    ranges = sorted_ranges(rows, order)
     within_range = F.sum(amount).over(Window.partitionBy("_range").orderBy("_index"))
     total = _total_of_earlier_ranges(ranges, amount) + within_range
     return ranges.withColumn(name, total).drop("_range", "_index")

@@ -81,7 +81,7 @@ def rested_contacts(contacts: DataFrame, rest_days: int) -> DataFrame:
     contact = F.struct("at", key_order().alias("key"), "clicked").alias("contact")
     of_ordinary, of_hot = split_hot(sent_contacts(contacts).select("rut", "at", contact), hot)
     allowed = _fold_histories(of_ordinary, rest)
-    if hot:
+    if hot is not None:
         allowed = allowed.unionByName(_follow_successors(of_hot, rest, hot))
     return allowed.select("rut", "contact.at", "contact.key.*", "contact.clicked")
 
@@ -96,7 +96,7 @@ def _fold_histories(contacts: DataFrame, rest: int) -> DataFrame:
     return histories.select("rut", F.explode(allowed).alias("contact"))
 
 
-def _follow_successors(contacts: DataFrame, rest: int, hot: list[int]) -> DataFrame:
+def _follow_successors(contacts: DataFrame, rest: int, hot: DataFrame) -> DataFrame:
     """Every instant points to the first one after its rest; the allowed ones are the chain from the start.
 
     Each pass doubles both the known part of the chain and the reach of the pointers, so a year of weekly

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from loanreach.operators.frames import stack
 from loanreach.operators.ruts import identified
+from loanreach.sources.scratch import materialize
 
 # A group with more rows than this is spread over many tasks. The setting changes plans, never results.
 GROUP_ROWS_SETTING = "spark.loanreach.maxGroupRows"
 DEFAULT_GROUP_ROWS = 50_000
 
-MAX_HOT_KEYS = 10_000
 MAX_CONFIGURATION_ROWS = 100_000
 
 # Group sizes are estimated from a probe that holds about this many rows of a group that is just hot.
@@ -23,26 +23,23 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
-def hot_people(*tables: tuple[DataFrame, str]) -> list[int]:
-    """The people with too many rows for one task in some tables, each given with its RUT column.
+def hot_people(*tables: tuple[DataFrame, str]) -> DataFrame | None:
+    """Every ``rut`` with too many rows for one task in some tables, each given with its RUT column; else None.
 
-    This only picks the route that a person's rows take, so an estimate will do. The list travels in the
-    plan and is therefore bounded: anyone beyond the ``MAX_HOT_KEYS`` largest takes the ordinary route,
-    and has less than one row in ``MAX_HOT_KEYS``.
+    This only picks the route that a person's rows take, so an estimate will do.
     """
     limit = max_group_rows(tables[0][0].sparkSession)
     share = min(1.0, PROBED_ROWS_PER_HOT_KEY / limit)
     probe = stack(identified(rows.select(column).sample(share, seed=0), column) for rows, column in tables)
-    large = probe.groupBy("rut").count().where(F.col("count") > limit * share)
-    return [row.rut for row in large.orderBy(F.desc("count"), "rut").take(MAX_HOT_KEYS)]
+    hot = probe.groupBy("rut").count().where(F.col("count") > limit * share).select("rut")
+    return None if hot.isEmpty() else materialize(hot)
 
 
-def split_hot(rows: DataFrame, hot: Sequence[int]) -> tuple[DataFrame, DataFrame | None]:
+def split_hot(rows: DataFrame, hot: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
     """Divide rows that have a ``rut`` into those of ordinary people and those of hot ones, if any."""
-    if not hot:
+    if hot is None:
         return rows, None
-    is_hot = F.col("rut").isin(list(hot))
-    return rows.where(~is_hot), rows.where(is_hot)
+    return lookup(rows, hot, "rut", "left_anti"), lookup(rows, hot, "rut", "left_semi")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:

@@ -4,18 +4,19 @@ As-of joins, trailing counts and "what came next" all reduce to this, at a cost
 events, where a range join would pair every loan of a person with every one of their contacts.
 
 Ordinary people take one shuffle and a window. A hot person's events are first aggregated by position and
-cut into minutes; each minute is scanned on its own and starts from the totals of the minutes before it.
+cut into ranges of equal size, also within one instant; each range is scanned on its own and starts from the
+totals of the ranges before it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loanreach.functions.dates import MICROS_PER_MINUTE
 from loanreach.functions.values import ColumnOrName
+from loanreach.operators.numbering import sorted_ranges
 from loanreach.operators.skew import lookup, split_hot
 from loanreach.sources.scratch import materialize
 
@@ -54,7 +55,7 @@ class Timeline:
     position: tuple[str, ...]
 
     @classmethod
-    def of(cls, events: DataFrame, hot: Sequence[int], tie: str | None = None) -> Self:
+    def of(cls, events: DataFrame, hot: DataFrame | None, tie: str | None = None) -> Self:
         """The timeline of some events, given the result of ``skew.hot_people`` for their tables."""
         return cls(*split_hot(events, hot), ("at", tie) if tie else ("at",))
 
@@ -76,34 +77,31 @@ class Timeline:
         between = ordered.rangeBetween if len(self.position) == 1 else ordered.rowsBetween
         passed = between(Window.unboundedPreceding, -1)
         results = {name: running.aggregate(running.value).over(passed) for name, running in columns.items()}
-        hot = None if self.hot is None else self._scan_by_minute(materialize(self.hot), columns, direction)
+        hot = None if self.hot is None else self._scan_by_range(materialize(self.hot), columns, direction)
         return replace(self, ordinary=self.ordinary.withColumns(results), hot=hot)
 
-    def _scan_by_minute(
+    def _scan_by_range(
         self, events: DataFrame, columns: dict[str, Running], direction: Callable[[str], Column]
     ) -> DataFrame:
-        """Scan hot people's events with windows that span one minute's positions, or one row per minute."""
+        """Scan hot people's events with windows that span one range of positions, or one row per range."""
 
         def passed(group: list[str], order: tuple[str, ...]) -> WindowSpec:
             ordered = Window.partitionBy(group).orderBy([direction(name) for name in order])
             return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
         key = ["rut", *self.position]
-        minute = ["rut", "minute"]
-        earlier_minutes = passed(["rut"], ("minute",))
-        earlier_in_minute = passed(minute, self.position)
+        part = ["rut", "_range"]
+        earlier_ranges = passed(["rut"], ("_range",))
+        earlier_in_range = passed(part, self.position)
         named = columns.items()
 
-        by_position = (
-            events.groupBy(key)
-            .agg(*[running.aggregate(running.value).alias(name) for name, running in named])
-            .withColumn("minute", F.floor(F.col("at") / MICROS_PER_MINUTE))
-        )
-        by_minute = by_position.groupBy(minute).agg(*[r.aggregate(name).alias(name) for name, r in named])
-        carried = F.struct([r.aggregate(name).over(earlier_minutes).alias(name) for name, r in named])
+        aggregates = [running.aggregate(running.value).alias(name) for name, running in named]
+        by_position = sorted_ranges(events.groupBy(key).agg(*aggregates), key)
+        by_range = by_position.groupBy(part).agg(*[r.aggregate(name).alias(name) for name, r in named])
+        carried = F.struct([r.aggregate(name).over(earlier_ranges).alias(name) for name, r in named])
         results = [
-            r.combine(F.col("carried")[name], r.aggregate(name).over(earlier_in_minute)).alias(name)
+            r.combine(F.col("carried")[name], r.aggregate(name).over(earlier_in_range)).alias(name)
             for name, r in named
         ]
-        scanned = by_position.join(by_minute.select(*minute, carried.alias("carried")), minute)
+        scanned = by_position.join(by_range.select(*part, carried.alias("carried")), part)
         return lookup(events, scanned.select(*key, *results), key)

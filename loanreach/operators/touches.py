@@ -23,8 +23,12 @@ _CLOSES = -1
 # A person's sequence of channels is kept in pieces of this length.
 RUNS_PER_PIECE = 1024
 
+# A path is identified by its length and by polynomial hashes modulo the four largest primes below 2**31.
+_PRIMES = (2_147_483_647, 2_147_483_629, 2_147_483_587, 2_147_483_579)
+_BASE = 1_103_515_245
 
-def _touch_timeline(loans: DataFrame, touches: DataFrame, days: int, hot: list[int]) -> Timeline:
+
+def _touch_timeline(loans: DataFrame, touches: DataFrame, days: int, hot: DataFrame | None) -> Timeline:
     """Loans, and each touch twice, told apart by ``step``, whose running sum is the number of open windows.
 
     The clock runs at double speed, so that a loan comes just after the windows that open or close at
@@ -83,43 +87,73 @@ def count_channel_paths(
 ) -> DataFrame:
     """Loans per sequence of channels touched, such as ``SMS>MAIL``; null for loans without touches.
 
-    Equal neighbours form one run. A loan's path is a stretch of its person's runs, and it is spelled out
-    once for all loans with the same stretch.
+    Equal neighbours form one run, and a loan's path is a stretch of its person's runs. Running sums give every
+    stretch a 124-bit hash of its path, so each distinct path is spelled out only once, however many loans
+    and people have it.
     """
     hot = hot_borrowers(loans, contacts)
     touches = materialize(_number_runs(contacts, hot))
     events = (
-        _touch_timeline(loans, touches.select("rut", "at", "run"), days, hot)
-        .after(first_run=lowest(_at_step(_CLOSES, F.col("run"))))
-        .before(n_touches=summed("step"), last_run=highest(_at_step(_OPENS, F.col("run"))))
+        _touch_timeline(loans, touches.select("rut", "at", "run", "sums_before", "sums_through"), days, hot)
+        .after(first=lowest(_at_step(_CLOSES, F.struct("run", "sums_before"))))
+        .before(n_touches=summed("step"), last=highest(_at_step(_OPENS, F.struct("run", "sums_through"))))
         .events
     )
     placed = stack([events.where(F.col("step") == _LOAN), untraceable_loans(loans).select("net_amount")])
-    stretch = F.when(F.col("n_touches") > 0, F.struct("rut", "first_run", "last_run"))
-    stretches = placed.groupBy(stretch.alias("stretch")).agg(
+    first_run, last_run, touched = F.col("first.run"), F.col("last.run"), F.col("n_touches") > 0
+    hashes = [
+        F.pmod(F.col("last.sums_through")[i] - F.col("first.sums_before")[i], F.lit(prime))
+        * _power(pow(_BASE, -1, prime), "first.run", prime)
+        % prime
+        for i, prime in enumerate(_PRIMES)
+    ]
+    stretch = F.struct("rut", first_run.alias("first_run"), last_run.alias("last_run"))
+    stretches = placed.groupBy(F.when(touched, F.struct(last_run - first_run, *hashes)).alias("path_id")).agg(
+        F.min(F.when(touched, stretch)).alias("stretch"),
         F.count("*").alias("n_loans"),
         F.sum("net_amount").alias("net_amount"),
         F.zeroifnull(F.sum("n_touches")).alias("n_touches"),
     )
-    return _spell_paths(stretches, touches, piece_size).groupBy("path").agg(
+    # Different channels can still spell one path, where a code itself holds the separator.
+    return _spell_paths(stretches.drop("path_id"), touches, piece_size).groupBy("path").agg(
         F.sum("n_loans").alias("n_loans"),
         total("net_amount").alias("net_amount"),
         ratio(F.sum("n_touches"), F.sum("n_loans")).alias("mean_touches"),
     )
 
 
-def _number_runs(contacts: DataFrame, hot: list[int]) -> DataFrame:
-    """Received contacts with the number, from 0, of their ``run`` of one channel, and who ``starts`` it."""
+def _power(base: int, exponent: str, prime: int) -> Column:
+    """``base`` to the power of a 32-bit SQL expression modulo a prime, from a table per hexadecimal digit."""
+    product = "1L"
+    for shift in range(0, 32, 4):
+        table = ", ".join(str(pow(base, digit << shift, prime)) for digit in range(16))
+        product += f" * get(array({table}), shiftright({exponent}, {shift}) & 15) % {prime}"
+    return F.expr(product)
+
+
+def _number_runs(contacts: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """Received contacts with the number, from 0, of their ``run`` of one channel, and who ``starts`` it.
+
+    ``sums_before`` and ``sums_through`` hash the person's runs without and with this one, once for each prime.
+    """
     touches = received_contacts(contacts).select("rut", "at", key_order().alias("key"))
-    starts = ~F.col("key.channel").eqNullSafe(F.col("previous.key.channel"))
+    changes = "NOT key.channel <=> previous.key.channel"
+    starts, run = F.expr(changes), f"int(zeroifnull(earlier_runs)) + int({changes}) - 1"
+    terms = {
+        f"sum_{prime}": F.pmod(F.xxhash64("key.channel"), F.lit(prime)) * _power(_BASE, run, prime) % prime
+        for prime in _PRIMES
+    }
     events = (
         Timeline.of(touches, hot, tie="key")
         .before(previous=highest(F.struct("at", "key")))
         .before(earlier_runs=summed(starts.cast("int")))
+        .before(**{name: summed(F.when(starts, term)) for name, term in terms.items()})
         .events
     )
-    run = F.zeroifnull("earlier_runs") + starts.cast("int") - 1
-    return events.select("rut", "at", "key.channel", run.alias("run"), starts.alias("starts"))
+    before = [F.zeroifnull(name) - F.when(starts, 0).otherwise(term) for name, term in terms.items()]
+    through = [F.zeroifnull(name) + F.when(starts, term).otherwise(0) for name, term in terms.items()]
+    sums = [F.array(before).alias("sums_before"), F.array(through).alias("sums_through")]
+    return events.select("rut", "at", "key.channel", F.expr(run).alias("run"), starts.alias("starts"), *sums)
 
 
 def _spell_paths(stretches: DataFrame, touches: DataFrame, piece_size: int) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from loanreach.functions.dates import MICROS_PER_MINUTE
 from loanreach.operators import graph
 from loanreach.operators.numbering import number_rows, number_within, running_total
-from loanreach.operators.skew import GROUP_ROWS_SETTING, collect_small, hot_people, lookup
+from loanreach.operators.skew import GROUP_ROWS_SETTING, collect_small, hot_people, lookup, split_hot
 from loanreach.operators.timeline import Timeline, highest, lowest, summed
 from loanreach.sources.scratch import literal_table
-from tests.support import assert_same_rows, executed_plan, settings
+from tests.support import assert_same_rows, executed_plan, rows_of, settings
 
 KEEP_ALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -21,12 +21,19 @@ def test_a_person_is_hot_by_their_rows_in_all_tables_and_spellings(spark):
     texts = literal_table(spark, zip(["1", "01", "1-9", "2", "2", "x", "x", "x", "x"]), "text string")
     numbers = literal_table(spark, zip([1, 2]), "number bigint")
     with settings(spark, {GROUP_ROWS_SETTING: 3}):
-        assert hot_people((texts, "text"), (numbers, "number")) == [1]
+        assert rows_of(hot_people((texts, "text"), (numbers, "number"))) == [(1,)]
 
 
 def test_a_placeholder_with_a_third_of_the_rows_is_hot_by_default(spark):
     rows = spark.range(600_000).select(F.when(F.col("id") % 3 == 0, 999999999).otherwise(F.col("id") % 50).alias("n"))
-    assert hot_people((rows, "n")) == [999999999]
+    assert rows_of(hot_people((rows, "n"))) == [(999999999,)]
+
+
+def test_any_number_of_people_can_be_hot(spark):
+    rows = spark.range(30_000).select((F.col("id") % 18_000 + 1).alias("rut"))
+    with settings(spark, {GROUP_ROWS_SETTING: 1}):
+        ordinary, hot = split_hot(rows, hot_people((rows, "rut")))
+    assert (ordinary.count(), hot.count()) == (6_000, 24_000)
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
@@ -69,8 +76,10 @@ def test_running_aggregates(spark, hot, tie):
         later = [other[3] for other in own if position(other) > position(event)]
         return event[0], sum(earlier) if earlier else None, max(earlier, default=None), min(later, default=None)
 
-    timeline = Timeline.of(literal_table(spark, events, "id int, rut bigint, at bigint, value int"), hot, tie)
-    scanned = timeline.before(total=summed("value"), top=highest("value")).after(bottom=lowest("value"))
+    people = literal_table(spark, zip(hot), "rut bigint") if hot else None
+    timeline = Timeline.of(literal_table(spark, events, "id int, rut bigint, at bigint, value int"), people, tie)
+    with settings(spark, KEEP_ALL_PARTITIONS):
+        scanned = timeline.before(total=summed("value"), top=highest("value")).after(bottom=lowest("value"))
     assert_same_rows(scanned.events.select("id", "total", "top", "bottom"), map(expected, events))
 
 
@@ -95,6 +104,8 @@ def _links_with_a_long_chain_and_a_crowded_hub() -> list[tuple[int, str]]:
     links = {(node, f"chain{i + step}") for i, node in enumerate(chain) for step in (0, 1)}
     links |= {(node, "crowd") for node in [chain[0], *range(1000, 1400)]}
     links |= {(draw.randrange(2000, 2150), f"small{draw.randrange(150)}") for _ in range(170)}
+    for start in (3000, 4000):
+        links |= {(start + i, f"ring{start + (i + step) % 6}") for i in range(6) for step in (0, 1)}
     return sorted(links)
 
 
@@ -117,14 +128,18 @@ def test_components(spark):
     assert_same_rows(placed, expected.items())
 
 
-@pytest.mark.parametrize("group_rows", [5_000, 400, 14])
-def test_nearest_seeds(spark, group_rows):
-    links, seeds = _links_with_a_long_chain_and_a_crowded_hub(), [1200, 1100, 5000, *range(2000, 2150, 9)]
+def test_nearest_seeds(spark):
+    links, seeds = _links_with_a_long_chain_and_a_crowded_hub(), [1200, 1100, 3002, 5000, *range(2000, 2150, 9)]
     best = {}
     for seed in seeds:
         for node, hops in _distances(links, seed).items():
             best[node] = min(best.get(node, (hops, seed)), (hops, seed))
-    with settings(spark, {GROUP_ROWS_SETTING: group_rows}):
-        table = literal_table(spark, links, "node bigint, hub string")
-        found = graph.nearest_seeds(table, literal_table(spark, zip(seeds), "node bigint"))
+    table = literal_table(spark, links, "node bigint, hub string")
+    found = graph.nearest_seeds(table, literal_table(spark, zip(seeds), "node bigint"))
     assert_same_rows(found, [(node, *nearest) for node, nearest in best.items()])
+
+
+def test_nearest_seeds_along_a_chain_of_thousands(spark):
+    links = spark.range(3001).select(F.col("id").alias("node"), F.explode(F.array("id", F.col("id") + 1)).alias("hub"))
+    found = graph.nearest_seeds(links, literal_table(spark, [(0,), (2000,)], "node bigint"))
+    assert_same_rows(found, [(node, *min((node, 0), (abs(node - 2000), 2000))) for node in range(3001)])
