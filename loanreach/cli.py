@@ -9,7 +9,6 @@ from typing import get_args, get_origin
 
 from loanreach.jobs import JOBS
 from loanreach.session import session_builder
-from loanreach.sources.inputs import Inputs
 from loanreach.sources.scratch import scratch_space
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -49,9 +48,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("loanreach").setLevel(logging.INFO)
     spark = session_builder(f"loanreach {name}").getOrCreate()
-
-    inputs = Inputs(spark, arguments["data_dir"])
-    inputs.check(*inputs.delivered())
     with scratch_space(spark):
         result = JOBS[name](spark, **arguments)
         if result_path:

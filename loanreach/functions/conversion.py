@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanreach.functions.dates import micros
+
 # The accepted forms of a field, without its outer spaces.
 _INTEGER = r"[+-]?[0-9]+"
 _DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
@@ -47,6 +49,10 @@ class FieldType(ABC):
             return value
         return self.convert(value.cast("string"))
 
+    def as_text(self, value: Column) -> Column:
+        """The plain text of a value of this type, which converts back to it."""
+        return value.cast("string")
+
 
 @dataclass(frozen=True)
 class Number(FieldType):
@@ -70,6 +76,9 @@ class Bit(FieldType):
     def convert(self, text: Column) -> Column:
         return F.when(_has_form(text, _FALSE), False).when(_has_form(text, _BIT), True)
 
+    def as_text(self, value: Column) -> Column:
+        return value.cast("int").cast("string")
+
 
 @dataclass(frozen=True)
 class Date(FieldType):
@@ -96,6 +105,19 @@ class DateTime(FieldType):
         rounded = self._as_written(text) + F.expr("INTERVAL '0.001' SECOND") * correction
         return F.when(F.year(rounded).between(*_DATETIME_YEARS), rounded)
 
+    def adopt(self, value: Column, value_type: T.DataType) -> Column:
+        """A typed time may be finer than a text can be, and is rounded to the nearest tick too."""
+        if not isinstance(value_type, T.TimestampNTZType | T.TimestampType):
+            return super().adopt(value, value_type)
+        time = value.cast("timestamp_ntz")
+        past = F.pmod(micros(time), F.lit(10_000))
+        tick = F.get(F.lit([0, 3_000, 7_000, 10_000]), F.round(past * 3 / 10_000).cast("int"))
+        rounded = time + F.expr("INTERVAL '0.000001' SECOND") * (tick - past)
+        return F.when(F.year(rounded).between(*_DATETIME_YEARS), rounded)
+
+    def as_text(self, value: Column) -> Column:
+        return F.overlay(F.lit("0000-00-00 00:00:00.000"), value.cast("string"), 1)
+
     @staticmethod
     def _as_written(text: Column) -> Column:
         return F.when(_has_form(text, f"{_DATE}(?:[ T]{_TIME})?"), F.trim(text)).try_cast("timestamp_ntz")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from loanreach.models import clusters, loan_size, response, take_up
 from loanreach.plans import (
     closing,
+    database,
     engagement,
     lending,
     loading,
@@ -19,7 +20,7 @@ from loanreach.plans import (
 )
 from loanreach.streaming import exports, feed, loans
 
-_BATCH = (loading, quality, membership, targeting, validation, engagement, measurement, lending, closing)
+_BATCH = (loading, database, quality, membership, targeting, validation, engagement, measurement, lending, closing)
 _STREAMING = (exports, feed, loans)
 _MODELS = (take_up, response, loan_size, clusters)
 

@@ -5,45 +5,39 @@ is a duplicate can therefore depend on a chain of earlier decisions, but only am
 keys. All others are judged at once.
 """
 
-from itertools import groupby
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanreach.operators.constraints import comparable_key
 from loanreach.operators.frames import stack
-from loanreach.operators.skew import collect_small, lookup
+from loanreach.operators.skew import lookup
 from loanreach.sources.declared import DeclaredTable
-from loanreach.sources.scratch import literal_table, materialize
+from loanreach.sources.scratch import materialize
 
 ACCEPTED = "accepted"
 INVALID = "invalid"
 DUPLICATE = "duplicate"
 
-# With no more entries in open contests than this, the rest is settled in one go instead of pass by pass.
-FEW_ENTRIES = 200_000
-
 
-def judge_batches(
-    parsed: DataFrame, table: DeclaredTable, stored: DataFrame, few_entries: int = FEW_ENTRIES
-) -> DataFrame:
-    """One row per ``batch_id`` of parsed lines, with ``n_lines``, ``invalid_lines`` and its ``status``."""
+def judge_batches(parsed: DataFrame, table: DeclaredTable, stored: DataFrame, *also: Column) -> DataFrame:
+    """One row per ``batch_id`` of parsed lines: ``n_lines``, ``invalid_lines``, ``status`` and ``also`` these."""
     batches = parsed.groupBy("batch_id").agg(
         F.count("*").alias("n_lines"),
         F.count("problem").alias("invalid_lines"),
         F.when(F.count("problem") > 0, INVALID).otherwise(ACCEPTED).alias("status"),
+        *also,
     )
     if not table.key:
         return batches
 
     key = comparable_key(table).alias("key")
-    claims = parsed.where(F.col("problem").isNull()).groupBy(key, "batch_id").count()
+    claims = materialize(parsed.where(F.col("problem").isNull()).groupBy(key, "batch_id").count())
     repeated = claims.where(F.col("count") > 1)
     taken = claims.join(stored.select(key), "key", "left_semi")
     batches = materialize(_reject(batches, repeated.unionByName(taken)))
 
-    rivals = _of_batches(claims, batches.where(F.col("status") == ACCEPTED))
-    return _reject(batches, _losers(_contest_entries(rivals), few_entries))
+    losers = _losers(_contest_entries(_of_batches(claims, batches.where(F.col("status") == ACCEPTED))))
+    return _reject(batches, stack(losers)) if losers else batches
 
 
 def _of_batches(rows: DataFrame, batches: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -66,34 +60,41 @@ def _contest_entries(claims: DataFrame) -> DataFrame:
     return contested.select(contest.alias("contest"), "batch_id").distinct()
 
 
-def _losers(entries: DataFrame, few_entries: int) -> DataFrame:
+def _losers(entries: DataFrame) -> list[DataFrame]:
     """The batches that share a contest with an earlier batch that is accepted.
 
-    In each pass, a batch that leads all of its contests is accepted, and the others in them drop out.
+    Each pass finds batches that are sure to be accepted, and the others in their contests drop out.
     """
     losers = []
     entries = materialize(entries)
-    while entries.count() > few_entries:
-        leaders = entries.groupBy("contest").agg(F.min("batch_id").alias("leader"))
-        trailing = lookup(entries, leaders, "contest").where(F.col("batch_id") != F.col("leader"))
-        waiting = trailing.select(F.col("batch_id").alias("leader")).distinct()
-        beaten = materialize(lookup(trailing, waiting, "leader", "left_anti").select("batch_id").distinct())
-        losers.append(beaten)
-
-        entries = _of_batches(entries, beaten, "left_anti")
+    while not entries.isEmpty():
+        won = _of_batches(entries, _sure_winners(entries)).withColumnRenamed("batch_id", "winner")
+        beaten = lookup(entries, won, "contest", "inner").where(F.col("batch_id") != F.col("winner"))
+        losers.append(materialize(beaten.select("batch_id")))
+
+        entries = _of_batches(entries, losers[-1], "left_anti")
         still_open = entries.groupBy("contest").count().where(F.col("count") > 1)
         entries = materialize(lookup(entries, still_open, "contest", "left_semi"))
-    return stack([*losers, _losers_among_few(entries, few_entries)])
+    return losers
 
 
-def _losers_among_few(entries: DataFrame, limit: int) -> DataFrame:
-    rows = sorted(collect_small(entries, "entries in open contests", limit), key=lambda row: row.batch_id)
-    decided = set()
-    losers = []
-    for batch_id, of_batch in groupby(rows, key=lambda row: row.batch_id):
-        contests = {row.contest for row in of_batch}
-        if decided.isdisjoint(contests):
-            decided |= contests
-        else:
-            losers.append((batch_id,))
-    return literal_table(entries.sparkSession, losers, "batch_id bigint")
+def _sure_winners(entries: DataFrame) -> DataFrame:
+    """The batches that lead all their contests, and every second one along the chains that hang from these.
+
+    A batch with a single earlier rival wins exactly if that one doesn't. It points to an ``ancestor``, and
+    ``wins`` says whether it fares the same. Doubling the pointers settles a chain in logarithmically many passes.
+    Without an ancestor, ``wins`` is the verdict, or null for a batch that must wait for several rivals.
+    """
+    contests = entries.groupBy("contest").agg(F.min("batch_id").alias("leader"), F.count("*").alias("n_batches"))
+    rival = F.nullif("leader", "batch_id")
+    has_one_rival = (F.min(rival) == F.max(rival)) & F.every(rival.isNull() | (F.col("n_batches") == 2))
+    wins = F.when(F.min(rival).isNull(), True).when(has_one_rival, False)
+    per_batch = lookup(entries, contests, "contest").groupBy("batch_id")
+    state = materialize(per_batch.agg(F.when(has_one_rival, F.min(rival)).alias("ancestor"), wins.alias("wins")))
+    while True:
+        joined = lookup(state, state.toDF("ancestor", "further", "ancestor_wins"), "ancestor")
+        wins = F.when(F.isnull("ancestor"), F.col("wins")).otherwise(F.col("wins") == F.col("ancestor_wins"))
+        doubled = joined.select("batch_id", F.col("further").alias("ancestor"), wins.alias("wins"))
+        if doubled.where(F.isnotnull("ancestor")).isEmpty():
+            return doubled.where("wins")
+        state = materialize(doubled)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loanreach.functions.conversion import Bit, Date, DateTime, FieldType, Number, Text
 from loanreach.functions.values import evaluated_once
+from loanreach.operators.numbering import number_rows
 from loanreach.sources.declared import DECLARED_TABLES, DeclaredTable, Field
 from loanreach.sources.scratch import literal_table, materialize
 
@@ -95,22 +96,27 @@ def parse_once(lines: DataFrame, table: DeclaredTable) -> DataFrame:
     return materialize(parse_lines(lines, table).drop("violations"))
 
 
+def line_text(table: DeclaredTable) -> Column:
+    """A conformed row's fields as plain text, joined by ``|``."""
+    return F.concat_ws("|", *[F.coalesce(f.type.as_text(F.col(f.name)), F.lit("")) for f in table.fields])
+
+
 def format_lines(rows: DataFrame, table: DeclaredTable) -> DataFrame:
-    """The reverse of parsing: each row as a ``line_text`` with a unique ``line_id``.
+    """The reverse of parsing: each row as a ``line_text``, with ``line_id`` 1, 2, ... by identity, else by text.
 
-    A row with a ``problem`` comes back as the struct ``rejected``. Having no escapes, the format can't
-    hold a text that is empty or contains ``|`` or a line break; such a row is ``unwritable``.
+    A row with a ``problem`` comes last, and back as the struct ``rejected``. Having no escapes, the format
+    can't hold a text that is empty or contains ``|`` or a line break; such a row is ``unwritable``.
     """
     conformed = conform(rows.withColumn("_row", F.struct(rows.columns)), table)
     texts = [field.name for field in table.fields if isinstance(field.type, Text)]
     unwritable = _any(F.col(name).rlike(r"^\z|[|\r\n]") for name in texts)
-    fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in table.columns]
-    return conformed.withColumn("problem", F.coalesce("problem", F.when(unwritable, UNWRITABLE))).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.concat_ws("|", *fields).alias("line_text"),
+    lines = conformed.withColumn("problem", F.coalesce("problem", F.when(unwritable, UNWRITABLE))).select(
+        (F.col(table.identity) if table.identity else F.lit(0)).alias("identity"),
+        line_text(table).alias("line_text"),
         "problem",
         F.when(F.col("problem").isNotNull(), F.col("_row")).alias("rejected"),
     )
+    return number_rows(lines, ["problem", "identity", "line_text"], "line_id").drop("identity")
 
 
 def field_cells(lines: DataFrame, wanted: Callable[[Field], bool]) -> DataFrame:

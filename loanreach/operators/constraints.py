@@ -11,6 +11,7 @@ from loanreach.operators.conformance import field_cells, field_layout
 from loanreach.operators.numbering import number_rows
 from loanreach.operators.skew import lookup
 from loanreach.sources.declared import DeclaredTable, Field
+from loanreach.sources.scratch import materialize
 
 DUPLICATE_KEY = "duplicate_key"
 
@@ -85,10 +86,12 @@ def flag_repeated_keys(parsed: DataFrame, table: DeclaredTable) -> DataFrame:
     """Give the ``problem`` of a duplicate key to every valid line but the first with that key."""
     if not table.key:
         return parsed
-    by_key = parsed.where(F.col("problem").isNull()).groupBy(comparable_key(table))
-    firsts = by_key.agg(F.min("line_id").alias("line_id")).select("line_id", F.lit(True).alias("first"))
-    problem = F.coalesce("problem", F.when(~is_set("first"), DUPLICATE_KEY))
-    return parsed.join(firsts, "line_id", "left").withColumn("problem", problem).drop("first")
+    keyed = parsed.withColumn("_key", comparable_key(table))
+    by_key = keyed.where(F.col("problem").isNull()).groupBy("_key")
+    counted = by_key.agg(F.min("line_id").alias("_first"), F.count("*").alias("n_lines"))
+    repeated = materialize(counted.where(F.col("n_lines") > 1).drop("n_lines"))
+    problem = F.coalesce("problem", F.when(F.col("line_id") > F.col("_first"), DUPLICATE_KEY))
+    return lookup(keyed, repeated, "_key").withColumn("problem", problem).select(parsed.columns)
 
 
 def assign_identities(valid: DataFrame, table: DeclaredTable, stored: DataFrame, order: Sequence[str]) -> DataFrame:

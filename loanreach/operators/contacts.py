@@ -71,20 +71,16 @@ def merge_records(records: DataFrame, *also: Column) -> DataFrame:
     )
 
 
-def upsert_contacts(stored: DataFrame, records: DataFrame) -> DataFrame:
+def upsert_contacts(stored: DataFrame, records: DataFrame, earlier_state: DataFrame | None = None) -> DataFrame:
     """Merge records from the feed into stored contacts, in one shuffle, noting each key's ``origin``.
 
-    Stored spellings of one person and channel merge too; contacts with an unusable RUT are left out. A
-    stored contact that has an ``origin`` from an earlier merge keeps it, so a replay changes nothing.
+    Stored spellings of one person and channel merge too; contacts with an unusable RUT are left out. The
+    result of an earlier merge is kept but doesn't count as an origin, so a replay changes nothing.
     """
-    known = identified(decode_contacts(stored), "gst_nom_rut")
-    both = stack([known, records.withColumn("origin", F.lit("feed"))]).fillna("stored", ["origin"])
-    return merge_records(both, _common_origin().alias("origin"))
-
-
-def _common_origin() -> Column:
-    origin = F.col("origin")
-    return F.when(F.every(origin == "feed"), "feed").when(F.every(origin == "stored"), "stored").otherwise("both")
+    contacts = [stored.withColumn("is_stored", F.lit(True)), *([] if earlier_state is None else [earlier_state])]
+    known = identified(decode_contacts(stack(contacts)), "gst_nom_rut")
+    origin = F.when(F.isnull(F.max("is_fed")), "stored").when(F.isnull(F.max("is_stored")), "feed").otherwise("both")
+    return merge_records(stack([known, records.withColumn("is_fed", F.lit(True))]), origin.alias("origin"))
 
 
 def count_funnel(contacts: DataFrame) -> DataFrame:

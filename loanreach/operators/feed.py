@@ -7,7 +7,6 @@ from loanreach.functions.dates import int_date
 from loanreach.functions.values import is_set, ratio
 from loanreach.operators.campaigns import rosters
 from loanreach.operators.contacts import UNUSABLE_RUT
-from loanreach.operators.frames import stack
 from loanreach.operators.ruts import identified, with_rut
 from loanreach.operators.skew import lookup
 
@@ -62,17 +61,21 @@ def unassignable_rows(activity: DataFrame, campaigns: DataFrame) -> DataFrame:
     return checked.select(*activity.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def add_unsubscribers(blacklist: DataFrame, activity: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """The list as it is, plus a row marked ``added`` for each person, campaign and roster that it lacks."""
+def flagged(activity: DataFrame, *flags: str) -> DataFrame:
+    """The raw rows that report any of these things, by a filter that reaches the scan."""
+    return activity.where(" OR ".join(f"{FLAG_COLUMNS[flag]} != 0" for flag in flags))
+
+
+def new_unsubscribers(blacklist: DataFrame, activity: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """A blacklist row for each unsubscribing person, campaign and roster that the list lacks."""
     entry = ["rut", "camp_id", "nomina_id"]
-    requests = person_events(activity).where("unsubscribed").select("rut", "ges_nomina").distinct()
+    requests = person_events(flagged(activity, "unsubscribed")).select("rut", "ges_nomina").distinct()
     owners = rosters(campaigns).drop("channel").distinct()
     wanted = lookup(requests, owners, "ges_nomina", "inner").select("rut", "cmp_id", "ges_nomina").toDF(*entry)
     listed = identified(blacklist, "afiliado_rut").select(entry).distinct()
-    added = wanted.join(listed, entry, "left_anti").select(
-        F.col("rut").cast("string").alias("afiliado_rut"), "camp_id", "nomina_id", F.lit(True).alias("added")
+    return wanted.join(listed, entry, "left_anti").select(
+        F.col("rut").cast("string").alias("afiliado_rut"), *entry[1:], F.lit(None).cast("string").alias("email")
     )
-    return stack([blacklist.withColumn("added", F.lit(False)), added])
 
 
 def summarize_feed(activity: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def first_open_curve(activity: DataFrame) -> DataFrame:
     recipient = ["ges_nomina", "rut"]
     events = person_events(activity)
     sends = events.where(F.isnotnull("send_date")).groupBy(recipient).agg(F.min("send_date").alias("sent_on"))
-    open_days = events.where("opened").select(*recipient, "action_date").distinct()
+    open_days = person_events(flagged(activity, "opened")).select(*recipient, "action_date").distinct()
     delay = F.datediff("action_date", "sent_on")
     first_opens = sends.join(open_days, recipient, "left").groupBy(recipient)
     first_opens = first_opens.agg(F.min(F.when(delay >= 0, delay)).alias("days_after"))

@@ -73,6 +73,18 @@ def _monthly_states(members: DataFrame) -> DataFrame:
     return people.select("periodo", "rut", "segment", is_preapproved().alias("preapproved"))
 
 
+def snapshot_versions(members: DataFrame) -> dict[int, int]:
+    """For each decodable period in order, a number that changes with any row of it or of an earlier period."""
+    digest = F.xxhash64(F.to_json(F.struct("periodo", "afiliado_rut", "segmento", "preaprobado", "oficina")))
+    # The calendar bounds the number of periods.
+    sums = members.where(is_period("periodo")).groupBy("periodo").agg(F.sum(digest.cast("decimal(28,0)"))).collect()
+    versions, so_far = {}, 0
+    for period, digests in sorted(sums):
+        so_far += int(digests)
+        versions[period] = (period << 64) + so_far % 2**64
+    return versions
+
+
 def build_history(members: DataFrame, through: int) -> DataFrame:
     """One row per person and run of consecutive months with the same segment and pre-approval."""
     states = _monthly_states(members.where(F.col("periodo") <= through))

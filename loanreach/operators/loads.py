@@ -48,7 +48,7 @@ def append_batches(lines: DataFrame, table: DeclaredTable, stored: StoredTable,
     """Append the batches of export lines that ``ledger`` doesn't know yet, each whole or not at all.
 
     Verdicts go into the ledger before any row is stored, so a run that stops in between is completed by
-    the next one. A batch is judged once, and must be complete by then.
+    the next one. A batch is judged once; see ``late_lines`` for what arrives after that.
     """
     if ledger.exists():
         if not stored.has_applied(ledger.sequence):
@@ -59,8 +59,9 @@ def append_batches(lines: DataFrame, table: DeclaredTable, stored: StoredTable,
     current = stored.read()
     run = (ledger.sequence or 0) + 1
     added = F.when(F.col("status") == ACCEPTED, F.col("n_lines")).otherwise(0)
+    judged = judge_batches(parsed, table, current, F.max("line_id").alias("last_line_id"))
     verdicts = (
-        running_total(judge_batches(parsed, table, current), ["batch_id"], added, "rows_after")
+        running_total(judged, ["batch_id"], added, "rows_after")
         .withColumn("rows_after", F.col("rows_after") + current.count())
         .withColumn("run", F.lit(run))
     )
@@ -71,5 +72,13 @@ def append_batches(lines: DataFrame, table: DeclaredTable, stored: StoredTable,
 def _store_accepted(parsed: DataFrame, table: DeclaredTable, stored: StoredTable, ledger: StoredTable) -> None:
     """Store the batches that the ledger's last run accepted."""
     run = ledger.sequence
-    accepted = ledger.read().where((F.col("run") == run) & (F.col("status") == ACCEPTED)).select("batch_id")
-    append_valid(lookup(parsed, accepted, "batch_id", "left_semi"), table, stored, run)
+    accepted = ledger.read().where((F.col("run") == run) & (F.col("status") == ACCEPTED))
+    of_accepted = lookup(parsed, accepted.select("batch_id", "last_line_id"), "batch_id", "inner")
+    append_valid(of_accepted.where(F.col("line_id") <= F.col("last_line_id")), table, stored, run)
+
+
+def late_lines(lines: DataFrame, table: DeclaredTable, ledger: DataFrame) -> DataFrame:
+    """A table's lines that arrived after their batch was judged. Storing them would break whole-or-nothing."""
+    of_table = lines.where(F.col("table_name") == table.name)
+    judged = lookup(of_table, ledger.select("batch_id", "last_line_id"), "batch_id", "inner")
+    return judged.where(F.col("line_id") > F.col("last_line_id")).select(lines.columns)

@@ -6,21 +6,21 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanreach.functions.dates import before_period, first_day, int_date, shift_period
+from loanreach.functions.dates import before_period, int_date, shift_period
 from loanreach.functions.values import is_set
 from loanreach.operators.campaigns import build_roster, starting_in
 from loanreach.operators.cascade import Cascade
-from loanreach.operators.feed import add_unsubscribers
+from loanreach.operators.feed import new_unsubscribers
 from loanreach.operators.members import select_members
 from loanreach.operators.rules import log_entries
 from loanreach.plans.engagement import update_contact_state
 from loanreach.plans.measurement import store_placements
 from loanreach.plans.targeting import CASCADE_TABLES, read_cascade
 from loanreach.plans.validation import check_cascade, closing_time
-from loanreach.sources.declared import BLACKLIST, VALIDATION_ERRORS
+from loanreach.sources.declared import VALIDATION_ERRORS
 from loanreach.sources.files import Folder
 from loanreach.sources.inputs import Inputs
-from loanreach.sources.scratch import literal_table
+from loanreach.sources.scratch import leaves_no_scratch, literal_table
 from loanreach.sources.store import Outputs
 
 INPUT_TABLES = (
@@ -34,6 +34,7 @@ INPUT_TABLES = (
 )
 
 
+@leaves_no_scratch
 def monthly_close(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, period: int = 202401
 ) -> DataFrame:
@@ -80,8 +81,8 @@ class _Close:
     def refresh_blacklist(self) -> None:
         blacklist = self.inputs.read("blacklist")
         campaigns = self.inputs.read("campaigns")
-        refreshed = add_unsubscribers(blacklist, self._activity(), campaigns)
-        self.outputs.table("blacklist").replace(refreshed.select(BLACKLIST.columns))
+        added = new_unsubscribers(blacklist, self._activity(), campaigns)
+        self.outputs.table("blacklist").replace(blacklist.unionByName(added))
 
     def label_members(self) -> None:
         members = select_members(self.inputs.read("members"), self.period)
@@ -111,7 +112,9 @@ class _Close:
         return replace(read_cascade(self.inputs), blacklist=self._stored("blacklist"))
 
     def _activity(self) -> DataFrame:
-        is_later = int_date("ges_fecha_accion") >= first_day(self.next_period)
+        # Only the few numbers beyond the period need decoding, to tell later dates from impossible ones.
+        action = F.col("ges_fecha_accion")
+        is_later = (action > self.next_period * 100) & int_date(action).isNotNull()
         return self.inputs.read("activity").where(~is_set(is_later))
 
     def _so_far(self, table: str, time: str) -> DataFrame:

@@ -17,6 +17,7 @@ from loanreach.operators.overlap import measure_overlap
 from loanreach.session import run_concurrently
 from loanreach.sources.declared import CONTACTS, PLACEMENTS
 from loanreach.sources.inputs import Inputs
+from loanreach.sources.scratch import materialize
 from loanreach.sources.store import Outputs
 
 
@@ -31,39 +32,50 @@ def activity_consolidate(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def update_contact_state(
-    outputs: Outputs, contacts: DataFrame, activity: DataFrame, campaigns: DataFrame
+    outputs: Outputs, contacts: DataFrame, activity: DataFrame, campaigns: DataFrame, with_origin: bool = False
 ) -> DataFrame:
-    """Merge contacts and feed rows into the stored ``contacts``, and return these with their ``origin``.
+    """Merge contacts and feed rows into the stored ``contacts``, and return these, if asked with their ``origin``.
 
-    Rows that can't be merged go to ``contacts_set_aside`` and ``activity_set_aside``.
+    Rows that can't be merged go to ``contacts_set_aside``, which keeps those of earlier runs since the merged
+    table no longer has them, and to ``activity_set_aside``.
     """
-    state = outputs.table(CONTACTS.name)
+    state, set_aside = outputs.table(CONTACTS.name), outputs.table("contacts_set_aside")
+    records = feed.contact_records(activity, campaigns)
+    merged = upsert_contacts(contacts, records, state.read() if state.exists() else None)
+    merged = materialize(merged) if with_origin else merged
+    unusable = unidentified_contacts(contacts)
+    writes = [
+        partial(set_aside.append, unusable.exceptAll(set_aside.read()) if set_aside.exists() else unusable),
+        partial(state.replace, merged.drop("origin")),
+        partial(outputs.table("activity_set_aside").replace, feed.unassignable_rows(activity, campaigns)),
+    ]
     if state.exists():
-        contacts = stack([contacts, state.read()])
-    contents = {
-        CONTACTS.name: upsert_contacts(contacts, feed.contact_records(activity, campaigns)),
-        "contacts_set_aside": unidentified_contacts(contacts.select(CONTACTS.columns)),
-        "activity_set_aside": feed.unassignable_rows(activity, campaigns),
-    }
-    run_concurrently(outputs.spark, [partial(outputs.table(name).replace, rows) for name, rows in contents.items()])
-    return state.read()
+        # The contacts may be the very table that is replaced, so what leaves it must be safe first.
+        writes.pop(0)()
+    run_concurrently(outputs.spark, writes)
+    return merged if with_origin else state.read()
 
 
 def contact_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed into the stored contact state. Replays and the order of deliveries don't matter."""
-    tables = map(Inputs(spark, data_dir).read, ("contacts", "activity", "campaigns"))
-    return update_contact_state(Outputs(spark, output_dir), *tables)
+    tables = Inputs(spark, data_dir).read_all("contacts", "activity", "campaigns")
+    return update_contact_state(Outputs(spark, output_dir), *tables, with_origin=True)
 
 
 def blacklist_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the do-not-contact list with the feed's unsubscribers added. Nobody is ever taken off it."""
-    inputs = Inputs(spark, data_dir)
-    stored = Outputs(spark, output_dir).table("blacklist")
-    entries = inputs.read("blacklist")
+    """Store the do-not-contact list with the feed's unsubscribers added. Nobody is ever taken off it.
+
+    This run's new entries are also kept as ``blacklist_additions``.
+    """
+    entries, activity, campaigns = Inputs(spark, data_dir).read_all("blacklist", "activity", "campaigns")
+    outputs = Outputs(spark, output_dir)
+    stored, additions = outputs.table("blacklist"), outputs.table("blacklist_additions")
     if stored.exists():
         entries = entries.unionByName(stored.read().select(entries.columns).exceptAll(entries))
-    stored.replace(feed.add_unsubscribers(entries, inputs.read("activity"), inputs.read("campaigns")))
-    return stored.read()
+    additions.replace(feed.new_unsubscribers(entries, activity, campaigns))
+    refreshed = stack([entries.withColumn("added", F.lit(False)), additions.read().withColumn("added", F.lit(True))])
+    stored.replace(refreshed.drop("added"))
+    return refreshed
 
 
 def key_lookup(spark: SparkSession, data_dir: str, *, day: date = date(2024, 1, 15)) -> DataFrame:
@@ -106,7 +118,7 @@ def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contact_compliance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages sent to the dead, after an unsubscribe, outside campaign dates or on a disabled channel."""
-    tables = map(Inputs(spark, data_dir).read, ("contacts", "campaigns", "members_deceased", "activity"))
+    tables = Inputs(spark, data_dir).read_all("contacts", "campaigns", "members_deceased", "activity")
     return find_breaches(*tables)
 
 

@@ -1,5 +1,6 @@
 """Loading text exports into the declared tables, and writing such exports."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,23 @@ from loanreach.operators import conformance
 from loanreach.operators.conformance import format_lines, parse_lines, parse_once, route_lines, valid_lines
 from loanreach.operators.constraints import DUPLICATE_KEY, flag_repeated_keys
 from loanreach.operators.frames import stack
-from loanreach.operators.loads import append_batches, append_checked, append_valid
+from loanreach.operators.loads import append_batches, append_checked, append_valid, late_lines
+from loanreach.operators.numbering import number_rows
 from loanreach.session import run_concurrently
 from loanreach.sources.declared import CAMPAIGNS, DECLARED_TABLES, MEMBERS, DeclaredTable
 from loanreach.sources.exports import read_export_files, read_table_files, write_export_files
+from loanreach.sources.files import Folder
 from loanreach.sources.inputs import INPUT_SCHEMAS, Inputs
-from loanreach.sources.scratch import empty_table, literal_table, materialize
+from loanreach.sources.scratch import empty_table, leaves_no_scratch, literal_table
 from loanreach.sources.store import Outputs, StoredTable
 
+log = logging.getLogger(__name__)
+
 LOADED = "loaded"
+RESTORE_REPORT = "restore_report"
+
+# The file in which a restore notes where its exports come from.
+_RESTORE_SOURCE = "_restored_from"
 
 # What can become of an export line; the first that applies counts.
 OUTCOMES = (
@@ -30,69 +39,97 @@ OUTCOMES = (
 )
 
 
+@leaves_no_scratch
 def database_restore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Create the 13 declared tables and fill them from the exports; count each table's lines by outcome.
 
-    Rejected lines are kept in ``quarantine`` with their outcome. If any of the tables exists already,
-    nothing is written.
+    Rejected lines are kept in ``quarantine`` with their outcome. The counts are stored last, as
+    ``restore_report``; until then, a restore from the same folder resumes. Any other is refused if one of
+    the tables exists.
     """
     outputs = Outputs(spark, output_dir)
-    if existing := [name for name in DECLARED_TABLES if outputs.table(name).exists()]:
-        raise FileExistsError(f"{outputs.folder} already holds the tables {', '.join(existing)}")
     lines = Inputs(spark, data_dir).read("export_lines")
+    quarantine, report = outputs.table("quarantine"), outputs.table(RESTORE_REPORT)
+    _claim_for_restore(outputs, data_dir, finished=report.exists())
     by_table, unknown = route_lines(lines)
 
     def restore(table: DeclaredTable) -> DataFrame:
-        stored = outputs.table(table.name)
-        stored.create(table.schema)
         judged = flag_repeated_keys(parse_once(by_table[table.name], table), table)
-        append_valid(judged.where(F.isnull("problem")), table, stored)
+        if not (stored := outputs.table(table.name)).exists():
+            valid = judged.where(F.isnull("problem"))
+            numbered = number_rows(valid, ["line_id"], table.identity) if table.identity else valid
+            stored.replace(numbered.select(table.columns))
         return judged.where(F.isnotnull("problem")).select(*lines.columns, "problem")
 
-    rejected = run_concurrently(spark, [partial(restore, table) for table in DECLARED_TABLES.values()])
-    quarantined = stack([unknown, *rejected]).withColumnRenamed("problem", "outcome")
-    outputs.table("quarantine").replace(quarantined.hint("rebalance"))
-    return _count_outcomes(outputs)
+    # Tables with keys or identities take the most steps, so they start first.
+    tables = sorted(DECLARED_TABLES.values(), key=lambda table: not (table.key or table.identity))
+    rejected = run_concurrently(spark, [partial(restore, table) for table in tables])
+    quarantine.replace(stack([unknown, *rejected]).withColumnRenamed("problem", "outcome").hint("rebalance"))
+    report.replace(_count_outcomes(lines, quarantine.read()))
+    return report.read()
 
 
-def _count_outcomes(outputs: Outputs) -> DataFrame:
-    sizes = run_concurrently(outputs.spark, [outputs.table(name).read().count for name in DECLARED_TABLES])
-    loaded = literal_table(
-        outputs.spark,
-        [(name, LOADED, size) for name, size in zip(DECLARED_TABLES, sizes)],
-        "table_name string, outcome string, count bigint",
-    )
-    counts = outputs.table("quarantine").read().groupBy("table_name", "outcome").count().unionByName(loaded)
-    return counts.groupBy("table_name").agg(
-        F.sum("count").alias("n_lines"),
-        *[F.sum(F.when(F.col("outcome") == name, F.col("count")).otherwise(0)).alias(name) for name in OUTCOMES],
+def _claim_for_restore(outputs: Outputs, source: str, finished: bool) -> None:
+    folder = Folder(outputs.spark, outputs.folder)
+    begun_from = folder.read_text(_RESTORE_SOURCE) if folder.has(_RESTORE_SOURCE) else None
+    if begun_from == source and not finished:
+        return
+    if existing := [name for name in DECLARED_TABLES if outputs.table(name).exists()]:
+        raise FileExistsError(f"{outputs.folder} already holds the tables {', '.join(existing)}")
+    if begun_from is not None:
+        raise FileExistsError(f"{outputs.folder} is being restored from {begun_from}")
+    folder.publish_text(_RESTORE_SOURCE, source)
+
+
+def _count_outcomes(lines: DataFrame, quarantine: DataFrame) -> DataFrame:
+    declared = literal_table(lines.sparkSession, zip(DECLARED_TABLES), "table_name string")
+    rows = stack([declared, lines.select("table_name", "line_id"), quarantine.select("table_name", "outcome")])
+    return rows.groupBy("table_name").agg(
+        F.count("line_id").alias("n_lines"),
+        *[F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES if name != LOADED],
+        (F.count("line_id") - F.count("outcome")).alias(LOADED),
     )
 
 
-def _stored_copy(inputs: Inputs, outputs: Outputs, table: DeclaredTable) -> StoredTable:
-    """A stored table that starts, on first use, as the input table of its name, or else empty."""
-    stored = outputs.table(table.name)
+def stored_copy(inputs: Inputs, outputs: Outputs, name: str) -> StoredTable:
+    """A stored table that starts, on first use, as the input table of its name, or empty if there is no such."""
+    stored = outputs.table(name)
     if not stored.exists():
-        if table.name in INPUT_SCHEMAS:
-            stored.replace(inputs.read(table.name))
+        if name in INPUT_SCHEMAS or inputs.has(name):
+            stored.replace(inputs.read(name))
         else:
-            stored.create(table.schema)
+            stored.create(DECLARED_TABLES[name].schema)
     return stored
 
 
+@leaves_no_scratch
 def table_append(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, table_name: str = "contacts"
 ) -> DataFrame:
     """Append delivered batches to a table, each whole or not at all; report what became of every batch.
 
-    The report is kept as ``<table>_batches``, and a batch that is in it is never stored again.
+    The report is kept as ``<table>_batches``, and a batch that is in it is never stored again. Lines that
+    arrive after their batch was judged go to ``<table>_late_lines``. They count among its ``n_lines``, and its
+    status then ends in ``_with_late_lines``.
     """
     inputs = Inputs(spark, data_dir)
     outputs = Outputs(spark, output_dir)
-    table = DECLARED_TABLES[table_name]
-    ledger = outputs.table(f"{table_name}_batches")
-    append_batches(inputs.read("export_lines"), table, _stored_copy(inputs, outputs, table), ledger)
-    return ledger.read().drop("run")
+    table, lines = DECLARED_TABLES[table_name], inputs.read("export_lines")
+    ledger, set_aside = outputs.table(f"{table_name}_batches"), outputs.table(f"{table_name}_late_lines")
+    if ledger.exists() and not (late := late_lines(lines, table, ledger.read())).isEmpty():
+        set_aside.append(late.subtract(set_aside.read()) if set_aside.exists() else late)
+        log.warning("Some lines came after their batch was judged, and are set aside in %s", set_aside.path)
+    append_batches(lines, table, stored_copy(inputs, outputs, table_name), ledger)
+
+    report = ledger.read().drop("run", "last_line_id")
+    if not set_aside.exists():
+        return report
+    amended = {
+        "n_lines": F.col("n_lines") + F.zeroifnull("count"),
+        "status": F.concat_ws("_", "status", F.when(F.col("count") > 0, "with_late_lines")),
+    }
+    counted = report.join(set_aside.read().groupBy("batch_id").count(), "batch_id", "left")
+    return counted.withColumns(amended).drop("count")
 
 
 def identity_assign(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,7 +138,7 @@ def identity_assign(spark: SparkSession, data_dir: str, output_dir: str | None =
     The table remembers the last line that it took, so a later run registers only later lines.
     """
     inputs = Inputs(spark, data_dir)
-    stored = _stored_copy(inputs, Outputs(spark, output_dir), CAMPAIGNS)
+    stored = stored_copy(inputs, Outputs(spark, output_dir), CAMPAIGNS.name)
     lines = inputs.read("export_lines").where(F.col("table_name") == CAMPAIGNS.name)
     if stored.sequence is not None:
         lines = lines.where(F.col("line_id") > stored.sequence)
@@ -141,6 +178,7 @@ def scan_export_files(
     return parsed.where(F.col("problem").isNull()).select("line_id", *table.delivered_columns)
 
 
+@leaves_no_scratch
 def load_files(
     spark: SparkSession,
     data_dir: str,
@@ -156,19 +194,20 @@ def load_files(
     return stored.read()
 
 
+@leaves_no_scratch
 def table_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, table_name: str = "contacts"
 ) -> DataFrame:
     """Write a table as export text files in its declared types, and count its rows by outcome.
 
-    The files go to ``exports/<table>/version=<n>``. Rows that don't fit the declaration, or that the
-    format can't hold, go to ``<table>_not_exported``.
+    Any declared table will do, raw or of a stored database. The files go to ``exports/<table>/version=<n>``.
+    Rows that don't fit the declaration, or that the format can't hold, go to ``<table>_not_exported``.
     """
     outputs = Outputs(spark, output_dir)
     rows = Inputs(spark, data_dir).read(table_name)
-    lines = materialize(format_lines(rows, DECLARED_TABLES[table_name]))
+    lines = format_lines(rows, DECLARED_TABLES[table_name])
     write_export_files(lines.where(F.col("problem").isNull()), outputs.new_version(f"exports/{table_name}"))
     rejected = lines.where(F.col("problem").isNotNull()).select("rejected.*", "problem")
     outputs.table(f"{table_name}_not_exported").replace(rejected)
     outcome = F.coalesce("problem", F.lit("exported")).alias("outcome")
-    return lines.groupBy(outcome).agg(F.count("*").alias("n_rows"))
+    return literal_table(spark, lines.groupBy(outcome).count().collect(), "outcome string, n_rows bigint")

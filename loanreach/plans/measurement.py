@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanreach.functions.dates import wall_clock
-from loanreach.operators import attribution, effectiveness, journeys, touches
+from loanreach.operators import attribution, effectiveness, experiments, journeys, repayments, touches
 from loanreach.operators.attribution import ATTRIBUTION_DAYS
 from loanreach.plans.engagement import update_contact_state
 from loanreach.plans.targeting import read_cascade
 from loanreach.sources.declared import PLACEMENTS
 from loanreach.sources.inputs import Inputs
+from loanreach.sources.scratch import leaves_no_scratch, materialize
 from loanreach.sources.store import Outputs
 
 
 def _loans(inputs: Inputs, *columns: str) -> DataFrame:
+    inputs.check("loans", "contacts")
     return inputs.read("loans").select("loan_id", "rut", "placed_at", "net_amount", *columns)
 
 
@@ -30,12 +32,14 @@ def store_placements(outputs: Outputs, loans: DataFrame, contacts: DataFrame) ->
     return stored.read()
 
 
+@leaves_no_scratch
 def measurement_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update ``contacts`` from the feed, store ``placements``, and report each campaign's effectiveness."""
     inputs = Inputs(spark, data_dir)
     outputs = Outputs(spark, output_dir)
-    contacts = update_contact_state(outputs, *map(inputs.read, ("contacts", "activity", "campaigns")))
-    placements = store_placements(outputs, inputs.read("loans"), contacts)
+    loans, *sources = inputs.read_all("loans", "contacts", "activity", "campaigns")
+    contacts = update_contact_state(outputs, *sources)
+    placements = store_placements(outputs, loans, contacts)
     return effectiveness.conversion_by_campaign(contacts, attribution.from_declared(placements))
 
 
@@ -54,12 +58,14 @@ def placement_attribute(spark: SparkSession, data_dir: str, *, days: int = ATTRI
     )
 
 
+@leaves_no_scratch
 def placement_first(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the declared placements table, which holds each contact's earliest credited loan."""
     inputs = Inputs(spark, data_dir)
     return store_placements(Outputs(spark, output_dir), inputs.read("loans"), inputs.read("contacts"))
 
 
+@leaves_no_scratch
 def placement_restate(
     spark: SparkSession,
     data_dir: str,
@@ -119,7 +125,24 @@ def campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan take-up among the eligible members whom each campaign contacted, against those it didn't."""
     inputs = Inputs(spark, data_dir)
     eligible = read_cascade(inputs).eligible(inputs.read("members"))
-    return effectiveness.measure_lift(eligible, *map(inputs.read, ("campaigns", "contacts", "loans")))
+    return effectiveness.measure_lift(eligible, *inputs.read_all("campaigns", "contacts", "loans"))
+
+
+def holdout_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan take-up of each period's treated members against its control group, per segment, with a 95% interval."""
+    holdouts, loans = Inputs(spark, data_dir).read_all("holdouts", "loans")
+    return experiments.compare_arms(experiments.participants(holdouts), loans)
+
+
+def campaign_income(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The repayments, interest and outstanding balance of each campaign's placements, month by month.
+
+    Placements whose terms allow no schedule go to ``placements_not_scheduled`` with the reason.
+    """
+    placements = materialize(_placements(Inputs(spark, data_dir), *repayments.LOAN_TERMS))
+    unscheduled = placements.withColumn("reason", repayments.obstacle()).dropna(subset="reason")
+    Outputs(spark, output_dir).table("placements_not_scheduled").replace(unscheduled)
+    return repayments.project_payments(placements)
 
 
 def attribution_window_sweep(

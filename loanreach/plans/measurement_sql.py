@@ -1,6 +1,16 @@
 """What the measurement jobs return, in DuckDB SQL."""
 
-from loanreach.plans.shared_sql import KEY_ORDER, code, money, period_of, query, ratio, text_body
+from loanreach.plans.shared_sql import (
+    KEY_ORDER,
+    code,
+    money,
+    numeric_body,
+    period_of,
+    period_start,
+    query,
+    ratio,
+    text_body,
+)
 
 _AMOUNTS = f"{money('net_amount')} AS net_amount, {money('gross_amount')} AS gross_amount"
 _CONVERSION = "count(*) AS n_contacts, count(loan_id) AS converted, converted / n_contacts AS conversion_rate"
@@ -135,3 +145,33 @@ FROM loans LEFT JOIN (
     FROM ordered GROUP BY loan_id) USING (loan_id)
 GROUP BY path
 """)
+
+
+def _wilson_limit(arm: str, sign: str) -> str:
+    p, n = f"{arm}_rate", f"nullif(n_{arm}, 0)"
+    return f"(2 * {n} * {p} + 3.8416 {sign} 1.96 * sqrt(3.8416 + 4 * {n} * {p} * (1 - {p}))) / (2 * ({n} + 3.8416))"
+
+
+HOLDOUT_READOUT_SQL = query(f"""
+WITH drawn AS (
+    SELECT periodo, {period_start("periodo")} AS month_start, {numeric_body("rut")} AS person,
+        min({code("segment")}) AS lowest_segment, list(DISTINCT {code("arm")}) AS arms
+    FROM holdouts WHERE {code("arm")} IN ('CONTROL', 'TREATED') GROUP BY ALL),
+followed AS (
+    SELECT periodo, lowest_segment AS segment, arms[1] = 'TREATED' AS treated, EXISTS (
+        FROM loan_row WHERE rut = person AND placed_at >= month_start AND placed_at < month_start + INTERVAL 2 MONTH
+    ) AS borrowed
+    FROM drawn WHERE len(arms) = 1 AND person IS NOT NULL AND month_start IS NOT NULL),
+counted AS (
+    SELECT periodo, segment,
+        count(*) FILTER (NOT treated) AS n_control, count(*) FILTER (NOT treated AND borrowed) AS control_converted,
+        count(*) FILTER (treated) AS n_treated, count(*) FILTER (treated AND borrowed) AS treated_converted
+    FROM followed GROUP BY ALL)
+SELECT *, {ratio("control_converted", "n_control")} AS control_rate,
+    {ratio("treated_converted", "n_treated")} AS treated_rate, treated_rate - control_rate AS difference,
+    difference - sqrt((treated_rate - {_wilson_limit("treated", "-")}) ** 2
+        + ({_wilson_limit("control", "+")} - control_rate) ** 2) AS ci_low,
+    difference + sqrt(({_wilson_limit("treated", "+")} - treated_rate) ** 2
+        + (control_rate - {_wilson_limit("control", "-")}) ** 2) AS ci_high
+FROM counted
+""")

@@ -43,17 +43,19 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a table of each person's runs of months with the same segment and pre-approval up to date.
 
-    The first run builds it from all periods but the latest. Every period after that is merged in.
+    The first run builds it from all periods but the latest, and every period after that is merged in. If a
+    period that it covers has arrived late, changed or gone, it is built anew.
     """
     members = Inputs(spark, data_dir).read("members")
-    periods = snapshot_periods(members)
+    versions = history.snapshot_versions(members)
     stored = Outputs(spark, output_dir).table("member_history")
-    if not stored.exists():
-        through = max(periods[:-1], default=0)
-        stored.replace(history.build_history(members, through), through)
-    for period in periods:
-        if not stored.has_applied(period):
-            stored.replace(history.extend_history(stored.read(), members, period), period)
+    through = {version: period for period, version in versions.items()}.get(stored.sequence)
+    if through is None:
+        through = max(list(versions)[:-1], default=0)
+        stored.replace(history.build_history(members, through), versions.get(through, 0))
+    for period, version in versions.items():
+        if period > through:
+            stored.replace(history.extend_history(stored.read(), members, period), version)
     return stored.read()
 
 

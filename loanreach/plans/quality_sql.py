@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from loanreach.functions.conversion import BIT, Date, DateTime, Number, Text
 from loanreach.plans.loading_sql import key_text
-from loanreach.plans.shared_sql import bare_rut, converted, int_date, period_start, query, readable, text_body
+from loanreach.plans.shared_sql import adopted, bare_rut, converted, int_date, period_start, query, readable, text_body
 from loanreach.sources.declared import (
     CHANNELS,
     CONTACTS,
@@ -78,9 +78,9 @@ NOT_NULL_CHECK_SQL = query(
 
 DECLARATION_AUDIT_SQL = " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, '{field.name}' AS column_name, {field.required} AS required,
-        count(*) AS n_rows, count(*) - count(text) AS n_null,
-        count(text) FILTER (({converted(field.type, "text")}) IS NULL) AS n_unfit
-    FROM (SELECT {field.name}::VARCHAR AS text FROM {name})"""
+        count(*) AS n_rows, count(*) - count({field.name}) AS n_null,
+        count({field.name}) FILTER (({adopted(field.type, field.name)}) IS NULL) AS n_unfit
+    FROM {name}"""
     for name, table in DECLARED_TABLES.items()
     if name in INPUT_SCHEMAS
     for field in table.fields

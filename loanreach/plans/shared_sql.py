@@ -91,6 +91,15 @@ def converted(kind: FieldType, text: str) -> str:
     return f"CASE WHEN trim({text}[{kind.length + 1}:], ' ') = '' THEN {fitted} END"
 
 
+def adopted(kind: FieldType, column: str) -> str:
+    """A typed column's value in its declared type; null if it doesn't fit."""
+    if not isinstance(kind, DateTime):
+        return converted(kind, f"({column}::VARCHAR)")
+    ticks = f"round(microsecond({column}) * 300 / 1000000)"
+    rounded = f"date_trunc('minute', {column}) + to_milliseconds(round({ticks} * 1000 / 300))"
+    return f"CASE WHEN year({rounded}) BETWEEN 1753 AND 9999 THEN {rounded} END"
+
+
 def _export_relations(table: DeclaredTable) -> dict[str, str]:
     texts = {field: f"nullif(fields[{position + 1}], '')" for position, field in table.delivered.items()}
     values = ", ".join(f"{converted(field.type, text)} AS {field.name}" for field, text in texts.items())

@@ -18,7 +18,7 @@ from loanreach.session import run_concurrently
 from loanreach.sources.declared import CHANNELS, MEMBERS
 from loanreach.sources.exports import write_lists
 from loanreach.sources.inputs import Inputs
-from loanreach.sources.scratch import materialize
+from loanreach.sources.scratch import leaves_no_scratch, materialize
 from loanreach.sources.store import Outputs
 
 log = logging.getLogger(__name__)
@@ -35,6 +35,7 @@ CASCADE_TABLES = {
 
 def read_cascade(inputs: Inputs) -> Cascade:
     """The cascade that an input folder's filters and lists define."""
+    inputs.check("members", *CASCADE_TABLES.values())
     return Cascade(**{part: inputs.read(table) for part, table in CASCADE_TABLES.items()})
 
 
@@ -100,6 +101,12 @@ def cascade_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     return cascade.waterfall(cascade.label(members), snapshot_periods(members))
 
 
+def eligibility_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members, and how many of them the cascade lets through, per period and segment."""
+    per_segment = cascade_apply(spark, data_dir).groupBy("periodo", "segment")
+    return per_segment.agg(F.count("*").alias("n_members"), F.count_if("eligible").alias("n_eligible"))
+
+
 def filter_impact(spark: SparkSession, data_dir: str, *, period: int = 202401) -> DataFrame:
     """How many members each filter catches, and how many would become eligible without it."""
     inputs = Inputs(spark, data_dir)
@@ -169,6 +176,7 @@ def roster_build(
     return roster
 
 
+@leaves_no_scratch
 def holdout_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, period: int = 202401, seed: int = 1
 ) -> DataFrame:

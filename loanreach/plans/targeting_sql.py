@@ -30,6 +30,11 @@ blocked AS (
 
 CASCADE_APPLY_SQL = query("SELECT periodo, rut, segment, step, filter_name, eligible FROM labelled_member")
 
+ELIGIBILITY_SUMMARY_SQL = query("""
+SELECT periodo, segment, count(*) AS n_members, count(*) FILTER (eligible) AS n_eligible
+FROM labelled_member GROUP BY ALL
+""")
+
 
 def _waterfall(periods: str) -> str:
     return query(f"""

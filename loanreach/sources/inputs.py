@@ -1,14 +1,19 @@
-"""The raw input tables: a folder with one ``<name>.parquet`` file or directory for each."""
+"""The tables that jobs read, from a folder of raw files or from a database that other jobs have stored.
+
+A raw table is a ``<name>.parquet`` file or directory. A stored table of the same name takes its place.
+"""
 
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanreach.session import run_concurrently
+from loanreach.sources.declared import DECLARED_TABLES
 from loanreach.sources.files import Folder
+from loanreach.sources.store import StoredTable
 
 INPUT_SCHEMAS = {
     "members": """
@@ -38,6 +43,7 @@ INPUT_SCHEMAS = {
         net_amount decimal(15,2), gross_amount decimal(15,2), term_months int, rate decimal(15,2),
         executive_name string, executive_rut string, office string, loaded_at timestamp_ntz""",
     "export_lines": "line_id bigint, batch_id bigint, table_name string, line_text string",
+    "holdouts": "periodo int, rut bigint, segment string, arm string",
 }
 
 # Stored types that the Parquet reader widens to an expected one.
@@ -48,47 +54,74 @@ class InputSchemaError(ValueError):
     """An input table is missing, lacks a column, or holds one with another type."""
 
 
-@dataclass(frozen=True)
+def input_schema(name: str) -> StructType:
+    """The columns that jobs expect of a table: those of its raw form or, if it has none, its declared ones."""
+    return StructType.fromDDL(INPUT_SCHEMAS[name]) if name in INPUT_SCHEMAS else DECLARED_TABLES[name].schema
+
+
 class Inputs:
-    """Reads the tables of one input folder under their fixed schemas; nothing is inferred."""
+    """Reads the tables of one folder under their fixed schemas, after checking that they fit."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self._checked: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
+        """A table's current rows. A stored table may lack the raw columns that aren't declared; they are null."""
+        self.check(name)
+        schema, stored = input_schema(name), self._stored(name)
+        if not stored.exists():
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        rows = stored.read()
+        values = {column: F.col(column) if column in rows.columns else F.lit(None) for column in schema.names}
+        return rows.select([values[field.name].cast(field.dataType).alias(field.name) for field in schema])
+
+    def read_all(self, *names: str) -> list[DataFrame]:
+        self.check(*names)
+        return [self.read(name) for name in names]
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """The table as a stream in which every file that lands is one delivery."""
+        """A raw table as a stream in which every file that lands is one delivery."""
+        if any(not file.startswith(("_", ".")) for file in Folder(self.spark, self.path(name)).names()):
+            self.check(name)
         # By default a stream skips files that are dated a week before the newest, as a late copy may be.
         reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         # A stream takes a plain path only if it is a directory; a pattern also matches a single file.
         return reader.schema(INPUT_SCHEMAS[name]).parquet(self.path("{" + name + "}"))
 
-    def delivered(self) -> list[str]:
-        """The tables of which the folder holds any files."""
-        return [name for name in INPUT_SCHEMAS if Folder(self.spark, self.path(name)).names()]
+    def has(self, name: str) -> bool:
+        return self._stored(name).exists() or Folder(self.spark, self.folder).has(f"{name}.parquet")
 
     def check(self, *names: str) -> None:
-        """Raise unless the files hold every expected column with its type.
+        """Raise unless the tables hold every expected column with its type.
 
         A fixed schema reads a missing column as nulls, which would quietly empty an exclusion list.
         """
-        found = run_concurrently(self.spark, [partial(self._faults, name) for name in names])
+        unchecked = [name for name in names if name not in self._checked]
+        found = run_concurrently(self.spark, [partial(self._faults, name) for name in unchecked])
         if faults := [fault for of_table in found for fault in of_table]:
             raise InputSchemaError(f"Unexpected inputs in {self.folder}: " + "; ".join(faults))
+        self._checked.update(unchecked)
+
+    def _stored(self, name: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}")
 
     def _faults(self, name: str) -> list[str]:
+        stored, schema = self._stored(name), input_schema(name)
+        is_stored = stored.exists()
         try:
-            stored = {column.lower(): kind for column, kind in self.spark.read.parquet(self.path(name)).dtypes}
+            rows = stored.read() if is_stored else self.spark.read.parquet(self.path(name))
         except AnalysisException as error:
             return [f"{name} can't be read ({error.getCondition()})"]
-        expected = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(INPUT_SCHEMAS[name])}
+        found = {column.lower(): kind for column, kind in rows.dtypes}
+        required = DECLARED_TABLES[name].columns if is_stored and name in DECLARED_TABLES else schema.names
+        expected = {f.name: f.dataType.simpleString() for f in schema if f.name in required or f.name in found}
         return [
-            f"{name}.{column} should be {kind} but is {stored.get(column, 'missing')}"
+            f"{name}.{column} should be {kind} but is {found.get(column, 'missing')}"
             for column, kind in expected.items()
-            if stored.get(column) not in (kind, *_NARROWER_TYPES.get(kind, ()))
+            if found.get(column) not in (kind, *_NARROWER_TYPES.get(kind, ()))
         ]

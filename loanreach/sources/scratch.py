@@ -1,9 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache, wraps
 from uuid import uuid4
 
 import pyarrow as pa
@@ -25,8 +26,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="loanreach-"))
-    return context.getCheckpointDir()
+    return _single_process_folder()
+
+
+@cache
+def _single_process_folder() -> str:
+    """Stands in for the shared folder where all tasks run in one process. The session is left as it is."""
+    return f"file://{tempfile.mkdtemp(prefix='loanreach-')}"
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -49,6 +55,17 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             _SCRATCH_FOLDER.reset(token)
 
 
+def leaves_no_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a ``scratch_space``. What it returns must not depend on anything that it materializes."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with scratch_space(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once and cut their lineage.
 

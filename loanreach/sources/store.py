@@ -80,6 +80,12 @@ class StoredTable:
         current = self._current()
         return current.folders if current else []
 
+    def superseded_folders(self) -> list[str]:
+        """The paths of the commits, finished or not, that hold none of the current rows."""
+        current = {folder.partition("/")[0] for folder in self.folders()}
+        commits = {name for name in Folder(self.spark, self.path).names() if name.startswith(f"{_COMMIT}=")}
+        return [f"{self.path}/{name}" for name in sorted(commits - current)]
+
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps showing them after later writes."""
         current = self._current()

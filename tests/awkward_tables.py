@@ -138,6 +138,10 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     def blacklist_entry() -> tuple:
         return pick([None, draw.spelling(pick(PEOPLE))]), pick([None, 1, 2, 99]), pick(rosters), draw.email()
 
+    def assignment() -> tuple:
+        arm = pick(["CONTROL", "control ", "TREATED", "Treated", "TREATED", " TREATED", "", None])
+        return pick(PERIODS), draw.number(draw.person()), pick(SEGMENTS), arm
+
     sources = ["DECEASED", "leave ", "EMPLOYER", "Blacklist", "NOT_PREAPPROVED", None]
     steps = [(segment, pick(sources)) for segment in ("PRIVADOS", "privados ", "PENSIONADOS", "CESANTÍA") * 2]
     steps += [("TYPO", "LEAVE"), ("TYPO", " LEAVE"), ("NOBODY", "DECEASED"), ("", None)]
@@ -161,4 +165,5 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "contacts": list({row[:3]: row for row in (contact() for _ in range(900))}.values()),
         "loans": [loan(loan_id) for loan_id in draw.sample(range(-50, 500), 250)],
         "export_lines": _export_lines(draw),
+        "holdouts": [assignment() for _ in range(400)],
     }

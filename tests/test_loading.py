@@ -1,6 +1,7 @@
 """The export lines here, including the broken ones, are made up for the tests."""
 
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -9,8 +10,8 @@ from loanreach.operators.batches import judge_batches
 from loanreach.operators.conformance import parse_lines
 from loanreach.operators.loads import append_checked
 from loanreach.plans import loading
-from loanreach.plans.loading_sql import TABLE_APPEND_SQL
-from loanreach.plans.shared_sql import converted, query
+from loanreach.plans.loading_sql import DATABASE_RESTORE_SQL, TABLE_APPEND_SQL
+from loanreach.plans.shared_sql import adopted, query
 from loanreach.sources.declared import CASCADE_FILTERS, CHANNELS, DECLARED_TABLES
 from loanreach.sources.inputs import Inputs
 from loanreach.sources.scratch import literal_table
@@ -57,6 +58,22 @@ def test_restore_stores_converted_rows_and_quarantines_the_rest(spark, tables, o
         loading.database_restore(spark, folder, output_dir)
 
 
+@pytest.mark.parametrize("stopped_table", ["campaigns", "quarantine"])
+def test_a_stopped_restore_resumes_and_leaves_no_scratch_data(spark, awkward_dir, empty_dir, output_dir, stopped_table):
+    def scratch() -> set[Path]:
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*/*"))
+
+    before = scratch()
+    with stopping_before_commit(stopped_table):
+        loading.database_restore(spark, awkward_dir, output_dir)
+    with pytest.raises(FileExistsError):
+        loading.database_restore(spark, empty_dir, output_dir)
+    report = loading.database_restore(spark, awkward_dir, output_dir)
+    assert_matches_sql(report, awkward_dir, DATABASE_RESTORE_SQL)
+    stored = sum(Outputs(spark, output_dir).table(name).read().count() for name in (*DECLARED_TABLES, "quarantine"))
+    assert stored == Inputs(spark, awkward_dir).read("export_lines").count() and scratch() == before
+
+
 def test_restored_tables_are_as_declared_and_as_reported(spark, awkward_dir, output_dir):
     report = loading.database_restore(spark, awkward_dir, output_dir)
     loaded = dict(rows_of(report.select("table_name", "loaded")))
@@ -68,10 +85,10 @@ def test_restored_tables_are_as_declared_and_as_reported(spark, awkward_dir, out
             assert_matches_sql(stored, awkward_dir, query(f"SELECT * EXCLUDE (line_id, batch_id) FROM valid_{name}"))
 
 
-@pytest.mark.parametrize("few_entries", [1_000, 25, 0])
-def test_batches_are_judged_as_if_one_after_another(spark, tables, few_entries):
+@pytest.mark.parametrize("chain_length", [7, 600])
+def test_batches_are_judged_as_if_one_after_another(spark, tables, chain_length):
     draw = Random(5)
-    batches = {batch_id: [100 + batch_id, 101 + batch_id] for batch_id in range(7)}
+    batches = {batch_id: [1000 + batch_id, 1001 + batch_id] for batch_id in range(7 - chain_length, 7)}
     batches |= {batch_id: draw.choices([*range(25), "x"], k=3) for batch_id in range(7, 40)}
     taken, expected = {0, 1}, {}
     for batch_id, keys in batches.items():
@@ -81,7 +98,7 @@ def test_batches_are_judged_as_if_one_after_another(spark, tables, few_entries):
 
     exported = [(batch_id, "channels", f"{key}|SMS") for batch_id, keys in batches.items() for key in keys]
     parsed = parse_lines(Inputs(spark, tables(export_lines=lines(*exported))).read("export_lines"), CHANNELS)
-    verdicts = judge_batches(parsed, CHANNELS, literal_table(spark, [(0,), (1,)], "can_id int"), few_entries)
+    verdicts = judge_batches(parsed, CHANNELS, literal_table(spark, [(0,), (1,)], "can_id int"))
     assert_same_rows(verdicts.select("batch_id", "status"), expected.items())
 
 
@@ -107,6 +124,18 @@ def test_later_batches_are_judged_against_the_earlier_ones(spark, tables, output
     assert rows_of(Outputs(spark, output_dir).table("channels").read()) == [(1, "SMS"), (2, "MAIL")]
 
 
+def test_lines_that_come_after_their_batch_are_reported_and_set_aside(spark, tables, output_dir):
+    folder = tables(export_lines=lines((1, "channels", "1|SMS")))
+    loading.table_append(spark, folder, output_dir, table_name="channels")
+    late = lines((1, "channels", "2|MAIL"), (1, "channels", "x|"), first_id=2)
+    deliver(folder, "export_lines", arrow_table("export_lines", late))
+    for _ in range(2):
+        report = loading.table_append(spark, folder, output_dir, table_name="channels")
+        assert rows_of(report) == [(1, 3, 0, "accepted_with_late_lines", 1)]
+    assert rows_of(Outputs(spark, output_dir).table("channels_late_lines").read()) == late
+    assert rows_of(Outputs(spark, output_dir).table("channels").read()) == [(1, "SMS")]
+
+
 def test_a_checked_append_stores_all_rows_or_none(spark, output_dir):
     stored = Outputs(spark, output_dir).table("channels")
 
@@ -163,11 +192,23 @@ def test_exported_and_set_aside_rows_add_up_to_the_table(spark, awkward_dir, out
     table, connection = DECLARED_TABLES[name], duck(awkward_dir)
     set_aside = Outputs(spark, output_dir).table(f"{name}_not_exported").read().drop("problem")
     connection.register("set_aside", set_aside.toArrow())
-    declared = ", ".join(converted(field.type, f"({field.name}::VARCHAR)") for field in table.fields)
+    declared = ", ".join(adopted(field.type, field.name) for field in table.fields)
     expected = connection.sql(f"SELECT {declared} FROM (FROM {name} EXCEPT ALL FROM set_aside)")
     assert_same_rows(scanned.drop("line_id"), expected.fetchall())
 
 
+def test_exported_times_are_rounded_to_ticks_and_lines_are_numbered_by_their_text(spark, tables, output_dir):
+    times = [datetime(2023, 9, 2, 23, 59, 59, micros) for micros in (1_666, 1_667, 5_000, 998_334)]
+    folder = tables(contacts=[(4 - i, "7", "SMS", time, True) for i, time in enumerate(times)])
+    loading.table_export(spark, folder, output_dir)
+    assert [line for (line,) in rows_of(spark.read.text(f"{output_dir}/exports/contacts/version=1"))] == [
+        "1|1|7|SMS|2023-09-03 00:00:00.000|1||||",
+        "2|2|7|SMS|2023-09-02 23:59:59.007|1||||",
+        "3|3|7|SMS|2023-09-02 23:59:59.003|1||||",
+        "4|4|7|SMS|2023-09-02 23:59:59.000|1||||",
+    ]
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet", "orc"])
 def test_loading_files_of_other_formats(spark, tmp_path, output_dir, file_format):
     columns = "id_filtro int, nombre_filtro string, segmento string, fuente_filtro string, orden int"

@@ -1,9 +1,14 @@
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 from itertools import groupby, pairwise
+from random import Random
 
+import numpy as np
 import pytest
 
+from loanreach.operators.feed import new_unsubscribers
+from loanreach.operators.journeys import removal_effects
 from loanreach.operators.skew import GROUP_ROWS_SETTING
 from loanreach.operators.touches import count_channel_paths
 from loanreach.plans import engagement, measurement
@@ -12,6 +17,7 @@ from loanreach.plans.measurement_sql import CHANNEL_PATHS_SQL
 from loanreach.plans.shared_sql import KEY_ORDER, query
 from loanreach.sources.declared import CONTACTS, PLACEMENTS
 from loanreach.sources.inputs import Inputs
+from loanreach.sources.scratch import literal_table
 from loanreach.sources.store import Outputs
 from tests.awkward_tables import awkward_tables
 from tests.support import (
@@ -99,7 +105,7 @@ def test_measuring_again_leaves_both_tables_unchanged_and_unique(spark, awkward_
     def run() -> list[list[tuple]]:
         measurement.measurement_run(spark, awkward_dir, output_dir)
         stored = [Outputs(spark, output_dir).table(table.name).read() for table in (CONTACTS, PLACEMENTS)]
-        assert [frame.drop("origin").schema.simpleString() for frame in stored] == [
+        assert [frame.schema.simpleString() for frame in stored] == [
             table.schema.simpleString() for table in (CONTACTS, PLACEMENTS)
         ]
         return [rows_of(frame) for frame in stored]
@@ -122,7 +128,7 @@ def test_a_split_and_replayed_feed_gives_the_same_contact_state(spark, awkward_d
     before = rows_of(engagement.contact_upsert(spark, late, output_dir).drop("origin"))
     with stopping_before_commit("contacts"):
         engagement.contact_upsert(spark, early, output_dir)
-    assert rows_of(Outputs(spark, output_dir).table("contacts").read().drop("origin")) == before
+    assert rows_of(Outputs(spark, output_dir).table("contacts").read()) == before
     merged = engagement.contact_upsert(spark, early, output_dir).drop("origin")
     assert_matches_sql(merged, awkward_dir, f"SELECT * EXCLUDE (origin) FROM ({CONTACT_UPSERT_SQL})")
 
@@ -146,12 +152,84 @@ def test_the_refreshed_blacklist_keeps_earlier_additions_and_survives_a_stop(spa
         return tables(campaigns=[{"cmp_id": 1, "nomina_sms": 10}], blacklist=[("0.5-1", 1, 10)] * 2, activity=[request])
 
     def stored() -> list[tuple]:
-        return rows_of(Outputs(spark, output_dir).table("blacklist").read().select("afiliado_rut", "added"))
+        return rows_of(Outputs(spark, output_dir).table("blacklist").read().drop("camp_id", "nomina_id", "email"))
 
     engagement.blacklist_refresh(spark, feed("007"), output_dir)
     with stopping_before_commit("blacklist"):
         engagement.blacklist_refresh(spark, feed("8"), output_dir)
-    assert stored() == [("0.5-1", False), ("0.5-1", False), ("7", True)]
+    assert stored() == [("0.5-1",), ("0.5-1",), ("7",)]
     for rut in ("7", "5", "8"):
-        engagement.blacklist_refresh(spark, feed(rut), output_dir)
-    assert stored() == [("0.5-1", False), ("0.5-1", False), ("7", False), ("8", True)]
+        refreshed = engagement.blacklist_refresh(spark, feed(rut), output_dir).select("afiliado_rut", "added")
+    assert rows_of(refreshed) == [("0.5-1", False), ("0.5-1", False), ("7", False), ("8", True)]
+    assert stored() == [("0.5-1",), ("0.5-1",), ("7",), ("8",)]
+
+
+def test_the_filter_on_unsubscribes_reaches_the_scan(spark, sample_dir):
+    added = new_unsubscribers(*Inputs(spark, sample_dir).read_all("blacklist", "activity", "campaigns"))
+    assert "Not(EqualTo(ges_desuscrito,0))" in executed_plan(added)
+
+
+def test_removal_effects_among_400_channels(spark):
+    draw = np.random.default_rng(3)
+    between, converting = draw.integers(1, 4, (400, 400)), draw.integers(1, 300, 400)
+    rows = [(f"C{a:03}", f"C{b:03}", False, int(n)) for (a, b), n in np.ndenumerate(between)]
+    for a, n in enumerate(converting):
+        rows += [(f"C{a:03}", None, True, int(n)), (f"C{a:03}", None, False, 200)]
+    touches = between.sum(axis=1) + converting + 200
+    starts = touches - between.sum(axis=0)
+
+    def chance(without: list[int]) -> float:
+        kept = np.delete(np.arange(400), without)
+        onward = np.linalg.solve((np.diag(touches) - between)[np.ix_(kept, kept)], converting[kept])
+        return starts[kept] @ onward / starts.sum()
+
+    moves = literal_table(spark, rows, "channel string, next_channel string, converts boolean, n bigint")
+    found = rows_of(removal_effects(moves, tile_size=150))
+    assert [row[1] for row in found] == touches.tolist()
+    for a in (0, 149, 150, 399):
+        assert found[a][2:4] == pytest.approx((chance([]), chance([a])), rel=1e-9)
+
+
+def test_a_readout_finds_a_planted_effect_and_no_other(spark, tables):
+    draw, holdouts, loans = Random(1), [], []
+    for rut in range(1, 8001):
+        segment, arm = draw.choice(["MOVED", "UNMOVED"]), draw.choice(["CONTROL", "TREATED"])
+        holdouts.append((202312, rut, segment, arm))
+        loans += [(rut, rut, NOON)] * (draw.random() < (0.3 if (segment, arm) == ("MOVED", "TREATED") else 0.1))
+    moved, unmoved = sorted(measurement.holdout_readout(spark, tables(holdouts=holdouts, loans=loans)).collect())
+    assert 0.1 < moved.ci_low < 0.2 < moved.ci_high and unmoved.ci_low < 0 < unmoved.ci_high
+
+
+def test_the_interval_is_newcombes_published_one(spark, tables):
+    holdouts = [(202401, rut, None, "TREATED" if rut <= 70 else "CONTROL") for rut in range(1, 151)]
+    loans = [(rut, rut, NOON) for rut in range(15, 119)]
+    row = measurement.holdout_readout(spark, tables(holdouts=holdouts, loans=loans)).first()
+    assert row[2:6] == (80, 48, 70, 56) and row[-2:] == pytest.approx((0.0524, 0.3339), abs=5e-5)
+
+
+def test_income_equals_paying_each_loan_off_month_by_month(spark, sample_dir, output_dir):
+    terms = query("SELECT gst_cmp_id, disbursed_at, gross_amount, rate / 100, term_months FROM placed_loan")
+    expected, n_unscheduled = defaultdict(lambda: np.zeros(4)), 0
+    for cmp_id, paid_out, amount, rate, term in duck(sample_dir).sql(terms).fetchall():
+        if None in (paid_out, amount, rate, term) or amount <= 0 or rate < 0 or not 1 <= term <= 360:
+            n_unscheduled += 1
+            continue
+        payment, balance = float(amount) / sum((1 + rate) ** -k for k in range(1, term + 1)), 0.0
+        for month in reversed(range(paid_out.month, paid_out.month + term)):
+            balance = (balance + payment) / (1 + rate)
+            due = (paid_out.year + month // 12) * 100 + month % 12 + 1
+            expected[cmp_id, due] += (1, balance, payment, balance * rate)
+    income = measurement.campaign_income(spark, sample_dir, output_dir)
+    assert_same_rows(income, [(*key, *sums.tolist()) for key, sums in expected.items()])
+    assert Outputs(spark, output_dir).table("placements_not_scheduled").read().count() == n_unscheduled > 0
+
+
+def test_income_without_interest_and_at_an_absurd_rate(spark, tables):
+    paid_out, amount = datetime(2024, 11, 30), Decimal(100)
+    folder = tables(
+        contacts=[(rut, str(rut), "SMS", NOON, True, 1) for rut in (1, 2)],
+        loans=[(1, 1, NOON, paid_out, None, amount, 2, Decimal(0)), (2, 2, NOON, NOON, None, amount, 360, amount**3)],
+    )
+    income = rows_of(measurement.campaign_income(spark, folder))
+    assert income[:2] == [(1, 202412, 1, 100.0, 50.0, 0.0), (1, 202501, 1, 50.0, 50.0, 0.0)]
+    assert sum(payment - interest for *_, payment, interest in income[2:]) == pytest.approx(100)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from loanreach.jobs import JOBS
 from loanreach.operators.skew import GROUP_ROWS_SETTING
 from loanreach.plans import (
+    database_sql,
     engagement_sql,
     lending_sql,
     loading_sql,
@@ -22,6 +23,7 @@ from tests.support import assert_matches_sql, executed_plan, rows_of, settings
 
 MODULES = (
     loading_sql,
+    database_sql,
     quality_sql,
     membership_sql,
     targeting_sql,
@@ -41,7 +43,6 @@ JOBS_ON_FILES = {"load_files", "scan_export_files"}
 
 JOBS_THAT_SPLIT_HOT_GROUPS = [
     "attribution_window_sweep",
-    "blacklist_spread",
     "channel_paths",
     "contact_fatigue",
     "frequency_cap",

@@ -1,11 +1,14 @@
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from loanreach.jobs import JOBS
 from loanreach.session import fork_session, run_concurrently
 from loanreach.sources import store
 from loanreach.sources.files import Folder
@@ -116,12 +119,19 @@ def test_checking_inputs_names_every_fault(spark, tmp_path):
     assert all(fault in str(error.value) for fault in faults) and "afiliado_rut" not in str(error.value)
 
 
+@pytest.mark.parametrize("job", ["cascade_apply", "exclude_deceased", "targeting_run", "contact_compliance_audit"])
+def test_a_misnamed_column_of_an_exclusion_list_stops_the_job(spark, tables, job):
+    folder = tables(members=[(202401, 7, "A")])
+    notices = pa.table({"rut": ["7"], "afiliado_dv": ["8"], "fecha_defuncion": [date(2020, 1, 1)]})
+    pq.write_table(notices, f"{folder}/members_deceased.parquet/part-000.parquet")
+    with pytest.raises(InputSchemaError, match="members_deceased.afiliado_rut"):
+        JOBS[job](spark, folder)
+
+
 def test_narrower_integers_pass_the_check_and_are_read(spark, tmp_path):
     ids = {"camp_id": pa.array([1], pa.int32()), "nomina_id": pa.array([-2], pa.int16())}
     deliver(tmp_path, "blacklist", pa.table({"afiliado_rut": ["7"], **ids, "email": [""]}))
-    inputs = Inputs(spark, str(tmp_path))
-    inputs.check(*inputs.delivered())
-    assert rows_of(inputs.read("blacklist")) == [("7", 1, -2, "")]
+    assert rows_of(Inputs(spark, str(tmp_path)).read("blacklist")) == [("7", 1, -2, "")]
 
 
 def test_a_forked_session_inherits_settings_and_keeps_its_own(spark):

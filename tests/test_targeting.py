@@ -183,3 +183,14 @@ def test_history_kept_month_by_month_equals_history_built_at_once(spark, tables,
     deliver(folder, "members", arrow_table("members", [row for row in members if row[0] > 202310]))
     for _ in range(2):
         assert_matches_sql(membership.member_history(spark, folder, output_dir), folder, MEMBER_HISTORY_SQL)
+
+
+def test_history_takes_in_late_and_changed_periods(spark, tables, output_dir):
+    folder = tables(members=[(202401, 7, "A"), (202403, 7, "A")])
+    assert membership.member_history(spark, folder, output_dir).count() == 2
+    deliver(folder, "members", arrow_table("members", [(202402, 7, "A")]))
+    whole_run = (7, 202401, 202403, "A", False, 3, True)
+    assert rows_of(membership.member_history(spark, folder, output_dir)) == [whole_run]
+    deliver(folder, "members", arrow_table("members", [(202403, 8, "B", 1)]))
+    newcomer = (8, 202403, 202403, "B", True, 1, True)
+    assert rows_of(membership.member_history(spark, folder, output_dir)) == [whole_run, newcomer]
