@@ -1,7 +1,7 @@
 """Running validation rules, which are Spark SQL queries stored in a table whose rows are violations.
 
-Commands are refused, but a query can still call any function that the session has. The rule table is code,
-and must be guarded like code.
+A rule runs in a session of its own, where it can only query the tables that it is given. Commands, files, catalog
+tables, scripts and calls into the JVM are refused.
 """
 
 import logging
@@ -12,8 +12,8 @@ from functools import partial
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import errors
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loanreach.functions.dates import wall_clock
@@ -31,6 +31,25 @@ ERROR = "error"
 # A closing semicolon, with any blanks and comments after it.
 _TERMINATOR = re.compile(r";(?:[;\s]|--[^\n]*+|/\*(?>.*?\*/))*+\Z", re.DOTALL)
 
+_JVM_FUNCTIONS = ("reflect", "try_reflect", "java_method")
+
+# The steps of a plan that run a script, or read a table or view of some catalog.
+_OUTSIDE_STEP = re.compile(r"^[ :+-]*(ScriptTransformation .*|SubqueryAlias \w+\..*)$", re.MULTILINE)
+
+# What a query raises through its own fault, as opposed to a lost file, a lost executor or a cancelled job.
+_FAULTS_OF_A_RULE = (
+    errors.AnalysisException,
+    errors.ArithmeticException,
+    errors.ArrayIndexOutOfBoundsException,
+    errors.DateTimeException,
+    errors.IllegalArgumentException,
+    errors.SparkRuntimeException,
+    errors.SparkUpgradeException,
+    errors.UnsupportedOperationException,
+)
+# The classes of SQLSTATE for cardinality violations, data exceptions and invalid statements.
+_SQL_STATES_OF_A_RULE = re.compile(r"SQLSTATE: (21|22|42)")
+
 
 def run_rules(
     rules: DataFrame, labelled: DataFrame, tables: Mapping[str, DataFrame], periods: Sequence[int]
@@ -38,13 +57,13 @@ def run_rules(
     """One row per period and rule with its ``status`` and number of ``violations``.
 
     A rule sees ``tables`` under their names, one period of ``labelled``, and that period as ``:period``.
-    A rule that is blank, is no query or can't be evaluated is an error and doesn't stop the others.
+    A rule that is blank, is no query or can't be evaluated is an error and doesn't stop the others. A
+    failure that isn't a rule's fault is raised instead, so that it is never logged as a broken rule.
     """
     stored = collect_small(rules.select(VALIDATION_RULES.columns).fillna("", ["consulta"]), "validation rules")
-    session = fork_session(rules.sparkSession)
-    for name, table in tables.items():
-        _expose(table, session, name)
-    counts = _count_violations(session, {rule.consulta for rule in stored}, labelled, periods)
+    session = _confined_session(rules.sparkSession)
+    given = set().union(*(_expose(table, session, name) for name, table in tables.items()))
+    counts = _count_violations(session, {rule.consulta for rule in stored}, labelled, periods, given)
 
     results = literal_table(
         rules.sparkSession,
@@ -68,13 +87,13 @@ def log_entries(results: DataFrame, run_at: datetime) -> DataFrame:
 
 
 def _count_violations(
-    session: SparkSession, texts: Collection[str], labelled: DataFrame, periods: Sequence[int]
+    session: SparkSession, texts: Collection[str], labelled: DataFrame, periods: Sequence[int], given: set[str]
 ) -> dict[tuple[int, str], int | None]:
     """The rows that each rule text yields in each period. A query that is the same in all is run once."""
     queries = {}
     for period in periods:
-        _expose(labelled.where(F.col("periodo") == period), session, "labelled")
-        prepared = run_concurrently(session, [partial(_prepare, session, text, period) for text in texts])
+        allowed = given | _expose(labelled.where(F.col("periodo") == period), session, "labelled")
+        prepared = run_concurrently(session, [partial(_prepare, session, text, period, allowed) for text in texts])
         for text, query in zip(texts, prepared):
             first = queries.get((periods[0], text))
             unchanged = query is not None and first is not None and query.sameSemantics(first)
@@ -85,33 +104,68 @@ def _count_violations(
     return {rule: counts.get(query) for rule, query in queries.items()}
 
 
-def _expose(table: DataFrame, session: SparkSession, name: str) -> None:
-    """Register a table of one session as a view in another."""
+def _expose(table: DataFrame, session: SparkSession, name: str) -> set[str]:
+    """Register a table of one session as a view in another, and return the outside steps that reading it takes."""
     shared = f"{name}_{uuid4().hex}"
     table.createGlobalTempView(shared)
     database = session.conf.get("spark.sql.globalTempDatabase")
     session.table(f"{database}.{shared}").createOrReplaceTempView(name)
     session.catalog.dropGlobalTempView(shared)
+    return _outside_steps(session.table(name))
+
 
+def _confined_session(spark: SparkSession) -> SparkSession:
+    session = fork_session(spark)
+    session.conf.set("spark.sql.runSQLOnFiles", "false")
+    functions = session._jsparkSession.sessionState().functionRegistry()
+    for name in _JVM_FUNCTIONS:
+        functions.dropFunction(session._jvm.org.apache.spark.sql.catalyst.FunctionIdentifier(name))
+    return session
 
-def _prepare(session: SparkSession, text: str, period: int) -> DataFrame | None:
+
+def _outside_steps(query: DataFrame) -> set[str]:
+    return set(_OUTSIDE_STEP.findall(query._jdf.queryExecution().analyzed().treeString()))
+
+
+def _prepare(session: SparkSession, text: str, period: int, given: set[str]) -> DataFrame | None:
+    """A rule as a query, unless it reaches further outside than the ``given`` steps of its own tables."""
     try:
         # Spark carries out a command as soon as it is given one, but only a query parses inside WITH.
         session.sql(f"WITH stored_rule AS (\n{text}\n) SELECT 1 FROM stored_rule", {"period": period})
-        return session.sql(text, {"period": period})
-    except (PySparkException, Py4JJavaError) as error:
+        query = session.sql(text, {"period": period})
+    except (errors.PySparkException, Py4JJavaError) as error:
         if terminator := _TERMINATOR.search(text):
-            return _prepare(session, text[: terminator.start()], period)
+            return _prepare(session, text[: terminator.start()], period, given)
         log.warning("The rule %r is not a valid query: %s", text, _headline(error))
         return None
+    if outside := _outside_steps(query) - given:
+        log.warning("The rule %r reaches beyond its tables: %s", text, ", ".join(sorted(outside)))
+        return None
+    return query
 
 
 def _count(query: DataFrame) -> int | None:
+    """Count rows by producing them, since a plain count would skip the columns and their errors."""
+    observed = Observation()
     try:
-        return query.count()
-    except (PySparkException, Py4JJavaError) as error:
+        query.observe(observed, F.count("*").alias("n")).write.format("noop").mode("append").save()
+    except (errors.PySparkException, Py4JJavaError) as error:
+        if not _is_fault_of_rule(error):
+            raise
         log.warning("A rule failed while it ran: %s", _headline(error))
         return None
+    return observed.get["n"]
+
+
+def _is_fault_of_rule(error: Exception) -> bool:
+    if not isinstance(error, Py4JJavaError):
+        return isinstance(error, _FAULTS_OF_A_RULE)
+    cause = error.java_exception
+    while cause.getCause() is not None:
+        cause = cause.getCause()
+    kinds = {kind.getSimpleName() for kind in (cause.getClass(), cause.getClass().getSuperclass())}
+    is_known_kind = kinds & {"IllegalFormatException", *(fault.__name__ for fault in _FAULTS_OF_A_RULE)}
+    return bool(is_known_kind or _SQL_STATES_OF_A_RULE.search(cause.getMessage() or ""))
 
 
 def _headline(error: Exception) -> str:

@@ -13,7 +13,7 @@ from loanreach.operators.rules import log_entries, run_rules
 from loanreach.plans.targeting import CASCADE_TABLES, read_cascade
 from loanreach.sources.declared import VALIDATION_ERRORS
 from loanreach.sources.inputs import Inputs
-from loanreach.sources.scratch import materialize
+from loanreach.sources.scratch import leaves_no_scratch, materialize
 from loanreach.sources.store import Outputs
 
 
@@ -36,14 +36,13 @@ def _label_and_check(inputs: Inputs, periods: list[int]) -> DataFrame:
 
 
 def _log_once(outputs: Outputs, entries: DataFrame) -> None:
-    """Append entries to the error log, unless it has their period under the same run time already."""
+    """Append the entries that the error log lacks. Equal entries, of repeated rules, each count."""
     errors = outputs.table(VALIDATION_ERRORS.name)
-    run = ["periodo", "fechaejecucion"]
-    if errors.exists():
-        entries = entries.join(errors.read(), run, "left_anti")
-    errors.append(entries.select(VALIDATION_ERRORS.columns))
+    entries = entries.select(VALIDATION_ERRORS.columns)
+    errors.append(entries.exceptAll(errors.read()) if errors.exists() else entries)
 
 
+@leaves_no_scratch
 def validation_run(
     spark: SparkSession,
     data_dir: str,
@@ -59,6 +58,7 @@ def validation_run(
     return results.drop("periodo")
 
 
+@leaves_no_scratch
 def validation_log(
     spark: SparkSession,
     data_dir: str,

@@ -2,9 +2,12 @@ from datetime import datetime
 
 import pytest
 
+from loanreach.operators.rules import run_rules
 from loanreach.plans import validation
+from loanreach.sources.inputs import INPUT_SCHEMAS
+from loanreach.sources.scratch import literal_table
 from loanreach.sources.store import Outputs
-from tests.support import assert_same_rows, duck, evaluate_rules, rows_of, stopping_before_commit
+from tests.support import arrow_table, assert_same_rows, deliver, duck, evaluate_rules, rows_of, stopping_before_commit
 
 MEMBERS = [(202401, 7, "A"), (202401, None, "A"), (202402, 7, "A")]
 
@@ -43,6 +46,17 @@ def test_only_single_queries_run(spark, tables, tmp_path):
         "SELECT * FROM members WHERE 1 / (periodo - periodo) > 0": None,
         "SELECT * FROM members WHERE periodo = :month": None,
         "-- nothing yet": None,
+        "SELECT CAST(segmento AS INT) FROM members": None,
+        "SELECT 1 / (periodo - periodo) FROM members": None,
+        "SELECT raise_error('x') FROM members": None,
+        "SELECT format_string('%d', segmento) FROM members": None,
+        "SELECT (SELECT periodo FROM members)": None,
+        "SELECT 1 FROM members WHERE reflect('java.lang.System', 'setProperty', 'planted', 'yes') = 'x'": None,
+        "SELECT IDENTIFIER('JAVA_' || 'method')('java.lang.System', 'setProperty', 'planted', 'yes')": None,
+        "SELECT try_reflect('java.lang.System', 'setProperty', 'planted', 'yes')": None,
+        f"SELECT 1 WHERE EXISTS (SELECT TRANSFORM(periodo) USING 'touch {target}' FROM members)": None,
+        f"SELECT * FROM parquet.`{tables(members=MEMBERS)}/members.parquet`": None,
+        "SELECT * FROM members WHERE EXISTS (SELECT 1 FROM global_temp.of_the_caller)": None,
         "SELECT * FROM labelled": 2,
         "SELECT * FROM members; -- it's all of them": 3,
         "SELECT * FROM members -- all; really": 3,
@@ -50,9 +64,10 @@ def test_only_single_queries_run(spark, tables, tmp_path):
         "SELECT rut, rut FROM labelled WHERE eligible": 0,
     }
     folder = tables(members=MEMBERS, validation_rules=[("R", rule, rule) for rule in expected])
+    spark.range(1).createOrReplaceGlobalTempView("of_the_caller")
     results = validation.validation_run(spark, folder)
     assert dict(rows_of(results.select("descripcion", "violations"))) == expected
-    assert not target.exists()
+    assert not target.exists() and spark._jvm.java.lang.System.getProperty("planted") is None
     assert not spark.catalog.tableExists("global_temp.planted") and not spark.catalog.tableExists("labelled")
 
 
@@ -78,3 +93,21 @@ def test_the_backfill_logs_no_period_twice_after_a_stop(spark, tables, output_di
         findings = validation.validation_log(spark, folder, output_dir)
         assert rows_of(findings.select("periodo", "violations")) == [(202401, 2), (202402, 1)]
         assert Outputs(spark, output_dir).table("validation_errors").read().count() == 2
+
+
+def test_a_rule_that_newly_fails_is_logged_once(spark, tables, output_dir):
+    folder = tables(members=MEMBERS, validation_rules=[("V1", None, "SELECT 1")])
+    validation.validation_run(spark, folder, output_dir)
+    deliver(folder, "validation_rules", arrow_table("validation_rules", [("V2", None, "SELECT * FROM labelled")]))
+    for _ in range(2):
+        validation.validation_run(spark, folder, output_dir)
+    logged = Outputs(spark, output_dir).table("validation_errors").read().select("descripcion")
+    assert rows_of(logged) == [("V1 | 1 violations",), ("V2 | 2 violations",)]
+
+
+def test_an_unreadable_file_is_not_logged_as_a_broken_rule(spark, tmp_path):
+    (tmp_path / "part.parquet").write_text("deliberately not Parquet")
+    rules = literal_table(spark, [("V1", "", "SELECT * FROM members")], INPUT_SCHEMAS["validation_rules"])
+    members = spark.read.schema("periodo int").parquet(str(tmp_path))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        run_rules(rules, members, {"members": members}, [202401])
