@@ -4,16 +4,15 @@ State is kept by aggregations, which combine rows before they shuffle them, so n
 flood of identical rows lands on one task.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanreach.functions.dates import each_offset, period_of
 from loanreach.functions.values import is_set, ratio
 from loanreach.operators.contacts import UNUSABLE_RUT
 from loanreach.operators.exclusions import listed_people
-from loanreach.operators.feed import FLAG_COLUMNS, campaign_events, decode_feed, person_events
+from loanreach.operators.feed import FLAG_COLUMNS, campaign_events, decode_feed, flagged, person_events
 from loanreach.operators.ruts import with_rut
-from loanreach.sources.scratch import materialize
 from loanreach.streaming.runner import FILES_PER_BATCH, Flow, StreamRun
 
 NO_ACTION_DATE = "no_action_date"
@@ -29,6 +28,9 @@ ALARM_ONE_BOUNCE_IN = 5
 # The most days between two actions of one session.
 SESSION_GAP_DAYS = 3
 
+# Spark's count of frequent items is exact up to this many different ones: over a thousand years of days.
+_EXACT_ITEMS = 1_000_000
+
 
 def stream_activity_dedupe(
     spark: SparkSession,
@@ -120,7 +122,7 @@ def stream_unsubscribes(
     run = StreamRun(spark, data_dir, output_dir, files_per_batch, follow)
     suppressions = run.outputs.table("suppressions", key=["rut"])
     # A person's set is no larger than the number of rosters, however many rows they have.
-    people = person_events(run.stream("activity")).where("unsubscribed").groupBy("rut").agg(
+    people = person_events(flagged(run.stream("activity"), "unsubscribed")).groupBy("rut").agg(
         F.min("action_date").alias("unsubscribed_on"),
         F.array_size(F.collect_set("ges_nomina")).cast("bigint").alias("n_rosters"),
     )
@@ -143,41 +145,35 @@ def stream_engagement_sessions(
 ) -> DataFrame:
     """Keep each person's bursts of opens and clicks in ``sessions``.
 
-    A late row can join two sessions, so a person's sessions are stored, and replaced, as one row. The
-    calendar bounds their number.
+    The stream's state holds each person's number of rows per day, so a delivery reads nothing but the state of
+    its own people. A late row can join two sessions, so a person's sessions are stored, and replaced, as one
+    row. The calendar bounds their number.
     """
     run = StreamRun(spark, data_dir, output_dir, files_per_batch, follow)
     stored = run.outputs.table("sessions", key=["rut"])
-
-    def merge(actions: DataFrame, number: int) -> None:
-        spans = actions.groupBy("rut", F.col("action_date").alias("first_day")).agg(
-            F.max("action_date").alias("last_day"),
-            F.count("*").alias("n_rows"),
-            F.count_if("clicked").alias("n_clicks"),
-        )
-        if stored.exists():
-            spans = materialize(spans)
-            affected = stored.read().join(spans, "rut", "left_semi")
-            spans = spans.unionByName(affected.select("rut", F.inline("sessions")))
-        sessions = _join_spans(spans)
-        session = F.struct("first_day", "last_day", "n_rows", "n_clicks")
-        stored.append(sessions.groupBy("rut").agg(F.collect_list(session).alias("sessions")), number)
-
-    is_action = (F.col("opened") | F.col("clicked")) & F.isnotnull("action_date")
-    actions = person_events(run.stream("activity")).where(is_action).select("rut", "action_date", "clicked")
-    run.run(Flow(actions, stored, merge))
+    actions = person_events(flagged(run.stream("activity"), "opened", "clicked")).where(F.isnotnull("action_date"))
+    item = F.unix_date("action_date") * 2 + F.col("clicked").cast("int")
+    tallies = F.call_function("approx_top_k", item, F.lit(_EXACT_ITEMS), F.lit(_EXACT_ITEMS))
+    checked = F.when(F.size(tallies) < _EXACT_ITEMS, tallies).otherwise(F.raise_error("Too many days to count"))
+    people = actions.groupBy("rut").agg(F.sort_array(checked).alias("tallies"))
+    run.run(Flow(people.select("rut", _sessions(F.col("tallies")).alias("sessions")), stored))
     return stored.read().select("rut", F.inline("sessions"))
 
 
-def _join_spans(spans: DataFrame) -> DataFrame:
-    """Merge each person's spans of days that overlap or lie within the session gap of one another."""
-    in_order = Window.partitionBy("rut").orderBy("first_day")
-    reached = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("starts", ~is_set(F.datediff("first_day", reached) <= SESSION_GAP_DAYS))
-    numbered = marked.withColumn("session", F.count_if("starts").over(in_order))
-    return numbered.groupBy("rut", "session").agg(
-        F.min("first_day").alias("first_day"),
-        F.max("last_day").alias("last_day"),
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("n_clicks").alias("n_clicks"),
-    )
+def _sessions(tallies: Column) -> Column:
+    """Fold a person's sorted counts of ``2 * day + clicked`` into sessions."""
+
+    def extend(sessions: Column, tally: Column) -> Column:
+        day, last = F.date_from_unix_date(F.shiftright(tally["item"], 1)), F.try_element_at(sessions, F.lit(-1))
+        continues = is_set(F.datediff(day, last["last_day"]) <= SESSION_GAP_DAYS)
+        so_far = F.when(continues, last)
+        session = F.struct(
+            F.coalesce(so_far["first_day"], day).alias("first_day"),
+            day.alias("last_day"),
+            (F.zeroifnull(so_far["n_rows"]) + tally["count"]).alias("n_rows"),
+            (F.zeroifnull(so_far["n_clicks"]) + tally["count"] * tally["item"].bitwiseAND(1)).alias("n_clicks"),
+        )
+        return F.array_append(F.slice(sessions, 1, F.size(sessions) - continues.cast("int")), session)
+
+    none_yet = F.array().cast("array<struct<first_day: date, last_day: date, n_rows: bigint, n_clicks: bigint>>")
+    return F.aggregate(tallies, none_yet, extend)

@@ -1,12 +1,14 @@
 """Following loans as they arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanreach.functions.dates import MICROS_PER_DAY, micros
+from loanreach.functions.dates import MICROS_PER_DAY, each_offset, micros, period_of
 from loanreach.functions.values import total
 from loanreach.operators.attribution import credit_loans, traceable_loans
-from loanreach.operators.feed import person_events
+from loanreach.operators.feed import flagged, person_events
+from loanreach.operators.frames import stack
+from loanreach.operators.skew import lookup
 from loanreach.sources.scratch import materialize
 from loanreach.streaming.runner import FILES_PER_BATCH, Flow, StreamRun
 
@@ -16,13 +18,6 @@ LATE_AFTER_DAYS = 7
 # A loan follows a click if it is placed on the day of the click or up to this many days later.
 CLICK_WINDOW_DAYS = 7
 
-# The join key holds a span of 2^2 days, so that one person's rows spread over the calendar and meet few
-# others than their matches.
-SPAN_BITS = 2
-
-# Copies of one click are first thinned out in this many groups.
-COPY_GROUPS = 64
-
 
 def stream_loan_attribution(
     spark: SparkSession,
@@ -71,45 +66,42 @@ def stream_click_to_loan(
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,
 ) -> DataFrame:
-    """Append to ``click_loans`` each loan that follows a click within a week, whichever arrives first."""
-    run = StreamRun(spark, data_dir, output_dir, files_per_batch, follow)
-    stored = run.outputs.table("click_loans")
-    clicked = person_events(run.stream("activity")).where(F.col("clicked") & F.isnotnull("action_date"))
-    clicks = _distinct(clicked.select("ges_nomina", *_person_and_day(F.col("action_date"), "click_day")))
-    placed_on = F.col("placed_at").cast("date")
-    loans = traceable_loans(run.stream("loans")).select("loan_id", *_person_and_day(placed_on, "loan_day"))
-
-    first_day, last_day = F.col("click_day"), F.col("click_day") + CLICK_WINDOW_DAYS
-    matches = (
-        clicks.withColumn("span", F.explode(F.sequence(_span_of(first_day), _span_of(last_day))))
-        .join(loans.withColumn("span", _span_of(F.col("loan_day"))), ["rut", "span"])
-        .where(F.col("loan_day").between(first_day, last_day))
-        .select(
-            "loan_id",
-            "ges_nomina",
-            F.date_from_unix_date("click_day").alias("click_date"),
-            "rut",
-            (F.col("loan_day") - F.col("click_day")).alias("days_to_loan"),
-        )
-    )
-    run.run(Flow(matches, stored, output_mode="append"))
-    return stored.read()
+    """Append to ``click_loans`` each loan that follows a click within a week, whichever arrives first.
 
-
-def _person_and_day(date: Column, name: str) -> list[Column]:
-    """``rut`` and a day number, declared as never null.
-
-    Spark infers as much from the filters, but not while one of the streams has nothing new, and it would
-    then refuse the saved state after a restart because of its different schema.
+    Clicks and loans wait for one another in ``clicks_and_loans``, by month, and a delivery reads only the months
+    within its reach. Unlike a join on stream state, these batch joins split a person with very many loans.
     """
-    return [F.zeroifnull("rut").alias("rut"), F.zeroifnull(F.unix_date(date)).alias(name)]
+    run = StreamRun(spark, data_dir, output_dir, files_per_batch, follow)
+    stored, waiting = run.outputs.table("click_loans"), run.outputs.table("clicks_and_loans", partition_by="month")
+    is_click, click = F.isnull("loan_id"), ["rut", "day", "ges_nomina"]
+
+    def match(batch: DataFrame, number: int) -> None:
+        arrived = materialize(batch.distinct().withColumn("delivery", F.lit(number).cast("bigint")))
+        if not waiting.has_applied(number):
+            waiting.append(arrived.withColumn("month", period_of("day")), number)
+        earlier = waiting.read().where(F.col("month").isin(_months_in_reach(arrived)) & (F.col("delivery") < number))
+        known_clicks = earlier.where(is_click).select(click).distinct()
+        new_clicks = arrived.where(is_click).select(click).join(known_clicks, click, "left_anti")
+        matches = [
+            _loans_after_clicks(earlier.where(~is_click), new_clicks),
+            _loans_after_clicks(arrived.where(~is_click), known_clicks.union(new_clicks)),
+        ]
+        stored.append(stack(matches), number)
+
+    clicks = person_events(flagged(run.stream("activity"), "clicked")).withColumnRenamed("action_date", "day")
+    loans = traceable_loans(run.stream("loans")).select("rut", F.col("placed_at").cast("date").alias("day"), "loan_id")
+    run.run(Flow(stack([clicks.select(click).dropna(), loans]), stored, match))
+    return stored.read()
 
 
-def _span_of(day: Column) -> Column:
-    return F.shiftright(day, SPAN_BITS)
+def _months_in_reach(rows: DataFrame) -> list[int]:
+    """The periods within a week of the rows' days. The calendar bounds their number."""
+    ends = [period_of(F.date_add("day", days)) for days in (-CLICK_WINDOW_DAYS, CLICK_WINDOW_DAYS)]
+    return [row[0] for row in rows.select(F.explode(F.array(ends))).distinct().collect()]
 
 
-def _distinct(stream: DataFrame) -> DataFrame:
-    """Drop repeats in two steps, so that a flood of copies of one row doesn't land on one task."""
-    salted = stream.withColumn("salt", F.spark_partition_id() % COPY_GROUPS)
-    return salted.dropDuplicates().drop("salt").dropDuplicates()
+def _loans_after_clicks(loans: DataFrame, clicks: DataFrame) -> DataFrame:
+    spread = clicks.withColumn("days_to_loan", each_offset(CLICK_WINDOW_DAYS + 1))
+    open_days = spread.withColumns({"click_date": F.col("day"), "day": F.date_add("day", "days_to_loan")})
+    matched = lookup(loans.select("loan_id", "rut", "day"), open_days, ["rut", "day"], "inner")
+    return matched.select("loan_id", "ges_nomina", "click_date", "rut", "days_to_loan")
