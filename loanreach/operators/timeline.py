@@ -64,6 +64,11 @@ class Timeline:
         """All events, with the columns added so far."""
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
+    def derive(self, **columns: Column) -> Self:
+        """Add columns that depend on nothing but their own event."""
+        hot = None if self.hot is None else self.hot.withColumns(columns)
+        return replace(self, ordinary=self.ordinary.withColumns(columns), hot=hot)
+
     def before(self, **columns: Running) -> Self:
         """Add columns that aggregate the person's earlier events; null where there is nothing."""
         return self._scan(columns, F.asc)

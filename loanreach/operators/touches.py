@@ -136,24 +136,25 @@ def _number_runs(contacts: DataFrame, hot: DataFrame | None) -> DataFrame:
 
     ``sums_before`` and ``sums_through`` hash the person's runs without and with this one, once for each prime.
     """
-    touches = received_contacts(contacts).select("rut", "at", key_order().alias("key"))
-    changes = "NOT key.channel <=> previous.key.channel"
-    starts, run = F.expr(changes), f"int(zeroifnull(earlier_runs)) + int({changes}) - 1"
-    terms = {
-        f"sum_{prime}": F.pmod(F.xxhash64("key.channel"), F.lit(prime)) * _power(_BASE, run, prime) % prime
-        for prime in _PRIMES
-    }
+    touches = received_contacts(contacts).select("rut", "at", "channel", key_order().alias("key"))
+    starts = F.col("starts").cast("int")
+    terms = {f"term_{p}": F.pmod(F.xxhash64("channel"), F.lit(p)) * _power(_BASE, "run", p) % p for p in _PRIMES}
     events = (
         Timeline.of(touches, hot, tie="key")
         .before(previous=highest(F.struct("at", "key")))
-        .before(earlier_runs=summed(starts.cast("int")))
-        .before(**{name: summed(F.when(starts, term)) for name, term in terms.items()})
+        .derive(starts=~F.col("channel").eqNullSafe(F.col("previous.key.channel")))
+        .before(earlier_runs=summed(starts))
+        .derive(run=(F.zeroifnull("earlier_runs") + starts - 1).cast("int"))
+        .derive(**terms)
+        .before(**{f"earlier_{term}": summed(starts * F.col(term)) for term in terms})
         .events
     )
-    before = [F.zeroifnull(name) - F.when(starts, 0).otherwise(term) for name, term in terms.items()]
-    through = [F.zeroifnull(name) + F.when(starts, term).otherwise(0) for name, term in terms.items()]
-    sums = [F.array(before).alias("sums_before"), F.array(through).alias("sums_through")]
-    return events.select("rut", "at", "key.channel", F.expr(run).alias("run"), starts.alias("starts"), *sums)
+
+    def sums(own_share: Column) -> Column:
+        return F.array([F.zeroifnull(f"earlier_{term}") + own_share * F.col(term) for term in terms])
+
+    hashes = sums(starts - 1).alias("sums_before"), sums(starts).alias("sums_through")
+    return events.select("rut", "at", "channel", "run", "starts", *hashes)
 
 
 def _spell_paths(stretches: DataFrame, touches: DataFrame, piece_size: int) -> DataFrame:
