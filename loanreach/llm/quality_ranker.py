@@ -30,7 +30,11 @@ _CONTROLS = "".join(chr(code) for code in (*range(32), 127) if chr(code) not in
 _KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\n\r\v\f", _CONTROLS)
 _KINDS += tuple(string.punctuation)
 _KIND_OF_BYTE = np.array([sum(i for i, kind in enumerate(_KINDS) if chr(byte) in kind) for byte in range(256)])
+
+# Any long text repeats its words, so phrases of these widths count as repeated only within one stretch.
 _REPEAT_WIDTHS = (1, 2, 5)
+_STRETCH_WORDS = 256
+
 N_FEATURES = 2 * (len(_KINDS) + len(_REPEAT_WIDTHS) + 1) + 1
 
 
@@ -43,7 +47,7 @@ class Ranker(NamedTuple):
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """Per text: shares of each kind of character and of repeated words and phrases, their roots, and length."""
+    """Per text: shares of each kind of character and of repeated words and phrases, their roots, and brevity."""
     data, words = Ragged.of_bytes(texts), word_hashes(texts)
     cells = data.rows() * len(_KINDS) + _KIND_OF_BYTE[data.values]
     kinds = np.bincount(cells, minlength=len(texts) * len(_KINDS)).reshape(-1, len(_KINDS))
@@ -51,9 +55,10 @@ def text_features(texts: pa.Array) -> np.ndarray:
     shares = [kinds / np.maximum(data.sizes, 1)[:, None], echoes.sums() / np.maximum(words.sizes, 1)]
     for width in _REPEAT_WIDTHS:
         phrases = shingle_hashes(words, width)
-        shares.append((phrases.sizes - phrases.distinct().sizes) / np.maximum(phrases.sizes, 1))
+        local = phrases.holding(phrases.values + (phrases.positions() // _STRETCH_WORDS).view(np.uint64))
+        shares.append((phrases.sizes - local.distinct().sizes) / np.maximum(phrases.sizes, 1))
     shares = np.column_stack(shares)
-    return np.column_stack([shares, np.sqrt(shares), np.log1p(words.sizes) / 10])
+    return np.column_stack([shares, np.sqrt(shares), 1 / np.sqrt(1 + words.sizes)])
 
 
 def _with_features(docs: DataFrame, keep: list[str]) -> DataFrame:
