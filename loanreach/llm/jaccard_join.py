@@ -26,8 +26,8 @@ from loanreach.operators.skew import lookup
 from loanreach.sources.scratch import materialize
 
 # Signatures are shuffled as arrays, one for each batch of texts and range of values.
-SIGNATURE_BATCH_BYTES = 1 << 24
-SIGNATURES_PER_RANGE = 1_000_000
+SIGNATURE_BATCH_BYTES = 1 << 23
+SIGNATURES_PER_RANGE = 500_000
 
 # A block holds about this many shingles, a document counting as MIN_DOCUMENT_WEIGHT at least.
 BLOCK_SHINGLES = 200_000

@@ -26,7 +26,7 @@ _BPE, _USER_DEFINED = 2, 4
 _NO_NORMALISATION = bytes([0x1A, 8, 0x12, 0, 0x18, 0, 0x20, 0, 0x28, 0])
 
 # The more text is encoded at once, the smaller is the share of its words that are distinct.
-ENCODING_BATCH_BYTES = 1 << 22
+ENCODING_BATCH_BYTES = 1 << 20
 
 
 def tokenizer_file(name: str = DEFAULT_MODEL) -> str:

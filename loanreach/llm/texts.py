@@ -21,6 +21,10 @@ BATCH_BYTES = 1 << 19
 # What a row is charged at least, since some working arrays have a fixed size per text.
 MIN_ROW_BYTES = 1024
 
+# Spark hands a task up to 64 MB at once, which the JVM and Python each hold several times. Operators on texts
+# lower this setting unless the session has its own. It changes no result.
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
+
 
 def text_or_empty(column: str = "text") -> Column:
     """A text with null read as empty and broken UTF-8 replaced by U+FFFD."""
@@ -52,7 +56,10 @@ def flat_map_texts(
         for batch in batches:
             for rows in slices(batch, batch_bytes):
                 yield pa.record_batch(list(compute(rows)), schema=arrow_schema)
+            pa.default_memory_pool().release_unused()
 
+    settings = docs.sparkSession.conf
+    settings.set(TRANSFER_SETTING, settings.get(TRANSFER_SETTING, TRANSFER_BYTES))
     return docs.select(*keep, text_or_empty()).mapInArrow(run, struct)
 
 
