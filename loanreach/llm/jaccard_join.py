@@ -267,7 +267,11 @@ def _cell_members(shared: DataFrame, documents: DataFrame) -> DataFrame:
     commonest_first = Window.partitionBy("doc_id", is_odd).orderBy(F.desc("n_holders"), "signature")
     ranked = held.join(documents, "doc_id").withColumn("rank", F.dense_rank().over(commonest_first))
     needed = ranked.where(F.col("rank") > F.when(is_odd, F.col("spare_odd")).otherwise(F.col("spare_even")))
-    members = materialize(needed.select("cell", "doc_id", "weight").distinct())
+    joined = materialize(needed.select("cell", "doc_id", "weight").distinct())
+    # Near copies make many cells of much the same members, so each merges into the lowest that its leader joined.
+    lowest = joined.groupBy("doc_id").agg(F.min("cell")).toDF("cell", "lowest")
+    merged = lookup(joined, lowest, "cell").select(F.coalesce("lowest", "cell").alias("cell"), "doc_id", "weight")
+    members = materialize(merged.distinct())
     cells = members.groupBy("cell").agg(F.sum("weight").alias("cell_weight"), F.count("*").alias("n_members"))
     return lookup(members, cells.where(F.col("n_members") > 1).drop("n_members"), "cell", "inner")
 
