@@ -133,7 +133,8 @@ def classify_quality(
 
 def _strength_above(ranked: DataFrame, n_weakest: int) -> float:
     """The strength halfway between the ``n_weakest`` rows and the others."""
-    numbered = number_rows(ranked.select("strength"), ["strength"], "rank")
+    # Ordering by id as well spreads the copies of one text over many tasks.
+    numbered = number_rows(ranked.select("strength", "doc_id"), ["strength", "doc_id"], "rank")
     around = dict(numbered.where(F.col("rank").isin(n_weakest, n_weakest + 1)).select("rank", "strength").collect())
     if n_weakest + 1 not in around:
         return around.get(n_weakest, 0.0) + 1
