@@ -102,7 +102,7 @@ def _bridge_chains(edges: DataFrame, stops: DataFrame) -> DataFrame:
         unfinished = ways.where(F.isnotnull("onward"))
         known = stack([unfinished, *finished]).select("vertex", "via", F.struct("target", "onward", "length", "lowest"))
         joined = unfinished.join(known.toDF("target", "onward", "next"), ["target", "onward"])
-        # A way that meets its lowest vertex again runs round a ring that nothing leads into.
+        # A way that meets its lowest vertex again runs along a ring that nothing leads into.
         doubled = joined.where(F.col("lowest") != F.col("next.lowest")).select(
             "vertex",
             "next.target",
