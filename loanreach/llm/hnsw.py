@@ -13,6 +13,9 @@ from loanreach.llm.arrays import Ragged, offsets_of, starts_of_runs
 NO_NODE = -1
 SEARCHES_IN_STEP = 256
 
+# A search expands one node for every so many places in its beam before it sorts out the beam again.
+BEAM_PER_EXPANSION = 16
+
 
 def _layer_shapes(n_nodes: int, degree: int) -> list[tuple[int, int]]:
     """Nodes and neighbour slots per layer. The lowest has twice the degree; each next has 1 / degree of the nodes."""
@@ -67,23 +70,26 @@ class Graph(NamedTuple):
     def _search_layer(
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Best-first search: visit the neighbours of the nearest unexpanded node until the beam has none."""
+        """Best-first search: visit the neighbours of the nearest unexpanded nodes until the beam has none."""
         nodes = np.pad(entries, [(0, 0), (0, beam - entries.shape[1])], constant_values=NO_NODE)
         scores = self._scores(queries, nodes)
-        unexpanded = scores.copy()
+        unexpanded, stride = scores.copy(), max(beam // BEAM_PER_EXPANSION, 1)
         seen = np.zeros((len(queries), len(layer) + 1), bool)
         np.put_along_axis(seen, nodes, True, axis=1)
         while len(active := np.flatnonzero(unexpanded.max(axis=1) > -np.inf)):
-            best = unexpanded[active].argmax(axis=1)
-            unexpanded[active, best] = -np.inf
-            reached = layer[nodes[active, best]]
-            fresh = np.where(seen[active[:, None], reached], NO_NODE, reached)
-            seen[active[:, None], reached] = True
-            fresh_scores = self._scores(queries[active], fresh)
-            nearest = np.argpartition(np.hstack([scores[active], fresh_scores]), -beam, axis=1)[:, -beam:]
-            nearest += np.arange(len(active))[:, None] * (beam + fresh.shape[1])
+            rows, asked, fresh = active[:, None], queries[active], []
+            best = np.argpartition(unexpanded[active], -stride, axis=1)[:, -stride:]
+            unexpanded[rows, best] = -np.inf
+            for node in nodes[rows, best].T:
+                reached = np.where(node[:, None] == NO_NODE, NO_NODE, layer[node])
+                fresh.append(np.where(seen[rows, reached], NO_NODE, reached))
+                seen[rows, reached] = True
+            fresh_scores = [self._scores(asked, reached) for reached in fresh]
+            pooled = np.hstack([scores[active], *fresh_scores])
+            nearest = np.argpartition(pooled, -beam, axis=1)[:, -beam:]
+            nearest += np.arange(len(active))[:, None] * pooled.shape[1]
             for kept, added in ((nodes, fresh), (scores, fresh_scores), (unexpanded, fresh_scores)):
-                kept[active] = np.hstack([kept[active], added]).take(nearest)
+                kept[active] = np.hstack([kept[active], *added]).take(nearest)
         return nodes, scores
 
     def _insert(self, batch: np.ndarray, top: int, degree: int, beam: int) -> None:
