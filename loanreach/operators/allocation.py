@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from math import ceil
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +22,8 @@ from loanreach.operators.numbering import number_rows
 from loanreach.operators.ruts import identified
 from loanreach.operators.skew import collect_small, lookup
 
-# There are fewer than a billion RUTs, so a queue has at most 20,000 blocks.
-BLOCK_SIZE = 50_000
+# As many turns as one of Spark's bitmaps has bits. With under a billion RUTs, a queue has under 31,000 blocks.
+BLOCK_SIZE = 2**15
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,8 @@ def allocate(
 
     Quotas are the campaigns' shares of the planned sizes, rounded up, so there is room for everyone.
     """
+    if not 0 < block_size <= BLOCK_SIZE:
+        raise ValueError(f"A block must hold between 1 and {BLOCK_SIZE:,} turns")
     if not offers:
         nothing = F.lit(None).cast("bigint")
         return people.select("rut", nothing.alias("cmp_id"), nothing.alias("interest"))
@@ -95,13 +98,17 @@ def _choice(last_turns: list[int]) -> Column:
 def _overbooked(choices: DataFrame, seats: list[int], block_size: int) -> dict[int, int]:
     """For each offer with more takers than seats, the turn that takes its last seat.
 
-    Takers are counted per block of turns, and only those of the block in which the seats run out are ordered.
+    One scan reduces an offer's takers to a bitmap per block of turns. A running count over these finds the block
+    in which the seats run out, and its bitmap tells the turn.
     """
-    placed = choices.withColumn("block", F.floor(F.col("turn") / block_size))
-    of_offer, quota, n_takers = Window.partitionBy("offer"), F.lit(seats)[F.col("offer")], F.col("count")
+    block, place = F.floor(F.col("turn") / block_size).alias("block"), F.col("turn") % block_size
+    blocks = choices.groupBy("offer", block).agg(F.bitmap_construct_agg(place).alias("takers"))
+    of_offer, quota, n_takers = Window.partitionBy("offer"), F.lit(seats)[F.col("offer")], F.bitmap_count("takers")
     left = quota - F.sum(n_takers).over(of_offer.orderBy("block")) + n_takers
-    blocks = placed.groupBy("offer", "block").count()
     blocks = blocks.withColumn("left", F.when(F.sum(n_takers).over(of_offer) > quota, left))
-    closing = lookup(placed, blocks.where(F.col("left").between(1, n_takers)), ["offer", "block"], "inner")
-    last_turn = F.element_at(F.sort_array(F.collect_list("turn")), F.max("left").cast("int"))
-    return dict(closing.groupBy("offer").agg(last_turn).collect())
+    closing = blocks.where(F.col("left").between(1, n_takers)).collect()
+    return {row.offer: row.block * block_size + _set_bits(row.takers)[row.left - 1] for row in closing}
+
+
+def _set_bits(bitmap: bytes) -> list[int]:
+    return np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little")).tolist()
