@@ -23,9 +23,7 @@ from loanreach.sources.store import Outputs
 
 def activity_consolidate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Collapse the feed to one contact per campaign, person and channel; set aside rows that fit none."""
-    inputs = Inputs(spark, data_dir)
-    activity = inputs.read("activity")
-    campaigns = inputs.read("campaigns")
+    activity, campaigns = Inputs(spark, data_dir).read_all("activity", "campaigns")
     set_aside = Outputs(spark, output_dir).table("activity_set_aside")
     set_aside.replace(feed.unassignable_rows(activity, campaigns))
     return merge_records(feed.contact_records(activity, campaigns))

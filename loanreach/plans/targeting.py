@@ -208,8 +208,7 @@ def call_list_build(
 def campaign_allocation(spark: SparkSession, data_dir: str, *, period: int = 202402) -> DataFrame:
     """Give each eligible member one of the month's campaigns, by their earlier opens and within quotas."""
     inputs = Inputs(spark, data_dir)
-    all_campaigns = inputs.read("campaigns")
+    all_campaigns, contacts = inputs.read_all("campaigns", "contacts")
     offers = allocation.competing_offers(campaigns.starting_in(all_campaigns, period))
-    earlier = inputs.read("contacts").where(before_period("gst_fecha", period))
-    interest = allocation.concept_interest(earlier, all_campaigns)
+    interest = allocation.concept_interest(contacts.where(before_period("gst_fecha", period)), all_campaigns)
     return allocation.allocate(_audience_of(inputs, period), offers, interest)

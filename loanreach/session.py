@@ -51,6 +51,9 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
 
     Results come back in the order of the actions, which keep the caller's job group and scratch space.
     """
+    actions = list(actions)
+    if len(actions) <= 1:
+        return [action() for action in actions]
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -13,7 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:

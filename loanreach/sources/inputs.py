@@ -3,7 +3,7 @@
 A raw table is a ``<name>.parquet`` file or directory. A stored table of the same name takes its place.
 """
 
-from functools import partial
+from functools import cache, partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +54,7 @@ class InputSchemaError(ValueError):
     """An input table is missing, lacks a column, or holds one with another type."""
 
 
+@cache
 def input_schema(name: str) -> StructType:
     """The columns that jobs expect of a table: those of its raw form or, if it has none, its declared ones."""
     return StructType.fromDDL(INPUT_SCHEMAS[name]) if name in INPUT_SCHEMAS else DECLARED_TABLES[name].schema
