Count rows while writing them in database_backup

Symptom: database_backup read twelve times as many rows as its exports hold.
Evidence: Three passes only counted: the exports for the restore report, each table after its backup, and the whole backup, parsed and converted, before its restore. On 785,329 lines it read 9,369,311 rows in 148 scans and 139 stages.
Fix: Take these counts from the writes that see the rows anyway, and publish restored tables only once all 13 are sound. A backup now records its sizes in bytes; one that doesn't match them is still checked before anything is written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1182 -> 866 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 2.99 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 2846 -> 2375 s, shuffle 9.41 -> 9.41 GB, spill 0.00 -> 0.00 GB, read 26.13 -> 17.68 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 996 -> 876 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 3.01 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -3,7 +3,7 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loanreach.operators import conformance
@@ -12,7 +12,7 @@ from loanreach.operators.constraints import DUPLICATE_KEY, flag_repeated_keys
 from loanreach.operators.frames import stack
 from loanreach.operators.loads import append_batches, append_checked, append_valid, late_lines
 from loanreach.operators.numbering import number_rows
-from loanreach.session import run_concurrently
+from loanreach.session import fork_session, run_concurrently
 from loanreach.sources.declared import CAMPAIGNS, DECLARED_TABLES, MEMBERS, DeclaredTable
 from loanreach.sources.exports import read_export_files, read_table_files, write_export_files
 from loanreach.sources.files import Folder
@@ -48,10 +48,12 @@ def database_restore(spark: SparkSession, data_dir: str, output_dir: str | None
     the tables exists.
     """
     outputs = Outputs(spark, output_dir)
+    spark, routed = fork_session(spark), Observation()
     lines = Inputs(spark, data_dir).read("export_lines")
     quarantine, report = outputs.table("quarantine"), outputs.table(RESTORE_REPORT)
     _claim_for_restore(outputs, data_dir, finished=report.exists())
-    by_table, unknown = route_lines(lines)
+    n_lines = [F.count(F.when(F.col("table_name") == name, F.col("line_id"))).alias(name) for name in DECLARED_TABLES]
+    by_table, unknown = route_lines(lines.observe(routed, *n_lines))
 
     def restore(table: DeclaredTable) -> DataFrame:
         judged = flag_repeated_keys(parse_once(by_table[table.name], table), table)
@@ -65,7 +67,7 @@ def database_restore(spark: SparkSession, data_dir: str, output_dir: str | None
     tables = sorted(DECLARED_TABLES.values(), key=lambda table: not (table.key or table.identity))
     rejected = run_concurrently(spark, [partial(restore, table) for table in tables])
     quarantine.replace(stack([unknown, *rejected]).withColumnRenamed("problem", "outcome").hint("rebalance"))
-    report.replace(_count_outcomes(lines, quarantine.read()))
+    report.replace(_count_outcomes(routed.get, quarantine.read()))
     return report.read()
 
 
@@ -81,13 +83,15 @@ def _claim_for_restore(outputs: Outputs, source: str, finished: bool) -> None:
     folder.publish_text(_RESTORE_SOURCE, source)
 
 
-def _count_outcomes(lines: DataFrame, quarantine: DataFrame) -> DataFrame:
-    declared = literal_table(lines.sparkSession, zip(DECLARED_TABLES), "table_name string")
-    rows = stack([declared, lines.select("table_name", "line_id"), quarantine.select("table_name", "outcome")])
+def _count_outcomes(n_lines: dict[str, int], quarantine: DataFrame) -> DataFrame:
+    """Lines by table and outcome, given each declared table's number of lines. All others are in the quarantine."""
+    declared = literal_table(quarantine.sparkSession, n_lines.items(), "table_name string, n_lines bigint")
+    undeclared = (F.col("outcome") == conformance.UNKNOWN_TABLE) & F.isnotnull("line_id")
+    rows = stack([declared, quarantine.select("table_name", "outcome", undeclared.cast("bigint").alias("n_lines"))])
     return rows.groupBy("table_name").agg(
-        F.count("line_id").alias("n_lines"),
+        F.sum("n_lines").alias("n_lines"),
         *[F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES if name != LOADED],
-        (F.count("line_id") - F.count("outcome")).alias(LOADED),
+        (F.sum("n_lines") - F.count("outcome")).alias(LOADED),
     )
 
 

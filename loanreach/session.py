@@ -35,7 +35,10 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def fork_session(spark: SparkSession) -> SparkSession:
-    """A session with the same settings, whose views and further settings don't reach the caller's."""
+    """A session with the same settings, whose views and further settings don't reach the caller's.
+
+    Use one for every ``Observation``: a session that has had one can't be serialized, which fitted models need.
+    """
     fork = spark.newSession()
     inherited = fork.conf.getAll
     for key, value in spark.conf.getAll.items():

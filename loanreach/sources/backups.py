@@ -1,24 +1,26 @@
 """Text backups of the declared tables of a stored database.
 
 Each table is a folder of JSON lines whose values are the fields' plain texts. Unlike an export, this can hold
-line breaks, separators and empty texts. The row counts are written last, and so mark a backup as finished.
+line breaks, separators and empty texts. Each table's size in bytes and in rows is recorded. The row counts are
+written last, and so mark a backup as finished.
 """
 
 import json
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loanreach.operators.frames import stack
-from loanreach.session import run_concurrently
+from loanreach.session import fork_session, run_concurrently
 from loanreach.sources.declared import DECLARED_TABLES, DeclaredTable
 from loanreach.sources.exports import read_table_files
 from loanreach.sources.files import Folder
 from loanreach.sources.store import Outputs
 
 ROW_COUNTS = "row_counts.json"
+BYTE_COUNTS = "byte_counts.json"
 
 
 class BackupError(ValueError):
@@ -30,23 +32,45 @@ def _for_each_table(spark: SparkSession, action: Callable[[DeclaredTable], objec
     return dict(zip(DECLARED_TABLES, results, strict=True))
 
 
+def _byte_counts(files: Folder) -> dict[str, int]:
+    return {name: files.size(name) for name in DECLARED_TABLES}
+
+
 def write_backup(database: Outputs, folder: str) -> None:
     """Write all declared tables, which must have just their declared columns, to a new folder."""
+    spark = fork_session(database.spark)
+    database, files = Outputs(spark, database.folder), Folder(spark, folder)
 
     def write(table: DeclaredTable) -> int:
         rows = database.table(table.name).read()
         if rows.columns != table.columns:
             raise BackupError(f"{table.name} has the columns {rows.columns}, not the declared ones")
         texts = rows.select([field.type.as_text(F.col(field.name)).alias(field.name) for field in table.fields])
-        texts.write.json(f"{folder}/{table.name}")
-        return rows.count()
+        written = Observation()
+        texts.observe(written, F.count("*").alias("n_rows")).write.json(f"{folder}/{table.name}")
+        return written.get["n_rows"]
+
+    counts = _for_each_table(spark, write)
+    files.publish_text(BYTE_COUNTS, json.dumps(_byte_counts(files)))
+    files.publish_text(ROW_COUNTS, json.dumps(counts))
+
 
-    Folder(database.spark, folder).publish_text(ROW_COUNTS, json.dumps(_for_each_table(database.spark, write)))
+def _converted(texts: DataFrame, table: DeclaredTable, seen: Observation) -> DataFrame:
+    """A table's texts as values. Writing them tells ``seen`` their ``n_rows``, and the ``n_unfit`` texts."""
+    values = [field.type.convert(F.col(field.name)).alias(field.name) for field in table.fields]
+    n_filled = sum(F.isnotnull(column).cast("int") for column in table.columns)
+    rows = texts.select(*values, n_filled.alias("_n_texts"))
+    n_unfit = F.coalesce(F.sum(F.col("_n_texts") - n_filled), F.lit(0))
+    return rows.observe(seen, F.count("*").alias("n_rows"), n_unfit.alias("n_unfit")).drop("_n_texts")
 
 
 def restore_backup(folder: str, database: Outputs) -> None:
-    """Fill an empty database from a backup, identities included. Nothing is stored unless all of it is sound."""
-    spark, files = database.spark, Folder(database.spark, folder)
+    """Fill an empty database from a backup, identities included. No table appears unless all of them are sound.
+
+    Rows are checked while they are written. A backup whose files don't have their recorded sizes is probably
+    damaged, so it is checked before anything is written as well.
+    """
+    spark, files = fork_session(database.spark), Folder(database.spark, folder)
     if not files.has(ROW_COUNTS):
         raise BackupError(f"The backup in {folder} was never finished")
     counts = json.loads(files.read_text(ROW_COUNTS))
@@ -58,17 +82,17 @@ def restore_backup(folder: str, database: Outputs) -> None:
     def texts(table: DeclaredTable) -> DataFrame:
         return read_table_files(spark, f"{folder}/{table.name}", table, "json")
 
-    def is_sound(table: DeclaredTable) -> bool:
-        unfit = sum(F.count(field.name) - F.count(field.type.convert(F.col(field.name))) for field in table.fields)
-        return tuple(texts(table).agg(F.count("*"), unfit).first()) == (counts[table.name], 0)
-
-    def store(table: DeclaredTable) -> None:
-        values = [field.type.convert(F.col(field.name)).alias(field.name) for field in table.fields]
-        database.table(table.name).replace(texts(table).select(values))
-
-    if damaged := [name for name, sound in _for_each_table(spark, is_sound).items() if not sound]:
-        raise BackupError(f"The backup in {folder} has lost rows or values of {', '.join(damaged)}")
-    _for_each_table(spark, store)
+    def write_and_check(write: Callable[[str, DataFrame], object]) -> dict:
+        seen = {name: Observation() for name in DECLARED_TABLES}
+        results = _for_each_table(spark, lambda t: write(t.name, _converted(texts(t), t, seen[t.name])))
+        if damaged := [name for name in seen if seen[name].get != {"n_rows": counts[name], "n_unfit": 0}]:
+            raise BackupError(f"The backup in {folder} has lost rows or values of {', '.join(damaged)}")
+        return results
+
+    if not files.has(BYTE_COUNTS) or json.loads(files.read_text(BYTE_COUNTS)) != _byte_counts(files):
+        write_and_check(lambda _, rows: rows.write.format("noop").mode("append").save())
+    for publish in write_and_check(lambda name, rows: database.table(name).prepare(rows)).values():
+        publish()
 
 
 def require_same_rows(original: Outputs, restored: Outputs) -> None:

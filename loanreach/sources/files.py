@@ -24,6 +24,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files of a subfolder."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def unused_name(self, prefix: str, first: int) -> str:
         """The name ``<prefix><n>`` with the lowest number, from ``first`` on, that the folder doesn't hold."""
         return next(name for number in count(first) if not self.has(name := f"{prefix}{number}"))

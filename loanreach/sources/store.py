@@ -8,8 +8,9 @@ may replace a table that it is reading. Nothing is ever deleted. A table has one
 import json
 import logging
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,6 +120,10 @@ class StoredTable:
         """Make ``rows`` the table's whole content."""
         self._publish(rows.schema, self._write(rows), sequence)
 
+    def prepare(self, rows: DataFrame) -> Callable[[], None]:
+        """Write ``rows`` without showing them to readers. Calling the result makes them the whole content."""
+        return partial(self._publish, rows.schema, self._write(rows), None)
+
     def replace_partitions(self, rows: DataFrame, values: Iterable[int]) -> None:
         """Make ``rows`` the whole content of some partitions. One that gets no rows becomes empty."""
         schema = self._schema_admitting(rows)

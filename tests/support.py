@@ -1,6 +1,7 @@
 """Building input tables from Python rows, and comparing results."""
 
-from collections.abc import Iterable, Iterator, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -107,6 +108,25 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def recording_scans(spark: SparkSession) -> Iterator[list[str]]:
+    """List the paths of every file scan in the plans that are written, counted or collected within the block."""
+    frame_type, scans = type(spark.range(0)), []
+
+    def recording(action: Callable) -> Callable:
+        def run(frame: DataFrame):
+            scans.extend(re.findall(r"Location: \w+\(\d+ paths\)\[(.*?)\]", executed_plan(frame)))
+            return action(frame)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch, settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        patch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+        patch.setattr(frame_type, "count", recording(frame_type.count))
+        patch.setattr(frame_type, "collect", recording(frame_type.collect))
+        yield scans
+
+
 @contextmanager
 def stopping_before_commit(table_name: str) -> Iterator[None]:
     """Expect a job to stop just after it has written a table's files, before they take effect."""

@@ -5,20 +5,22 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 
 from loanreach.plans import database, engagement, loading, membership, targeting
 from loanreach.plans.engagement_sql import BLACKLIST_REFRESH_SQL
 from loanreach.plans.shared_sql import query
 from loanreach.plans.targeting_sql import ELIGIBILITY_SUMMARY_SQL
 from loanreach.session import run_concurrently
-from loanreach.sources.backups import BackupError, require_same_rows, restore_backup, write_backup
+from loanreach.sources.backups import BYTE_COUNTS, BackupError, require_same_rows, restore_backup, write_backup
 from loanreach.sources.declared import DECLARED_TABLES
 from loanreach.sources.exports import read_export_files
 from loanreach.sources.inputs import Inputs, InputSchemaError
 from loanreach.sources.scratch import literal_table
 from loanreach.sources.store import Outputs
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, duck, rows_of, stopping_before_commit, write_tables
+from tests.support import assert_same_rows, duck, recording_scans, rows_of, stopping_before_commit, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -122,6 +124,55 @@ def test_a_backup_holds_any_text_and_is_refused_unless_whole(spark, restored, tm
     assert not Path(unused.folder).exists()
 
 
+def test_a_backup_run_scans_nothing_just_to_count_it(spark, tables, output_dir):
+    folder = tables(export_lines=[(1, 1, "members", "202401|7||"), (2, 1, "members", "202401|7||")])
+    with recording_scans(spark) as scans:
+        listed = database.database_backup(spark, folder, output_dir)
+    assert rows_of(listed) == [("members", "202401|7||")] * 2
+    # The original is read for the backup and for the comparison.
+    expected = {"/export_lines.parquet": 1, "/database/members/": 2, "/backups/version=1/": len(DECLARED_TABLES)}
+    assert {part: sum(part in scan for scan in scans) for part in expected} == expected
+
+
+# Made-up damage that keeps the size of the file: a value that doesn't convert, and a lost row.
+@pytest.mark.parametrize("damaged", ['{"can_id":"7x"}', " " * 15])
+def test_damage_that_only_the_rows_show_publishes_no_table(spark, tmp_path, damaged):
+    original, again = Outputs(spark, str(tmp_path / "original")), Outputs(spark, str(tmp_path / "again"))
+    backup = tmp_path / "backup"
+    for name, table in DECLARED_TABLES.items():
+        original.table(name).create(table.schema)
+    original.table("channels").append(literal_table(spark, [(70, None)], "can_id int, can_nombre string"))
+    write_backup(original, str(backup))
+    [file] = (backup / "channels").glob("part-*")
+    file.with_name(f".{file.name}.crc").unlink()
+    sound = file.read_text()
+
+    file.write_text(sound.replace('{"can_id":"70"}', damaged))
+    with pytest.raises(BackupError, match="lost rows or values of channels$"):
+        restore_backup(str(backup), again)
+    assert not any(again.table(name).exists() for name in DECLARED_TABLES)
+
+    file.write_text(sound)
+    restore_backup(str(backup), again)
+    require_same_rows(original, again)
+
+
+def test_a_backup_without_recorded_sizes_restores(spark, restored, tmp_path):
+    backup, again = tmp_path / "backup", Outputs(spark, str(tmp_path / "again"))
+    write_backup(restored, str(backup))
+    (backup / BYTE_COUNTS).unlink()
+    restore_backup(str(backup), again)
+    require_same_rows(restored, again)
+
+
+def test_models_still_score_in_a_session_that_has_run_a_backup(spark, empty_dir):
+    database.database_backup(spark, empty_dir)
+    examples = literal_table(spark, [(0.0, [0.0]), (1.0, [1.0])], "label double, features array<double>")
+    examples = examples.withColumn("features", array_to_vector("features"))
+    scored = LogisticRegression(maxIter=2).fit(examples).transform(examples.repartition(1))
+    assert rows_of(scored.select("label", "prediction")) == [(0.0, 0.0), (1.0, 1.0)]
+
+
 @pytest.fixture
 def with_request(tables) -> str:
     return tables(

@@ -58,6 +58,16 @@ def test_restore_stores_converted_rows_and_quarantines_the_rest(spark, tables, o
         loading.database_restore(spark, folder, output_dir)
 
 
+def test_the_restore_report_counts_lines_by_their_ids_repeats_included(spark, tables):
+    repeated = [(1, 1, "members", "202401|7||"), (2, 1, "members", None), (3, 1, None, ""), (4, 1, "Members", "7")]
+    without_id = [(None, 1, "members", "202401|8||"), (None, 1, "other", None)]
+    report = loading.database_restore(spark, tables(export_lines=repeated * 2 + without_id))
+    counts = dict.fromkeys(DECLARED_TABLES, (0, 0, 0))
+    counts |= {"members": (4, 0, 2), None: (2, 2, 0), "Members": (2, 2, 0), "other": (0, 1, 0)}
+    expected = [(name, *of_table) for name, of_table in counts.items()]
+    assert_same_rows(report.select("table_name", "n_lines", "unknown_table", "malformed"), expected)
+
+
 @pytest.mark.parametrize("stopped_table", ["campaigns", "quarantine"])
 def test_a_stopped_restore_resumes_and_leaves_no_scratch_data(spark, awkward_dir, empty_dir, output_dir, stopped_table):
     def scratch() -> set[Path]:
