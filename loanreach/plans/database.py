@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanreach.operators import erasure
-from loanreach.operators.conformance import line_text, parse_once
+from loanreach.operators.conformance import line_text, parse_once, route_lines
 from loanreach.operators.exclusions import listed_people
 from loanreach.operators.frames import stack
 from loanreach.plans import engagement, loading, targeting
@@ -60,10 +60,14 @@ def database_load(spark: SparkSession, data_dir: str, output_dir: str | None = N
     def after(rows: DataFrame, line_id: int | None) -> DataFrame:
         return rows if line_id is None else rows.where(F.col("line_id") > line_id)
 
+    taken = [database.table(name).sequence for name in GROWING_TABLES]
+    pending = after(lines, None if None in taken else min(taken))
+    by_table, _ = route_lines(pending.where(F.col("table_name").isin(*GROWING_TABLES)))
+
     def load(name: str) -> DataFrame:
         stored, rejected = loading.stored_copy(inputs, database, name), database.table(f"{name}_rejected_lines")
         Inputs(spark, database.folder).check(name)
-        parsed = parse_once(after(lines, stored.sequence), DECLARED_TABLES[name])
+        parsed = parse_once(after(by_table[name], stored.sequence), DECLARED_TABLES[name])
         invalid = after(parsed.where(F.isnotnull("problem")), rejected.sequence).select(*lines.columns, "problem")
         for table, rows in ((rejected, invalid), (stored, parsed.where(F.isnull("problem")).to(stored.read().schema))):
             if not table.exists() or (last_line is not None and not table.has_applied(last_line)):

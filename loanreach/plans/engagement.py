@@ -68,7 +68,8 @@ def blacklist_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     entries, activity, campaigns = Inputs(spark, data_dir).read_all("blacklist", "activity", "campaigns")
     outputs = Outputs(spark, output_dir)
     stored, additions = outputs.table("blacklist"), outputs.table("blacklist_additions")
-    if stored.exists():
+    # Within one database, the entries are the stored list already.
+    if stored.exists() and outputs.folder != data_dir:
         entries = entries.unionByName(stored.read().select(entries.columns).exceptAll(entries))
     additions.replace(feed.new_unsubscribers(entries, activity, campaigns))
     refreshed = stack([entries.withColumn("added", F.lit(False)), additions.read().withColumn("added", F.lit(True))])

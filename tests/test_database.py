@@ -20,7 +20,16 @@ from loanreach.sources.inputs import Inputs, InputSchemaError
 from loanreach.sources.scratch import literal_table
 from loanreach.sources.store import Outputs
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, duck, recording_scans, rows_of, stopping_before_commit, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    deliver,
+    duck,
+    recording_scans,
+    rows_of,
+    stopping_before_commit,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +72,45 @@ def test_stops_and_reruns_append_no_line_twice(spark, awkward_dir, output_dir):
         assert stored.table(name).read().count() + stored.table(f"{name}_rejected_lines").read().count() == given
 
 
+def test_a_load_scans_the_exports_once_for_all_tables(spark, tables, output_dir):
+    folder = tables(export_lines=[(1, 1, "members", "202401|7||"), (2, 1, "members_on_leave", "7")])
+    with recording_scans(spark) as scans:
+        database.database_load(spark, folder, output_dir)
+    # The other scan reads just the ids, to find the last one.
+    assert sum("/export_lines.parquet" in scan for scan in scans) == 2
+
+
+def test_tables_that_stopped_at_different_lines_each_take_the_rest(spark, tables, output_dir):
+    first = [(1, 1, "members", "202401|7||"), (2, 1, "members", None), (3, 1, "members_on_leave", "7")]
+    odd = [(None, 1, "members", "202401|||"), (4, 1, None, "202401|5||"), (5, 1, "channels", "1|SMS")]
+    folder, stored = tables(export_lines=first * 2 + odd), Outputs(spark, output_dir)
+    database.database_load(spark, folder, output_dir)
+    assert stored.table("members").sequence == 5
+
+    later = [(6, 2, "members", "202401|8||"), (7, 2, "members_on_leave", "8"), (8, 2, "members", "x|8||")]
+    deliver(folder, "export_lines", arrow_table("export_lines", later))
+    with stopping_before_commit("members"):
+        database.database_load(spark, folder, output_dir)
+    set_aside = database.database_load(spark, folder, output_dir)
+    assert rows_of(set_aside) == [("members", "bad_value", 1), ("members", "malformed", 2)]
+    assert rows_of(stored.table("members").read().select("afiliado_rut")) == [(None,), (7,), (7,), (8,)]
+    assert rows_of(stored.table("members_on_leave").read()) == [(7,), (7,), (8,)]
+
+
+def test_a_refresh_within_one_database_does_not_merge_the_list_with_itself(spark, tables, output_dir):
+    listed = [("5", None, None, None), (None, None, None, None)] * 2
+    folder = tables(
+        blacklist=listed,
+        campaigns=[{"cmp_id": 1, "cmp_canal_sms": 1, "nomina_sms": 10}],
+        activity=[{"ges_nomina": 10, "ges_afiliado_rut": "7-8", "ges_desuscrito": 1}],
+    )
+    database.database_start(spark, folder, output_dir, tables=("blacklist", "campaigns", "activity"))
+    with recording_scans(spark) as scans:
+        engagement.blacklist_refresh(spark, output_dir, output_dir)
+    assert_same_rows(Outputs(spark, output_dir).table("blacklist").read(), [*listed, ("7", 1, 10, None)])
+    assert sum("/blacklist/" in scan for scan in scans) == 2
+
+
 def test_targeting_leaves_out_whom_the_refresh_has_listed(spark, tables, output_dir):
     folder = tables(
         members=[(202401, 7, "A"), (202401, 8, "A")],
