Shuffle each touch once in multi_touch_attribution

Symptom: multi_touch_attribution shuffled 144 MB for 34 MB of input.
Evidence: Every contact crossed the shuffle twice, to open and to close its window, each time with RUT and channel spellings that can't change who gets the credit: 4,330,692 rows for 2,300,073 touches and loans.
Fix: Shuffle one row per touch, with only its person, time, campaign and channel, and double it afterwards. That shuffle keeps all of the session's partitions, so no task sorts more rows than before. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 396 -> 377 s, shuffle 1.48 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 973 -> 151 MB; at 6 GB of input CPU 2011 -> 1717 s, shuffle 8.90 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 4.82 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 671 -> 504 MB; with hot keys, at 1 GB of input CPU 439 -> 488 s, shuffle 1.48 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 973 -> 151 MB.

@@ -64,6 +64,17 @@ class Timeline:
         """All events, with the columns added so far."""
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
+    def gather(self) -> Self:
+        """Shuffle ordinary people's events now, so that the rows and columns derived from them aren't shuffled.
+
+        It keeps all of the session's shuffle partitions. Adaptive execution would merge them by their size as
+        shuffled, which leaves out what is derived, and so give a task more to sort than it is meant to get.
+        """
+        conf = self.ordinary.sparkSession.conf
+        initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        n_partitions = int(initial or conf.get("spark.sql.shuffle.partitions"))
+        return replace(self, ordinary=self.ordinary.repartition(n_partitions, "rut"))
+
     def derive(self, **columns: Column) -> Self:
         """Add columns that depend on nothing but their own event."""
         hot = None if self.hot is None else self.hot.withColumns(columns)

@@ -32,14 +32,13 @@ def _touch_timeline(loans: DataFrame, touches: DataFrame, days: int, hot: DataFr
     """Loans, and each touch twice, told apart by ``step``, whose running sum is the number of open windows.
 
     The clock runs at double speed, so that a loan comes just after the windows that open or close at
-    its own instant.
+    its own instant. Touches are doubled only after they have been shuffled.
     """
-    edges = touches.withColumn("step", F.explode(F.lit([_OPENS, _CLOSES])))
-    delay = F.when(F.col("step") == _CLOSES, days * MICROS_PER_DAY).otherwise(0)
-    placings = traceable_loans(loans).select(
-        "rut", (F.col("at") * 2 + 1).alias("at"), F.lit(_LOAN).alias("step"), "net_amount"
-    )
-    return Timeline.of(stack([edges.withColumn("at", (F.col("at") + delay) * 2), placings]), hot)
+    placings = traceable_loans(loans).select("rut", "at", F.lit(_LOAN).alias("step"), "net_amount")
+    steps = _at_step(_LOAN, F.lit([_LOAN])).otherwise(F.lit([_OPENS, _CLOSES]))
+    delay = _at_step(_CLOSES, F.lit(days * MICROS_PER_DAY)).otherwise(0)
+    at = (F.col("at") + delay) * 2 + (F.col("step") == _LOAN).cast("int")
+    return Timeline.of(stack([touches, placings]), hot).gather().derive(step=F.explode(steps)).derive(at=at)
 
 
 def _at_step(step: int, value: Column) -> Column:
@@ -48,7 +47,9 @@ def _at_step(step: int, value: Column) -> Column:
 
 def share_credit(loans: DataFrame, contacts: DataFrame, days: int = ATTRIBUTION_DAYS) -> DataFrame:
     """Per campaign and channel: loans by first touch, by last touch, and shared evenly among all touches."""
-    touches = received_contacts(contacts).select("rut", "at", key_order().alias("key"))
+    # The spellings only settle ties within one campaign and channel, which gets the credit either way.
+    key = key_order().dropFields("gst_nom_rut", "gst_canal")
+    touches = received_contacts(contacts).select("rut", "at", key.alias("key"))
     touched = (F.col("step") == _LOAN) & (F.col("n_touches") > 0)
 
     def per_touch(amount: Column) -> Column:

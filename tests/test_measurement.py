@@ -169,6 +169,14 @@ def test_the_filter_on_unsubscribes_reaches_the_scan(spark, sample_dir):
     assert "Not(EqualTo(ges_desuscrito,0))" in executed_plan(added)
 
 
+def test_a_touch_is_shuffled_once_and_without_its_spellings(spark, tables):
+    folder = tables(contacts=[(1, "7", "SMS", datetime(2024, 1, 1), True, 1)], loans=[(1, 7, datetime(2024, 1, 2))])
+    plan = executed_plan(measurement.multi_touch_attribution(spark, folder))
+    after_shuffle, before_shuffle = plan.split("Exchange hashpartitioning(rut")
+    assert "explode([1,-1])" not in before_shuffle and "[1,-1]" in after_shuffle
+    assert "struct(cmp_id" in before_shuffle and ", gst_nom_rut, " not in before_shuffle
+
+
 def test_removal_effects_among_400_channels(spark):
     draw = np.random.default_rng(3)
     between, converting = draw.integers(1, 4, (400, 400)), draw.integers(1, 300, 400)

@@ -36,6 +36,14 @@ def test_any_number_of_people_can_be_hot(spark):
     assert (ordinary.count(), hot.count()) == (6_000, 24_000)
 
 
+@pytest.mark.parametrize("setting", ["shuffle.partitions", "adaptive.coalescePartitions.initialPartitionNum"])
+def test_gathered_events_keep_all_of_the_sessions_partitions(spark, setting):
+    events = spark.range(100).select(F.col("id").alias("rut"), F.col("id").alias("at"))
+    with settings(spark, {f"spark.sql.{setting}": 13}):
+        scanned = Timeline.of(events, None).gather().before(earlier=summed("at")).events
+        assert scanned.rdd.getNumPartitions() == 13
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
 def test_a_lookup_in_a_grouped_table_splits_the_hot_partition(spark, how):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key")

@@ -3,8 +3,11 @@
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pytest
+
+from loanreach.operators.skew import DEFAULT_GROUP_ROWS, GROUP_ROWS_SETTING
 from loanreach.plans import engagement, measurement, quality, targeting
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 START = datetime(2024, 1, 10)
 INSTANT = timedelta(microseconds=1)
@@ -159,6 +162,19 @@ def test_credit_and_paths_follow_the_touches_of_the_last_30_days(spark, tables):
     assert_same_rows(measurement.channel_paths(spark, folder), paths)
 
 
+@pytest.mark.parametrize("group_rows", [DEFAULT_GROUP_ROWS, 3])
+def test_every_spelling_and_copy_of_a_contact_is_a_touch(spark, tables, group_rows):
+    spellings = [received(1, "7", "SMS", day(0)), received(1, "7", "SMS", day(0)), received(1, "07-8", "sms ", day(0))]
+    unmatched = [received(3, "7", "SMS", None), received(3, None, "SMS", day(0)), received(3, "9", "SMS", day(0))]
+    folder = tables(
+        contacts=[*spellings, received(2, "007", "CALL", day(0)), received(None, "8", None, day(0)), *unmatched],
+        loans=[*[loan(1, 7, day(0), 40)] * 2, loan(2, 7, None, 5), loan(3, 8, day(30) - INSTANT), loan(4, 9, day(30))],
+    )
+    credit = [(1, "SMS", 2, 2, 1.5, 60.0), (2, "CALL", 0, 0, 0.5, 20.0), (None, None, 1, 1, 1.0, 0.0)]
+    with settings(spark, {GROUP_ROWS_SETTING: group_rows}):
+        assert_same_rows(measurement.multi_touch_attribution(spark, folder), credit)
+
+
 def test_blocked_contacts_do_not_restart_the_rest_period(spark, tables):
     def sent(cmp_id: int, rut: str, at: datetime | None, is_sent: bool | None = True) -> tuple:
         return cmp_id, rut, "sms", at, is_sent, None, None, True
